@@ -1,0 +1,190 @@
+"""Fit the four kinds of classifier with Spark ML, on all rows of a training set."""
+
+from __future__ import annotations
+
+import math
+import time
+from dataclasses import dataclass, replace
+from functools import partial
+
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    MultilayerPerceptronClassifier,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wearcast.columns import LABEL
+from wearcast.functions.randomness import random_fraction
+from wearcast.models.classifier import VECTOR, Classifier
+from wearcast.models.settings import MODEL_NAMES, TrainingSettings
+from wearcast.operators.evaluation import confusion_counts, with_rates
+from wearcast.operators.resampling import ROW_IDENTITY, with_class_weights
+from wearcast.operators.splitting import ClassCounts
+from wearcast.runtime import cached, concurrently, shared_folder
+
+MAX_ROWS_PER_TASK = 1_000_000
+
+# A forest is grown as several smaller ones at once. Between two passes over the data, Spark ML
+# plans the next tree level in a single thread; this way the other groves keep the cores busy.
+GROVES = 4
+
+# The network stops when this many further passes improve validation accuracy by less than the gain.
+PASSES_PER_CHECK = 20
+MIN_ACCURACY_GAIN = 1e-4
+
+# Declares two classes, so Spark ML need not scan for them, even if only one occurs.
+_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+
+@dataclass(frozen=True)
+class _TrainingSet:
+    rows: DataFrame
+    n_rows: int
+    width: int
+
+
+def _fit_logistic(train: _TrainingSet, settings: TrainingSettings) -> Classifier:
+    """L2-penalised logistic regression. Spark ML averages the loss, so C is scaled by the rows."""
+    model = LogisticRegression(
+        featuresCol=VECTOR,
+        weightCol="weight",
+        regParam=1 / (settings.logistic_inverse_penalty * train.n_rows),
+        standardization=False,
+        maxIter=settings.logistic_iterations,
+    ).fit(train.rows)
+    iterations = model.summary.totalIterations
+    converged = iterations < settings.logistic_iterations
+    details = {"iterations": iterations, "stopped_by": "convergence" if converged else "limit"}
+    return Classifier("logistic_regression", (model,), (1,), details)
+
+
+def _fit_forest(train: _TrainingSet, settings: TrainingSettings) -> Classifier:
+    """A random forest. Every tree of every grove draws its bootstrap sample from all the rows."""
+    n_groves = min(GROVES, settings.forest_trees)
+    sizes = tuple(len(range(grove, settings.forest_trees, n_groves)) for grove in range(n_groves))
+    growers = [
+        RandomForestClassifier(
+            featuresCol=VECTOR,
+            weightCol="weight",
+            numTrees=size,
+            maxDepth=settings.forest_depth,
+            minInstancesPerNode=settings.forest_leaf_rows,
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+            # Spark ML adds the partition number to the seed, so the seeds of groves lie far apart.
+            seed=settings.seed + grove * 10_000_000,
+        )
+        for grove, size in enumerate(sizes)
+    ]
+    groves = concurrently(train.rows.sparkSession, [partial(g.fit, train.rows) for g in growers])
+    return Classifier("random_forest", tuple(groves), sizes, {"n_trees": settings.forest_trees})
+
+
+def _fit_boosting(train: _TrainingSet, settings: TrainingSettings) -> Classifier:
+    """Stochastic gradient boosting on the log loss."""
+    model = GBTClassifier(
+        featuresCol=VECTOR,
+        maxIter=settings.boosting_trees,
+        maxDepth=settings.boosting_depth,
+        stepSize=settings.boosting_learning_rate,
+        subsamplingRate=settings.boosting_row_share,
+        seed=settings.seed,
+    ).fit(train.rows)
+    return Classifier("gradient_boosting", (model,), (1,), {"n_trees": settings.boosting_trees})
+
+
+def _fit_network(train: _TrainingSet, settings: TrainingSettings) -> Classifier:
+    """A dense network, kept from overfitting by early stopping.
+
+    Spark ML offers sigmoid units and L-BFGS, but no ReLU, Adam or weight penalty. It is trained in
+    legs that resume from the last weights, and the leg that does best on held-back rows is kept.
+    """
+    is_held_back = F.col("lot") < settings.network_validation_share
+    learner = MultilayerPerceptronClassifier(
+        featuresCol=VECTOR, layers=[train.width, *settings.network_layers, 2], seed=settings.seed
+    )
+    best, best_accuracy, passes = None, -math.inf, 0
+    while passes < settings.network_passes:
+        leg = min(PASSES_PER_CHECK, settings.network_passes - passes)
+        model = learner.setMaxIter(leg).fit(train.rows.where(~is_held_back))
+        passes += leg
+        candidate = Classifier("neural_network", (model,), (1,), {})
+        scores = candidate.score(train.rows.where(is_held_back))
+        accuracy = with_rates(confusion_counts(scores, [])).first().accuracy
+        if accuracy < best_accuracy + MIN_ACCURACY_GAIN:
+            break
+        best, best_accuracy = candidate, accuracy
+        learner.setInitialWeights(model.weights)
+    details = {
+        "activation": "sigmoid",
+        "solver": "l-bfgs",
+        "penalty": "none",
+        "stopping_rule": (
+            f"accuracy on {settings.network_validation_share:.0%} of the rows gains less than "
+            f"{MIN_ACCURACY_GAIN} in {PASSES_PER_CHECK} passes"
+        ),
+        "passes": passes,
+        "validation_accuracy": best_accuracy,
+    }
+    return replace(best, details=details)
+
+
+# Each learner, with the fewest rows that are worth a task to it. A pass costs a fixed amount per
+# task (for trees, a histogram per node), which only this much work on the rows outweighs.
+_LEARNERS = {
+    "logistic_regression": (_fit_logistic, 50_000),
+    "random_forest": (_fit_forest, 100_000),
+    "gradient_boosting": (_fit_boosting, 20_000),
+    "neural_network": (_fit_network, 4_000),
+}
+
+
+def fit_classifier(
+    name: str, training_set: DataFrame, settings: TrainingSettings, *, weighted: bool = True
+) -> Classifier:
+    """Fit one of the ``MODEL_NAMES`` on a set from ``resampling.rebalance``.
+
+    With ``weighted``, the linear model and the forest give both classes the same total weight.
+    Rows are dealt to tasks by their identity, so the fit does not depend on the input's layout and
+    a lost partition is rebuilt exactly as it was.
+    """
+    if name not in _LEARNERS:
+        raise ValueError(f"unknown model {name!r}; choose from {MODEL_NAMES}")
+    learner, min_rows_per_task = _LEARNERS[name]
+    spark = training_set.sparkSession
+    # The tree learners cut their growing lineage only if a checkpoint folder is set.
+    shared_folder(spark)
+
+    *by_label, width = training_set.selectExpr(
+        f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)", "max(size(features))"
+    ).first()
+    counts = ClassCounts(*by_label)
+    if not counts.total:
+        raise ValueError(f"cannot fit {name} on an empty training set")
+    n_tasks = max(
+        2,
+        min(spark.sparkContext.defaultParallelism, counts.total // min_rows_per_task),
+        counts.total // MAX_ROWS_PER_TASK,
+    )
+    if weighted:
+        rows = with_class_weights(training_set, counts)
+    else:
+        rows = training_set.withColumn("weight", F.lit(1.0))
+    rows = (
+        rows.withColumn("lot", random_fraction("training", settings.seed, *ROW_IDENTITY))
+        .select("lot", LABEL, "weight", "features")
+        .repartition(n_tasks, "lot")
+        .sortWithinPartitions("lot")
+    )
+
+    started = time.perf_counter()
+    with cached(rows):
+        ready = rows.withColumn(VECTOR, array_to_vector("features"))
+        train = _TrainingSet(ready.withMetadata(LABEL, _BINARY_LABEL), counts.total, width)
+        fitted = learner(train, settings)
+    details = {"n_train": counts.total, "fit_seconds": time.perf_counter() - started}
+    return replace(fitted, details={**details, **fitted.details})
