@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -117,67 +116,80 @@ class Cell:
         best = order[place < self.k]
         return rows[best], self.ids[found[best]], distance[best]
 
-    def own_radii(self) -> np.ndarray:
-        """Each resident's distance to its k-th nearest fellow; infinite if there are too few."""
+    def nearest_fellows(self) -> tuple[np.ndarray, np.ndarray]:
+        """A row of neighbour ids and one of distances for each resident, from this cell alone."""
         radius = np.full(len(self.ids), np.inf)
         for block in self.blocks:
             _, radius[block] = self._screen(self.points[block], block, radius[block])
+        shape = (len(self.ids), min(self.k, len(self.ids) - 1))
+        neighbours, distances = np.empty(shape, np.int64), np.empty(shape)
         by_block = np.concatenate(self.blocks)
-        for start in range(0, len(by_block), QUERY_ROWS):
-            part = by_block[start : start + QUERY_ROWS]
-            rows, _, distance = self.nearest(self.ids[part], self.points[part], radius[part])
-            counts = np.bincount(rows, minlength=len(part))
-            complete = counts == self.k
-            radius[part[complete]] = distance[counts.cumsum()[complete] - 1]
-        return radius
+        for part in np.split(by_block, range(QUERY_ROWS, len(by_block), QUERY_ROWS)):
+            _, *found = self.nearest(self.ids[part], self.points[part], radius[part])
+            neighbours[part], distances[part] = (a.reshape(len(part), shape[1]) for a in found)
+        return neighbours, distances
 
 
-def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Cut batches that are sorted by ``key`` wherever it changes."""
-    for batch in batches:
-        keys = batch[key].to_numpy()
-        for start, end in pairwise([0, *np.flatnonzero(np.diff(keys)) + 1, len(keys)]):
-            if end > start:
-                yield keys[start], batch.slice(start, end - start)
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each cell with its rows, from batches that are sorted by cell."""
 
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = np.flatnonzero(np.diff(batch["cell"].to_numpy())) + 1
+            for start, end in pairwise([0, *changes, len(batch)]):
+                yield batch.slice(start, end - start)
 
-def plan_visits(
+    return groupby(pieces(), lambda piece: piece["cell"][0].as_py())
+
+
+def search_at_home(
     batches: Iterator[pa.RecordBatch], boxes: Broadcast, k: int, reach: float
 ) -> Iterator[pa.RecordBatch]:
-    """From residents sorted by cell, one row per point and cell that may hold a neighbour."""
+    """Search each cell for its own residents, and address them to the other cells in reach.
+
+    A resident's row has what was found at home and no ``radius``. A visitor's row has the radius
+    within which a better neighbour would have to lie.
+    """
     numbers, low, high = boxes.value
-    for _, pieces in groupby(_runs(batches, "cell"), itemgetter(0)):
-        cell = Cell(pa.Table.from_batches([piece for _, piece in pieces]), k, reach)
-        radius = cell.own_radii()
-        for box, rows in boxes_in_reach(low, high, cell.points, radius, reach):
-            yield pa.record_batch(
-                {
-                    "cell": np.full(len(rows), numbers[box], np.int32),
-                    "id": cell.ids[rows],
-                    "features": to_vectors(cell.points[rows]),
-                    "radius": radius[rows],
-                }
-            )
-
-
-def answer_visits(
+    for home, pieces in _cells(batches):
+        cell = Cell(pa.Table.from_batches(pieces), k, reach)
+        neighbours, distances = cell.nearest_fellows()
+        radius = distances[:, -1] if len(cell.ids) > k else np.full(len(cell.ids), np.inf)
+        for box, reached in boxes_in_reach(low, high, cell.points, radius, reach):
+            is_home = numbers[box] == home
+            n_found = k if is_home else 0
+            for rows in np.split(reached, range(QUERY_ROWS, len(reached), QUERY_ROWS)):
+                yield pa.record_batch(
+                    {
+                        "cell": np.full(len(rows), numbers[box], np.int32),
+                        "id": cell.ids[rows],
+                        "features": to_vectors(cell.points[rows]),
+                        "radius": pa.array(radius[rows], mask=np.full(len(rows), is_home)),
+                        "neighbours": to_vectors(neighbours[rows, :n_found]),
+                        "distances": to_vectors(distances[rows, :n_found]),
+                    }
+                )
+
+
+def search_for_visitors(
     batches: Iterator[pa.RecordBatch], k: int, reach: float
 ) -> Iterator[pa.RecordBatch]:
-    """Search each cell for its visitors, which stream in after its residents (null radius)."""
-    for _, pieces in groupby(_runs(batches, "cell"), itemgetter(0)):
+    """All candidate neighbours. A cell's residents come first; its visitors then stream past."""
+
+    def candidates(*columns) -> pa.RecordBatch:
+        return pa.record_batch(list(columns), names=["id", "neighbour_id", "distance"])
+
+    for _, pieces in _cells(batches):
         residents, cell = [], None
-        for _, piece in pieces:
+        for piece in pieces:
             n_residents = piece["radius"].null_count
-            if n_residents:
-                residents.append(piece.slice(0, n_residents))
-            if n_residents == len(piece):
-                continue
-            cell = cell or Cell(pa.Table.from_batches(residents), k, reach)
-            visitors = piece.slice(n_residents)
-            ids = visitors["id"].to_numpy()
-            rows, neighbours, distance = cell.nearest(
-                ids, to_matrix(visitors["features"]), visitors["radius"].to_numpy()
-            )
-            yield pa.record_batch(
-                {"id": ids[rows], "neighbour_id": neighbours, "distance": distance}
-            )
+            at_home, visitors = piece.slice(0, n_residents), piece.slice(n_residents)
+            if len(at_home):
+                residents.append(at_home)
+                ids = at_home["id"].to_numpy().repeat(len(at_home["neighbours"][0]))
+                yield candidates(ids, at_home["neighbours"].flatten(), at_home["distances"].flatten())
+            if len(visitors):
+                cell = cell or Cell(pa.Table.from_batches(residents), k, reach)
+                ids, radius = visitors["id"].to_numpy(), visitors["radius"].to_numpy()
+                rows, *found = cell.nearest(ids, to_matrix(visitors["features"]), radius)
+                yield candidates(ids[rows], *found)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wearcast.columns import READING_ID
 from wearcast.functions.randomness import DEFAULT_SEED, random_fraction
 from wearcast.functions.trees import mean_leaf_value
-from wearcast.kernels.cells import answer_visits, plan_visits, split_space
+from wearcast.kernels.cells import search_at_home, search_for_visitors, split_space
 from wearcast.kernels.vectors import to_matrix
 from wearcast.runtime import materialize, small_table
 
@@ -36,7 +36,10 @@ MAX_CELLS = 8192
 SAMPLE_PER_CELL = 64
 MAX_CELL_ROWS = 1_000_000
 
-_VISIT_SCHEMA = "cell int, id bigint, features array<double>, radius double"
+_VISIT_SCHEMA = (
+    "cell int, id bigint, features array<double>, radius double, "
+    "neighbours array<bigint>, distances array<double>"
+)
 _ANSWER_SCHEMA = "id bigint, neighbour_id bigint, distance double"
 _RESULT_SCHEMA = "id bigint, neighbour_rank int, neighbour_id bigint, distance double"
 
@@ -94,11 +97,11 @@ def _search(residents: DataFrame, n_points: int, k: int, reach: float) -> DataFr
     def by_cell(rows: DataFrame, *order) -> DataFrame:
         return rows.repartitionById(n_tasks, "cell").sortWithinPartitions("cell", *order)
 
-    plan = partial(plan_visits, boxes=context.broadcast(boxes), k=k, reach=reach)
-    visits = by_cell(residents).mapInArrow(plan, _VISIT_SCHEMA)
-    meetings = visits.unionByName(residents, allowMissingColumns=True)
-    answers = by_cell(meetings, F.isnotnull("radius")).mapInArrow(
-        partial(answer_visits, k=k, reach=reach), _ANSWER_SCHEMA
+    visits = by_cell(residents).mapInArrow(
+        partial(search_at_home, boxes=context.broadcast(boxes), k=k, reach=reach), _VISIT_SCHEMA
+    )
+    answers = by_cell(visits, F.isnotnull("radius")).mapInArrow(
+        partial(search_for_visitors, k=k, reach=reach), _ANSWER_SCHEMA
     )
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
     ranked = answers.select("id", rank.alias("neighbour_rank"), "neighbour_id", "distance")

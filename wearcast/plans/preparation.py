@@ -64,12 +64,16 @@ def feature_frame(readings: DataFrame) -> DataFrame:
     return with_features(readings).select(READING_ID, *ALL_FEATURES, LABEL)
 
 
-def history_and_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature frames of the history, as ``split`` train, and of the holdout, as test."""
-    tables = zip(SPLITS, (read_readings(spark, data_dir), read_holdout(spark, data_dir)))
+def as_splits(train: DataFrame, test: DataFrame) -> DataFrame:
+    """The feature frames of two readings tables in one, told apart by ``split``."""
+    tables = zip(SPLITS, (train, test))
     return union_all(feature_frame(df).withColumn("split", F.lit(split)) for split, df in tables)
 
 
+def _history_and_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return as_splits(read_readings(spark, data_dir), read_holdout(spark, data_dir))
+
+
 def only(df: DataFrame, split: str) -> DataFrame:
     """The rows of one split."""
     return df.where(F.col("split") == split)
@@ -197,14 +201,14 @@ def fit_preprocessor(
 
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """History and holdout with their gaps filled from what the history alone shows."""
-    features = history_and_holdout(spark, data_dir)
+    features = _history_and_holdout(spark, data_dir)
     filled = Preprocessor.fit(only(features, "train")).impute(features)
     return filled.select("split", READING_ID, *ALL_FEATURES)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Machine type and mode as flags over the levels of the history; new values give zeros."""
-    features = history_and_holdout(spark, data_dir)
+    features = _history_and_holdout(spark, data_dir)
     encoder = Preprocessor.fit_categories(only(features, "train"))
     return features.select(
         "split",
@@ -219,7 +223,7 @@ def preprocess_features(
 ) -> DataFrame:
     """Save the input vectors of history and holdout, fitted on the history alone."""
     folder = output_folder(spark, output_dir, "preprocess_features")
-    processed = write_processed(history_and_holdout(spark, data_dir), folder)
+    processed = write_processed(_history_and_holdout(spark, data_dir), folder)
     return processed.select("split", READING_ID, LABEL, "features")
 
 
