@@ -38,7 +38,8 @@ RECOMMENDATION = """
 def without_nan(table: str) -> str:
     """A readings table with null for NaN, and with its target repeated as ``label``."""
     doubles = (*SENSOR_NAMES, "estimated_repair_cost")
-    cleaned = ", ".join(f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" for c in doubles)
+    # DuckDB answers isnan from Parquet statistics, which leave NaN out; isfinite reads the values.
+    cleaned = ", ".join(f"CASE WHEN isfinite({c}) THEN {c} END AS {c}" for c in doubles)
     return f"(SELECT * REPLACE ({cleaned}), failure_within_24h AS label FROM {table})"
 
 
