@@ -1,19 +1,26 @@
-"""Decision trees as a column expression."""
+"""Decision trees as column expressions."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.kernels.trees import Trees, leaf_value_function
+from wearcast.kernels.trees import Trees, leaf_value_function, swapped_values_function
 
 
-def mean_leaf_value(spark: SparkSession, trees: Trees) -> Callable[[Column | str], Column]:
-    """Broadcast ``trees`` and return a function from a vector column to its mean leaf value.
+class BroadcastTrees:
+    """Trees that every executor holds. The caller is responsible for their size.
 
-    Thousands of nested conditions are more than Spark can compile, so this is an Arrow UDF. The
-    caller is responsible for the size of the broadcast.
+    Thousands of nested conditions are more than Spark can compile, so these are Arrow UDFs.
     """
-    return F.arrow_udf(leaf_value_function(spark.sparkContext.broadcast(tuple(trees))), "double")
+
+    def __init__(self, spark: SparkSession, trees: Trees):
+        self._shared = spark.sparkContext.broadcast(tuple(trees))
+
+    def mean_leaf_value(self, vector: Column | str) -> Column:
+        """The mean value of the leaves that a vector reaches."""
+        return F.arrow_udf(leaf_value_function(self._shared), "double")(vector)
+
+    def swapped_values(self, vector: Column | str, donor: Column | str) -> Column:
+        """Per entry, the mean leaf value with that entry taken from ``donor``; NaN if equal."""
+        return F.arrow_udf(swapped_values_function(self._shared), "array<double>")(vector, donor)

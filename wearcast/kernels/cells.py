@@ -12,13 +12,31 @@ from pyspark import Broadcast
 from wearcast.kernels.trees import Trees
 from wearcast.kernels.vectors import to_matrix, to_vectors
 
-BLOCK_ROWS = 256
+BLOCK_ROWS = 384
 QUERY_ROWS = 8192
+CUT_SAMPLE_ROWS = 256
 
 # Relative room for rounding, so that a neighbour exactly on a limit is never screened out.
 SLACK = 1e-10
 
 
+def _best_cut(points: np.ndarray) -> tuple[int, float] | None:
+    """An axis and a value that part the points evenly and leave few of them near the other side.
+
+    Searches rarely cross such a cut. A category's indicator, with its gap between 0 and 1, is
+    therefore preferred to a number with a larger spread. None if all points are equal.
+    """
+    ordered = np.sort(points, axis=0)
+    n_below = np.arange(1, len(points))[:, None]
+    smaller_side = np.minimum(n_below, len(points) - n_below) * (np.diff(ordered, axis=0) > 0)
+    at, axes = smaller_side.argmax(axis=0), np.arange(points.shape[1])
+    below, above = ordered[at, axes], ordered[at + 1, axes]
+    to_other_side = np.where(ordered <= below, above - ordered, ordered - below)
+    merit = np.quantile(to_other_side, 0.2, axis=0) * np.sqrt(smaller_side.max(axis=0))
+    axis = merit.argmax()
+    return (axis, below[axis]) if merit[axis] > 0 else None
+
+
 def split_space(points: np.ndarray, leaf_size: int) -> tuple[Trees, list[np.ndarray]]:
     """A k-d tree whose leaf values number the leaves, and the rows of ``points`` in each leaf."""
     nodes: list[tuple | None] = [None]
@@ -26,18 +44,16 @@ def split_space(points: np.ndarray, leaf_size: int) -> tuple[Trees, list[np.ndar
     pending = [(0, np.arange(len(points)))]
     while pending:
         node, rows = pending.pop()
-        inside = points[rows]
-        varying = np.ptp(inside, axis=0) > 0 if len(rows) > leaf_size else np.False_
-        if not varying.any():
+        stride = max(1, len(rows) // CUT_SAMPLE_ROWS)
+        cut = _best_cut(points[rows[::stride]]) if len(rows) > leaf_size else None
+        if cut is None:
             nodes[node] = (0, len(leaves), node, node)
             leaves.append(rows)
             continue
-        axis = np.where(varying, inside.var(axis=0), -1).argmax()
-        levels, counts = np.unique(inside[:, axis], return_counts=True)
-        cut = levels[np.abs(counts.cumsum()[:-1] - len(rows) / 2).argmin()]
-        is_low = inside[:, axis] <= cut
+        axis, value = cut
+        is_low = points[rows, axis] <= value
         low, high = len(nodes), len(nodes) + 1
-        nodes[node] = (axis, cut, low, high)
+        nodes[node] = (axis, value, low, high)
         nodes += [None, None]
         pending += [(high, rows[~is_low]), (low, rows[is_low])]
     return Trees.from_nodes([0], *zip(*nodes)), leaves
@@ -81,7 +97,7 @@ class Cell:
         self.high = np.array([self.points[block].max(axis=0) for block in self.blocks])
 
     def _screen(self, queries: np.ndarray, block: np.ndarray, radius: np.ndarray):
-        """Which points of a block can be neighbours, and the radii that remain after seeing it."""
+        """The (query, block member) pairs that can be neighbours, and the radii that remain."""
         origin = self.points[block[0]]
         queries, members = queries - origin, self.points[block] - origin
         query_norms, member_norms = _squared_norms(queries), _squared_norms(members)
@@ -90,14 +106,15 @@ class Cell:
         partial += member_norms
         error = SLACK * (query_norms + member_norms.max())
         limit = radius * radius - query_norms + error
-        close = partial <= limit[:, None]
+        asking, found = np.divmod(np.flatnonzero(partial <= limit[:, None]), len(block))
         # A query may meet itself, so the k + 1 closest are kept.
-        crowded = np.flatnonzero(np.count_nonzero(close, axis=1) > self.k)
+        crowded = np.flatnonzero(np.bincount(asking) > self.k)
         if len(crowded):
-            limit = np.partition(partial[crowded], self.k, axis=1)[:, self.k] + error[crowded]
-            close[crowded] = partial[crowded] <= limit[:, None]
-            radius[crowded] = np.sqrt(limit + query_norms[crowded])
-        return close, radius
+            kth = np.partition(partial[crowded], self.k, axis=1)[:, self.k]
+            limit[crowded] = kth + error[crowded]
+            radius[crowded] = np.sqrt(limit[crowded] + query_norms[crowded])
+        close = partial[asking, found] <= limit[asking]
+        return (asking[close], found[close]), radius
 
     def nearest(self, ids: np.ndarray, queries: np.ndarray, radius: np.ndarray):
         """(query row, neighbour id, distance) of the k nearest others within each ``radius``."""
@@ -105,8 +122,7 @@ class Cell:
         pairs = [np.empty((2, 0), np.intp)]
         for number, rows in boxes_in_reach(self.low, self.high, queries, radius, self.reach):
             block = self.blocks[number]
-            close, radius[rows] = self._screen(queries[rows], block, radius[rows])
-            asking, found = np.nonzero(close)
+            (asking, found), radius[rows] = self._screen(queries[rows], block, radius[rows])
             pairs.append(np.stack([rows[asking], block[found]]))
         pairs = np.hstack(pairs)
         rows, found = pairs[:, ids[pairs[0]] != self.ids[pairs[1]]]

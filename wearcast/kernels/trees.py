@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from wearcast.kernels.vectors import to_matrix
+from wearcast.kernels.vectors import to_matrix, to_vectors
+
+# Every position looked up here is in range. Of NumPy's ways to check that, wrapping is the fastest.
+_take = partial(np.ndarray.take, mode="wrap")
 
 
 class Trees(NamedTuple):
@@ -40,12 +44,11 @@ class Trees(NamedTuple):
         entries = points.ravel()
         row_starts = np.arange(len(points)) * points.shape[1]
         total = np.zeros(len(points))
-        for root in self.roots:
-            node = root
+        for node in self.roots:
             for _ in range(self.depth):
-                goes_high = entries.take(row_starts + self.axis.take(node)) > self.value.take(node)
-                node = self.children.take(2 * node + goes_high)
-            total += self.value.take(node)
+                entry = _take(entries, row_starts + _take(self.axis, node))
+                node = _take(self.children, node + node + (entry > _take(self.value, node)))
+            total += _take(self.value, node)
         return total / len(self.roots)
 
 
@@ -56,3 +59,21 @@ def leaf_value_function(shared: Broadcast) -> Callable[[pa.Array], pa.Array]:
         return pa.array(Trees(*shared.value).mean_leaf_value(to_matrix(vectors)))
 
     return mean_leaf_value
+
+
+def swapped_values_function(shared: Broadcast) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """Like ``leaf_value_function``, but once per entry, with that entry taken from a donor.
+
+    The result is NaN for an entry in which the donor does not differ.
+    """
+
+    def swapped_leaf_values(vectors: pa.Array, donors: pa.Array) -> pa.Array:
+        trees, own, borrowed = Trees(*shared.value), to_matrix(vectors), to_matrix(donors)
+        values = np.full(own.shape, np.nan)
+        for slot, differs in enumerate((own != borrowed).T):
+            points = own[differs]
+            points[:, slot] = borrowed[differs, slot]
+            values[differs, slot] = trees.mean_leaf_value(points)
+        return to_vectors(values)
+
+    return swapped_leaf_values

@@ -1,79 +1,61 @@
-"""A fitted classifier, whatever its kind: score rows with it, save it, load it."""
+"""A classifier, whatever its kind: fit it, score rows with it, save it, load it."""
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
-from functools import partial
 from typing import Any
 
-from pyspark.ml import Model
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    LogisticRegressionModel,
-    MultilayerPerceptronClassificationModel,
-    RandomForestClassificationModel,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wearcast.runtime import concurrently
+from wearcast.models.network import Network, fit_network
+from wearcast.models.settings import MODEL_NAMES, TrainingSettings
+from wearcast.models.spark_ml import Ensemble, fit_boosting, fit_forest, fit_logistic
+from wearcast.models.training_set import TrainingSet
+from wearcast.operators.importance import Scorer
 from wearcast.sources.outputs import read_document, write_document
 
-# The column in which Spark ML finds ``features`` in its own vector type.
-VECTOR = "vector"
-
-_MODEL_CLASSES = {
-    "logistic_regression": LogisticRegressionModel,
-    "random_forest": RandomForestClassificationModel,
-    "gradient_boosting": GBTClassificationModel,
-    "neural_network": MultilayerPerceptronClassificationModel,
+# Each kind of classifier: how it is fitted and what holds the result.
+_KINDS = {
+    "logistic_regression": (fit_logistic, Ensemble),
+    "random_forest": (fit_forest, Ensemble),
+    "gradient_boosting": (fit_boosting, Ensemble),
+    "neural_network": (fit_network, Network),
 }
 
 
 @dataclass(frozen=True)
-class Classifier:
-    """Spark ML models whose probabilities are averaged by ``weights``.
-
-    Only a forest has more than one member. ``details`` records how the fit went.
-    """
+class Classifier(Scorer):
+    """A fitted model under one of the ``MODEL_NAMES``. ``details`` records how the fit went."""
 
     name: str
-    members: tuple[Model, ...]
-    weights: tuple[int, ...]
+    model: Ensemble | Network
     details: dict[str, Any]
 
-    def __post_init__(self) -> None:
-        for member in self.members:
-            member.setProbabilityCol("by_class").setRawPredictionCol("").setPredictionCol("")
+    @classmethod
+    def fit(cls, name: str, train: TrainingSet, settings: TrainingSettings) -> Classifier:
+        """Fit on all rows of ``train`` and time it."""
+        if name not in _KINDS:
+            raise ValueError(f"unknown model {name!r}; choose from {MODEL_NAMES}")
+        learner, _ = _KINDS[name]
+        started = time.perf_counter()
+        model, details = learner(train, settings)
+        measured = {"n_train": train.counts.total, "fit_seconds": time.perf_counter() - started}
+        return cls(name, model, {**measured, **details})
 
     def score(self, vectors: DataFrame) -> DataFrame:
         """Add the ``probability`` of failure to rows that have ``features``."""
-        rows = vectors.withColumns({VECTOR: array_to_vector("features"), "votes": F.lit(0.0)})
-        of_failure = vector_to_array(F.col("by_class"))[1]
-        for member, weight in zip(self.members, self.weights):
-            rows = member.transform(rows)
-            rows = rows.withColumn("votes", F.col("votes") + of_failure * weight).drop("by_class")
-        probability = F.col("votes") / sum(self.weights)
-        return rows.withColumn("probability", probability).drop(VECTOR, "votes")
+        return self.model.score(vectors)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the members and then ``model.json``, which marks the model as complete."""
-        saves = [
-            partial(member.write().overwrite().save, f"{folder}/member_{number}")
-            for number, member in enumerate(self.members)
-        ]
-        concurrently(spark, saves)
-        description = {"model_name": self.name, "member_weights": self.weights, **self.details}
-        write_document(spark, f"{folder}/model.json", description)
+        """Write the model and then ``model.json``, which marks it as complete."""
+        self.model.save(spark, folder)
+        write_document(spark, f"{folder}/model.json", {"model_name": self.name, **self.details})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Classifier:
         """Read back what ``save`` wrote."""
         details = read_document(spark, f"{folder}/model.json")
-        name, weights = details.pop("model_name"), details.pop("member_weights")
-        loads = [
-            partial(_MODEL_CLASSES[name].load, f"{folder}/member_{number}")
-            for number in range(len(weights))
-        ]
-        return cls(name, tuple(concurrently(spark, loads)), tuple(weights), details)
+        name = details.pop("model_name")
+        _, holder = _KINDS[name]
+        return cls(name, holder.load(spark, folder), details)

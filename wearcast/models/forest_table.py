@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.common import summary_rank
-from wearcast.functions.trees import mean_leaf_value
+from wearcast.functions.trees import BroadcastTrees
 from wearcast.kernels.trees import Trees
+from wearcast.operators.importance import Scorer
 from wearcast.runtime import materialize, union_all
 from wearcast.sources.outputs import MissingArtifactError
 
@@ -20,7 +21,7 @@ from wearcast.sources.outputs import MissingArtifactError
 MAX_BROADCAST_NODES = 200 * 2**16
 
 
-class ForestTable:
+class ForestTable(Scorer):
     """Scores vectors by the mean probability of the leaves they reach.
 
     A forest of up to ``max_broadcast_nodes`` is broadcast, and scoring needs no shuffle. A larger
@@ -37,22 +38,24 @@ class ForestTable:
         self.n_trees, n_nodes = trees.selectExpr("count(*)", "sum(size(nodes))").first()
         if not self.n_trees:
             raise MissingArtifactError("the forest has no trees")
-        self._broadcast_walk = None
+        self._broadcast = None
         if n_nodes <= max_broadcast_nodes:
             packed = _pack(trees.toArrow(), self._feature_names)
-            self._broadcast_walk = mean_leaf_value(trees.sparkSession, packed)
-
-    def used_slots(self) -> set[int]:
-        """The positions in the vector that at least one tree looks at."""
-        used = self._table.select(F.explode("nodes.feature")).dropna().distinct().collect()
-        return {self._feature_names.index(name) for (name,) in used}
+            self._broadcast = BroadcastTrees(trees.sparkSession, packed)
 
     def score(self, vectors: DataFrame) -> DataFrame:
         """Add the ``probability`` of failure to rows that have ``features``."""
-        if self._broadcast_walk:
-            return vectors.withColumn("probability", self._broadcast_walk("features"))
+        if self._broadcast:
+            return vectors.withColumn("probability", self._broadcast.mean_leaf_value("features"))
         return vectors.join(self._walk_by_joins(vectors.select("features").distinct()), "features")
 
+    def score_swaps(self, pairs: DataFrame) -> DataFrame:
+        """As for any model, but a pair is handed to the trees once and not once per slot."""
+        if not self._broadcast:
+            return super().score_swaps(pairs)
+        by_slot = F.posexplode(self._broadcast.swapped_values("features", "donor"))
+        return pairs.select("*", by_slot.alias("slot", "probability")).where("NOT isnan(probability)")
+
     def _walk_by_joins(self, vectors: DataFrame) -> DataFrame:
         numbers = self._table.select("tree_id", summary_rank("tree_id").alias("tree"))
         nodes = (

@@ -18,6 +18,8 @@ class TrainingSettings:
     seed: int = DEFAULT_SEED
     strategy: str = "smote"
     n_folds: int = N_FOLDS
+    # Whether the linear model and the forest give both classes the same total weight.
+    class_weights: bool = True
 
     logistic_inverse_penalty: float = 1.0
     logistic_iterations: int = 1000
@@ -32,6 +34,7 @@ class TrainingSettings:
     boosting_row_share: float = 0.8
 
     network_layers: tuple[int, ...] = (128, 64, 32)
+    network_penalty: float = 0.001
     network_passes: int = 300
     network_validation_share: float = 0.1
 

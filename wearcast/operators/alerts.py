@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from wearcast.columns import READING_ID
 from wearcast.functions.features import vibration_per_rpm
-from wearcast.operators.quantiles import OrderStatistics, long_values
+from wearcast.operators.quantiles import OrderStatistics
+from wearcast.operators.series import by_sensor, long_values
 
 
 class AlertRule(NamedTuple):
@@ -33,7 +34,7 @@ FIXED_RULES = (
 def learned_rules(readings: DataFrame) -> list[AlertRule]:
     """The vibration rule, whose limit is the history's upper outlier fence; none without values."""
     ratios = readings.select(vibration_per_rpm().alias("vibration_per_rpm"))
-    summaries = OrderStatistics(long_values(ratios, ratios.columns), ["sensor"]).summaries()
+    summaries = OrderStatistics(by_sensor(ratios, ratios.columns)).summaries()
     return [
         AlertRule("high_vibration", feature, summary.high_fence, "inspect_mechanics")
         for (feature,), summary in summaries.items()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wearcast.columns import LABEL, READING_ID, SENSORS
 from wearcast.functions.common import day_of, grade, percent, summary_rank
-from wearcast.operators.quantiles import long_values
+from wearcast.operators.quantiles import SUMMARY_FIGURES, Summarised
+from wearcast.operators.series import long_values
 from wearcast.runtime import small_table
 
 # A column with more gaps than this percentage needs attention before it is simply filled.
@@ -65,14 +66,14 @@ def missing_values(df: DataFrame) -> DataFrame:
     )
 
 
-def describe(summaries: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
-    """Descriptive statistics from a ``summary_table`` by sensor; empty sensors get a row too."""
-    listed = small_table(summaries.sparkSession, zip(sensors), "sensor string")
+def describe(sensors: Summarised) -> DataFrame:
+    """Descriptive statistics and relative dispersion per sensor; empty ones get a row too."""
+    listed = small_table(sensors.table.sparkSession, sensors.series.expressions, "sensor string")
     cv_pct = F.expr("if(mean = 0, 0D, 100 * abs(try_divide(std, mean)))")
-    return listed.join(summaries, "sensor", "left").select(
+    return listed.join(sensors.table, "sensor", "left").select(
         "sensor",
         F.coalesce("n", F.lit(0)).alias("n"),
-        *("mean", "std", "min_value", "q1", "median", "q3", "max_value"),
+        *SUMMARY_FIGURES,
         cv_pct.alias("cv_pct"),
         grade(cv_pct, DISPERSION_BANDS, "low").alias("dispersion"),
     )

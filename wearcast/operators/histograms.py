@@ -1,47 +1,54 @@
-"""Equal-width histograms of the series of a long table (see ``quantiles.long_values``)."""
+"""Equal-width histograms."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.columns import LABEL
-from wearcast.operators.quantiles import OrderStatistics, long_values
-from wearcast.runtime import small_table
+from wearcast.operators.quantiles import OrderStatistics
+from wearcast.operators.series import Series, SeriesKey, by_sensor
 
 
-def histogram(values: DataFrame, keys: Sequence[str], bins: int | Column) -> DataFrame:
+def _grids(series: Series, bins: int | Mapping[SeriesKey, int]) -> DataFrame:
+    """``lo``, ``bin_width`` and ``n_bins`` of each non-empty series."""
+    extremes = (F.array(F.min(value), F.max(value)) for value in series.expressions.values())
+    (ranges,) = series.rows.agg(F.array(*extremes)).first()
+    grids = []
+    for key, (low, high) in zip(series.expressions, ranges):
+        if low is None:
+            continue
+        if low == high:
+            low, high = low - 0.5, high + 0.5
+        n_bins = bins if isinstance(bins, int) else bins[key]
+        grids.append((key, (low, (high - low) / n_bins, n_bins)))
+    return series.table(grids, "lo double, bin_width double, n_bins int")
+
+
+def histogram(series: Series, bins: int | Mapping[SeriesKey, int]) -> DataFrame:
     """Count each series between its own extremes: one scan for the range, one for the counts.
 
-    Returns ``keys``, ``bin``, ``bin_start``, ``bin_width``, ``n`` and ``density``, empty bins
-    included. The last bin is closed, and a constant series gets a range of width 1. ``keys`` must
-    come from a fixed list, and ``bins`` may be an expression over them.
+    Returns the key, ``bin``, ``bin_start``, ``bin_width``, ``n`` and ``density``, empty bins
+    included. The last bin is closed, and a constant series gets a range of width 1.
     """
-    keys = list(keys)
-    margin = "if(min(value) = max(value), 0.5D, 0D)"
-    ranges = (
-        values.groupBy(*keys)
-        .agg(F.expr(f"min(value) - {margin} AS lo"), F.expr(f"max(value) + {margin} AS hi"))
-        .withColumn("n_bins", F.lit(bins))
-        .withColumn("bin_width", F.expr("(hi - lo) / n_bins"))
-    )
-    series = [*keys, "lo", "bin_width", "n_bins"]
+    grids = _grids(series, bins)
     bin_of_value = "int(least(floor(try_divide(value - lo, bin_width)), n_bins - 1)) AS bin"
     return (
-        values.join(F.broadcast(ranges), keys)
-        .groupBy(*series, F.expr(bin_of_value))
+        series.values()
+        .join(grids, "series")
+        .groupBy("series", F.expr(bin_of_value))
         .agg(F.count("*").alias("n"))
-        .groupBy(*series)
+        .groupBy("series")
         .agg(
             F.expr("map_from_entries(collect_list(struct(bin, n))) AS counts"),
             F.sum("n").alias("size"),
         )
+        .join(grids, "series")
         .withColumn("bin", F.expr("explode(sequence(0, n_bins - 1))"))
         .withColumn("n", F.expr("coalesce(try_element_at(counts, bin), 0)"))
         .selectExpr(
-            *keys,
+            *series.key_types,
             "bin",
             "lo + bin * bin_width AS bin_start",
             "bin_width",
@@ -51,33 +58,22 @@ def histogram(values: DataFrame, keys: Sequence[str], bins: int | Column) -> Dat
     )
 
 
-def class_histograms(labelled: DataFrame, sensors: Sequence[str], bins: int) -> DataFrame:
-    """A histogram of each sensor for healthy and for failing rows."""
-    return histogram(long_values(labelled, sensors, LABEL), ["sensor", LABEL], bins)
-
-
 def scaling_histograms(df: DataFrame, sensors: Sequence[str], bins: int) -> DataFrame:
     """Each sensor at ``stage`` raw, and scaled: filled with its median, then standardised.
 
     Standardising moves no value to another bin, so it is applied to the bin edges afterwards.
     """
     n_rows = df.count()
-    stages = []
-    summaries = OrderStatistics(long_values(df, sensors), ["sensor"]).summaries()
-    for (sensor,), summary in summaries.items():
-        stages.append((sensor, "raw", None, 0.0, 1.0))
-        stages.append((sensor, "scaled", summary.median, *summary.scaling_after_fill(n_rows)))
-    schema = "sensor string, stage string, fill_value double, center double, spread double"
-    scaling = F.broadcast(small_table(df.sparkSession, stages, schema))
-    values = (
-        df.unpivot([], list(sensors), "sensor", "measured")
-        .join(scaling, "sensor")
-        .withColumn("value", F.coalesce("measured", "fill_value"))
-        .where(F.isnotnull("value"))
-    )
+    expressions, scalings = {}, {}
+    for (sensor,), summary in OrderStatistics(by_sensor(df, sensors)).summaries().items():
+        expressions[sensor, "raw"] = F.col(sensor)
+        scalings[sensor, "raw"] = (0.0, 1.0)
+        expressions[sensor, "scaled"] = F.coalesce(sensor, F.lit(summary.median))
+        scalings[sensor, "scaled"] = summary.scaling_after_fill(n_rows)
+    stages = Series(df, {"sensor": "string", "stage": "string"}, expressions)
     return (
-        histogram(values, ["sensor", "stage"], bins)
-        .join(scaling, ["sensor", "stage"])
+        histogram(stages, bins)
+        .join(stages.table(scalings.items(), "center double, spread double"), ["sensor", "stage"])
         .selectExpr(
             "sensor",
             "stage",

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,26 @@ REPEATS = 10
 _NOT_PHYSICAL = ("rul_hours", "hours_since_maintenance")
 
 
+class Scorer(Protocol):
+    """A model that gives input vectors a probability of failure."""
+
+    def score(self, vectors: DataFrame) -> DataFrame:
+        """Add ``probability`` to rows that have ``features``."""
+
+    def score_swaps(self, pairs: DataFrame) -> DataFrame:
+        """A row per ``slot`` in which ``features`` and ``donor`` differ, scored with that swapped."""
+        swapped = (
+            "concat(slice(features, 1, slot), array(donor[slot]), "
+            "slice(features, slot + 2, size(features)))"
+        )
+        variants = (
+            pairs.withColumn("slot", F.expr("explode(sequence(0, size(features) - 1))"))
+            .where("features[slot] != donor[slot]")
+            .withColumn("features", F.expr(swapped))
+        )
+        return self.score(variants.drop("donor"))
+
+
 def feature_family() -> Column:
     """engineered, physical or other, for the input that the column ``feature`` names."""
     feature = F.col("feature")
@@ -38,58 +59,44 @@ def importance_rank() -> Column:
     return summary_rank(F.desc("importance"), "feature")
 
 
+def _with_donors(lined_up: DataFrame, n_rows: int, repeats: int, seed: int) -> DataFrame:
+    """Each row once per ``repeat``, with the features of the row that a permutation puts there."""
+    copies = lined_up.selectExpr(
+        READING_ID, "features AS donor", f"explode(sequence(1, {repeats})) AS repeat"
+    )
+    order = random_key("permute", seed, "repeat", READING_ID)
+    donors = with_random_position(copies, order, n_rows, ["repeat"])
+    return lined_up.join(donors.drop(READING_ID), "position")
+
+
 def permutation_importance(
     vectors: DataFrame,
-    score: Callable[[DataFrame], DataFrame],
+    model: Scorer,
     feature_names: Sequence[str],
     *,
-    used_slots: Collection[int] | None = None,
     repeats: int = REPEATS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The F1 that a model loses when one input is shuffled across all rows, for every input.
 
-    ``vectors`` has a reading id, a label and ``features``; ``score`` adds ``probability`` to such
-    rows. Each repeat pairs every row with a donor row by a uniform permutation of the whole table,
-    and the row then borrows one input at a time from its donor. All variants are scored in a single
-    pass. A variant is skipped where it cannot change the score: the borrowed value equals the row's
-    own, or its slot is not among ``used_slots``.
+    ``vectors`` has a reading id, a label and ``features``. Each repeat pairs every row with a donor
+    row by a uniform permutation of the whole table, and the row then borrows one input at a time
+    from its donor. All variants are scored in a single pass, which counts the changed predictions.
     """
-    width = len(feature_names)
     n_rows = vectors.count()
-    scored = score(vectors.select(READING_ID, LABEL, "features"))
-    rows = materialize(
+    scored = model.score(vectors.select(READING_ID, LABEL, "features"))
+    lined_up = materialize(
         with_random_position(scored, random_key("line up", seed, READING_ID), n_rows)
     )
-    base = with_rates(confusion_counts(rows, [])).first()
-
-    donors = with_random_position(
-        rows.select(
-            READING_ID,
-            F.col("features").alias("donor"),
-            F.expr(f"explode(sequence(1, {repeats})) AS repeat"),
-        ),
-        random_key("permute", seed, "repeat", READING_ID),
-        n_rows,
-        ["repeat"],
-    )
-    slots = sorted(range(width) if used_slots is None else used_slots)
-    borrowed = (
-        f"concat(slice(features, 1, slot), array(donor[slot]), slice(features, slot + 2, {width}))"
-    )
-    variants = (
-        rows.join(donors.drop(READING_ID), "position")
-        .withColumn("slot", F.explode(F.lit(slots).cast("array<int>")))
-        .where("features[slot] != donor[slot]")
-        .select(
-            *("slot", "repeat", LABEL),
-            prediction(DEFAULT_THRESHOLD).alias("before"),
-            F.expr(f"{borrowed} AS features"),
-        )
+    base = with_rates(confusion_counts(lined_up, [])).first()
+
+    predicted = prediction(DEFAULT_THRESHOLD)
+    pairs = _with_donors(lined_up, n_rows, repeats, seed).select(
+        "repeat", LABEL, predicted.alias("before"), "features", "donor"
     )
     changes = (
-        score(variants)
-        .withColumn("change", prediction(DEFAULT_THRESHOLD) - F.col("before"))
+        model.score_swaps(pairs)
+        .withColumn("change", predicted - F.col("before"))
         .groupBy("slot", "repeat")
         .agg(
             F.expr(f"sum(change * {LABEL}) AS more_tp"),

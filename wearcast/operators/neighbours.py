@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wearcast.columns import READING_ID
 from wearcast.functions.randomness import DEFAULT_SEED, random_fraction
-from wearcast.functions.trees import mean_leaf_value
+from wearcast.functions.trees import BroadcastTrees
 from wearcast.kernels.cells import search_at_home, search_for_visitors, split_space
 from wearcast.kernels.vectors import to_matrix
 from wearcast.runtime import materialize, small_table
@@ -54,7 +54,9 @@ def nearest_neighbours(
     distances are true either way.
     """
     points = df.select(F.col(id_column).alias("id"), "features")
-    copy_no = F.row_number().over(Window.partitionBy("features").orderBy("id"))
+    # With a hash in front, the sort hardly ever has to compare two whole vectors.
+    copies = Window.partitionBy(F.xxhash64("features"), "features").orderBy("id")
+    copy_no = F.row_number().over(copies)
     thinned = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
     n_points, most_copies = thinned.agg(F.count("*"), F.max("copy_no")).first()
     if n_points == 0:
@@ -73,7 +75,7 @@ def _with_cells(points: DataFrame, n_points: int) -> DataFrame:
     drawn = random_fraction("cells", DEFAULT_SEED, "id") < n_cells * SAMPLE_PER_CELL / n_points
     sample = points.where(drawn).toArrow().sort_by("id")
     tree, _ = split_space(to_matrix(sample["features"]), SAMPLE_PER_CELL)
-    leaf = mean_leaf_value(points.sparkSession, tree)("features").cast("int")
+    leaf = BroadcastTrees(points.sparkSession, tree).mean_leaf_value("features").cast("int")
     shares = math.ceil(n_points / n_cells / MAX_CELL_ROWS)
     return points.withColumn("cell", leaf * shares + F.pmod(F.hash("id"), F.lit(shares)))
 

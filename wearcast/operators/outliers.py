@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.columns import LABEL, SENSORS
 from wearcast.operators.histograms import histogram
-from wearcast.operators.quantiles import FENCE_FACTOR, long_values, summary_table
+from wearcast.operators.quantiles import FENCE_FACTOR, FENCES, Summarised
+from wearcast.operators.series import Series, by_sensor
 
 # Outliers carry signal if they fail this many times as often as the other readings, and are
 # suspect if they fail less than the second multiple.
@@ -26,79 +27,81 @@ SKETCH_ACCURACY = 4000
 _IS_OUTLIER = "value < low_fence OR value > high_fence"
 
 
-def sensor_summaries(df: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
-    """The ``summary_table`` by sensor, which holds the exact fences."""
-    return summary_table(long_values(df, sensors), ["sensor"])
+def outlier_report(sensors: Summarised) -> DataFrame:
+    """Count the outliers of each sensor of a labelled table and advise on them."""
 
-
-def outlier_report(
-    labelled: DataFrame, summaries: DataFrame, sensors: Sequence[str] = SENSORS
-) -> DataFrame:
-    """Count each sensor's outliers and advise on them, given the ``sensor_summaries``."""
-
-    def failure_pct(rows: str, name: str):
+    def failure_pct(rows: str, name: str) -> Column:
         share = f"try_divide(100D * count_if({rows} AND {LABEL} = 1), count_if({rows}))"
         return F.expr(f"coalesce({share}, 0) AS {name}")
 
-    # Missing values stay in: they are neither inliers nor outliers, but count as rows.
     counted = (
-        labelled.unpivot(LABEL, list(sensors), "sensor", "value")
-        .join(F.broadcast(summaries), "sensor")
+        sensors.values(LABEL)
         .withColumn("is_outlier", F.expr(_IS_OUTLIER))
-        .groupBy("sensor", "q1", "q3", "low_fence", "high_fence")
+        .groupBy("series")
         .agg(
             F.expr("count_if(is_outlier) AS n_outliers"),
-            F.expr("100D * count_if(is_outlier) / count(*) AS outlier_pct"),
             failure_pct("is_outlier", "outlier_failure_pct"),
             failure_pct("NOT is_outlier", "inlier_failure_pct"),
         )
     )
+    n_outliers = F.col("n_outliers")
     outside, inside = F.col("outlier_failure_pct"), F.col("inlier_failure_pct")
     advice = (
-        F.when(F.col("n_outliers") == 0, "no_outliers")
+        F.when(n_outliers == 0, "no_outliers")
         .when(outside > inside * SIGNAL_RATIO, "keep_signal")
         .when(outside < inside * SUSPECT_RATIO, "check")
         .otherwise("keep_neutral")
     )
-    return counted.withColumns(
-        {
-            "advice": advice,
-            "notable": F.col("n_outliers") > NOTABLE_OUTLIERS,
-            "n_signal_sensors": F.count_if(advice == "keep_signal").over(Window.partitionBy()),
-        }
+    # Rows without a value are neither inliers nor outliers, but count towards the whole.
+    n_rows = sensors.series.rows.count()
+    return counted.join(sensors.table, "series").select(
+        "sensor",
+        "q1",
+        "q3",
+        *FENCES,
+        n_outliers,
+        (n_outliers * 100.0 / n_rows).alias("outlier_pct"),
+        outside,
+        inside,
+        advice.alias("advice"),
+        (n_outliers > NOTABLE_OUTLIERS).alias("notable"),
+        F.count_if(advice == "keep_signal").over(Window.partitionBy()).alias("n_signal_sensors"),
     )
 
 
-def outlier_histograms(
-    df: DataFrame, summaries: DataFrame, sensors: Sequence[str] = SENSORS
-) -> DataFrame:
+def outlier_histograms(sensors: Summarised) -> DataFrame:
     """One histogram of each sensor's ordinary values and a coarser one of its outliers."""
-    values = (
-        long_values(df, sensors)
-        .join(F.broadcast(summaries), "sensor")
-        .withColumn("is_outlier", F.expr(_IS_OUTLIER))
-    )
-    bins = F.when(F.col("is_outlier"), OUTLIER_BINS).otherwise(INLIER_BINS)
-    return histogram(values, ["sensor", "is_outlier"], bins).drop("density")
+    expressions, bins = {}, {}
+    for sensor, low, high in sensors.table.select("sensor", *FENCES).collect():
+        value = F.col(sensor)
+        expressions[sensor, False] = F.when(value.between(low, high), value)
+        expressions[sensor, True] = F.when(~value.between(low, high), value)
+        bins |= {(sensor, False): INLIER_BINS, (sensor, True): OUTLIER_BINS}
+    sides = Series(sensors.series.rows, {"sensor": "string", "is_outlier": "boolean"}, expressions)
+    return histogram(sides, bins).drop("density")
 
 
 def sketched_fences(df: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """Quartiles from a mergeable sketch, their fences, and the exact count of values beyond."""
-    values = long_values(df, sensors)
-    sketch = F.percentile_approx("value", [0.25, 0.5, 0.75], SKETCH_ACCURACY)
-    q1, median, q3 = (sketch[i] for i in range(3))
-    fences = values.groupBy("sensor").agg(
-        F.count("*").alias("n"),
-        F.min("value").alias("min_value"),
-        q1.alias("q1"),
-        median.alias("median"),
-        q3.alias("q3"),
-        F.max("value").alias("max_value"),
-        (q1 - (q3 - q1) * FENCE_FACTOR).alias("low_fence"),
-        (q3 + (q3 - q1) * FENCE_FACTOR).alias("high_fence"),
+    series = by_sensor(df, sensors)
+    sketches = (
+        f"struct(count(`{name}`), min(`{name}`), "
+        f"percentile_approx(`{name}`, array(0.25, 0.5, 0.75), {SKETCH_ACCURACY}), max(`{name}`))"
+        for name in sensors
+    )
+    measured = zip(series.expressions, df.selectExpr(*sketches).first())
+    fences = series.table(
+        [(key, (n, low, *quartiles, high)) for key, (n, low, quartiles, high) in measured if n],
+        "n bigint, min_value double, q1 double, median double, q3 double, max_value double",
+    ).selectExpr(
+        "*",
+        f"q1 - {FENCE_FACTOR}D * (q3 - q1) AS low_fence",
+        f"q3 + {FENCE_FACTOR}D * (q3 - q1) AS high_fence",
     )
-    return (
-        values.join(F.broadcast(fences), "sensor")
-        .groupBy(*fences.columns)
+    counted = (
+        series.values()
+        .join(fences, "series")
+        .groupBy("series")
         .agg(F.expr(f"count_if({_IS_OUTLIER}) AS n_outliers"))
     )
+    return fences.join(counted, "series").drop("series")

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from wearcast.columns import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from wearcast.functions.features import engineered_features
-from wearcast.operators.quantiles import OrderStatistics, long_values
+from wearcast.operators.quantiles import OrderStatistics
+from wearcast.operators.series import by_sensor
 from wearcast.runtime import concurrently, small_table
 from wearcast.sources.outputs import read_document, write_document
 
@@ -71,11 +72,10 @@ class Preprocessor:
     @classmethod
     def fit(cls, train: DataFrame) -> Preprocessor:
         """Learn exact medians, the scaling of the filled values, and the category levels."""
-        numbers = long_values(train, NUMERIC_FEATURES, name="feature")
         summaries, level_counts = concurrently(
             train.sparkSession,
             [
-                lambda: OrderStatistics(numbers, ["feature"]).summaries(),
+                lambda: OrderStatistics(by_sensor(train, NUMERIC_FEATURES)).summaries(),
                 lambda: _count_levels(train),
             ],
         )

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.runtime import small_table
+from wearcast.operators.series import Series, SeriesKey
 
 BINS_PER_LOG_UNIT = 100
 SLICES_PER_SCAN = 8192
@@ -27,14 +27,17 @@ SLICES_PER_SCAN = 8192
 # Tukey's rule: a value is an outlier beyond this many interquartile ranges from the quartiles.
 FENCE_FACTOR = 1.5
 
-SeriesKey = tuple
+SUMMARY_FIGURES = ("mean", "std", "min_value", "q1", "median", "q3", "max_value")
+FENCES = ("low_fence", "high_fence")
 
-
-def long_values(
-    df: DataFrame, columns: Sequence[str], *keep: str, name: str = "sensor"
-) -> DataFrame:
-    """One row per present value: the ``keep`` columns, the column's ``name`` and ``value``."""
-    return df.unpivot(list(keep), list(columns), name, "value").where(F.isnotnull("value"))
+# No double has a logarithm below -750, so a bin's sign is that of its values and 0 has its own.
+_BIN = (
+    f"coalesce(floor((ln(abs(double(value))) + 750) * {BINS_PER_LOG_UNIT}), 0) "
+    "* bigint(signum(value))"
+)
+_SLICE = (
+    f"if(size <= {SLICES_PER_SCAN}, value, floor((value - lo) / (hi - lo) * {SLICES_PER_SCAN}))"
+)
 
 
 @dataclass(frozen=True)
@@ -89,38 +92,25 @@ def _bracket_at(key: SeriesKey, bins: pd.DataFrame, rank: int, below: int = 0) -
     return _Bracket(key, low, high, n, int(ends[at]) - n)
 
 
+def _count_bins(values: DataFrame, group: str, bin_of: str, *extra: str) -> dict[int, pd.DataFrame]:
+    """Size, extremes and ``extra`` aggregates of the occupied bins of each group, ascending."""
+    aggregates = ("count(*) AS n", "min(value) AS low", "max(value) AS high", *extra)
+    counted = values.groupBy(group, F.expr(f"{bin_of} AS bin")).agg(*map(F.expr, aggregates))
+    return dict(iter(counted.toArrow().to_pandas().sort_values("low").groupby(group)))
+
+
 class OrderStatistics:
-    """Answers rank questions about the series of a long table.
-
-    ``values`` has a double or bigint column ``value`` without nulls. ``keys`` name the series and
-    must come from a fixed list, such as sensor names and labels.
-    """
-
-    def __init__(self, values: DataFrame, keys: Sequence[str]):
-        self._keys = list(keys)
-        self._values = values.select(*keys, "value")
-        bins = self._count(
-            self._values,
-            [
-                *keys,
-                F.expr("signum(value) AS sign"),
-                F.expr(f"floor(ln(abs(double(value))) * {BINS_PER_LOG_UNIT}) AS magnitude"),
-            ],
-            F.expr("sum(double(value)) AS total"),
-            F.expr("var_pop(value) AS variance"),
-        )
-        self._bins = dict(iter(bins.groupby(self._keys)))
-        self.sizes = {key: int(series["n"].sum()) for key, series in self._bins.items()}
-
-    @staticmethod
-    def _count(values: DataFrame, bins: list, *extra) -> pd.DataFrame:
-        counted = values.groupBy(*bins).agg(
-            F.count("*").alias("n"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            *extra,
-        )
-        return counted.toArrow().to_pandas().sort_values("low")
+    """Answers rank questions about series of doubles or of bigints."""
+
+    def __init__(self, series: Series):
+        self._series = series
+        values = series.values()
+        self._kind = dict(values.dtypes)["value"]
+        moments = ("sum(double(value)) AS total", "var_pop(value) AS variance")
+        keys = list(series.expressions)
+        bins = _count_bins(values, "series", _BIN, *moments)
+        self._bins = {keys[number]: counted for number, counted in bins.items()}
+        self.sizes = {key: int(counted["n"].sum()) for key, counted in self._bins.items()}
 
     def at_ranks(
         self, ranks: Mapping[SeriesKey, Iterable[int]]
@@ -140,20 +130,14 @@ class OrderStatistics:
 
     def _slice(self, brackets: Sequence[_Bracket]) -> dict[_Bracket, pd.DataFrame]:
         """One scan that cuts each bracket into slices; a small one into its distinct values."""
-        kinds = dict(self._values.dtypes)
-        key_schema = ", ".join(f"{key} {kinds[key]}" for key in self._keys)
-        table = small_table(
-            self._values.sparkSession,
-            [(*b.key, number, b.low, b.high, b.n) for number, b in enumerate(brackets)],
-            f"{key_schema}, bracket int, lo {kinds['value']}, hi {kinds['value']}, size bigint",
+        series = self._series.only([bracket.key for bracket in brackets])
+        limits = series.table(
+            [(b.key, (number, b.low, b.high, b.n)) for number, b in enumerate(brackets)],
+            f"bracket int, lo {self._kind}, hi {self._kind}, size bigint",
         )
-        inside = self._values.join(F.broadcast(table), self._keys).where("value BETWEEN lo AND hi")
-        piece = F.expr(
-            f"if(size <= {SLICES_PER_SCAN}, value, "
-            f"floor((value - lo) / (hi - lo) * {SLICES_PER_SCAN})) AS piece"
-        )
-        slices = self._count(inside, ["bracket", piece])
-        return {brackets[number]: pieces for number, pieces in slices.groupby("bracket")}
+        inside = series.values().join(limits, "series").where("value BETWEEN lo AND hi")
+        slices = _count_bins(inside, "bracket", _SLICE)
+        return {brackets[number]: counted for number, counted in slices.items()}
 
     def quantiles(self, shares: Sequence[float]) -> dict[SeriesKey, list[float]]:
         """Quantiles of every series, interpolated linearly at position ``(n - 1) * share``."""
@@ -184,20 +168,23 @@ class OrderStatistics:
         return result
 
 
-def summary_table(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per non-empty series: ``n``, mean, std, extremes, quartiles and outlier fences.
+class Summarised(NamedTuple):
+    """Series with their summary ``table``, so that several reports can share the scans for it."""
+
+    series: Series
+    table: DataFrame
+
+    def values(self, *keep: str) -> DataFrame:
+        """Every present value beside the key and the figures of its series."""
+        return self.series.values(*keep).join(self.table, "series")
+
 
-    The figures are computed by this call. The result is as small as the list of series, so it can
-    be broadcast back to the values.
-    """
-    figures = (
-        "mean", "std", "min_value", "q1", "median", "q3", "max_value", "low_fence", "high_fence",
-    )
-    kinds = dict(values.dtypes)
-    schema = [f"{key} {kinds[key]}" for key in keys] + ["n bigint"]
-    schema += [f"{figure} double" for figure in figures]
+def summarise(series: Series) -> Summarised:
+    """Measure ``n``, the ``SUMMARY_FIGURES`` and the ``FENCES`` of each non-empty series."""
+    figures = SUMMARY_FIGURES + FENCES
     rows = [
-        (*key, summary.n, *(getattr(summary, figure) for figure in figures))
-        for key, summary in OrderStatistics(values, keys).summaries().items()
+        (key, [getattr(summary, figure) for figure in ("n", *figures)])
+        for key, summary in OrderStatistics(series).summaries().items()
     ]
-    return small_table(values.sparkSession, rows, ", ".join(schema))
+    schema = ", ".join(["n bigint", *(f"{figure} double" for figure in figures)])
+    return Summarised(series, series.table(rows, schema))

@@ -11,8 +11,8 @@ from wearcast.columns import LABEL, READING_ID, SENSORS
 from wearcast.functions.common import grade, summary_rank
 from wearcast.functions.randomness import DEFAULT_SEED, random_key
 from wearcast.operators.correlation import pair_names, pair_values
-from wearcast.operators.quantiles import OrderStatistics, long_values, summary_table
-from wearcast.runtime import small_table
+from wearcast.operators.quantiles import OrderStatistics, Summarised
+from wearcast.operators.series import Series, long_values
 
 # Effect sizes (Cohen's d) and median gaps (percent) above which a difference gets each name.
 EFFECT_BANDS = ((0.8, "strong"), (0.5, "medium"))
@@ -40,12 +40,12 @@ def _per_class(aggregate: str, name: str) -> list[Column]:
 
 def effect_sizes(labelled: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """Sensors ranked by Cohen's d between the classes; left out where it is undefined."""
-    pooled_std = "sqrt((variance_healthy + variance_failing) / 2)"
+    pooled_std = F.expr("sqrt((variance_healthy + variance_failing) / 2)")
     return (
-        long_values(labelled, sensors, LABEL)
+        long_values(labelled, sensors, LABEL, name="sensor")
         .groupBy("sensor")
         .agg(*_per_class("avg(value)", "mean"), *_per_class("var_samp(value)", "variance"))
-        .withColumn("cohen_d", F.expr(f"try_divide(abs(mean_failing - mean_healthy), {pooled_std})"))
+        .withColumn("cohen_d", F.try_divide(F.expr("abs(mean_failing - mean_healthy)"), pooled_std))
         .where(F.isnotnull("cohen_d"))
         .select(
             "sensor",
@@ -59,29 +59,19 @@ def effect_sizes(labelled: DataFrame, sensors: Sequence[str] = SENSORS) -> DataF
     )
 
 
-def class_summaries(labelled: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
-    """The ``summary_table`` by sensor and label that box plots and median gaps start from."""
-    return summary_table(long_values(labelled, sensors, LABEL), ["sensor", LABEL])
-
-
-def box_stats(
-    labelled: DataFrame, summaries: DataFrame, sensors: Sequence[str] = SENSORS
-) -> DataFrame:
-    """Notched box-plot figures per sensor and label, given their ``class_summaries``."""
-    keys = ["sensor", LABEL]
-    reach = (
-        long_values(labelled, sensors, LABEL)
-        .join(F.broadcast(summaries), keys)
-        .groupBy(*keys)
+def box_stats(classes: Summarised) -> DataFrame:
+    """Notched box-plot figures of the series by sensor and class."""
+    whiskers = (
+        classes.values()
+        .groupBy("series")
         .agg(
             F.expr("min(least(q1, if(value >= low_fence, value, q1))) AS whisker_low"),
             F.expr("max(greatest(q3, if(value <= high_fence, value, q3))) AS whisker_high"),
         )
     )
     half_notch = f"{NOTCH_FACTOR}D * (q3 - q1) / sqrt(n)"
-    boxes = reach.join(F.broadcast(summaries), keys).selectExpr(
-        *keys,
-        *("n", "q1", "median", "q3", "whisker_low", "whisker_high"),
+    boxes = whiskers.join(classes.table, "series").selectExpr(
+        *("sensor", LABEL, "n", "q1", "median", "q3", "whisker_low", "whisker_high"),
         f"median - {half_notch} AS notch_low",
         f"median + {half_notch} AS notch_high",
     )
@@ -90,18 +80,18 @@ def box_stats(
     return boxes.withColumn("notches_overlap", F.when(F.count("*").over(both) == 2, overlap))
 
 
-def class_medians(summaries: DataFrame) -> DataFrame:
-    """``median_healthy`` and ``median_failing`` per sensor, from ``class_summaries``."""
-    return summaries.groupBy("sensor").agg(*_per_class("max(median)", "median"))
+def class_medians(classes: Summarised) -> DataFrame:
+    """``median_healthy`` and ``median_failing`` of the series by sensor and class."""
+    return classes.table.groupBy("sensor").agg(*_per_class("max(median)", "median"))
 
 
-def median_gaps(summaries: DataFrame) -> DataFrame:
+def median_gaps(classes: Summarised) -> DataFrame:
     """Sensors ranked by how far the failing median lies from the healthy one, in percent."""
     gap_pct = F.expr(
         "abs(median_failing - median_healthy) / coalesce(nullif(abs(median_healthy), 0), 1) * 100"
     )
     return (
-        class_medians(summaries)
+        class_medians(classes)
         .withColumn("gap_pct", gap_pct)
         .where(F.isnotnull("gap_pct"))
         .withColumns(
@@ -146,15 +136,21 @@ def scatter_sample(
 
     The sample is a filter on a random key, so no task has to merge candidates from all the others.
     """
-    points = pair_values(readings, pairs, READING_ID, LABEL).withColumn(
-        "value", random_key("scatter", seed, "pair", READING_ID)
-    )
-    keys = OrderStatistics(points, ["pair"])
-    last_drawn = keys.at_ranks({pair: [min(size, n) - 1] for pair, n in keys.sizes.items()})
-    cuts = small_table(
-        readings.sparkSession,
-        [(pair, *pairs[pair], cut) for ((pair,), _), cut in last_drawn.items()],
-        "pair int, x_sensor string, y_sensor string, cut bigint",
+
+    def lot(pair: Column) -> Column:
+        return random_key("scatter", seed, pair, READING_ID)
+
+    eligible = {
+        (x, y): F.when(F.isnotnull(x) & F.isnotnull(y), lot(F.lit(number)))
+        for number, (x, y) in enumerate(pairs)
+    }
+    planes = Series(readings, {"x_sensor": "string", "y_sensor": "string"}, eligible)
+    lots = OrderStatistics(planes)
+    last_drawn = lots.at_ranks({pair: [min(size, n) - 1] for pair, n in lots.sizes.items()})
+    cuts = planes.table([(pair, [cut]) for (pair, _), cut in last_drawn.items()], "cut bigint")
+    drawn = (
+        pair_values(readings, pairs, READING_ID, LABEL)
+        .join(cuts.withColumnRenamed("series", "pair"), "pair")
+        .where(lot(F.col("pair")) <= F.col("cut"))
     )
-    drawn = points.join(F.broadcast(cuts), "pair").where("value <= cut")
     return drawn.select("x_sensor", "y_sensor", READING_ID, "x", "y", LABEL)

@@ -20,6 +20,7 @@ from wearcast.columns import LABEL, READING_ID
 from wearcast.functions.common import percent
 from wearcast.functions.randomness import DEFAULT_SEED, random_key
 from wearcast.operators.quantiles import OrderStatistics
+from wearcast.operators.series import Series
 from wearcast.runtime import small_table
 
 TEST_SHARE = 0.2
@@ -63,7 +64,8 @@ def random_run(
 
     ``run_lengths`` gives, for label 0 and for label 1, the lengths of all runs but the last.
     """
-    keys = OrderStatistics(labelled.select(LABEL, key.alias("value")), [LABEL])
+    by_class = {(label,): F.when(F.col(LABEL) == label, key) for label in (0, 1)}
+    keys = OrderStatistics(Series(labelled, {LABEL: "int"}, by_class))
     counts = ClassCounts(*(keys.sizes.get((label,), 0) for label in (0, 1)))
     starts = {
         (label,): [start for start in accumulate(lengths) if start < counts[label]]

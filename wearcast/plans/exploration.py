@@ -16,6 +16,8 @@ from wearcast.columns import (
 )
 from wearcast.operators import audit, correlation, histograms, leakage, outliers, rates, separation
 from wearcast.operators.preprocess import with_features
+from wearcast.operators.quantiles import summarise
+from wearcast.operators.series import by_sensor, by_sensor_and_class
 from wearcast.runtime import concurrently, output_folder
 from wearcast.sources.outputs import write_table, write_tables
 from wearcast.sources.tables import read_readings
@@ -46,7 +48,7 @@ def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count, mean, deviation, quartiles and relative dispersion of each sensor."""
-    return audit.describe(outliers.sensor_summaries(read_readings(spark, data_dir)))
+    return audit.describe(summarise(by_sensor(read_readings(spark, data_dir))))
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,13 +141,13 @@ def sensor_separability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_density_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density histograms of each sensor per class, comparable although failures are rare."""
-    return histograms.class_histograms(read_readings(spark, data_dir), SENSORS, DENSITY_BINS)
+    return histograms.histogram(by_sensor_and_class(read_readings(spark, data_dir)), DENSITY_BINS)
 
 
 def key_sensor_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count histograms per class of the four sensors that the dashboard shows."""
-    readings = read_readings(spark, data_dir)
-    return histograms.class_histograms(readings, DASHBOARD_SENSORS, DASHBOARD_BINS).drop("density")
+    classes = by_sensor_and_class(read_readings(spark, data_dir), DASHBOARD_SENSORS)
+    return histograms.histogram(classes, DASHBOARD_BINS).drop("density")
 
 
 def scaling_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,13 +158,12 @@ def scaling_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notched box plots per sensor and class; notches that don't overlap mean medians differ."""
-    readings = read_readings(spark, data_dir)
-    return separation.box_stats(readings, separation.class_summaries(readings))
+    return separation.box_stats(summarise(by_sensor_and_class(read_readings(spark, data_dir))))
 
 
 def class_median_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's typical value before a failure, ranked by its gap to the healthy one."""
-    return separation.median_gaps(separation.class_summaries(read_readings(spark, data_dir)))
+    return separation.median_gaps(summarise(by_sensor_and_class(read_readings(spark, data_dir))))
 
 
 def pair_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,14 +178,12 @@ def pair_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's outliers, and whether their failure rate says to keep or to check them."""
-    readings = read_readings(spark, data_dir)
-    return outliers.outlier_report(readings, outliers.sensor_summaries(readings))
+    return outliers.outlier_report(summarise(by_sensor(read_readings(spark, data_dir))))
 
 
 def outlier_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate histograms of each sensor's ordinary values and of its outliers."""
-    readings = read_readings(spark, data_dir)
-    return outliers.outlier_histograms(readings, outliers.sensor_summaries(readings))
+    return outliers.outlier_histograms(summarise(by_sensor(read_readings(spark, data_dir))))
 
 
 def sensor_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,12 +201,13 @@ def exploration_report(
     """
     folder = output_folder(spark, output_dir, "exploration_report")
     readings = read_readings(spark, data_dir)
-    by_sensor, by_class, scatter = concurrently(
+    sensors, classes, scatter, densities = concurrently(
         spark,
         [
-            lambda: outliers.sensor_summaries(readings),
-            lambda: separation.class_summaries(readings),
+            lambda: summarise(by_sensor(readings)),
+            lambda: summarise(by_sensor_and_class(readings)),
             lambda: separation.scatter_sample(readings),
+            lambda: class_density_histograms(spark, data_dir),
         ],
     )
     stand_alone = (
@@ -222,7 +222,6 @@ def exploration_report(
         failure_rate_pivot,
         monthly_failure_rate,
         failure_rate_drift,
-        class_density_histograms,
         sensor_separability,
         correlation_matrix,
         pair_centroids,
@@ -231,21 +230,22 @@ def exploration_report(
         folder,
         {
             **{job.__name__: job(spark, data_dir) for job in stand_alone},
-            "describe_sensors": audit.describe(by_sensor),
+            "describe_sensors": audit.describe(sensors),
             "sensor_gaps": audit.missing_counts(readings, SENSORS),
             "sensor_correlation": correlation.label_correlations(readings, SENSORS),
-            "class_box_stats": separation.box_stats(readings, by_class),
-            "class_median_gap": separation.median_gaps(by_class),
+            "class_density_histograms": densities,
+            "class_box_stats": separation.box_stats(classes),
+            "class_median_gap": separation.median_gaps(classes),
             "pair_scatter_sample": scatter,
-            "iqr_outlier_report": outliers.outlier_report(readings, by_sensor),
-            "outlier_histograms": outliers.outlier_histograms(readings, by_sensor),
+            "iqr_outlier_report": outliers.outlier_report(sensors),
+            "outlier_histograms": outliers.outlier_histograms(sensors),
         },
     )
     summary = (
         tables["describe_sensors"]
         .join(tables["sensor_gaps"].withColumnRenamed("column_name", "sensor"), "sensor")
         .join(tables["sensor_correlation"].withColumnRenamed("feature", "sensor"), "sensor")
-        .join(separation.class_medians(by_class), "sensor", "left")
+        .join(separation.class_medians(classes), "sensor", "left")
         .join(tables["iqr_outlier_report"], "sensor", "left")
         .select(
             *("sensor", "missing_pct", "mean", "std", "median_healthy", "median_failing"),

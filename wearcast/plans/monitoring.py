@@ -33,6 +33,10 @@ from wearcast.sources.requests import SENSOR_RULES
 from wearcast.sources.tables import read_holdout, read_readings
 
 
+def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(read_holdout(spark, data_dir), READING_ID)
+
+
 def maintenance_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -67,7 +71,7 @@ def score_reading_history(
         start = f"TIMESTAMP_NTZ '{date.fromisoformat(f'{month}-01')}'"
         readings = readings.where(f"ts >= {start} AND ts < {start} + INTERVAL 1 MONTH")
     model = load_served_model(spark, data_dir, model_dir, threshold)
-    scores = model.score_readings(use_all_cores(readings)).select(
+    scores = model.score_readings(use_all_cores(readings, READING_ID)).select(
         *(READING_ID, "machine_id", "ts", "probability", "prediction", "risk_level"),
         month_name(month_of("ts")).alias("month"),
     )
@@ -110,7 +114,7 @@ def monthly_model_quality(
 ) -> DataFrame:
     """Missed failures and false alarms per month of the holdout, flagged below the recall target."""
     model = load_served_model(spark, data_dir, model_dir, threshold)
-    scores = model.score_readings(use_all_cores(read_holdout(spark, data_dir)))
+    scores = model.score_readings(_holdout(spark, data_dir))
     counts = confusion_counts(scores.withColumn("month", month_of("ts")), ["month"], model.threshold)
     return with_rates(counts).select(
         month_name("month").alias("month"),
@@ -125,7 +129,7 @@ def model_card(spark: SparkSession, data_dir: str, output_dir: str | None = None
     ``model_card.json`` holds the same and also tells callers what a request may contain.
     """
     model = ServedModel.from_tables(spark, data_dir)
-    scored = model.score_readings(use_all_cores(read_holdout(spark, data_dir)))
+    scored = model.score_readings(_holdout(spark, data_dir))
     scores = materialize(scored.select(LABEL, "probability"))
     overall, in_service = concurrently(
         spark,
@@ -168,9 +172,8 @@ def permutation_importance(
     folder = output_folder(spark, output_dir, "permutation_importance")
     model = ServedModel.from_tables(spark, data_dir)
     ranked = importance.permutation_importance(
-        model.inputs.of_readings(use_all_cores(read_holdout(spark, data_dir))),
-        model.classifier.score,
+        model.inputs.of_readings(_holdout(spark, data_dir)),
+        model.classifier,
         model.inputs.preprocessor.feature_names,
-        used_slots=model.classifier.used_slots(),
     )
     return write_table(ranked, f"{folder}/permutation_importance")

@@ -13,14 +13,14 @@ from wearcast.columns import ALL_FEATURES
 from wearcast.functions.decisions import prediction
 from wearcast.models.served import RESPONSE_COLUMNS, ServedInputs, load_served_model
 from wearcast.operators.preprocess import with_features
-from wearcast.runtime import materialize, output_folder, use_all_cores
+from wearcast.runtime import materialize, output_folder
 from wearcast.sources.outputs import write_table, write_tables
 from wearcast.sources.requests import RECORD_FIELDS, parse_batch_requests, parse_requests
 from wearcast.sources.tables import read_table
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_requests(use_all_cores(read_table(spark, data_dir, "predict_requests")))
+    return parse_requests(read_table(spark, data_dir, "predict_requests"))
 
 
 def _batch_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,17 +9,14 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache, reduce
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-T = TypeVar("T")
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_CONCURRENT_ACTIONS = 8
+CONCURRENT_ACTIONS = 8
 
 _SETUP_LOCK = threading.Lock()
 
@@ -73,15 +70,20 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than cores before CPU-heavy work; others stay unshuffled."""
+def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a scan with fewer splits than cores by an id, before CPU-heavy work on its rows.
+
+    A scan of any size that matters has more splits than that, and stays unshuffled.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently[T](
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = CONCURRENT_ACTIONS
+) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [future.result() for future in futures]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wearcast.columns import MACHINE_TYPES, OPERATING_MODES
 from wearcast.functions.common import DECIMAL_NUMBER, evaluated_once, matches
+from wearcast.runtime import use_all_cores
 
 
 class SensorRule(NamedTuple):
@@ -96,8 +97,10 @@ def _with_record(df: DataFrame) -> DataFrame:
         return F.when(matches(text, _NUMBER), F.btrim(text, F.lit(f'{_TAG}"')).try_cast("double"))
 
     record = F.struct(*(typed(name, text).alias(name) for name, text in texts.items()))
-    errors = F.array(*(_error(name, texts[name], F.col(f"record.{name}")) for name in sorted(texts)))
-    errors = F.when(F.isnull("object"), F.lit([MALFORMED])).otherwise(F.array_compact(errors))
+    found = (_error(name, texts[name], F.col(f"record.{name}")) for name in sorted(texts))
+    # Joining and splitting drops the nulls like array_compact, but stays in generated code.
+    listed = F.array_remove(F.split(F.concat_ws(",", *found), ","), "")
+    errors = F.when(F.isnull("object"), F.lit([MALFORMED])).otherwise(listed)
     return (
         df.withColumn("record", evaluated_once(record))
         .withColumn("errors", errors)
@@ -109,15 +112,17 @@ def _with_record(df: DataFrame) -> DataFrame:
 def parse_requests(requests: DataFrame, *, keep_retries: bool = False) -> DataFrame:
     """One row per single-machine request, with its record, ``errors`` and ``is_valid``.
 
-    Only invalid requests keep their ``payload``, so the shuffle that removes retries carries typed
-    values, not JSON. ``keep_retries`` saves that shuffle where repeats do no harm.
+    Only invalid requests keep their ``payload``. Removing the retries takes the only shuffle, which
+    ``keep_retries`` saves where repeats do no harm.
     """
-    parsed = (
+    requests = use_all_cores(requests, "request_id")
+    if not keep_retries:
+        requests = requests.dropDuplicates(["request_id"])
+    return (
         _with_record(_with_object(requests, RECORD_FIELDS))
         .withColumn("is_valid", F.size("errors") == 0)
         .withColumn("payload", F.expr("if(is_valid, NULL, payload)"))
     )
-    return parsed if keep_retries else parsed.dropDuplicates(["request_id"])
 
 
 def parse_batch_requests(batches: DataFrame) -> DataFrame:
@@ -130,7 +135,7 @@ def parse_batch_requests(batches: DataFrame) -> DataFrame:
     elements = F.from_json(F.when(machines.startswith("["), machines), "array<string>")
     element = F.when(F.col("element").startswith("{"), F.col("element"))
     items = (
-        _with_object(batches.dropDuplicates(["batch_id"]), ["machines"])
+        _with_object(use_all_cores(batches, "batch_id").dropDuplicates(["batch_id"]), ["machines"])
         .withColumn("elements", evaluated_once(elements))
         .selectExpr(
             "batch_id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wearcast.models.served import RESPONSE_COLUMNS, ServedModel, load_served_model
 from wearcast.plans.scoring import rejected_requests
-from wearcast.runtime import cached, concurrently, output_folder, use_all_cores
+from wearcast.runtime import cached, concurrently, output_folder
 from wearcast.sources.outputs import read_stored, write_table
 from wearcast.sources.requests import RECORD_FIELDS, parse_requests
 from wearcast.sources.tables import stream_table
@@ -47,7 +47,7 @@ def answer_batch(arrived: DataFrame, batch_id: int, model: ServedModel, folder:
     most of them. A batch that comes again overwrites its own partitions.
     """
     spark = arrived.sparkSession
-    with cached(parse_requests(use_all_cores(arrived))) as requests:
+    with cached(parse_requests(arrived)) as requests:
         lowest, highest = requests.selectExpr("min(request_id)", "max(request_id)").first()
         answered = read_stored(spark, f"{folder}/responses", _ANSWER_SCHEMA).where(
             (F.col("batch") < batch_id) & F.col("request_id").between(lowest, highest)
@@ -101,7 +101,7 @@ def stream_machine_risk_state(
     table = UpsertTable(folder, partial(latest, columns=_RISK_COLUMNS), machine_bucket())
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        records = parse_requests(use_all_cores(arrived), keep_retries=True).where("is_valid")
+        records = parse_requests(arrived, keep_retries=True).where("is_valid")
         table.upsert(model.answer(latest(records, RECORD_FIELDS)), batch_id)
 
     arriving = stream_table(spark, data_dir, "predict_requests", pace.files_per_batch)
