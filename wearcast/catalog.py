@@ -15,6 +15,7 @@ from wearcast.plans import (
     ingestion,
     monitoring,
     preparation,
+    release,
     scoring,
     selection,
     training,
@@ -29,6 +30,7 @@ JOB_MODULES = (
     preparation,
     training,
     selection,
+    release,
     evaluation,
     scoring,
     monitoring,

@@ -30,13 +30,15 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         if dataclasses.is_dataclass(kind):
             _add_options(parser, kind)
             continue
-        parser.add_argument(
-            f"--{name.replace('_', '-')}",
-            type=next((inner for inner in get_args(kind) if inner is not NoneType), kind),
-            nargs="+" if get_origin(kind) is tuple else None,
-            default=default,
-            help=None if default is None else f"default: {default}",
-        )
+        if kind is bool:
+            parsing = {"action": argparse.BooleanOptionalAction}
+        else:
+            parsing = {
+                "type": next((inner for inner in get_args(kind) if inner is not NoneType), kind),
+                "nargs": "+" if get_origin(kind) is tuple else None,
+            }
+        hint = None if default is None else f"default: {default}"
+        parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=hint, **parsing)
 
 
 def _chosen_options(arguments: argparse.Namespace, function: Callable) -> dict[str, Any]:
@@ -60,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
-        command.add_argument("--save-result", metavar="PATH", help="a new Parquet table for them all")
+        command.add_argument("--save-result", metavar="PATH", help="save all rows as a new table")
         _add_options(command, job)
     return parser
 

@@ -202,8 +202,9 @@ def search_for_visitors(
             at_home, visitors = piece.slice(0, n_residents), piece.slice(n_residents)
             if len(at_home):
                 residents.append(at_home)
-                ids = at_home["id"].to_numpy().repeat(len(at_home["neighbours"][0]))
-                yield candidates(ids, at_home["neighbours"].flatten(), at_home["distances"].flatten())
+                neighbours, distances = at_home["neighbours"], at_home["distances"]
+                ids = at_home["id"].to_numpy().repeat(len(neighbours[0]))
+                yield candidates(ids, neighbours.flatten(), distances.flatten())
             if len(visitors):
                 cell = cell or Cell(pa.Table.from_batches(residents), k, reach)
                 ids, radius = visitors["id"].to_numpy(), visitors["radius"].to_numpy()

@@ -63,11 +63,12 @@ def train_shard(
     weights: np.ndarray,
     sizes: Sequence[int],
     penalty: float,
-    pass_seeds: Sequence[int],
+    passes: range,
 ) -> Iterator[pa.RecordBatch]:
-    """Test ``weights`` on the shard's held-back rows, then take one Adam pass per seed on the rest.
+    """Test ``weights`` on the shard's held-back rows, then take some Adam passes over the rest.
 
-    Yields a row per weight, with its new value and the shard's counts.
+    The number of a pass decides its row order. Yields a row per weight, with its new value and the
+    shard's counts.
     """
     if not (batches := list(filter(len, batches))):
         return
@@ -81,7 +82,7 @@ def train_shard(
     fitted = np.flatnonzero(~is_held_back)
     mini_batches = (
         order[start : start + MINI_BATCH_ROWS]
-        for order in (np.random.default_rng(seed).permutation(fitted) for seed in pass_seeds)
+        for order in (np.random.default_rng(number).permutation(fitted) for number in passes)
         for start in range(0, len(order), MINI_BATCH_ROWS)
     )
     weights = weights.astype(float)

@@ -43,6 +43,10 @@ class Classifier(Scorer):
         measured = {"n_train": train.counts.total, "fit_seconds": time.perf_counter() - started}
         return cls(name, model, {**measured, **details})
 
+    @property
+    def n_trees(self) -> int:
+        return self.details.get("n_trees", 0)
+
     def score(self, vectors: DataFrame) -> DataFrame:
         """Add the ``probability`` of failure to rows that have ``features``."""
         return self.model.score(vectors)

@@ -28,6 +28,8 @@ class ForestTable(Scorer):
     one stays a table and is walked with one join per tree level.
     """
 
+    name = "random_forest"
+
     def __init__(
         self,
         trees: DataFrame,
@@ -54,7 +56,8 @@ class ForestTable(Scorer):
         if not self._broadcast:
             return super().score_swaps(pairs)
         by_slot = F.posexplode(self._broadcast.swapped_values("features", "donor"))
-        return pairs.select("*", by_slot.alias("slot", "probability")).where("NOT isnan(probability)")
+        swaps = pairs.select("*", by_slot.alias("slot", "probability"))
+        return swaps.where(~F.isnan("probability"))
 
     def _walk_by_joins(self, vectors: DataFrame) -> DataFrame:
         numbers = self._table.select("tree_id", summary_rank("tree_id").alias("tree"))

@@ -76,7 +76,7 @@ def _check_and_train(
 ) -> tuple[float | None, Network]:
     """One job: the held-back accuracy of ``network``, and the network after some more passes."""
     train = partial(
-        train_shard, weights=network.weights, sizes=network.sizes, penalty=penalty, pass_seeds=passes
+        train_shard, weights=network.weights, sizes=network.sizes, penalty=penalty, passes=passes
     )
     # Single precision hides the order in which the shards were added, so that a fit repeats.
     averaged = (

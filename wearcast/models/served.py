@@ -11,8 +11,8 @@ from wearcast.functions.decisions import SERVICE_THRESHOLD, decision_columns
 from wearcast.models.classifier import Classifier
 from wearcast.models.forest_table import ForestTable
 from wearcast.operators.preprocess import ModelInput, Preprocessor, with_features
-from wearcast.sources.outputs import MissingArtifactError, read_document, require
-from wearcast.sources.tables import read_table, table_path
+from wearcast.sources.outputs import MissingArtifactError, exists, read_document
+from wearcast.sources.tables import read_table
 
 TOP_FACTORS = 5
 
@@ -39,8 +39,8 @@ class ServedInputs:
     @classmethod
     def from_table(cls, spark: SparkSession, data_dir: str) -> ServedInputs:
         """Read ``served_features``, which has one row per input."""
-        require(spark, table_path(data_dir, "served_features"), "the served model's inputs")
-        rows = sorted(read_table(spark, data_dir, "served_features").collect(), key=lambda r: r.slot)
+        table = read_table(spark, data_dir, "served_features")
+        rows = sorted(table.collect(), key=lambda row: row.slot)
         if not rows:
             raise MissingArtifactError("the served model has no inputs")
         inputs = tuple(ModelInput(r.feature, r.fill_value, r.center, r.spread) for r in rows)
@@ -49,7 +49,8 @@ class ServedInputs:
     @property
     def top_features(self) -> list[str]:
         """The most important inputs, ties by name."""
-        return sorted(self.importance, key=lambda name: (-self.importance[name], name))[:TOP_FACTORS]
+        ranked = sorted(self.importance, key=lambda name: (-self.importance[name], name))
+        return ranked[:TOP_FACTORS]
 
     def of_readings(self, readings: DataFrame) -> DataFrame:
         """Add ``features`` as training computes them."""
@@ -89,7 +90,6 @@ class ServedModel:
     def from_tables(cls, spark: SparkSession, data_dir: str) -> ServedModel:
         """The released forest, from ``served_features`` and ``served_trees``."""
         inputs = ServedInputs.from_table(spark, data_dir)
-        require(spark, table_path(data_dir, "served_trees"), "the served model's trees")
         trees = read_table(spark, data_dir, "served_trees")
         return cls(inputs, ForestTable(trees, inputs.preprocessor.feature_names), SERVICE_THRESHOLD)
 
@@ -120,9 +120,13 @@ class ServedModel:
 def load_served_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, threshold: float | None = None
 ) -> ServedModel:
-    """The released forest, or the model selected into ``model_dir``, at its own or any threshold."""
-    if model_dir:
+    """The model in service, at its own threshold or at another.
+
+    By default it is the forest whose tables lie in the data folder. ``model_dir`` may name the
+    output of ``release_forest`` or of ``train_and_select_model`` instead.
+    """
+    if model_dir and exists(spark, f"{model_dir}/best_model"):
         model = ServedModel.from_selection(spark, model_dir)
     else:
-        model = ServedModel.from_tables(spark, data_dir)
+        model = ServedModel.from_tables(spark, model_dir or data_dir)
     return model if threshold is None else replace(model, threshold=threshold)

@@ -16,8 +16,8 @@ from wearcast.columns import LABEL
 from wearcast.models.settings import TrainingSettings
 from wearcast.models.training_set import TrainingSet
 from wearcast.operators.resampling import with_class_weights
-from wearcast.runtime import concurrently
-from wearcast.sources.outputs import read_document, write_document
+from wearcast.runtime import concurrently, union_all
+from wearcast.sources.outputs import read_document, read_required, write_document
 
 # The column in which Spark ML finds ``features`` in its own vector type.
 VECTOR = "vector"
@@ -90,10 +90,34 @@ class Ensemble:
         return cls(tuple(concurrently(spark, loads)), tuple(entry["weight"] for entry in listing))
 
 
+def saved_forest_as_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A saved random forest with one row per tree, as ``models.forest_table`` reads it."""
+    if read_document(spark, f"{folder}/model.json")["model_name"] != "random_forest":
+        raise ValueError(f"{folder} does not hold a random forest")
+    groves, n_trees = [], 0
+    for entry in read_document(spark, f"{folder}/members.json"):
+        saved = read_required(spark, f"{folder}/{entry['folder']}/data", "the forest's trees")
+        groves.append(saved.selectExpr(f"bigint(treeID) + {n_trees} AS tree_id", "nodeData.*"))
+        n_trees += entry["weight"]
+    names = F.lit(read_document(spark, f"{folder}/feature_names.json"))
+    is_inner, by_class = F.col("leftChild") >= 0, F.col("impurityStats")
+    node = F.struct(
+        F.when(is_inner, names[F.col("split.featureIndex")]).alias("feature"),
+        F.when(is_inner, F.col("split.leftCategoriesOrThreshold")[0]).alias("cut"),
+        F.when(is_inner, F.col("leftChild")).alias("low_child"),
+        F.when(is_inner, F.col("rightChild")).alias("high_child"),
+        F.when(~is_inner, by_class[1] / (by_class[0] + by_class[1])).alias("probability"),
+    )
+    # A group is one tree, whose size the depth limit bounds. Its nodes are numbered from the root.
+    nodes = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"]
+    return union_all(groves).groupBy("tree_id").agg(nodes.alias("nodes"))
+
+
 def _instances(train: TrainingSet, task_rows: int, weighted: bool = False) -> DataFrame:
     """Label, weight and vector. If ``weighted``, both classes get the same total weight."""
-    rows = train.in_shards_of(task_rows)
-    rows = with_class_weights(rows, train.counts) if weighted else rows.withColumn("weight", F.lit(1))
+    rows = train.in_shards_of(task_rows).withColumn("weight", F.lit(1.0))
+    if weighted:
+        rows = with_class_weights(rows, train.counts)
     label = F.col(LABEL).alias(LABEL, metadata=_BINARY_LABEL)
     return rows.select(label, "weight", array_to_vector("features").alias(VECTOR))
 

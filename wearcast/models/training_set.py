@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
+from wearcast.columns import LABEL
 from wearcast.functions.randomness import random_key
 from wearcast.models.settings import TrainingSettings
 from wearcast.operators.resampling import ROW_IDENTITY, rebalance
@@ -40,7 +41,8 @@ class TrainingSet:
         (width,) = stored.selectExpr("size(features)").first()
         key = random_key("shards", seed, *ROW_IDENTITY)
         n_shards = _n_shards(stored, counts.total, MIN_SHARD_ROWS)
-        shuffled = stored.repartition(n_shards, key).sortWithinPartitions(key)
+        # Rows of one class take similar paths through a tree, so keeping them together is faster.
+        shuffled = stored.repartition(n_shards, key).sortWithinPartitions(LABEL, key)
         return cls(materialize(shuffled), counts, width)
 
     @classmethod

@@ -28,11 +28,16 @@ LOGIT_LIMIT = 40
 
 
 def _label_counts() -> list[Column]:
-    return [F.expr(f"count_if({LABEL} = 1) AS failing"), F.expr(f"count_if({LABEL} = 0) AS healthy")]
+    return [
+        F.expr(f"count_if({LABEL} = 1) AS failing"),
+        F.expr(f"count_if({LABEL} = 0) AS healthy"),
+    ]
 
 
-def _confusion(threshold: float, failing: str = LABEL, healthy: str = f"1 - {LABEL}") -> list[Column]:
-    """The four counts as aggregates, given how many failing and healthy rows each row stands for."""
+def _confusion(
+    threshold: float, failing: str = LABEL, healthy: str = f"1 - {LABEL}"
+) -> list[Column]:
+    """The four counts as aggregates, given how many failing and healthy rows a row stands for."""
     alarm = f"probability >= {float(threshold)!r}D"
     cells = {
         "tp": (alarm, failing),

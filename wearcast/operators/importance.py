@@ -30,7 +30,7 @@ class Scorer(Protocol):
         """Add ``probability`` to rows that have ``features``."""
 
     def score_swaps(self, pairs: DataFrame) -> DataFrame:
-        """A row per ``slot`` in which ``features`` and ``donor`` differ, scored with that swapped."""
+        """A row per ``slot`` in which ``features`` and ``donor`` differ, scored after the swap."""
         swapped = (
             "concat(slice(features, 1, slot), array(donor[slot]), "
             "slice(features, slot + 2, size(features)))"

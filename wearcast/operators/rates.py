@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wearcast.columns import CATEGORICAL_FEATURES, LABEL, OPERATING_MODES
 from wearcast.functions.common import day_of, month_name, month_of, percent, summary_rank
-from wearcast.runtime import union_all
+from wearcast.runtime import small_table
 
 # Each way to group the fleet: its columns, and the spread of rates, in percentage points, under
 # which its groups count as alike.
@@ -27,6 +27,9 @@ DIMENSIONS = {
 # Drift compares this many periods at each end of the history; a smaller change is called stable.
 DRIFT_PERIODS = 3
 STABLE_DRIFT_POINTS = 2.0
+DRIFT_GRAINS = ("month", "day")
+
+_FLEET_KEYS = ("machine_id", *CATEGORICAL_FEATURES)
 
 
 def with_failure_pct(counts: DataFrame) -> DataFrame:
@@ -57,30 +60,42 @@ def risk_shares(labelled: DataFrame, category: str) -> DataFrame:
     return rates.withColumn("risk_share_pct", percent("failure_pct", summed))
 
 
-def _extremes(labelled: DataFrame, name: str, keys: Sequence[str], alike_under: float | None):
-    group = F.concat_ws("/", *(F.col(key).cast("string") for key in keys))
-    rate = F.col("failure_pct")
+def _per_machine(readings: DataFrame) -> DataFrame:
+    """``n`` and ``failing`` per machine, type and mode, from which any coarser group follows."""
+    counts = (F.count("*").alias("n"), F.sum(LABEL).alias("failing"))
+    return readings.groupBy(*_FLEET_KEYS).agg(*counts)
+
+
+def rate_extremes(readings: DataFrame) -> DataFrame:
+    """The riskiest and safest group of each of the ``DIMENSIONS``; ties go to the smallest key."""
+
+    def membership(name: str, keys: Sequence[str], alike_under: float | None) -> Column:
+        values = (F.when(F.lit(key in keys), F.col(key)).alias(key) for key in _FLEET_KEYS)
+        limit = F.lit(alike_under).cast("double").alias("alike_under")
+        is_complete = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        return F.when(is_complete, F.struct(F.lit(name).alias("dimension"), limit, *values))
+
+    memberships = F.array(*(membership(name, *spec) for name, spec in DIMENSIONS.items()))
+    group = F.concat_ws("/", *(F.col(key).cast("string") for key in _FLEET_KEYS))
+    rate = F.col("rate")
     spread = F.max(rate) - F.min(rate)
     return (
-        failure_rates(labelled, *keys)
+        _per_machine(readings)
+        .select("n", "failing", F.inline(F.array_compact(memberships)))
+        .groupBy("dimension", "alike_under", *_FLEET_KEYS)
+        .agg(percent(F.sum("failing"), F.sum("n")).alias("rate"))
+        .groupBy("dimension")
         .agg(
-            F.lit(name).alias("dimension"),
-            F.min_by(group, F.struct(-rate, *keys)).alias("riskiest"),
+            F.min_by(group, F.struct(-rate, *_FLEET_KEYS)).alias("riskiest"),
             F.max(rate).alias("riskiest_pct"),
-            F.min_by(group, F.struct(rate, *keys)).alias("safest"),
+            F.min_by(group, F.struct(rate, *_FLEET_KEYS)).alias("safest"),
             F.min(rate).alias("safest_pct"),
             spread.alias("spread_points"),
-            (spread < F.lit(alike_under)).alias("homogeneous"),
+            (spread < F.max("alike_under")).alias("homogeneous"),
         )
-        .where(F.isnotnull("riskiest"))
     )
 
 
-def rate_extremes(readings: DataFrame) -> DataFrame:
-    """The riskiest and safest group of each of the ``DIMENSIONS``; ties go to the smallest key."""
-    return union_all(_extremes(readings, name, *spec) for name, spec in DIMENSIONS.items())
-
-
 def rate_grid(
     labelled: DataFrame,
     rows: str = "machine_type",
@@ -113,7 +128,7 @@ def rate_drift(readings: DataFrame) -> DataFrame:
     periods = with_failure_pct(
         failure_rates(readings.withColumn("day", day_of("ts")), "day")
         .withColumn("month", month_of("day"))
-        .unpivot(["n_readings", "n_failing"], ["month", "day"], "grain", "period")
+        .unpivot(["n_readings", "n_failing"], list(DRIFT_GRAINS), "grain", "period")
         .groupBy("grain", "period")
         .agg(F.sum("n_readings").alias("n_readings"), F.sum("n_failing").alias("n_failing"))
     )
@@ -125,8 +140,10 @@ def rate_drift(readings: DataFrame) -> DataFrame:
 
     ends = periods.withColumns({"early": at_end(F.asc("period")), "late": at_end(F.desc("period"))})
     drift = F.avg("late") - F.avg("early")
-    return ends.groupBy("grain").agg(
-        F.count("*").alias("n_periods"),
+    listed = small_table(readings.sparkSession, zip(DRIFT_GRAINS), "grain string")
+    by_grain = listed.join(ends, "grain", "left").groupBy("grain")
+    return by_grain.agg(
+        F.count(rate).alias("n_periods"),
         F.avg(rate).alias("mean_pct"),
         F.avg("early").alias("first_pct"),
         F.avg("late").alias("last_pct"),
@@ -139,9 +156,7 @@ def rate_drift(readings: DataFrame) -> DataFrame:
 def fleet_overview(readings: DataFrame) -> DataFrame:
     """Readings, failures and machines of the whole fleet and per machine type and mode."""
     # Both branches below read the same shuffle of per-machine counts, so there is only one scan.
-    machines = readings.groupBy("machine_id", *CATEGORICAL_FEATURES).agg(
-        F.count("*").alias("n"), F.sum(LABEL).alias("failing")
-    )
+    machines = _per_machine(readings)
     figures = [
         F.expr("coalesce(sum(n), 0) AS n_readings"),
         F.expr("coalesce(sum(failing), 0) AS n_failing"),

@@ -102,10 +102,9 @@ def model_comparison_table(
     The returned figures are unrounded; the table saved for the dashboard holds them as text.
     """
     folder = output_folder(spark, output_dir, "model_comparison_table")
-    fold_counts = evaluation.confusion_counts(read_score_log(spark, data_dir, "cv_scores"), PER_FOLD)
-    compared = comparison.compare_models(
-        _test_metrics(spark, data_dir), evaluation.with_rates(fold_counts)
-    )
+    fold_scores = read_score_log(spark, data_dir, "cv_scores")
+    fold_rates = evaluation.with_rates(evaluation.confusion_counts(fold_scores, PER_FOLD))
+    compared = comparison.compare_models(_test_metrics(spark, data_dir), fold_rates)
     table = materialize(
         compared.select("model_name", *comparison.TEST_METRICS, *comparison.CV_FIGURES, "is_best")
     )

@@ -5,14 +5,16 @@ from wearcast.plans.shared_sql import (
     HISTORY_FEATURES,
     READINGS,
     SENSOR_NAMES,
+    or_blank_row,
     stacked,
 )
 
-_CELLS = stacked(READINGS, SENSOR_NAMES)
+_CELLS = stacked(or_blank_row(READINGS), SENSOR_NAMES)
 _VALUES = f"(SELECT * FROM {_CELLS} WHERE v IS NOT NULL)"
 _RATE = """count(*) AS n_readings, count(*) FILTER (label = 1) AS n_failing,
     100 * n_failing / nullif(n_readings, 0) AS failure_pct"""
-_STRENGTH = "CASE WHEN abs(r) > 0.3 THEN 'strong' WHEN abs(r) > 0.15 THEN 'moderate' ELSE 'weak' END"
+_STRENGTH = """
+    CASE WHEN abs(r) > 0.3 THEN 'strong' WHEN abs(r) > 0.15 THEN 'moderate' ELSE 'weak' END"""
 
 
 def _union(parts) -> str:
@@ -185,19 +187,20 @@ FAILURE_RATE_DRIFT = _union(
     for grain in ("month", "day")
 )
 
-_NUMBERED = stacked(READINGS, (*SENSOR_NAMES, "failure_within_24h"), "reading_id")
+_NUMBERED = stacked(or_blank_row(READINGS), (*SENSOR_NAMES, "failure_within_24h"), "reading_id")
 CORRELATION_MATRIX = f"""
     SELECT a.sensor AS column_a, b.sensor AS column_b, count(a.v + b.v) AS n_pairs,
            {_pearson("a.v", "b.v")} AS r,
            coalesce(abs(r) > 0.5 AND b.sensor <> 'failure_within_24h', false) AS collinear
-    FROM {_NUMBERED} a JOIN {_NUMBERED} b ON a.reading_id = b.reading_id AND a.slot < b.slot
+    FROM {_NUMBERED} a JOIN {_NUMBERED} b
+         ON a.reading_id IS NOT DISTINCT FROM b.reading_id AND a.slot < b.slot
     GROUP BY a.sensor, b.sensor"""
 
 TARGET_CORRELATION = f"""
     SELECT sensor AS feature, count(v) AS n, {_pearson("v", "label")} AS r, {_STRENGTH} AS strength,
            CASE WHEN r > 0 THEN 'positive' WHEN r IS NOT NULL THEN 'negative' END AS direction,
            row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, sensor)::INT AS signal_rank
-    FROM {stacked(HISTORY_FEATURES, FEATURE_NAMES)} GROUP BY sensor"""
+    FROM {stacked(or_blank_row(HISTORY_FEATURES), FEATURE_NAMES)} GROUP BY sensor"""
 
 ENGINEERED_FEATURE_GAIN = f"""
     WITH measured AS ({TARGET_CORRELATION})
@@ -225,7 +228,8 @@ CLASS_DENSITY_HISTOGRAMS = f"SELECT * FROM {_histogram(_VALUES, 'sensor, label',
 
 KEY_SENSOR_HISTOGRAMS = f"""
     SELECT * EXCLUDE (density) FROM {_histogram(_VALUES, "sensor, label", "30")}
-    WHERE sensor IN ('temperature_motor', 'vibration_rms', 'rul_hours', 'hours_since_maintenance')"""
+    WHERE sensor IN ('temperature_motor', 'vibration_rms',
+                     'rul_hours', 'hours_since_maintenance')"""
 
 SCALING_HISTOGRAMS = f"""
     WITH chosen AS (SELECT * FROM {_CELLS} WHERE sensor IN ('vibration_rms', 'temperature_motor')),
@@ -307,8 +311,9 @@ EXPLORATION_REPORT = f"""
            row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, sensor)::INT AS signal_rank,
            n_outliers, n_outliers > 100 AS notable_outliers
     FROM (
-        SELECT sensor, 100 * avg((v IS NULL)::INT) AS missing_pct, avg(v) AS mean,
-               stddev_samp(v) AS std, median(v) FILTER (label = 0) AS median_healthy,
+        SELECT sensor, 100 * (1 - count(v) / nullif(count(label), 0)) AS missing_pct,
+               avg(v) AS mean, stddev_samp(v) AS std,
+               median(v) FILTER (label = 0) AS median_healthy,
                median(v) FILTER (label = 1) AS median_failing, {_pearson("v", "label")} AS r,
                count(*) FILTER (v < low_fence OR v > high_fence) AS n_outliers
         FROM {_CELLS} LEFT JOIN {_fences("sensor")} USING (sensor) GROUP BY sensor)"""

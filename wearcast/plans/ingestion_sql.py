@@ -28,3 +28,15 @@ CLASSIFIED_LINES = rf"""(
         FROM export_lines))"""
 
 INGEST_READINGS_CSV = f"SELECT * EXCLUDE (status) FROM {CLASSIFIED_LINES} WHERE status = 'loaded'"
+
+_FIELD_ORDER = ", ".join(
+    f"{name} NULLS FIRST"
+    for name in (
+        *("ts", "machine_id", "machine_type", "operating_mode", *SENSOR_NAMES),
+        *("failure_within_24h", "failure_type", "estimated_repair_cost"),
+    )
+)
+
+HISTORY_FROM_EXPORTS = f"""
+    SELECT row_number() OVER (ORDER BY {_FIELD_ORDER}) AS reading_id, * EXCLUDE (file_name)
+    FROM ({INGEST_READINGS_CSV})"""

@@ -22,8 +22,8 @@ from wearcast.columns import (
 )
 from wearcast.functions.common import month_name, month_of
 from wearcast.functions.decisions import RECALL_TARGET
-from wearcast.models.served import ServedModel, load_served_model
-from wearcast.operators import alerts, importance
+from wearcast.models.served import load_served_model
+from wearcast.operators import alerts, fleet, importance
 from wearcast.operators.comparison import TEST_METRICS
 from wearcast.operators.evaluation import confusion_counts, model_metrics, with_rates
 from wearcast.operators.ordering import with_rank
@@ -37,6 +37,11 @@ def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_holdout(spark, data_dir), READING_ID)
 
 
+def _latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    readings = read_readings(spark, data_dir)
+    return fleet.latest_per_machine(readings, ["ts", READING_ID], SENSORS + CATEGORICAL_FEATURES)
+
+
 def maintenance_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -85,19 +90,9 @@ def fleet_risk_ranking(
     model_dir: str | None = None,
     threshold: float | None = None,
 ) -> DataFrame:
-    """Order all machines for preventive work by the risk of their latest reading.
-
-    Each task keeps one candidate per machine before the shuffle, and only the winners are scored.
-    """
-    reading = F.struct("ts", READING_ID, *SENSORS, *CATEGORICAL_FEATURES)
-    latest = (
-        read_readings(spark, data_dir)
-        .groupBy("machine_id")
-        .agg(F.max(reading).alias("reading"))
-        .select("machine_id", "reading.*")
-    )
+    """Order all machines for preventive work by the risk of their latest reading."""
     model = load_served_model(spark, data_dir, model_dir, threshold)
-    risks = model.score_readings(latest).select(
+    risks = model.score_readings(_latest_readings(spark, data_dir)).select(
         *("machine_id", READING_ID, "ts", "probability_failure"),
         F.expr("prediction = 1 AS at_risk"),
         "risk_level",
@@ -105,6 +100,25 @@ def fleet_risk_ranking(
     return with_rank(risks, "priority", F.desc("probability_failure"), "machine_id")
 
 
+def what_if_scenarios(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    threshold: float | None = None,
+) -> DataFrame:
+    """Each machine's risk as last measured, and if it were healthy, worth watching or critical.
+
+    A scenario sets vibration, motor temperature, hours since maintenance and remaining life, and
+    leaves the rest of the latest reading alone. It shows what servicing a machine would gain, and
+    on which machines the model would overlook a critical state.
+    """
+    model = load_served_model(spark, data_dir, model_dir, threshold)
+    scored = model.score_readings(fleet.under_scenarios(_latest_readings(spark, data_dir)))
+    outcome = ("probability_failure", "prediction", "risk_level", "recommendation")
+    return scored.select("machine_id", "scenario", *outcome)
+
+
 def monthly_model_quality(
     spark: SparkSession,
     data_dir: str,
@@ -112,23 +126,30 @@ def monthly_model_quality(
     model_dir: str | None = None,
     threshold: float | None = None,
 ) -> DataFrame:
-    """Missed failures and false alarms per month of the holdout, flagged below the recall target."""
+    """Missed failures and false alarms per holdout month, flagged below the recall target."""
     model = load_served_model(spark, data_dir, model_dir, threshold)
     scores = model.score_readings(_holdout(spark, data_dir))
-    counts = confusion_counts(scores.withColumn("month", month_of("ts")), ["month"], model.threshold)
-    return with_rates(counts).select(
+    by_month = scores.withColumn("month", month_of("ts"))
+    return with_rates(confusion_counts(by_month, ["month"], model.threshold)).select(
         month_name("month").alias("month"),
         *("tp", "fp", "fn", "tn", "precision", "recall"),
         (F.expr("tp + fn > 0") & (F.col("recall") < RECALL_TARGET)).alias("below_target"),
     )
 
 
-def model_card(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One row on the released forest: size, main inputs, threshold and holdout quality.
+def model_card(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    threshold: float | None = None,
+) -> DataFrame:
+    """One row on the model in service: size, main inputs, threshold and holdout quality.
 
     ``model_card.json`` holds the same and also tells callers what a request may contain.
     """
-    model = ServedModel.from_tables(spark, data_dir)
+    model = load_served_model(spark, data_dir, model_dir, threshold)
     scored = model.score_readings(_holdout(spark, data_dir))
     scores = materialize(scored.select(LABEL, "probability"))
     overall, in_service = concurrently(
@@ -149,6 +170,7 @@ def model_card(spark: SparkSession, data_dir: str, output_dir: str | None = None
     }
     card = {**sizes, "top_features": model.inputs.top_features, **counts, **quality}
     interface = {
+        "model_name": model.classifier.name,
         "target": TARGET,
         "feature_names": feature_names,
         "feature_importance": model.inputs.importance,
@@ -166,11 +188,15 @@ def model_card(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def permutation_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Rank the released forest's inputs by the holdout F1 lost when each one is shuffled."""
+    """Rank the inputs of the model in service by the holdout F1 lost when each one is shuffled."""
     folder = output_folder(spark, output_dir, "permutation_importance")
-    model = ServedModel.from_tables(spark, data_dir)
+    model = load_served_model(spark, data_dir, model_dir)
     ranked = importance.permutation_importance(
         model.inputs.of_readings(_holdout(spark, data_dir)),
         model.classifier,

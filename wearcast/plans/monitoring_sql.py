@@ -4,15 +4,19 @@ from wearcast.plans.shared_sql import (
     HISTORY_FEATURES,
     HOLDOUT_FEATURES,
     RATES,
+    READINGS,
+    RECOMMENDATION,
     RISK_LEVEL,
     confusion,
     metrics,
+    or_blank_row,
+    with_engineered,
     with_served_probability,
 )
 
 _SCORED_HOLDOUT = with_served_probability(HOLDOUT_FEATURES, "reading_id")
 _LATEST = f"""(
-    SELECT * FROM {HISTORY_FEATURES}
+    SELECT * FROM {READINGS}
     QUALIFY row_number() OVER (PARTITION BY machine_id ORDER BY ts DESC, reading_id DESC) = 1)"""
 _VIBRATION_LIMIT = f"""(
     SELECT q[2] + 1.5 * (q[2] - q[1])
@@ -40,7 +44,25 @@ SCORE_READING_HISTORY = f"""
 FLEET_RISK_RANKING = f"""
     SELECT machine_id, reading_id, ts, round(p, 4) AS probability_failure, p >= 0.05 AS at_risk,
            {RISK_LEVEL}, row_number() OVER (ORDER BY round(p, 4) DESC, machine_id) AS priority
-    FROM {with_served_probability(_LATEST, "reading_id")}"""
+    FROM {with_served_probability(with_engineered(_LATEST), "reading_id")}"""
+
+_SCENARIOS = " UNION ALL ".join(
+    f"""SELECT * REPLACE ({vibration}::DOUBLE AS vibration_rms, {heat}::DOUBLE AS temperature_motor,
+                          {hours}::DOUBLE AS hours_since_maintenance, {life}::DOUBLE AS rul_hours),
+               '{name}' AS scenario
+        FROM {_LATEST}"""
+    for name, vibration, heat, hours, life in (
+        ("healthy", 0.8, 42, 50, 120),
+        ("watch", 3, 65, 300, 30),
+        ("critical", 8.5, 85, 600, 5),
+    )
+)
+_IMAGINED = f"(SELECT *, 'as_measured' AS scenario FROM {_LATEST} UNION ALL {_SCENARIOS})"
+
+WHAT_IF_SCENARIOS = f"""
+    SELECT machine_id, scenario, round(p, 4) AS probability_failure, (p >= 0.05)::INT AS prediction,
+           {RISK_LEVEL}, {RECOMMENDATION}
+    FROM {with_served_probability(with_engineered(_IMAGINED), "machine_id, scenario")}"""
 
 MONTHLY_MODEL_QUALITY = f"""
     SELECT * EXCLUDE (f1), tp + fn > 0 AND recall < 0.9 AS below_target
@@ -48,7 +70,8 @@ MONTHLY_MODEL_QUALITY = f"""
           FROM {_SCORED_HOLDOUT} GROUP BY month)"""
 
 MODEL_CARD = f"""
-    WITH scores AS MATERIALIZED (SELECT 'served' AS model, label, p FROM {_SCORED_HOLDOUT})
+    WITH scores AS MATERIALIZED (
+        SELECT 'served' AS model, label, p FROM {or_blank_row(_SCORED_HOLDOUT)})
     SELECT (SELECT count(*) FROM served_trees) AS n_trees,
            (SELECT count(*) FROM served_features) AS n_features,
            (SELECT list(feature ORDER BY importance DESC, feature)[:5] FROM served_features)

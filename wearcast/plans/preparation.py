@@ -2,81 +2,29 @@
 
 from __future__ import annotations
 
-from functools import partial
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.columns import (
-    ALL_FEATURES,
-    CATEGORICAL_FEATURES,
-    DROPPED_COLUMNS,
-    ENGINEERED_FEATURES,
-    LABEL,
-    NUMERIC_FEATURES,
-    READING_ID,
-    TARGET,
-)
+from wearcast.columns import ALL_FEATURES, LABEL, READING_ID
 from wearcast.functions.randomness import DEFAULT_SEED
 from wearcast.operators import leakage, resampling
 from wearcast.operators.neighbours import nearest_neighbours
-from wearcast.operators.preprocess import Preprocessor, with_features
+from wearcast.operators.preprocess import Preprocessor
 from wearcast.operators.rates import failure_rates
 from wearcast.operators.resampling import STRATEGIES
-from wearcast.operators.splitting import (
-    N_FOLDS,
-    SPLITS,
-    TEST_SHARE,
-    fold_number,
-    set_sizes,
-    with_split,
+from wearcast.operators.splitting import N_FOLDS, TEST_SHARE, fold_number, set_sizes, with_split
+from wearcast.plans.prepared import (
+    feature_frame,
+    history_and_holdout,
+    only,
+    write_metadata,
+    write_prepared,
+    write_processed,
+    write_training_sets,
 )
-from wearcast.runtime import concurrently, output_folder, small_table, union_all
-from wearcast.sources.outputs import require, write_document, write_table, write_tables
-from wearcast.sources.tables import read_holdout, read_readings
-
-# The tables of a prepared folder. The first is partitioned by split, the second by strategy.
-PROCESSED_TABLE = "processed"
-TRAINING_SETS_TABLE = "training_sets"
-
-
-class PreparedData(NamedTuple):
-    """What training reads from a prepared folder."""
-
-    preprocessor: Preprocessor
-    train: DataFrame
-    test: DataFrame
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, strategy: str) -> PreparedData:
-        """The saved preprocessor, one rebalanced training set and the untouched test set."""
-        for table in (PROCESSED_TABLE, TRAINING_SETS_TABLE):
-            require(spark, f"{folder}/{table}/_SUCCESS", "completely written prepared data")
-        training_set = f"{folder}/{TRAINING_SETS_TABLE}/strategy={strategy}"
-        require(spark, training_set, f"the {strategy} training set")
-        test = only(spark.read.parquet(f"{folder}/{PROCESSED_TABLE}"), "test")
-        return cls(Preprocessor.load(spark, folder), spark.read.parquet(training_set), test)
-
-
-def feature_frame(readings: DataFrame) -> DataFrame:
-    """Id, the thirteen features and the label. Nothing else of a reading can reach a model."""
-    return with_features(readings).select(READING_ID, *ALL_FEATURES, LABEL)
-
-
-def as_splits(train: DataFrame, test: DataFrame) -> DataFrame:
-    """The feature frames of two readings tables in one, told apart by ``split``."""
-    tables = zip(SPLITS, (train, test))
-    return union_all(feature_frame(df).withColumn("split", F.lit(split)) for split, df in tables)
-
-
-def _history_and_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_splits(read_readings(spark, data_dir), read_holdout(spark, data_dir))
-
-
-def only(df: DataFrame, split: str) -> DataFrame:
-    """The rows of one split."""
-    return df.where(F.col("split") == split)
+from wearcast.runtime import concurrently, output_folder
+from wearcast.sources.outputs import write_table, write_tables
+from wearcast.sources.tables import read_readings
 
 
 def _history_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,69 +33,6 @@ def _history_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return Preprocessor.fit(features).transform(features).select(READING_ID, LABEL, "features")
 
 
-def write_processed(features: DataFrame, folder: str, *keep: str) -> DataFrame:
-    """Fit on the train split, then save the preprocessor and the vectors of both splits."""
-    preprocessor = Preprocessor.fit(only(features, "train"))
-    preprocessor.save(features.sparkSession, folder)
-    vectors = preprocessor.transform(features).select(READING_ID, LABEL, "split", *keep, "features")
-    return write_table(vectors, f"{folder}/{PROCESSED_TABLE}", "split")
-
-
-def write_training_sets(
-    vectors: DataFrame, folder: str, strategies: tuple[str, ...], seed: int
-) -> DataFrame:
-    """Save the rebalanced sets of some strategies and return them as stored."""
-
-    def build(strategy: str) -> DataFrame:
-        return resampling.rebalance(vectors, strategy, seed).withColumn("strategy", F.lit(strategy))
-
-    sets = concurrently(vectors.sparkSession, [partial(build, name) for name in strategies])
-    return write_table(union_all(sets), f"{folder}/{TRAINING_SETS_TABLE}", "strategy")
-
-
-def write_metadata(split_rows: DataFrame, folder: str) -> DataFrame:
-    """Count the two splits, record them with the feature lists, and return the counts."""
-    spark = split_rows.sparkSession
-    sizes = set_sizes(split_rows, "split", SPLITS)
-    by_split = {row.split: row for row in sizes.collect()}
-    train = by_split["train"]
-    metadata = {
-        "numeric_features": NUMERIC_FEATURES,
-        "categorical_features": CATEGORICAL_FEATURES,
-        "all_features": ALL_FEATURES,
-        "engineered_features": ENGINEERED_FEATURES,
-        "target": TARGET,
-        "n_train": train.n_readings,
-        "n_test": by_split["test"].n_readings,
-        "class_balance": {"0": train.n_healthy, "1": train.n_failing},
-        "dropped_columns": DROPPED_COLUMNS,
-    }
-    write_document(spark, f"{folder}/metadata.json", metadata)
-    return small_table(spark, by_split.values(), sizes.schema.toDDL())
-
-
-def prepare(
-    readings: DataFrame, folder: str, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Everything that ``prepare_training_data`` does, for readings from any source."""
-    features = with_split(feature_frame(readings), test_share, seed)
-    fold = F.when(F.col("split") == "train", fold_number(only(features, "train"), seed=seed))
-    processed = write_processed(features.withColumn("fold", fold), folder, "fold")
-    leakage_tables = {
-        "leakage_crosstab": leakage.crosstab(readings, "failure_type"),
-        "leakage_rule_checks": leakage.rule_checks(readings),
-    }
-    concurrently(
-        readings.sparkSession,
-        [
-            lambda: write_training_sets(only(processed, "train"), folder, STRATEGIES, seed),
-            lambda: write_tables(folder, leakage_tables),
-            lambda: write_metadata(processed, folder),
-        ],
-    )
-    return processed
-
-
 def prepare_training_data(
     spark: SparkSession,
     data_dir: str,
@@ -162,7 +47,21 @@ def prepare_training_data(
     part in fitting or resampling. A rerun replaces the outputs.
     """
     folder = output_folder(spark, output_dir, "prepare_training_data")
-    return prepare(read_readings(spark, data_dir), folder, test_share, seed)
+    readings = read_readings(spark, data_dir)
+    features = with_split(feature_frame(readings), test_share, seed)
+    fold = F.when(F.col("split") == "train", fold_number(only(features, "train"), seed=seed))
+    leakage_tables = {
+        "leakage_crosstab": leakage.crosstab(readings, "failure_type"),
+        "leakage_rule_checks": leakage.rule_checks(readings),
+    }
+    processed, _ = concurrently(
+        spark,
+        [
+            lambda: write_prepared(features.withColumn("fold", fold), folder, STRATEGIES, seed),
+            lambda: write_tables(folder, leakage_tables),
+        ],
+    )
+    return processed
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,14 +100,14 @@ def fit_preprocessor(
 
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """History and holdout with their gaps filled from what the history alone shows."""
-    features = _history_and_holdout(spark, data_dir)
+    features = history_and_holdout(spark, data_dir)
     filled = Preprocessor.fit(only(features, "train")).impute(features)
     return filled.select("split", READING_ID, *ALL_FEATURES)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Machine type and mode as flags over the levels of the history; new values give zeros."""
-    features = _history_and_holdout(spark, data_dir)
+    features = history_and_holdout(spark, data_dir)
     encoder = Preprocessor.fit_categories(only(features, "train"))
     return features.select(
         "split",
@@ -223,7 +122,7 @@ def preprocess_features(
 ) -> DataFrame:
     """Save the input vectors of history and holdout, fitted on the history alone."""
     folder = output_folder(spark, output_dir, "preprocess_features")
-    processed = write_processed(_history_and_holdout(spark, data_dir), folder)
+    processed = write_processed(history_and_holdout(spark, data_dir), folder)
     return processed.select("split", READING_ID, LABEL, "features")
 
 

@@ -65,7 +65,10 @@ SPLIT_REPORT = f"""
 
 FIT_PREPROCESSOR = f"""
     WITH {_FITTED}
-    SELECT sensor AS feature, slot, fill_value, center, spread FROM scaling
+    SELECT sensor AS feature, slot, coalesce(fill_value, 0) AS fill_value,
+           coalesce(center, 0) AS center, coalesce(spread, 1) AS spread
+    FROM (SELECT unnest({list(FEATURE_NAMES)}) AS sensor, unnest(range(11))::INT AS slot)
+    LEFT JOIN scaling USING (sensor, slot)
     UNION ALL
     SELECT sensor || '_' || level, (10 + row_number() OVER (ORDER BY slot, level))::INT,
            is_commonest::DOUBLE, 0, 1
@@ -80,7 +83,8 @@ _IMPUTED_TEXTS = ", ".join(
     for c in _CATEGORIES
 )
 IMPUTE_MISSING_VALUES = f"""
-    WITH {_FITTED} SELECT split, reading_id, {_IMPUTED_NUMBERS}, {_IMPUTED_TEXTS} FROM both_splits"""
+    WITH {_FITTED}
+    SELECT split, reading_id, {_IMPUTED_NUMBERS}, {_IMPUTED_TEXTS} FROM both_splits"""
 
 ONE_HOT_ENCODE = f"WITH {_FITTED} SELECT * EXCLUDE (label) FROM flags"
 

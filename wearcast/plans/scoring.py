@@ -1,7 +1,8 @@
 """Jobs that validate requests and answer them in bulk.
 
 Jobs that score use the released forest in the data folder. Given ``model_dir`` they use the model
-that ``train_and_select_model`` saved there instead; given ``threshold`` they override the model's.
+that ``release_forest`` or ``train_and_select_model`` saved there instead; given ``threshold`` they
+override the model's.
 """
 
 from __future__ import annotations
@@ -52,9 +53,14 @@ def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(records, missing_rpm_is_one=True).select("request_id", *ALL_FEATURES)
 
 
-def top_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_risk_factors(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """For each valid request, its standardised value of the model's five main inputs."""
-    inputs = ServedInputs.from_table(spark, data_dir)
+    if model_dir:
+        inputs = load_served_model(spark, data_dir, model_dir).inputs
+    else:
+        inputs = ServedInputs.from_table(spark, data_dir)
     records = inputs.of_requests(_requests(spark, data_dir).where("is_valid"))
     return records.select("request_id", F.inline(inputs.risk_factors()))
 

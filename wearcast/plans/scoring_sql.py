@@ -53,7 +53,8 @@ def _records(docs: str) -> str:
         for name in _CHOICES
     ]
     errors = [
-        f"""'{name}:' || CASE WHEN j_{name} IS NULL THEN if('{name}' IN ({_OPTIONAL}), NULL, 'missing')
+        f"""'{name}:' || CASE
+                WHEN j_{name} IS NULL THEN if('{name}' IN ({_OPTIONAL}), NULL, 'missing')
                 WHEN {name} IS NULL THEN 'not_number'
                 WHEN {name} NOT BETWEEN {limits} THEN 'out_of_range' END"""
         for name, limits in _RANGES.items()

@@ -62,6 +62,11 @@ def stacked(rows: str, names: tuple[str, ...], keep: str = "label") -> str:
     return f"(WITH wide AS (SELECT * FROM {rows}) {' UNION ALL '.join(parts)})"
 
 
+def or_blank_row(rows: str) -> str:
+    """``rows``, or one row of nulls if there are none, so that every column still forms a group."""
+    return f"(SELECT found.* FROM (SELECT 1) LEFT JOIN {rows} found ON true)"
+
+
 def confusion(threshold: str) -> str:
     """The four confusion counts, as aggregates over ``p`` and ``label``."""
     return f"""
@@ -74,8 +79,8 @@ def confusion(threshold: str) -> str:
 def metrics(scores: str, keys: str) -> str:
     """All test metrics per ``keys``; ROC-AUC by the rank-sum formula."""
     return f"""(
-        SELECT *, (tp + tn) / n_scored AS accuracy, {RATES} FROM (
-            SELECT {keys}, count(*) AS n_scored, count(*) FILTER (label = 1) AS n_failing,
+        SELECT *, coalesce((tp + tn) / nullif(n_scored, 0), 0) AS accuracy, {RATES} FROM (
+            SELECT {keys}, count(p) AS n_scored, count(*) FILTER (label = 1) AS n_failing,
                    {confusion("0.5")},
                    (sum(mid_rank * label) - n_failing * (n_failing + 1) / 2)
                        / nullif(n_failing * (n_scored - n_failing), 0) AS roc_auc,

@@ -40,9 +40,7 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingArtifactError(f"{what} not found at {path}")
 
 
-def write_document(spark: SparkSession, path: str, content: Any) -> None:
-    """Save metadata as one readable JSON file."""
-    text = json.dumps(content, indent=2, ensure_ascii=False) + "\n"
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
@@ -51,6 +49,20 @@ def write_document(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
 
 
+def write_document(spark: SparkSession, path: str, content: Any) -> None:
+    """Save metadata as one readable JSON file."""
+    _write_text(spark, path, json.dumps(content, indent=2, ensure_ascii=False) + "\n")
+
+
+def begin_document(spark: SparkSession, path: str) -> None:
+    """Make a document count as half written until ``write_document`` completes it.
+
+    Call this before replacing the outputs that it vouches for, so that a job which dies midway
+    leaves no mix of old and new files that looks finished.
+    """
+    _write_text(spark, path, "")
+
+
 def read_document(spark: SparkSession, path: str) -> Any:
     """Load a file saved by ``write_document``."""
     require(spark, path, "saved document")
@@ -91,6 +103,12 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(*paths)
 
 
+def read_required(spark: SparkSession, path: str, what: str) -> DataFrame:
+    """The Parquet table that an earlier job saved at ``path``."""
+    require(spark, path, what)
+    return spark.read.parquet(escape_pattern(path))
+
+
 def read_like(template: DataFrame, path: str) -> DataFrame:
     """The stored table at ``path``, with the columns of ``template`` in their order."""
     return read_stored(template.sparkSession, path, template.schema).select(*template.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.columns import LABEL, SENSORS, TARGET
-from wearcast.sources.outputs import escape_pattern
+from wearcast.sources.outputs import escape_pattern, require
 
 # A reading as the plant sends it, before it is given a reading_id.
 READING_FIELDS = {
@@ -53,7 +53,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table exactly as stored."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    require(spark, path, f"the table {name}")
+    return spark.read.schema(SCHEMAS[name]).parquet(escape_pattern(path))
 
 
 def stream_table(

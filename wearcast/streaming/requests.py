@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.models.served import RESPONSE_COLUMNS, ServedModel, load_served_model
+from wearcast.operators.fleet import latest_per_machine
 from wearcast.plans.scoring import rejected_requests
 from wearcast.runtime import cached, concurrently, output_folder
 from wearcast.sources.outputs import read_stored, write_table
@@ -91,18 +91,13 @@ def stream_machine_risk_state(
 ) -> DataFrame:
     """Keep each machine's current risk, from its latest valid request by the time it was sent."""
     model = load_served_model(spark, data_dir, model_dir, threshold)
-
-    def latest(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        newest = F.max(F.struct("sent_at", "request_id", *columns)).alias("newest")
-        per_machine = rows.groupBy("machine_id").agg(newest).select("machine_id", "newest.*")
-        return per_machine.select("machine_id", "request_id", "sent_at", *columns)
-
+    latest = partial(latest_per_machine, order=["sent_at", "request_id"])
     folder = output_folder(spark, output_dir, "stream_machine_risk_state")
     table = UpsertTable(folder, partial(latest, columns=_RISK_COLUMNS), machine_bucket())
 
     def update(arrived: DataFrame, batch_id: int) -> None:
         records = parse_requests(arrived, keep_retries=True).where("is_valid")
-        table.upsert(model.answer(latest(records, RECORD_FIELDS)), batch_id)
+        table.upsert(model.answer(latest(records, columns=RECORD_FIELDS)), batch_id)
 
     arriving = stream_table(spark, data_dir, "predict_requests", pace.files_per_batch)
     run_stream(arriving.where(F.isnotnull("machine_id")), update, folder, pace)

@@ -13,4 +13,5 @@ STREAM_MACHINE_RISK_STATE = f"""
     SELECT machine_id, request_id, sent_at, round(p, 4) AS probability_failure,
            (p >= 0.05)::INT AS prediction, {RISK_LEVEL}
     FROM {SCORED_REQUESTS} WHERE machine_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY machine_id ORDER BY sent_at DESC, request_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY machine_id ORDER BY sent_at DESC, request_id DESC) = 1"""

@@ -62,7 +62,8 @@ class UpsertTable:
                 stored = read_like(updates, table).where(F.col(PARTITION).isin(touched))
                 write_table(self._partitioned(stored.unionByName(updates)), staged)
             write_document(spark, f"{staged}/_batch.json", batch_id)
-        replace_partitions(read_like(updates, staged).hint("rebalance", PARTITION), table, PARTITION)
+        merged = read_like(updates, staged).hint("rebalance", PARTITION)
+        replace_partitions(merged, table, PARTITION)
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return self.combine(rows).withColumn(PARTITION, self.partition)
