@@ -30,11 +30,6 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session")
-def small_data(data_root) -> str:
-    return str(data_root / "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
@@ -43,3 +38,28 @@ def medium_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def bare_data(tmp_path_factory) -> str:
+    return samples.write_tables(tmp_path_factory.mktemp("bare"), **samples.bare_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return samples.write_tables(tmp_path_factory.mktemp("empty"), **samples.empty_tables())
+
+
+@pytest.fixture(scope="session")
+def wearing_data(tmp_path_factory) -> str:
+    return samples.write_tables(tmp_path_factory.mktemp("wearing"), **samples.wearing_tables())
+
+
+@pytest.fixture(scope="session")
+def rearranged_data(tmp_path_factory) -> str:
+    """The tables of ``wearing_data`` in reverse order, each dealt into three files."""
+    folder = tmp_path_factory.mktemp("rearranged")
+    for name, rows in samples.wearing_tables().items():
+        for part in range(3):
+            samples.deliver(folder, name, rows[::-1][part::3])
+    return str(folder)

@@ -15,7 +15,8 @@ from wearcast.columns import SENSORS
 NAN = float("nan")
 START = datetime(2024, 1, 1)
 
-_ID, _TEXT, _REAL, _INT, _TIME = pa.int64(), pa.string(), pa.float64(), pa.int32(), pa.timestamp("us")
+_ID, _TEXT, _REAL, _INT = pa.int64(), pa.string(), pa.float64(), pa.int32()
+_TIME = pa.timestamp("us")
 _READINGS = {
     "reading_id": _ID,
     "ts": _TIME,
@@ -28,7 +29,13 @@ _READINGS = {
     "estimated_repair_cost": _REAL,
 }
 _SCORE = {"failure_within_24h": _INT, "probability": _REAL}
-_NODE = {"feature": _TEXT, "cut": _REAL, "low_child": _INT, "high_child": _INT, "probability": _REAL}
+_NODE = {
+    "feature": _TEXT,
+    "cut": _REAL,
+    "low_child": _INT,
+    "high_child": _INT,
+    "probability": _REAL,
+}
 SCHEMAS = {
     "readings": _READINGS,
     "holdout_readings": _READINGS,
@@ -95,7 +102,8 @@ def reading(reading_id: int, label: int = 0, **changes) -> dict:
 
 
 def csv_line(**changes: str) -> str:
-    fields = {"ts": "2024-03-01 10:00:00", "machine_id": 7, "machine_type": "", "operating_mode": ""}
+    fields = {"ts": "2024-03-01 10:00:00", "machine_id": 7}
+    fields |= dict.fromkeys(["machine_type", "operating_mode"])
     fields |= {**record(), "label": 0, "failure_type": "none", "cost": 0.0, **changes}
     return ",".join(map(str, fields.values()))
 
@@ -307,3 +315,71 @@ def awkward_tables() -> dict[str, list]:
         "cv_scores": [(n, name, n % 5 + 1, *rest) for n, (name, *rest) in scores if n > 400],
         **SERVED_MODEL,
     }
+
+
+def bare_tables() -> dict[str, list]:
+    """One row per table, with a single class and nothing in the columns that may be null."""
+    lone = {"reading_id": 1, "ts": START, "machine_id": 1, "failure_within_24h": 1}
+    return {
+        "readings": [lone],
+        "holdout_readings": [{**lone, "failure_within_24h": 0}],
+        "export_lines": [("only.csv", 1, None)],
+        "predict_requests": [(1, START, None, None)],
+        "batch_requests": [(1, START, None)],
+        "model_scores": [(1, "only", 0, 1.0)],
+        "cv_scores": [(1, "other", 1, 1, 0.0)],
+        **SERVED_MODEL,
+    }
+
+
+def empty_tables() -> dict[str, list]:
+    return {**{name: [] for name in SCHEMAS}, **SERVED_MODEL}
+
+
+def wearing_readings(ids: range) -> list[dict]:
+    """Readings that a model can learn from, one in six failing, with a few awkward ones last."""
+    chance = random.Random(ids.start)
+
+    def measured(reading_id: int) -> dict:
+        label = int(chance.random() < 1 / 6)
+        return reading(
+            reading_id,
+            label,
+            machine_id=reading_id % 4,
+            machine_type=chance.choice(["CNC", "Pump", "Robotic Arm"]),
+            operating_mode=chance.choice(["idle", "peak"]),
+            vibration_rms=chance.lognormvariate(0.5 * label, 0.4),
+            temperature_motor=chance.gauss(55 + 10 * label, 8),
+            pressure_level=chance.gauss(25, 3),
+            rpm=chance.uniform(300, 2000),
+            hours_since_maintenance=chance.uniform(0, 800),
+            rul_hours=chance.uniform(0, 30) if label else chance.uniform(25, 200),
+        )
+
+    n_awkward = len(ids) // 40
+    awkward = awkward_readings(ids[-n_awkward:], ["CNC", "cnc", "Étuve", None])
+    return [*map(measured, ids[:-n_awkward]), *awkward]
+
+
+def as_export(name: str, readings: list[dict]) -> list[tuple]:
+    """The lines of a CSV export that holds ``readings``."""
+
+    def text(value) -> str:
+        if isinstance(value, datetime):
+            return f"{value:%Y-%m-%d %H:%M:%S}"
+        return "NA" if value is None or value is NAN else str(value)
+
+    fields = list(_READINGS)[1:]
+    lines = [",".join(text(row[field]) for field in fields) for row in readings]
+    header = ",".join(["timestamp", *fields[1:]])
+    return [(name, number, line) for number, line in enumerate([header, *lines], start=1)]
+
+
+def wearing_tables() -> dict[str, list]:
+    history = wearing_readings(range(1200))
+    return {
+        **awkward_tables(),
+        "readings": history,
+        "holdout_readings": wearing_readings(range(5000, 5600)),
+        "export_lines": [*as_export("history.csv", history), ("cut.csv", 1, "2024-03-01 10:")],
+    }

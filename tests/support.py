@@ -10,13 +10,14 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from wearcast.models.settings import TrainingSettings
 
 # Small models, for tests of how jobs fit together. Model quality is tested at the real settings.
 QUICK = TrainingSettings(
-    forest_trees=6, forest_depth=5, boosting_trees=4, network_layers=(8,), network_passes=30
+    forest_trees=6, forest_depth=5, boosting_trees=4, network_layers=(64,), network_passes=20
 )
 
 
@@ -89,6 +90,34 @@ def f1_score(label, probability) -> float:
     return 2 * (alarm & (np.asarray(label) == 1)).sum() / max(alarm.sum() + np.sum(label), 1)
 
 
+def figures_of(scores: pd.DataFrame) -> dict[str, float]:
+    """What the jobs should report about some scores at the even threshold."""
+    alarm, failing = scores.probability >= 0.5, scores.label == 1
+    tp = int((alarm & failing).sum())
+    return {
+        "n_failing": int(failing.sum()),
+        "tp": tp,
+        "fp": int(alarm.sum()) - tp,
+        "precision": tp / max(alarm.sum(), 1),
+        "recall": tp / max(failing.sum(), 1),
+        "f1": f1_score(scores.label, scores.probability),
+        "roc_auc": pairwise_auc(scores),
+    }
+
+
+def assert_figures_agree(reported: pd.DataFrame, scores: pd.DataFrame, *keys: str) -> None:
+    """Each reported row matches the scores that have its keys."""
+    groups = dict(iter(scores.groupby(list(keys), observed=True)))
+    assert len(reported) == len(groups)
+    for row in reported.to_dict("records"):
+        expected = figures_of(groups[tuple(row[key] for key in keys)])
+        assert {name: row[name] for name in expected} == pytest.approx(expected)
+
+
+def modification_times(folder: Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def brute_force_neighbours(ids: np.ndarray, points: np.ndarray, k: int = 5) -> pd.DataFrame:
     rows = []
     for own, point in zip(ids, points):

@@ -1,5 +1,6 @@
 """Every job whose result can be stated exactly must return what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -8,16 +9,37 @@ import pytest
 from tests.support import assert_same_rows, run_sql
 from wearcast.catalog import JOBS
 
+FULL_TABLES = ["medium_data", "awkward_data"]
+DEGENERATE_TABLES = ["bare_data", "empty_data"]
+
 
 def _sql_of(name: str) -> str | None:
     module = f"{JOBS[name].__module__}_sql"
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
+@pytest.fixture(scope="module", params=FULL_TABLES + DEGENERATE_TABLES)
+def tables(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, tables):
+    """The selected jobs, started side by side because each one leaves most cores idle."""
+    data_dir = request.getfixturevalue(tables)
+    tests = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name: str):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if _sql_of(name)])
-def test_job_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    expected = run_sql(data_dir, _sql_of(name))
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+def test_job_matches_its_sql(request, tables, results, name):
+    expected = run_sql(request.getfixturevalue(tables), _sql_of(name))
+    assert expected.num_rows > 0 or tables in DEGENERATE_TABLES
+    assert_same_rows(results[name].result(), expected)
