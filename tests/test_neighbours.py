@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, brute_force_neighbours, frame, matrix
 from wearcast.kernels.vectors import to_vectors
-from wearcast.operators import neighbours
+from wearcast.operators import joins, neighbours
 from wearcast.plans import preparation
 
 
@@ -40,6 +40,11 @@ def test_search_stays_exact_when_cells_are_too_large_for_one_task(spark, monkeyp
     _assert_exact(spark, _clouds()["categories"])
 
 
+def test_search_stays_exact_when_the_copies_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    _assert_exact(spark, _clouds()["a third are copies"])
+
+
 @pytest.mark.parametrize("tables", ["medium_data", "awkward_data"])
 def test_approximate_search_gives_true_distances_and_few_misses(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

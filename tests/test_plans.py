@@ -9,7 +9,11 @@ from tests.support import physical_plan
 from wearcast import runtime
 from wearcast.catalog import JOBS
 from wearcast.models.served import ServedModel
-from wearcast.sources.tables import read_readings
+from wearcast.sources.exports import parse_lines
+from wearcast.sources.tables import read_readings, read_table
+
+# The JVM interprets longer methods instead of compiling them.
+MAX_COMPILED_METHOD_BYTES = 8000
 
 
 def _columns_read(plan: str) -> set[str]:
@@ -62,6 +66,16 @@ def test_requests_are_shuffled_once_and_parsed_once(spark, wearing_data):
     assert plan.count("Exchange") == 1 and plan.count("from_json") == 1
 
 
+def test_generated_parsers_are_short_enough_to_be_compiled(spark, wearing_data, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    parse_lines(read_table(session, wearing_data, "export_lines")).explain("codegen")
+    for name in ("top_risk_factors", "batch_request_summary"):
+        JOBS[name](session, wearing_data).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < MAX_COMPILED_METHOD_BYTES
+
+
 @pytest.mark.parametrize("name", ["ranking_metrics", "roc_points", "precision_recall_points"])
 def test_the_scores_of_a_model_are_never_sorted_in_one_task(spark, wearing_data, name):
     plan = physical_plan(JOBS[name](spark, wearing_data))

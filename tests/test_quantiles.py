@@ -1,4 +1,4 @@
-"""Exact and sketched quantiles against a plain sort."""
+"""Exact and estimated quantiles against a plain sort."""
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +53,7 @@ def test_deviation_survives_a_large_offset(spark):
 
 
 @pytest.mark.parametrize("tables", ["medium_data", "awkward_data", "bare_data"])
-def test_sketched_quartiles_keep_their_rank_error(spark, request, tables):
+def test_estimated_quartiles_keep_their_rank_error(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     readings = source(data_dir)
     estimates = frame(sensor_quartiles_approx(spark, data_dir))

@@ -4,7 +4,16 @@ import numpy as np
 import pytest
 
 from tests import samples
-from tests.support import assert_share_is_plausible, brute_force_neighbours, frame, matrix, source
+from tests.support import (
+    assert_same_rows,
+    assert_share_is_plausible,
+    brute_force_neighbours,
+    frame,
+    matrix,
+    physical_plan,
+    source,
+)
+from wearcast.operators import joins
 from wearcast.operators.resampling import rebalance
 from wearcast.plans import preparation
 
@@ -69,6 +78,14 @@ def test_set_sizes_of_tiny_classes(spark, tmp_path, labels, over_sampling, smote
     }
 
 
+def test_large_minority_is_shuffled_and_gives_the_same_rows(spark, wearing_data, monkeypatch):
+    broadcast = preparation.smote_oversample(spark, wearing_data)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    shuffled = preparation.smote_oversample(spark, wearing_data)
+    assert "Broadcast" in physical_plan(broadcast) and "Broadcast" not in physical_plan(shuffled)
+    assert_same_rows(shuffled, broadcast)
+
+
 def test_unknown_strategy_is_refused(spark):
     with pytest.raises(ValueError, match="unknown strategy"):
         rebalance(spark.range(1), "bootstrap")

@@ -59,6 +59,15 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def in_own_method(*columns: Column | str) -> Column:
+    """``columns``, which must use the whole input row, as the output of a one-row generator.
+
+    Spark starts a new method of generated code for such a generator. The JVM does not compile
+    methods over 8,000 bytes, so a parser that types and checks in one runs at under half speed.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether all of ``text`` matches; unlike ``$``, this lets no trailing line break pass."""
     return _column(text).rlike(rf"\A(?:{pattern})\z")

@@ -14,6 +14,7 @@ from wearcast.functions.common import summary_rank
 from wearcast.functions.trees import BroadcastTrees
 from wearcast.kernels.trees import Trees
 from wearcast.operators.importance import Scorer
+from wearcast.operators.joins import salted_join
 from wearcast.runtime import materialize, union_all
 from wearcast.sources.outputs import MissingArtifactError
 
@@ -49,7 +50,8 @@ class ForestTable(Scorer):
         """Add the ``probability`` of failure to rows that have ``features``."""
         if self._broadcast:
             return vectors.withColumn("probability", self._broadcast.mean_leaf_value("features"))
-        return vectors.join(self._walk_by_joins(vectors.select("features").distinct()), "features")
+        scores = self._walk_by_joins(vectors.select("features").distinct())
+        return salted_join(vectors, scores, ["features"], spread_by=vectors.columns)
 
     def score_swaps(self, pairs: DataFrame) -> DataFrame:
         """As for any model, but a pair is handed to the trees once and not once per slot."""
@@ -72,7 +74,7 @@ class ForestTable(Scorer):
         )
         arrived = []
         while not arrived or not walking.isEmpty():
-            level = materialize(walking.join(nodes, ["tree", "node"]))
+            level = materialize(salted_join(walking, nodes, ["tree", "node"], ["features"]))
             arrived.append(level.where("feature IS NULL").select("features", "tree", "probability"))
             walking = level.where("feature IS NOT NULL").selectExpr(
                 "features", "tree", "if(features[slot] <= cut, low_child, high_child) AS node"

@@ -14,6 +14,7 @@ from wearcast.functions.decisions import DEFAULT_THRESHOLD, prediction
 from wearcast.functions.metrics import precision_recall_f1
 from wearcast.functions.randomness import DEFAULT_SEED, random_key
 from wearcast.operators.evaluation import confusion_counts, with_rates
+from wearcast.operators.joins import by_size
 from wearcast.operators.ordering import with_random_position
 from wearcast.runtime import materialize, small_table
 
@@ -59,14 +60,13 @@ def importance_rank() -> Column:
     return summary_rank(F.desc("importance"), "feature")
 
 
-def _with_donors(lined_up: DataFrame, n_rows: int, repeats: int, seed: int) -> DataFrame:
-    """Each row once per ``repeat``, with the features of the row that a permutation puts there."""
+def _donors(lined_up: DataFrame, n_rows: int, repeats: int, seed: int) -> DataFrame:
+    """Per ``repeat`` and ``position``, the features of the row that a permutation puts there."""
     copies = lined_up.selectExpr(
         READING_ID, "features AS donor", f"explode(sequence(1, {repeats})) AS repeat"
     )
     order = random_key("permute", seed, "repeat", READING_ID)
-    donors = with_random_position(copies, order, n_rows, ["repeat"])
-    return lined_up.join(donors.drop(READING_ID), "position")
+    return with_random_position(copies, order, n_rows, ["repeat"]).drop(READING_ID)
 
 
 def permutation_importance(
@@ -91,8 +91,10 @@ def permutation_importance(
     base = with_rates(confusion_counts(lined_up, [])).first()
 
     predicted = prediction(DEFAULT_THRESHOLD)
-    pairs = _with_donors(lined_up, n_rows, repeats, seed).select(
-        "repeat", LABEL, predicted.alias("before"), "features", "donor"
+    pairs = (
+        by_size(lined_up, n_rows, len(feature_names))
+        .join(_donors(lined_up, n_rows, repeats, seed), "position")
+        .select("repeat", LABEL, predicted.alias("before"), "features", "donor")
     )
     changes = (
         model.score_swaps(pairs)

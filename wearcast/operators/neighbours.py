@@ -21,6 +21,7 @@ from wearcast.functions.randomness import DEFAULT_SEED, random_fraction
 from wearcast.functions.trees import BroadcastTrees
 from wearcast.kernels.cells import search_at_home, search_for_visitors, split_space
 from wearcast.kernels.vectors import to_matrix
+from wearcast.operators.joins import fits_broadcast, salted_join
 from wearcast.runtime import materialize, small_table
 
 NEIGHBOURS = 5
@@ -58,14 +59,18 @@ def nearest_neighbours(
     copies = Window.partitionBy(F.xxhash64("features"), "features").orderBy("id")
     copy_no = F.row_number().over(copies)
     thinned = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
-    n_points, most_copies = thinned.agg(F.count("*"), F.max("copy_no")).first()
+    n_points, n_crowded, width = thinned.selectExpr(
+        "count(*)", f"count_if(copy_no > {k})", "max(size(features))"
+    ).first()
     if n_points == 0:
         result = small_table(df.sparkSession, [], _RESULT_SCHEMA)
     else:
         reach = EXACT_REACH if exact else APPROXIMATE_REACH
-        result = _search(_with_cells(thinned.drop("copy_no"), n_points), n_points, k, reach)
-        if most_copies > k:
-            result = result.unionByName(_neighbours_of_surplus_copies(points, thinned, k))
+        residents = _with_cells(thinned.drop("copy_no"), n_points)
+        result = _search(residents, _bounding_boxes(residents, width), n_points, k, reach)
+    if n_crowded:
+        surplus = _neighbours_of_surplus_copies(points, thinned, k, n_crowded, width)
+        result = result.unionByName(surplus)
     return result.withColumnRenamed("id", id_column)
 
 
@@ -80,9 +85,9 @@ def _with_cells(points: DataFrame, n_points: int) -> DataFrame:
     return points.withColumn("cell", leaf * shares + F.pmod(F.hash("id"), F.lit(shares)))
 
 
-def _bounding_boxes(residents: DataFrame) -> tuple:
+def _bounding_boxes(residents: DataFrame, width: int) -> tuple:
     """The occupied cells in order, with the lowest and highest corner of the points in each."""
-    entries = range(len(residents.select("features").first()[0]))
+    entries = range(width)
     corners = (
         F.expr(f"array({', '.join(f'{extreme}(features[{i}])' for i in entries)}) AS {extreme}")
         for extreme in ("min", "max")
@@ -91,9 +96,8 @@ def _bounding_boxes(residents: DataFrame) -> tuple:
     return boxes["cell"].to_numpy(), to_matrix(boxes["min"]), to_matrix(boxes["max"])
 
 
-def _search(residents: DataFrame, n_points: int, k: int, reach: float) -> DataFrame:
+def _search(residents: DataFrame, boxes: tuple, n_points: int, k: int, reach: float) -> DataFrame:
     context = residents.sparkSession.sparkContext
-    boxes = _bounding_boxes(residents)
     n_tasks = min(len(boxes[0]), max(context.defaultParallelism, 10 * n_points // MAX_CELL_ROWS))
 
     def by_cell(rows: DataFrame, *order) -> DataFrame:
@@ -110,16 +114,21 @@ def _search(residents: DataFrame, n_points: int, k: int, reach: float) -> DataFr
     return ranked.where(F.col("neighbour_rank") <= k)
 
 
-def _neighbours_of_surplus_copies(points: DataFrame, thinned: DataFrame, k: int) -> DataFrame:
+def _neighbours_of_surplus_copies(
+    points: DataFrame, thinned: DataFrame, k: int, n_crowded: int, width: int
+) -> DataFrame:
     """A copy that was thinned out has the k first copies of its vector as neighbours."""
     crowded = (
         thinned.groupBy("features")
         .agg(F.sort_array(F.collect_list("id")).alias("kept"))
         .where(F.size("kept") > k)
     )
+    if fits_broadcast(crowded, n_crowded, width + k):
+        copies = points.join(F.broadcast(crowded), "features")
+    else:
+        copies = salted_join(points, crowded, ["features"], spread_by=["id"])
     return (
-        points.join(crowded, "features")
-        .where(F.col("id") > F.array_max("kept"))
+        copies.where(F.col("id") > F.array_max("kept"))
         .select("id", F.posexplode(F.slice("kept", 1, k)).alias("place", "neighbour_id"))
         .selectExpr("id", "place + 1 AS neighbour_rank", "neighbour_id", "0D AS distance")
     )

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.columns import LABEL, SENSORS
+from wearcast.columns import LABEL
 from wearcast.operators.histograms import histogram
-from wearcast.operators.quantiles import FENCE_FACTOR, FENCES, Summarised
-from wearcast.operators.series import Series, by_sensor
+from wearcast.operators.quantiles import FENCES, Summarised, summarise
+from wearcast.operators.series import Series
 
 # Outliers carry signal if they fail this many times as often as the other readings, and are
 # suspect if they fail less than the second multiple.
@@ -21,8 +19,8 @@ NOTABLE_OUTLIERS = 100
 INLIER_BINS = 40
 OUTLIER_BINS = 20
 
-# The quantile sketch misplaces an estimate by at most one part in this many of the values.
-SKETCH_ACCURACY = 4000
+# An estimated quartile is misplaced by at most this share of the values.
+RANK_ERROR = 0.001
 
 _IS_OUTLIER = "value < low_fence OR value > high_fence"
 
@@ -81,27 +79,9 @@ def outlier_histograms(sensors: Summarised) -> DataFrame:
     return histogram(sides, bins).drop("density")
 
 
-def sketched_fences(df: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
-    """Quartiles from a mergeable sketch, their fences, and the exact count of values beyond."""
-    series = by_sensor(df, sensors)
-    sketches = (
-        f"struct(count(`{name}`), min(`{name}`), "
-        f"percentile_approx(`{name}`, array(0.25, 0.5, 0.75), {SKETCH_ACCURACY}), max(`{name}`))"
-        for name in sensors
-    )
-    measured = zip(series.expressions, df.selectExpr(*sketches).first())
-    fences = series.table(
-        [(key, (n, low, *quartiles, high)) for key, (n, low, quartiles, high) in measured if n],
-        "n bigint, min_value double, q1 double, median double, q3 double, max_value double",
-    ).selectExpr(
-        "*",
-        f"q1 - {FENCE_FACTOR}D * (q3 - q1) AS low_fence",
-        f"q3 + {FENCE_FACTOR}D * (q3 - q1) AS high_fence",
-    )
-    counted = (
-        series.values()
-        .join(fences, "series")
-        .groupBy("series")
-        .agg(F.expr(f"count_if({_IS_OUTLIER}) AS n_outliers"))
-    )
-    return fences.join(counted, "series").drop("series")
+def estimated_fences(series: Series) -> DataFrame:
+    """Quartiles within ``RANK_ERROR``, their fences, and the exact count of values beyond those."""
+    estimates = summarise(series, RANK_ERROR)
+    n_outliers = F.expr(f"count_if({_IS_OUTLIER}) AS n_outliers")
+    counted = estimates.values().groupBy("series").agg(n_outliers)
+    return estimates.table.join(counted, "series").drop("series", "mean", "std")

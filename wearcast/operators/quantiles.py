@@ -42,7 +42,7 @@ _SLICE = (
 
 @dataclass(frozen=True)
 class Summary:
-    """Exact descriptive figures of a non-empty series."""
+    """Descriptive figures of a non-empty series."""
 
     n: int
     mean: float
@@ -100,10 +100,14 @@ def _count_bins(values: DataFrame, group: str, bin_of: str, *extra: str) -> dict
 
 
 class OrderStatistics:
-    """Answers rank questions about series of doubles or of bigints."""
+    """Answers rank questions about series of doubles or of bigints.
 
-    def __init__(self, series: Series):
-        self._series = series
+    Given a ``rank_error``, an answer may miss its rank by that share of its series. Slicing then
+    stops early, so the number of scans no longer grows with the number of rows.
+    """
+
+    def __init__(self, series: Series, rank_error: float = 0.0):
+        self._series, self._rank_error = series, rank_error
         values = series.values()
         self._kind = dict(values.dtypes)["value"]
         moments = ("sum(double(value)) AS total", "var_pop(value) AS variance")
@@ -121,13 +125,16 @@ class OrderStatistics:
             for key, wanted in ranks.items()
             for rank in wanted
         }
-        while wide := sorted({b for b in found.values() if b.low < b.high}):
+        while wide := sorted({b for b in found.values() if self._is_too_wide(b)}):
             slices = self._slice(wide)
             for (key, rank), bracket in found.items():
                 if bracket in slices:
                     found[key, rank] = _bracket_at(key, slices[bracket], rank, bracket.below)
         return {wanted: bracket.low for wanted, bracket in found.items()}
 
+    def _is_too_wide(self, bracket: _Bracket) -> bool:
+        return bracket.low < bracket.high and bracket.n > self._rank_error * self.sizes[bracket.key]
+
     def _slice(self, brackets: Sequence[_Bracket]) -> dict[_Bracket, pd.DataFrame]:
         """One scan that cuts each bracket into slices; a small one into its distinct values."""
         series = self._series.only([bracket.key for bracket in brackets])
@@ -179,12 +186,12 @@ class Summarised(NamedTuple):
         return self.series.values(*keep).join(self.table, "series")
 
 
-def summarise(series: Series) -> Summarised:
+def summarise(series: Series, rank_error: float = 0.0) -> Summarised:
     """Measure ``n``, the ``SUMMARY_FIGURES`` and the ``FENCES`` of each non-empty series."""
     figures = SUMMARY_FIGURES + FENCES
     rows = [
         (key, [getattr(summary, figure) for figure in ("n", *figures)])
-        for key, summary in OrderStatistics(series).summaries().items()
+        for key, summary in OrderStatistics(series, rank_error).summaries().items()
     ]
     schema = ", ".join(["n bigint", *(f"{figure} double" for figure in figures)])
     return Summarised(series, series.table(rows, schema))

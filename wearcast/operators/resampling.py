@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wearcast.columns import LABEL, READING_ID
 from wearcast.functions.randomness import DEFAULT_SEED, random_fraction, random_index, random_key
+from wearcast.operators.joins import by_size, vector_width
 from wearcast.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from wearcast.operators.ordering import with_random_position
 from wearcast.operators.splitting import ClassCounts, class_counts, random_run
@@ -49,10 +50,11 @@ def oversample(labelled: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     counts = class_counts(labelled)
     if not counts.imbalance:
         return _originals(labelled)
+    bases = by_size(_numbered_minority(labelled, counts, seed), min(counts), vector_width(labelled))
     copies = (
         _draws(labelled, counts.imbalance)
         .withColumn("position", random_index(min(counts), "copy", seed, "draw"))
-        .join(_numbered_minority(labelled, counts, seed), "position")
+        .join(bases, "position")
     )
     return _originals(labelled).unionByName(copies.drop("position"))
 
@@ -85,12 +87,14 @@ def smote(
     if k < 1 or not counts.imbalance:
         return originals
 
-    bases = materialize(_numbered_minority(vectors, counts, seed))
+    minority = materialize(_numbered_minority(vectors, counts, seed))
+    n_segments, width = min(counts) * k, vector_width(minority)
+    bases = by_size(minority, min(counts), width)
     ends = bases.select(F.col(READING_ID).alias("end_id"), F.col("features").alias("end"))
     # All copies of a vector share the same few neighbours. Looking up the reading itself gives the
     # same vector and keeps those ids from becoming hot join keys.
     segments = (
-        nearest_neighbours(bases, k, exact=exact)
+        nearest_neighbours(minority, k, exact=exact)
         .withColumn("end_id", F.expr(f"if(distance = 0, {READING_ID}, neighbour_id)"))
         .join(ends, "end_id")
         .join(bases, READING_ID)
@@ -98,8 +102,8 @@ def smote(
     )
     synthetic = (
         _draws(vectors, counts.imbalance)
-        .withColumn("segment", random_index(min(counts) * k, "segment", seed, "draw"))
-        .join(segments, "segment")
+        .withColumn("segment", random_index(n_segments, "segment", seed, "draw"))
+        .join(by_size(segments, n_segments, 2 * width), "segment")
         .withColumn("gap", random_fraction("gap", seed, "draw"))
         .withColumn("features", F.expr("zip_with(features, end, (a, b) -> a + gap * (b - a))"))
     )

@@ -187,8 +187,8 @@ def outlier_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched quartiles, fences and the outlier count of each sensor, in exactly two scans."""
-    return outliers.sketched_fences(read_readings(spark, data_dir))
+    """Quartiles within 0.1% of their rank, with fences and outlier counts, for a huge history."""
+    return outliers.estimated_fences(by_sensor(read_readings(spark, data_dir)))
 
 
 def exploration_report(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.columns import MACHINE_TYPES, OPERATING_MODES
-from wearcast.functions.common import DECIMAL_NUMBER, evaluated_once, matches
+from wearcast.functions.common import DECIMAL_NUMBER, evaluated_once, in_own_method, matches
 from wearcast.runtime import use_all_cores
 
 
@@ -101,12 +101,9 @@ def _with_record(df: DataFrame) -> DataFrame:
     # Joining and splitting drops the nulls like array_compact, but stays in generated code.
     listed = F.array_remove(F.split(F.concat_ws(",", *found), ","), "")
     errors = F.when(F.isnull("object"), F.lit([MALFORMED])).otherwise(listed)
-    return (
-        df.withColumn("record", evaluated_once(record))
-        .withColumn("errors", errors)
-        .select("*", "record.*")
-        .drop("object", "record")
-    )
+    kept = df.drop("object").columns
+    typed_rows = df.withColumn("record", evaluated_once(record))
+    return typed_rows.select(in_own_method(*kept, errors.alias("errors"), "record.*"))
 
 
 def parse_requests(requests: DataFrame, *, keep_retries: bool = False) -> DataFrame:
