@@ -20,7 +20,8 @@ def chessboard(spark) -> TrainingSet:
     points = np.random.default_rng(3).normal(size=(4000, 2))
     labels = (points.prod(axis=1) > 0).astype(np.int32)
     rows = pa.table({"reading_id": range(4000), "label": labels, "features": to_vectors(points)})
-    return TrainingSet.from_stored(spark.createDataFrame(rows).selectExpr("*", "0 AS draw"), 1)
+    stored = spark.createDataFrame(rows).selectExpr("*", "0 AS draw")
+    return TrainingSet.from_stored(stored, ["x", "y"], seed=1)
 
 
 def test_gradient_is_the_slope_of_the_penalised_loss():

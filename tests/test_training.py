@@ -19,6 +19,7 @@ from tests.support import (
     source,
 )
 from wearcast.catalog import JOBS
+from wearcast.models import spark_ml
 from wearcast.models.settings import MODEL_NAMES
 from wearcast.models.trained import TrainedModel
 from wearcast.plans import preparation, training
@@ -55,11 +56,32 @@ def test_reloaded_model_scores_the_same(spark, wearing_data, trained, name):
     assert model.classifier.name == name and model.classifier.details["fit_seconds"] > 0
 
 
-@pytest.mark.parametrize(("name", "depth"), [("random_forest", 15), ("gradient_boosting", 5)])
-def test_tree_models_have_all_their_trees(spark, trained, name, depth):
-    ensemble = TrainedModel.load(spark, trained[name] / "model").classifier.model
-    depths = [tree.depth for member in ensemble.members for tree in member.trees]
-    assert len(depths) == 200 and 5 <= max(depths) <= depth
+def test_tree_models_have_all_their_trees(spark, trained):
+    def depth(nodes, node: dict) -> int:
+        children = () if node["feature"] is None else (node["low_child"], node["high_child"])
+        return max((1 + depth(nodes, nodes[int(child)]) for child in children), default=0)
+
+    forest = pd.read_parquet(trained["random_forest"] / "model" / "trees")
+    assert sorted(forest.tree_id) == list(range(200))
+    assert 5 < max(depth(nodes, nodes[0]) for nodes in forest.nodes) <= 15
+    boosted = TrainedModel.load(spark, trained["gradient_boosting"] / "model").classifier.model
+    assert [tree.depth for tree in boosted.fitted.trees] == [5] * 200
+
+
+def test_forest_table_scores_like_the_groves_it_was_made_from(spark, wearing_data, monkeypatch):
+    groves, as_table = [], spark_ml._as_table
+
+    def keep_grove(session, grove, names):
+        groves.append(spark_ml.SparkModel(grove))
+        return as_table(session, grove, names)
+
+    monkeypatch.setattr(spark_ml, "_as_table", keep_grove)
+    features = preparation.engineer_features(spark, wearing_data)
+    model = TrainedModel.fit("random_forest", features, replace(QUICK, forest_trees=8))
+    vectors = model.preprocessor.transform(features)
+    by_grove = [frame(grove.score(vectors)).probability for grove in groves]
+    assert np.allclose(frame(model.score(features)).probability, np.mean(by_grove, axis=0))
+    assert len({tuple(scores) for scores in by_grove}) == spark_ml.GROVES
 
 
 def test_network_records_how_it_was_trained(trained):

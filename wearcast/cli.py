@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from types import NoneType
@@ -71,6 +72,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that ``argv`` names and return the exit status."""
     arguments = build_parser().parse_args(argv)
     job = JOBS[arguments.job]
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("wearcast").setLevel(logging.INFO)
     try:
         result = job(build_session(), arguments.data_dir, **_chosen_options(arguments, job))
     except (MissingArtifactError, ValueError) as error:

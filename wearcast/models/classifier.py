@@ -2,34 +2,37 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearcast.models.forest_table import ForestTable
 from wearcast.models.network import Network, fit_network
 from wearcast.models.settings import MODEL_NAMES, TrainingSettings
-from wearcast.models.spark_ml import Ensemble, fit_boosting, fit_forest, fit_logistic
+from wearcast.models.spark_ml import SparkModel, fit_boosting, fit_forest, fit_logistic
 from wearcast.models.training_set import TrainingSet
-from wearcast.operators.importance import Scorer
 from wearcast.sources.outputs import read_document, write_document
 
+_LOG = logging.getLogger(__name__)
+
 # Each kind of classifier: how it is fitted and what holds the result.
 _KINDS = {
-    "logistic_regression": (fit_logistic, Ensemble),
-    "random_forest": (fit_forest, Ensemble),
-    "gradient_boosting": (fit_boosting, Ensemble),
+    "logistic_regression": (fit_logistic, SparkModel),
+    "random_forest": (fit_forest, ForestTable),
+    "gradient_boosting": (fit_boosting, SparkModel),
     "neural_network": (fit_network, Network),
 }
 
 
 @dataclass(frozen=True)
-class Classifier(Scorer):
+class Classifier:
     """A fitted model under one of the ``MODEL_NAMES``. ``details`` records how the fit went."""
 
     name: str
-    model: Ensemble | Network
+    model: SparkModel | ForestTable | Network
     details: dict[str, Any]
 
     @classmethod
@@ -41,6 +44,7 @@ class Classifier(Scorer):
         started = time.perf_counter()
         model, details = learner(train, settings)
         measured = {"n_train": train.counts.total, "fit_seconds": time.perf_counter() - started}
+        _LOG.info("fitted %s on %d rows in %.1f s", name, *measured.values())
         return cls(name, model, {**measured, **details})
 
     @property

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.functions.common import summary_rank
@@ -16,7 +16,13 @@ from wearcast.kernels.trees import Trees
 from wearcast.operators.importance import Scorer
 from wearcast.operators.joins import salted_join
 from wearcast.runtime import materialize, union_all
-from wearcast.sources.outputs import MissingArtifactError
+from wearcast.sources.outputs import (
+    MissingArtifactError,
+    read_document,
+    read_required,
+    write_document,
+    write_table,
+)
 
 # Room for 200 full trees of depth 15, at 32 bytes a node.
 MAX_BROADCAST_NODES = 200 * 2**16
@@ -29,15 +35,13 @@ class ForestTable(Scorer):
     one stays a table and is walked with one join per tree level.
     """
 
-    name = "random_forest"
-
     def __init__(
         self,
         trees: DataFrame,
         feature_names: Sequence[str],
         max_broadcast_nodes: int = MAX_BROADCAST_NODES,
     ):
-        self._table, self._feature_names = trees, list(feature_names)
+        self.trees, self._feature_names = trees, list(feature_names)
         self.n_trees, n_nodes = trees.selectExpr("count(*)", "sum(size(nodes))").first()
         if not self.n_trees:
             raise MissingArtifactError("the forest has no trees")
@@ -61,10 +65,21 @@ class ForestTable(Scorer):
         swaps = pairs.select("*", by_slot.alias("slot", "probability"))
         return swaps.where(~F.isnan("probability"))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the table ``trees`` and the order of its inputs into ``folder``."""
+        write_table(self.trees, f"{folder}/trees")
+        write_document(spark, f"{folder}/feature_names.json", self._feature_names)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ForestTable:
+        """Read back what ``save`` wrote."""
+        trees = read_required(spark, f"{folder}/trees", "the saved trees")
+        return cls(trees, read_document(spark, f"{folder}/feature_names.json"))
+
     def _walk_by_joins(self, vectors: DataFrame) -> DataFrame:
-        numbers = self._table.select("tree_id", summary_rank("tree_id").alias("tree"))
+        numbers = self.trees.select("tree_id", summary_rank("tree_id").alias("tree"))
         nodes = (
-            self._table.select("tree_id", F.posexplode("nodes").alias("node", "entry"))
+            self.trees.select("tree_id", F.posexplode("nodes").alias("node", "entry"))
             .join(numbers, "tree_id")
             .select("tree", "node", "entry.*")
             .withColumn("slot", F.array_position(F.lit(self._feature_names), F.col("feature")) - 1)

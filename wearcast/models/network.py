@@ -23,6 +23,7 @@ from wearcast.functions.randomness import random_fraction
 from wearcast.kernels.network import probability_function, train_shard
 from wearcast.models.settings import TrainingSettings
 from wearcast.models.training_set import MAX_SHARD_ROWS, TrainingSet
+from wearcast.operators.importance import Scorer
 from wearcast.operators.resampling import ROW_IDENTITY
 from wearcast.runtime import cached
 from wearcast.sources.outputs import read_document, write_document
@@ -38,7 +39,7 @@ _SHARD_RESULT = "slot bigint, weight double, n_fitted bigint, n_held_back bigint
 
 
 @dataclass(frozen=True, eq=False)
-class Network:
+class Network(Scorer):
     """The units per layer, and all weights in the order of ``kernels.network``."""
 
     sizes: tuple[int, ...]
@@ -99,7 +100,8 @@ def fit_network(train: TrainingSet, settings: TrainingSettings) -> tuple[Network
     """
     share = settings.network_validation_share
     is_held_back = random_fraction("held back", settings.seed, *ROW_IDENTITY) < share
-    network = Network.untrained((train.width, *settings.network_layers, 1), settings.seed)
+    sizes = (len(train.feature_names), *settings.network_layers, 1)
+    network = Network.untrained(sizes, settings.seed)
     best, best_accuracy, done, last_gain = network, None, 0, 0
 
     with cached(train.rows.select("features", LABEL, is_held_back.alias("is_held_back"))) as shards:

@@ -83,7 +83,7 @@ class ServedModel:
     """All that scoring needs."""
 
     inputs: ServedInputs
-    classifier: ForestTable | Classifier
+    classifier: Classifier
     threshold: float
 
     @classmethod
@@ -91,7 +91,9 @@ class ServedModel:
         """The released forest, from ``served_features`` and ``served_trees``."""
         inputs = ServedInputs.from_table(spark, data_dir)
         trees = read_table(spark, data_dir, "served_trees")
-        return cls(inputs, ForestTable(trees, inputs.preprocessor.feature_names), SERVICE_THRESHOLD)
+        forest = ForestTable(trees, inputs.preprocessor.feature_names)
+        classifier = Classifier("random_forest", forest, {"n_trees": forest.n_trees})
+        return cls(inputs, classifier, SERVICE_THRESHOLD)
 
     @classmethod
     def from_selection(cls, spark: SparkSession, folder: str) -> ServedModel:

@@ -23,6 +23,7 @@ class TrainingSettings:
 
     logistic_inverse_penalty: float = 1.0
     logistic_iterations: int = 1000
+    logistic_tolerance: float = 1e-4
 
     forest_trees: int = 200
     forest_depth: int = 15

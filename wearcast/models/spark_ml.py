@@ -2,115 +2,75 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
 import numpy as np
-from pyspark.ml import Model, classification
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.columns import LABEL
+from wearcast.models.forest_table import ForestTable
 from wearcast.models.settings import TrainingSettings
 from wearcast.models.training_set import TrainingSet
+from wearcast.operators.importance import Scorer
 from wearcast.operators.resampling import with_class_weights
-from wearcast.runtime import concurrently, union_all
-from wearcast.sources.outputs import read_document, read_required, write_document
+from wearcast.runtime import concurrently, materialize, new_shared_folder, union_all
+from wearcast.sources.outputs import read_required
 
 # The column in which Spark ML finds ``features`` in its own vector type.
 VECTOR = "vector"
 
 # The fewest rows that are worth a task to each learner. A pass costs a fixed amount per task (for
 # trees, a histogram per node), which only this much work on the rows outweighs.
-LOGISTIC_TASK_ROWS = 50_000
-FOREST_TASK_ROWS = 100_000
+LOGISTIC_TASK_ROWS = 40_000
+FOREST_TASK_ROWS = 250_000
 BOOSTING_TASK_ROWS = 20_000
 
 # A forest is grown as several smaller ones at once. Between two passes over the data, Spark ML
 # plans the next tree level in a single thread; this way the other groves keep the cores busy.
 GROVES = 4
 
+# Spark ML adds the partition number to a seed, so the seeds of groves have to lie far apart.
+_GROVE_SEED_STRIDE = 10_000_000
+
 # Declares two classes, so Spark ML need not scan for them, even if only one occurs.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
-class Ensemble:
-    """Spark ML models whose probabilities are averaged by ``weights``.
-
-    Only a forest has more than one member.
-    """
+class SparkModel(Scorer):
+    """A fitted Spark ML classifier."""
 
-    members: tuple[Model, ...]
-    weights: tuple[int, ...] = (1,)
+    fitted: Model
 
     def __post_init__(self) -> None:
-        for member in self.members:
-            member.setProbabilityCol("by_class").setRawPredictionCol("").setPredictionCol("")
+        self.fitted.setRawPredictionCol("").setPredictionCol("")
 
     def score(self, vectors: DataFrame) -> DataFrame:
         """Add the ``probability`` of failure to rows that have ``features``."""
-        rows = vectors.withColumns({VECTOR: array_to_vector("features"), "votes": F.lit(0.0)})
-        of_failure = vector_to_array(F.col("by_class"))[1]
-        for member, weight in zip(self.members, self.weights):
-            rows = member.transform(rows)
-            rows = rows.withColumn("votes", F.col("votes") + of_failure * weight).drop("by_class")
-        probability = F.col("votes") / sum(self.weights)
-        return rows.withColumn("probability", probability).drop(VECTOR, "votes")
-
-    def impurity_shares(self) -> np.ndarray:
-        """Each input's share of a tree's impurity decrease, averaged over all trees."""
-        members = zip(self.members, self.weights)
-        shares = sum(member.featureImportances.toArray() * weight for member, weight in members)
-        return shares / (shares.sum() or 1)
+        scored = self.fitted.transform(vectors.withColumn(VECTOR, array_to_vector("features")))
+        of_failure = vector_to_array(F.col("probability"))[1]
+        return scored.withColumn("probability", of_failure).drop(VECTOR)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write each member in Spark ML's format, and list them in ``members.json``."""
-        listing = [
-            {"folder": f"member_{number}", "class": type(member).__name__, "weight": weight}
-            for number, (member, weight) in enumerate(zip(self.members, self.weights))
-        ]
-        saves = [
-            partial(member.write().overwrite().save, f"{folder}/{entry['folder']}")
-            for member, entry in zip(self.members, listing)
-        ]
-        concurrently(spark, saves)
-        write_document(spark, f"{folder}/members.json", listing)
+        """Write ``spark_ml`` into ``folder``, in a form that records the class of the model."""
+        PipelineModel([self.fitted]).write().overwrite().save(f"{folder}/spark_ml")
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Ensemble:
+    def load(cls, spark: SparkSession, folder: str) -> SparkModel:
         """Read back what ``save`` wrote."""
-        listing = read_document(spark, f"{folder}/members.json")
-        loads = [
-            partial(getattr(classification, entry["class"]).load, f"{folder}/{entry['folder']}")
-            for entry in listing
-        ]
-        return cls(tuple(concurrently(spark, loads)), tuple(entry["weight"] for entry in listing))
-
-
-def saved_forest_as_table(spark: SparkSession, folder: str) -> DataFrame:
-    """A saved random forest with one row per tree, as ``models.forest_table`` reads it."""
-    if read_document(spark, f"{folder}/model.json")["model_name"] != "random_forest":
-        raise ValueError(f"{folder} does not hold a random forest")
-    groves, n_trees = [], 0
-    for entry in read_document(spark, f"{folder}/members.json"):
-        saved = read_required(spark, f"{folder}/{entry['folder']}/data", "the forest's trees")
-        groves.append(saved.selectExpr(f"bigint(treeID) + {n_trees} AS tree_id", "nodeData.*"))
-        n_trees += entry["weight"]
-    names = F.lit(read_document(spark, f"{folder}/feature_names.json"))
-    is_inner, by_class = F.col("leftChild") >= 0, F.col("impurityStats")
-    node = F.struct(
-        F.when(is_inner, names[F.col("split.featureIndex")]).alias("feature"),
-        F.when(is_inner, F.col("split.leftCategoriesOrThreshold")[0]).alias("cut"),
-        F.when(is_inner, F.col("leftChild")).alias("low_child"),
-        F.when(is_inner, F.col("rightChild")).alias("high_child"),
-        F.when(~is_inner, by_class[1] / (by_class[0] + by_class[1])).alias("probability"),
-    )
-    # A group is one tree, whose size the depth limit bounds. Its nodes are numbered from the root.
-    nodes = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"]
-    return union_all(groves).groupBy("tree_id").agg(nodes.alias("nodes"))
+        return cls(*PipelineModel.load(f"{folder}/spark_ml").stages)
 
 
 def _instances(train: TrainingSet, task_rows: int, weighted: bool = False) -> DataFrame:
@@ -122,46 +82,28 @@ def _instances(train: TrainingSet, task_rows: int, weighted: bool = False) -> Da
     return rows.select(label, "weight", array_to_vector("features").alias(VECTOR))
 
 
-def fit_logistic(train: TrainingSet, settings: TrainingSettings) -> tuple[Ensemble, dict[str, Any]]:
+def fit_logistic(
+    train: TrainingSet, settings: TrainingSettings
+) -> tuple[SparkModel, dict[str, Any]]:
     """L2-penalised logistic regression. Spark ML averages the loss, so C is scaled by the rows."""
-    model = classification.LogisticRegression(
+    model = LogisticRegression(
         featuresCol=VECTOR,
         weightCol="weight",
         regParam=1 / (settings.logistic_inverse_penalty * train.counts.total),
         standardization=False,
         maxIter=settings.logistic_iterations,
+        tol=settings.logistic_tolerance,
     ).fit(_instances(train, LOGISTIC_TASK_ROWS, settings.class_weights))
     iterations = model.summary.totalIterations
     stopped_by = "convergence" if iterations < settings.logistic_iterations else "limit"
-    return Ensemble((model,)), {"iterations": iterations, "stopped_by": stopped_by}
-
-
-def fit_forest(train: TrainingSet, settings: TrainingSettings) -> tuple[Ensemble, dict[str, Any]]:
-    """A random forest. Every tree of every grove draws its bootstrap sample from all the rows."""
-    instances = _instances(train, FOREST_TASK_ROWS, settings.class_weights)
-    n_groves = min(GROVES, settings.forest_trees)
-    sizes = tuple(len(range(grove, settings.forest_trees, n_groves)) for grove in range(n_groves))
-    growers = [
-        classification.RandomForestClassifier(
-            featuresCol=VECTOR,
-            weightCol="weight",
-            numTrees=size,
-            maxDepth=settings.forest_depth,
-            minInstancesPerNode=settings.forest_leaf_rows,
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
-            # Spark ML adds the partition number to the seed, so the seeds of groves lie far apart.
-            seed=settings.seed + grove * 10_000_000,
-        )
-        for grove, size in enumerate(sizes)
-    ]
-    groves = concurrently(instances.sparkSession, [partial(g.fit, instances) for g in growers])
-    return Ensemble(tuple(groves), sizes), {"n_trees": settings.forest_trees}
+    return SparkModel(model), {"iterations": iterations, "stopped_by": stopped_by}
 
 
-def fit_boosting(train: TrainingSet, settings: TrainingSettings) -> tuple[Ensemble, dict[str, Any]]:
+def fit_boosting(
+    train: TrainingSet, settings: TrainingSettings
+) -> tuple[SparkModel, dict[str, Any]]:
     """Stochastic gradient boosting on the log loss."""
-    model = classification.GBTClassifier(
+    model = GBTClassifier(
         featuresCol=VECTOR,
         maxIter=settings.boosting_trees,
         maxDepth=settings.boosting_depth,
@@ -169,4 +111,60 @@ def fit_boosting(train: TrainingSet, settings: TrainingSettings) -> tuple[Ensemb
         subsamplingRate=settings.boosting_row_share,
         seed=settings.seed,
     ).fit(_instances(train, BOOSTING_TASK_ROWS))
-    return Ensemble((model,)), {"n_trees": settings.boosting_trees}
+    return SparkModel(model), {"n_trees": settings.boosting_trees}
+
+
+def fit_forest(
+    train: TrainingSet, settings: TrainingSettings
+) -> tuple[ForestTable, dict[str, Any]]:
+    """A random forest. Every tree of every grove draws its bootstrap sample from all the rows.
+
+    The result is a table like the forest in service. That form is sent to an executor once, not
+    with every task, and scores several times faster than Spark ML's linked nodes.
+    """
+    spark = train.rows.sparkSession
+    instances = _instances(train, FOREST_TASK_ROWS, settings.class_weights)
+    n_groves = min(GROVES, settings.forest_trees)
+
+    def grow(grove: int) -> tuple[DataFrame, np.ndarray]:
+        n_trees = len(range(grove, settings.forest_trees, n_groves))
+        model = RandomForestClassifier(
+            featuresCol=VECTOR,
+            weightCol="weight",
+            numTrees=n_trees,
+            maxDepth=settings.forest_depth,
+            minInstancesPerNode=settings.forest_leaf_rows,
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+            seed=settings.seed + grove * _GROVE_SEED_STRIDE,
+        ).fit(instances)
+        trees = _as_table(spark, model, train.feature_names)
+        numbered = trees.withColumn("tree_id", F.col("tree_id") * n_groves + grove)
+        return numbered, model.featureImportances.toArray() * n_trees
+
+    tables, importances = zip(*concurrently(spark, [partial(grow, g) for g in range(n_groves)]))
+    forest = ForestTable(materialize(union_all(tables)), train.feature_names)
+    shares = np.sum(importances, axis=0) / (np.sum(importances) or 1)
+    importance = dict(zip(train.feature_names, shares.tolist()))
+    return forest, {"n_trees": forest.n_trees, "impurity_importance": importance}
+
+
+def _as_table(
+    spark: SparkSession, model: RandomForestClassificationModel, feature_names: Sequence[str]
+) -> DataFrame:
+    """The model with one row per tree. Saving it is Spark ML's only public way to its nodes."""
+    folder = new_shared_folder(spark, "grove")
+    model.save(folder)
+    saved = read_required(spark, f"{folder}/data", "the saved trees")
+    is_inner, by_class = F.col("leftChild") >= 0, F.col("impurityStats")
+    node = F.struct(
+        F.when(is_inner, F.lit(list(feature_names))[F.col("split.featureIndex")]).alias("feature"),
+        F.when(is_inner, F.col("split.leftCategoriesOrThreshold")[0]).alias("cut"),
+        F.when(is_inner, F.col("leftChild")).alias("low_child"),
+        F.when(is_inner, F.col("rightChild")).alias("high_child"),
+        F.when(~is_inner, by_class[1] / (by_class[0] + by_class[1])).alias("probability"),
+    )
+    # A group is one tree, whose size the depth limit bounds. Its nodes are numbered from the root.
+    nodes = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"]
+    by_tree = saved.selectExpr("bigint(treeID) AS tree_id", "nodeData.*").groupBy("tree_id")
+    return by_tree.agg(nodes.alias("nodes"))

@@ -7,10 +7,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wearcast.columns import LABEL
 from wearcast.functions.randomness import random_key
 from wearcast.models.settings import TrainingSettings
+from wearcast.operators.preprocess import Preprocessor
 from wearcast.operators.resampling import ROW_IDENTITY, rebalance
 from wearcast.operators.splitting import ClassCounts, class_counts
 from wearcast.runtime import concurrently, materialize
@@ -22,34 +24,39 @@ MAX_SHARD_ROWS = 500_000
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` have a row identity, a label and ``features`` with ``width`` entries.
+    """``rows`` have a row identity, a label and ``features`` in the order of ``feature_names``.
 
-    A row's shard and its place in it follow from its identity. Every shard is therefore a fair
-    sample of the whole, whatever the layout or skew of the input.
+    A row's shard and its place in it follow from the row alone. Every shard is therefore a fair
+    sample of the whole, and a fit repeats, whatever the layout or skew of the input.
     """
 
     rows: DataFrame
     counts: ClassCounts
-    width: int
+    feature_names: Sequence[str]
 
     @classmethod
-    def from_stored(cls, stored: DataFrame, seed: int) -> TrainingSet:
+    def from_stored(cls, stored: DataFrame, feature_names: Sequence[str], seed: int) -> TrainingSet:
         """Lay out a saved result of ``resampling.rebalance``."""
         counts = class_counts(stored)
         if not counts.total:
             raise ValueError("cannot fit a model on an empty training set")
-        (width,) = stored.selectExpr("size(features)").first()
         key = random_key("shards", seed, *ROW_IDENTITY)
         n_shards = _n_shards(stored, counts.total, MIN_SHARD_ROWS)
-        # Rows of one class take similar paths through a tree, so keeping them together is faster.
-        shuffled = stored.repartition(n_shards, key).sortWithinPartitions(LABEL, key)
-        return cls(materialize(shuffled), counts, width)
+        # Trees grow faster when rows that take similar paths follow each other.
+        shuffled = (
+            stored.withColumn("signs", F.expr("transform(features, x -> x > 0)"))
+            .repartition(n_shards, key)
+            .sortWithinPartitions(LABEL, "signs", key)
+        )
+        return cls(materialize(shuffled.drop("signs")), counts, feature_names)
 
     @classmethod
-    def from_vectors(cls, vectors: DataFrame, settings: TrainingSettings) -> TrainingSet:
-        """Rebalance preprocessed readings by the chosen strategy and lay them out."""
-        balanced = rebalance(vectors, settings.strategy, settings.seed)
-        return cls.from_stored(materialize(balanced), settings.seed)
+    def from_features(
+        cls, features: DataFrame, preprocessor: Preprocessor, settings: TrainingSettings
+    ) -> TrainingSet:
+        """Preprocess readings, rebalance them by the chosen strategy and lay them out."""
+        balanced = rebalance(preprocessor.transform(features), settings.strategy, settings.seed)
+        return cls.from_stored(materialize(balanced), preprocessor.feature_names, settings.seed)
 
     def where(self, condition: Column) -> TrainingSet:
         """A part of the set, such as all folds but one. Nothing is copied."""

@@ -199,7 +199,7 @@ def permutation_importance(
     model = load_served_model(spark, data_dir, model_dir)
     ranked = importance.permutation_importance(
         model.inputs.of_readings(_holdout(spark, data_dir)),
-        model.classifier,
+        model.classifier.model,
         model.inputs.preprocessor.feature_names,
     )
     return write_table(ranked, f"{folder}/permutation_importance")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
+_LOG = logging.getLogger(__name__)
 _SETUP_LOCK = threading.Lock()
 
 
@@ -47,11 +49,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def new_shared_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/wearcast/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """``output_dir`` if the caller chose one, else a new folder for this run in the shared one."""
-    if output_dir:
-        return str(output_dir).rstrip("/")
-    return f"{shared_folder(spark)}/wearcast/{job}-{uuid.uuid4().hex[:12]}"
+    folder = str(output_dir).rstrip("/") if output_dir else new_shared_folder(spark, job)
+    _LOG.info("%s writes to %s", job, folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
