@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests import samples
 from tests.support import physical_plan
 from wearcast import runtime
 from wearcast.catalog import JOBS
@@ -61,9 +62,13 @@ def test_scoring_is_one_arrow_call_without_a_shuffle(spark, wearing_data):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
-def test_requests_are_shuffled_once_and_parsed_once(spark, wearing_data):
-    plan = physical_plan(JOBS["serving_features"](spark, wearing_data))
-    assert plan.count("Exchange") == 1 and plan.count("from_json") == 1
+def test_requests_are_reduced_before_their_one_shuffle_and_parsed_once(spark, tmp_path):
+    for _ in range(2 * spark.sparkContext.defaultParallelism):
+        samples.deliver(tmp_path, "predict_requests", [(1, samples.START, 1, samples.payload())])
+    plan = physical_plan(JOBS["serving_features"](spark, str(tmp_path)))
+    after_shuffle, before_shuffle = plan.split("Exchange")
+    assert "partial_first" in before_shuffle
+    assert after_shuffle.count("from_json") == plan.count("from_json") == 1
 
 
 def test_generated_parsers_are_short_enough_to_be_compiled(spark, wearing_data, capsys):

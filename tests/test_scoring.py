@@ -75,6 +75,13 @@ def test_batches_are_answered_in_order_or_rejected_as_a_whole(spark, awkward_dat
     assert list(quarantine.errors[4]) == ["machine_type:unknown_value", "rpm:out_of_range"]
 
 
+def test_response_to_a_huge_batch_continues_on_further_pages(spark, awkward_data, tmp_path):
+    rows = scoring.score_batch_requests(spark, awkward_data, tmp_path, page_size=500)
+    pages = pd.read_parquet(tmp_path / "responses").query("batch_id == 1").sort_values("page")
+    assert pages.total.tolist() == [1500] * 3 and rows.count() == 1504
+    assert [entry["item_no"] for page in pages.predictions for entry in page] == list(range(1500))
+
+
 @pytest.mark.parametrize(
     ("tables", "message"),
     [

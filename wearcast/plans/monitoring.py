@@ -34,7 +34,7 @@ from wearcast.sources.tables import read_holdout, read_readings
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_holdout(spark, data_dir), READING_ID)
+    return use_all_cores(read_holdout(spark, data_dir))
 
 
 def _latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def score_reading_history(
         start = f"TIMESTAMP_NTZ '{date.fromisoformat(f'{month}-01')}'"
         readings = readings.where(f"ts >= {start} AND ts < {start} + INTERVAL 1 MONTH")
     model = load_served_model(spark, data_dir, model_dir, threshold)
-    scores = model.score_readings(use_all_cores(readings, READING_ID)).select(
+    scores = model.score_readings(use_all_cores(readings)).select(
         *(READING_ID, "machine_id", "ts", "probability", "prediction", "risk_level"),
         month_name(month_of("ts")).alias("month"),
     )

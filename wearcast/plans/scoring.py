@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wearcast.columns import ALL_FEATURES
 from wearcast.functions.decisions import prediction
 from wearcast.models.served import RESPONSE_COLUMNS, ServedInputs, load_served_model
+from wearcast.operators import batches
 from wearcast.operators.preprocess import with_features
 from wearcast.runtime import materialize, output_folder
 from wearcast.sources.outputs import write_table, write_tables
@@ -129,24 +130,7 @@ def batch_request_summary(
 ) -> DataFrame:
     """Each batch's outcome (malformed, invalid or scored) and its machines at risk and safe."""
     model = load_served_model(spark, data_dir, model_dir, threshold)
-    counted = (
-        model.answer(_batch_items(spark, data_dir))
-        .groupBy("batch_id")
-        .agg(
-            F.count("item_no").alias("total"),
-            F.expr("count_if(NOT is_valid) AS n_invalid"),
-            F.expr("count_if(item_no IS NOT NULL AND prediction = 1) AS at_risk"),
-        )
-    )
-    status = F.expr("if(n_invalid = 0, 'scored', if(total = 0, 'malformed', 'invalid'))")
-    return counted.withColumn("status", status).selectExpr(
-        "batch_id",
-        "status",
-        "if(status = 'malformed', NULL, total) AS total",
-        "if(status = 'malformed', NULL, n_invalid) AS n_invalid",
-        "if(status = 'scored', at_risk, NULL) AS at_risk",
-        "if(status = 'scored', total - at_risk, NULL) AS safe",
-    )
+    return batches.outcomes(model.answer(_batch_items(spark, data_dir)))
 
 
 def score_batch_requests(
@@ -156,12 +140,13 @@ def score_batch_requests(
     *,
     model_dir: str | None = None,
     threshold: float | None = None,
+    page_size: int = batches.PAGE_SIZE,
 ) -> DataFrame:
     """Score every machine of the batches in which all machines are valid, however many they hold.
 
-    ``responses`` gets one row per accepted batch, with its predictions in order; such a row grows
-    only with the single request it answers. ``quarantine`` gets one row per bad element or
-    malformed payload.
+    ``responses`` gets one row per accepted batch, with its totals and its predictions in order; one
+    of over ``page_size`` machines continues on further pages. ``quarantine`` gets one row per bad
+    element or malformed payload.
     """
     model = load_served_model(spark, data_dir, model_dir, threshold)
     items = materialize(
@@ -170,19 +155,11 @@ def score_batch_requests(
         )
     )
     faults = items.where("NOT is_valid").select("batch_id", "item_no", "errors", "payload")
-    accepted = items.join(faults.select("batch_id").distinct(), "batch_id", "left_anti")
-    is_machine = F.isnotnull("item_no")
-    response = F.when(is_machine, F.struct("item_no", *RESPONSE_COLUMNS))
-    responses = accepted.groupBy("batch_id").agg(
-        F.count("item_no").alias("total"),
-        F.count_if(is_machine & (F.col("prediction") == 1)).alias("at_risk"),
-        F.count_if(is_machine & (F.col("prediction") == 0)).alias("safe"),
-        F.sort_array(F.collect_list(response)).alias("predictions"),
-    )
-    write_tables(
+    stored = write_tables(
         output_folder(spark, output_dir, "score_batch_requests"),
-        {"responses": responses, "quarantine": faults},
+        {"responses": batches.responses(items, RESPONSE_COLUMNS, page_size), "quarantine": faults},
     )
-    return accepted.where(is_machine).select(
+    machines = stored["responses"].select("batch_id", F.inline("predictions"))
+    return machines.select(
         "batch_id", "item_no", "prediction", "probability_failure", "risk_level", "recommendation"
     )

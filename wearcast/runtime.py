@@ -77,13 +77,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan with fewer splits than cores by an id, before CPU-heavy work on its rows.
+def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread ``rows`` before CPU-heavy work if they come from fewer splits than there are cores.
 
-    A scan of any size that matters has more splits than that, and stays unshuffled.
+    ``scan`` is their source, if they are not a plain scan themselves. Any large input has more
+    splits than that and stays as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits < cores else rows
 
 
 def concurrently[T](

@@ -109,14 +109,12 @@ def _with_record(df: DataFrame) -> DataFrame:
 def parse_requests(requests: DataFrame, *, keep_retries: bool = False) -> DataFrame:
     """One row per single-machine request, with its record, ``errors`` and ``is_valid``.
 
-    Only invalid requests keep their ``payload``. Removing the retries takes the only shuffle, which
+    Only invalid requests keep their ``payload``. Removing the retries takes a shuffle, which
     ``keep_retries`` saves where repeats do no harm.
     """
-    requests = use_all_cores(requests, "request_id")
-    if not keep_retries:
-        requests = requests.dropDuplicates(["request_id"])
+    calls = requests if keep_retries else requests.dropDuplicates(["request_id"])
     return (
-        _with_record(_with_object(requests, RECORD_FIELDS))
+        _with_record(_with_object(use_all_cores(calls, requests), RECORD_FIELDS))
         .withColumn("is_valid", F.size("errors") == 0)
         .withColumn("payload", F.expr("if(is_valid, NULL, payload)"))
     )
@@ -132,7 +130,7 @@ def parse_batch_requests(batches: DataFrame) -> DataFrame:
     elements = F.from_json(F.when(machines.startswith("["), machines), "array<string>")
     element = F.when(F.col("element").startswith("{"), F.col("element"))
     items = (
-        _with_object(use_all_cores(batches, "batch_id").dropDuplicates(["batch_id"]), ["machines"])
+        _with_object(use_all_cores(batches.dropDuplicates(["batch_id"]), batches), ["machines"])
         .withColumn("elements", evaluated_once(elements))
         .selectExpr(
             "batch_id",
