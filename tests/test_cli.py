@@ -32,6 +32,12 @@ def test_job_runs_with_its_options_and_saves_its_result(spark, wearing_data, tmp
     assert (pd.read_parquet(tmp_path / "split").split == "test").sum() == 600
 
 
+def test_printed_rows_follow_the_chosen_order(spark, wearing_data, capsys):
+    cli.main(["fold_report", wearing_data, "--order-by", "fold", "--show", "3"])
+    rows = [line.split("|") for line in capsys.readouterr().out.splitlines() if "|" in line]
+    assert [row[1].strip() for row in rows] == ["fold", "1", "2", "3"]
+
+
 @pytest.mark.parametrize("name", ["model_card", "class_balance"])
 def test_missing_input_is_one_line_and_a_failing_status(spark, tmp_path, capsys, name):
     assert cli.main([name, str(tmp_path)]) == 1

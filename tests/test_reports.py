@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests import samples
 from tests.support import assert_same_rows, frame, run_sql
 from wearcast.operators.evaluation import model_metrics
 from wearcast.plans import evaluation, evaluation_sql, exploration, exploration_sql
@@ -29,6 +30,26 @@ def test_estimated_ranking_metrics_keep_their_tolerance(spark, request, tables):
         assert estimated[name].to_dict() == expected
 
 
+def test_constant_sensor_stays_constant_across_many_files(spark, tmp_path):
+    start = 0
+    for size in (11, 49, 22, 98, 44, 103):
+        ids = range(start, start := start + size)
+        readings = [samples.reading(n, n % 2, rpm=0.1, ambient_temp=1.0, rul_hours=n) for n in ids]
+        data_dir = samples.deliver(tmp_path, "readings", readings)
+    correlated = exploration.target_correlation(spark, data_dir).where("r IS NOT NULL")
+    assert frame(correlated).feature.tolist() == ["rul_hours"]
+    assert frame(exploration.sensor_separability(spark, data_dir)).sensor.tolist() == ["rul_hours"]
+
+
+def test_models_with_the_same_scores_tie_however_they_are_summed(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    smooth = list(enumerate(samples.awkward_scores()[:400]))
+    rows = [(n, name, label, p) for name in "abcdefgh" for n, (_, label, p) in smooth]
+    leaders = evaluation.metric_leaders(session, samples.write_tables(tmp_path, model_scores=rows))
+    assert frame(leaders).model_name.tolist() == ["a"] * 6
+
+
 def test_comparison_is_saved_as_text_with_three_decimals(spark, awkward_data, tmp_path):
     table = evaluation.model_comparison_table(spark, awkward_data, tmp_path)
     row = table.where("model_name = 'crowded'").first()

@@ -86,6 +86,11 @@ def test_large_minority_is_shuffled_and_gives_the_same_rows(spark, wearing_data,
     assert_same_rows(shuffled, broadcast)
 
 
+def test_approximate_neighbours_balance_the_classes_exactly_too(spark, wearing_data):
+    vectors = preparation.preprocess_features(spark, wearing_data)
+    assert frame(rebalance(vectors, "smote_approx")).label.mean() == 0.5
+
+
 def test_unknown_strategy_is_refused(spark):
     with pytest.raises(ValueError, match="unknown strategy"):
         rebalance(spark.range(1), "bootstrap")

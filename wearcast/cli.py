@@ -63,6 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
+        command.add_argument("--order-by", nargs="+", metavar="COLUMN", help="how to sort them")
         command.add_argument("--save-result", metavar="PATH", help="save all rows as a new table")
         _add_options(command, job)
     return parser
@@ -82,5 +83,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.save_result:
         result.write.parquet(arguments.save_result)
     else:
-        result.show(arguments.show, truncate=False)
+        ordered = result.orderBy(arguments.order_by) if arguments.order_by else result
+        ordered.show(arguments.show, truncate=False)
     return 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,15 @@ def grade(value: Column | str, bands: Sequence[tuple[float, str]], otherwise: st
     return F.coalesce(*(F.when(value > limit, name) for limit, name in bands), F.lit(otherwise))
 
 
+def zero_if_constant(spread: Callable[[Column], Column], value: Column | str) -> Column:
+    """A variance or deviation aggregate that is exactly 0 if all values are equal.
+
+    Merging the partial results of several tasks can otherwise leave a trace of rounding.
+    """
+    value = _column(value)
+    return spread(value) * (F.min(value) < F.max(value)).cast("int")
+
+
 def summary_rank(*order: Column | str) -> Column:
     """Number the rows of a summary (one row per sensor, category or period) from 1.
 

@@ -103,6 +103,8 @@ def fit_boosting(
     train: TrainingSet, settings: TrainingSettings
 ) -> tuple[SparkModel, dict[str, Any]]:
     """Stochastic gradient boosting on the log loss."""
+    # Every level of every tree is a job that ships the lineage of its input, so that is cut first.
+    instances = materialize(_instances(train, BOOSTING_TASK_ROWS))
     model = GBTClassifier(
         featuresCol=VECTOR,
         maxIter=settings.boosting_trees,
@@ -110,7 +112,7 @@ def fit_boosting(
         stepSize=settings.boosting_learning_rate,
         subsamplingRate=settings.boosting_row_share,
         seed=settings.seed,
-    ).fit(_instances(train, BOOSTING_TASK_ROWS))
+    ).fit(instances)
     return SparkModel(model), {"n_trees": settings.boosting_trees}
 
 

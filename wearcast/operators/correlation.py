@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.columns import LABEL
-from wearcast.functions.common import grade, percent, summary_rank
+from wearcast.functions.common import grade, percent, summary_rank, zero_if_constant
 from wearcast.runtime import small_table
 
 # Absolute correlations above which a feature's link to the label gets each name.
@@ -39,8 +39,9 @@ def pair_names(df: DataFrame, pairs: Sequence[tuple[str, str]], x: str, y: str)
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """``n`` and ``r`` per (``column_a``, ``column_b``); ``r`` is null if a side is constant."""
     # The built-in corr raises on a constant side in ANSI mode, so r is put together from its parts.
-    r = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS r"
-    measured = pair_values(df, pairs).groupBy("pair").agg(F.count("*").alias("n"), F.expr(r))
+    deviations = zero_if_constant(F.stddev_pop, "x") * zero_if_constant(F.stddev_pop, "y")
+    r = F.try_divide(F.covar_pop("x", "y"), deviations)
+    measured = pair_values(df, pairs).groupBy("pair").agg(F.count("*").alias("n"), r.alias("r"))
     return (
         pair_names(df, pairs, "column_a", "column_b")
         .join(measured, "pair", "left")

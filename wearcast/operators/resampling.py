@@ -111,14 +111,17 @@ def smote(
 
 
 def rebalance(vectors: DataFrame, strategy: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The training set of one of the ``STRATEGIES``: row identity, label and ``features``."""
+    """The training set of one of the ``STRATEGIES``: row identity, label and ``features``.
+
+    smote_approx is accepted too: SMOTE with approximate neighbours, for the largest histories.
+    """
     match strategy:
         case "baseline":
             rows = _originals(vectors)
         case "over_sampling":
             rows = oversample(vectors, seed)
-        case "smote":
-            rows = smote(vectors, seed=seed)
+        case "smote" | "smote_approx":
+            rows = smote(vectors, seed=seed, exact=strategy == "smote")
         case "under_sampling":
             rows = _originals(undersample(vectors, seed))
         case _:

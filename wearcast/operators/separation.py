@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.columns import LABEL, READING_ID, SENSORS
-from wearcast.functions.common import grade, summary_rank
+from wearcast.functions.common import grade, summary_rank, zero_if_constant
 from wearcast.functions.randomness import DEFAULT_SEED, random_key
 from wearcast.operators.correlation import pair_names, pair_values
 from wearcast.operators.quantiles import OrderStatistics, Summarised
@@ -30,21 +31,22 @@ KEY_PAIRS = (
 SCATTER_POINTS = 3000
 
 
-def _per_class(aggregate: str, name: str) -> list[Column]:
-    """An aggregate over each class, as ``<name>_healthy`` and ``<name>_failing``."""
+def _per_class(aggregate: Callable[[Column], Column], column: str, name: str) -> list[Column]:
+    """An aggregate of ``column`` over each class, as ``<name>_healthy`` and ``<name>_failing``."""
     return [
-        F.expr(f"{aggregate} FILTER (WHERE {LABEL} = {label}) AS {name}_{state}")
+        aggregate(F.when(F.col(LABEL) == label, F.col(column))).alias(f"{name}_{state}")
         for label, state in enumerate(("healthy", "failing"))
     ]
 
 
 def effect_sizes(labelled: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """Sensors ranked by Cohen's d between the classes; left out where it is undefined."""
+    variance = partial(zero_if_constant, F.var_samp)
     pooled_std = F.expr("sqrt((variance_healthy + variance_failing) / 2)")
     return (
         long_values(labelled, sensors, LABEL, name="sensor")
         .groupBy("sensor")
-        .agg(*_per_class("avg(value)", "mean"), *_per_class("var_samp(value)", "variance"))
+        .agg(*_per_class(F.avg, "value", "mean"), *_per_class(variance, "value", "variance"))
         .withColumn("cohen_d", F.try_divide(F.expr("abs(mean_failing - mean_healthy)"), pooled_std))
         .where(F.isnotnull("cohen_d"))
         .select(
@@ -82,7 +84,7 @@ def box_stats(classes: Summarised) -> DataFrame:
 
 def class_medians(classes: Summarised) -> DataFrame:
     """``median_healthy`` and ``median_failing`` of the series by sensor and class."""
-    return classes.table.groupBy("sensor").agg(*_per_class("max(median)", "median"))
+    return classes.table.groupBy("sensor").agg(*_per_class(F.max, "median", "median"))
 
 
 def median_gaps(classes: Summarised) -> DataFrame:
@@ -109,7 +111,11 @@ def centroids(labelled: DataFrame, pairs: Sequence[tuple[str, str]] = KEY_PAIRS)
     centres = (
         pair_values(labelled, pairs, LABEL)
         .groupBy("pair")
-        .agg(*_per_class("count(*)", "n"), *_per_class("avg(x)", "x"), *_per_class("avg(y)", "y"))
+        .agg(
+            *_per_class(F.count, "x", "n"),
+            *_per_class(F.avg, "x", "x"),
+            *_per_class(F.avg, "y", "y"),
+        )
     )
     return (
         pair_names(labelled, pairs, "x_sensor", "y_sensor")

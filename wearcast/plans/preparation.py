@@ -39,6 +39,7 @@ def prepare_training_data(
     output_dir: str | None = None,
     *,
     test_share: float = TEST_SHARE,
+    strategies: tuple[str, ...] = STRATEGIES,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Split, preprocess, fold and rebalance the history, and save all that training needs.
@@ -57,7 +58,7 @@ def prepare_training_data(
     processed, _ = concurrently(
         spark,
         [
-            lambda: write_prepared(features.withColumn("fold", fold), folder, STRATEGIES, seed),
+            lambda: write_prepared(features.withColumn("fold", fold), folder, strategies, seed),
             lambda: write_tables(folder, leakage_tables),
         ],
     )
