@@ -8,6 +8,7 @@ on the layers, not on the rows.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass, replace
 from functools import partial
@@ -35,6 +36,8 @@ MIN_ACCURACY_GAIN = 1e-4
 # A pass over a small shard is quicker than a Spark job, so several are taken between two averages.
 MAX_PASSES_PER_AVERAGE = 5
 
+_LOG = logging.getLogger(__name__)
+
 _SHARD_RESULT = "slot bigint, weight double, n_fitted bigint, n_held_back bigint, n_right bigint"
 
 
@@ -110,6 +113,7 @@ def fit_network(train: TrainingSet, settings: TrainingSettings) -> tuple[Network
         while True:
             passes = range(done, min(done + stride, settings.network_passes))
             accuracy, trained = _check_and_train(shards, network, settings.network_penalty, passes)
+            _LOG.info("network after %d passes: held-back accuracy %s", done, accuracy)
             gain = math.inf if best_accuracy is None else accuracy - best_accuracy
             if gain > 0:
                 best, best_accuracy = network, accuracy

@@ -13,7 +13,7 @@ from wearcast.columns import LABEL
 from wearcast.functions.randomness import random_key
 from wearcast.models.settings import TrainingSettings
 from wearcast.operators.preprocess import Preprocessor
-from wearcast.operators.resampling import ROW_IDENTITY, rebalance
+from wearcast.operators.resampling import ROW_IDENTITY, rebalance, rebalanced_size
 from wearcast.operators.splitting import ClassCounts, class_counts
 from wearcast.runtime import concurrently, materialize
 
@@ -37,18 +37,8 @@ class TrainingSet:
     @classmethod
     def from_stored(cls, stored: DataFrame, feature_names: Sequence[str], seed: int) -> TrainingSet:
         """Lay out a saved result of ``resampling.rebalance``."""
-        counts = class_counts(stored)
-        if not counts.total:
-            raise ValueError("cannot fit a model on an empty training set")
-        key = random_key("shards", seed, *ROW_IDENTITY)
-        n_shards = _n_shards(stored, counts.total, MIN_SHARD_ROWS)
-        # Trees grow faster when rows that take similar paths follow each other.
-        shuffled = (
-            stored.withColumn("signs", F.expr("transform(features, x -> x > 0)"))
-            .repartition(n_shards, key)
-            .sortWithinPartitions(LABEL, "signs", key)
-        )
-        return cls(materialize(shuffled.drop("signs")), counts, feature_names)
+        rows = _in_shards(stored, stored.count(), seed)
+        return cls(rows, class_counts(rows), feature_names)
 
     @classmethod
     def from_features(
@@ -56,7 +46,9 @@ class TrainingSet:
     ) -> TrainingSet:
         """Preprocess readings, rebalance them by the chosen strategy and lay them out."""
         balanced = rebalance(preprocessor.transform(features), settings.strategy, settings.seed)
-        return cls.from_stored(materialize(balanced), preprocessor.feature_names, settings.seed)
+        n_rows = rebalanced_size(class_counts(features), settings.strategy)
+        rows = _in_shards(balanced, n_rows, settings.seed)
+        return cls(rows, class_counts(rows), preprocessor.feature_names)
 
     def where(self, condition: Column) -> TrainingSet:
         """A part of the set, such as all folds but one. Nothing is copied."""
@@ -73,6 +65,19 @@ def _n_shards(rows: DataFrame, n_rows: int, min_rows: int) -> int:
     return max(MIN_SHARDS, min(cores, n_rows // min_rows), math.ceil(n_rows / MAX_SHARD_ROWS))
 
 
+def _in_shards(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
+    if not n_rows:
+        raise ValueError("cannot fit a model on an empty training set")
+    key = random_key("shards", seed, *ROW_IDENTITY)
+    # Trees grow faster when rows that take similar paths follow each other.
+    shuffled = (
+        rows.withColumn("signs", F.expr("transform(features, x -> x > 0)"))
+        .repartition(_n_shards(rows, n_rows, MIN_SHARD_ROWS), key)
+        .sortWithinPartitions(LABEL, "signs", key)
+    )
+    return materialize(shuffled.drop("signs"))
+
+
 def run_fits[T](rows: DataFrame, fits: Sequence[Callable[[], T]]) -> list[T]:
     """Run several fits on ``rows``, as many at once as give each core about one full shard.
 

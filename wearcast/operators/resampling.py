@@ -129,6 +129,12 @@ def rebalance(vectors: DataFrame, strategy: str, seed: int = DEFAULT_SEED) -> Da
     return rows.select(*ROW_IDENTITY, LABEL, "features")
 
 
+def rebalanced_size(counts: ClassCounts, strategy: str) -> int:
+    """How many rows ``rebalance`` gives at most, without running it."""
+    growth = {"baseline": 0, "under_sampling": -counts.imbalance}.get(strategy, counts.imbalance)
+    return counts.total + growth
+
+
 def with_class_weights(labelled: DataFrame, counts: ClassCounts | None = None) -> DataFrame:
     """Add a ``weight`` that averages 1 and gives each occurring class the same total."""
     counts = counts or class_counts(labelled)

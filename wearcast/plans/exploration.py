@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,6 +195,49 @@ def sensor_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.estimated_fences(by_sensor(read_readings(spark, data_dir)))
 
 
+# The parts of the exploration report that share no work with the others.
+_STAND_ALONE_REPORTS = (
+    pair_scatter_sample,
+    class_density_histograms,
+    correlation_matrix,
+    sensor_separability,
+    pair_centroids,
+    dataset_profile,
+    class_balance,
+    missing_value_audit,
+    category_value_counts,
+    failure_rate_by_type,
+    failure_rate_by_mode,
+    failure_rate_by_machine,
+    failure_rate_extremes,
+    failure_rate_pivot,
+    monthly_failure_rate,
+    failure_rate_drift,
+)
+
+
+def _write_sensor_reports(readings: DataFrame, folder: str) -> dict[str, DataFrame]:
+    sensors = summarise(by_sensor(readings))
+    reports = {
+        "describe_sensors": audit.describe(sensors),
+        "sensor_gaps": audit.missing_counts(readings, SENSORS),
+        "sensor_correlation": correlation.label_correlations(readings, SENSORS),
+        "iqr_outlier_report": outliers.outlier_report(sensors),
+        "outlier_histograms": outliers.outlier_histograms(sensors),
+    }
+    return write_tables(folder, reports)
+
+
+def _write_class_reports(readings: DataFrame, folder: str) -> dict[str, DataFrame]:
+    classes = summarise(by_sensor_and_class(readings))
+    reports = {
+        "class_box_stats": separation.box_stats(classes),
+        "class_medians": separation.class_medians(classes),
+        "class_median_gap": separation.median_gaps(classes),
+    }
+    return write_tables(folder, reports)
+
+
 def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -201,51 +248,21 @@ def exploration_report(
     """
     folder = output_folder(spark, output_dir, "exploration_report")
     readings = read_readings(spark, data_dir)
-    sensors, classes, scatter, densities = concurrently(
-        spark,
-        [
-            lambda: summarise(by_sensor(readings)),
-            lambda: summarise(by_sensor_and_class(readings)),
-            lambda: separation.scatter_sample(readings),
-            lambda: class_density_histograms(spark, data_dir),
-        ],
-    )
-    stand_alone = (
-        dataset_profile,
-        class_balance,
-        missing_value_audit,
-        category_value_counts,
-        failure_rate_by_type,
-        failure_rate_by_mode,
-        failure_rate_by_machine,
-        failure_rate_extremes,
-        failure_rate_pivot,
-        monthly_failure_rate,
-        failure_rate_drift,
-        sensor_separability,
-        correlation_matrix,
-        pair_centroids,
-    )
-    tables = write_tables(
-        folder,
-        {
-            **{job.__name__: job(spark, data_dir) for job in stand_alone},
-            "describe_sensors": audit.describe(sensors),
-            "sensor_gaps": audit.missing_counts(readings, SENSORS),
-            "sensor_correlation": correlation.label_correlations(readings, SENSORS),
-            "class_density_histograms": densities,
-            "class_box_stats": separation.box_stats(classes),
-            "class_median_gap": separation.median_gaps(classes),
-            "pair_scatter_sample": scatter,
-            "iqr_outlier_report": outliers.outlier_report(sensors),
-            "outlier_histograms": outliers.outlier_histograms(sensors),
-        },
-    )
+
+    def write_result(job: Callable[[SparkSession, str], DataFrame]) -> dict[str, DataFrame]:
+        return write_tables(folder, {job.__name__: job(spark, data_dir)})
+
+    sections = [
+        partial(_write_sensor_reports, readings, folder),
+        partial(_write_class_reports, readings, folder),
+        *(partial(write_result, job) for job in _STAND_ALONE_REPORTS),
+    ]
+    tables = ChainMap(*concurrently(spark, sections))
     summary = (
         tables["describe_sensors"]
         .join(tables["sensor_gaps"].withColumnRenamed("column_name", "sensor"), "sensor")
         .join(tables["sensor_correlation"].withColumnRenamed("feature", "sensor"), "sensor")
-        .join(separation.class_medians(classes), "sensor", "left")
+        .join(tables["class_medians"], "sensor", "left")
         .join(tables["iqr_outlier_report"], "sensor", "left")
         .select(
             *("sensor", "missing_pct", "mean", "std", "median_healthy", "median_failing"),
