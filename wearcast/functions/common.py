@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,16 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def column_named(name: str) -> Column:
+    """The column of that very name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def array_literal(values: Iterable, kind: str) -> Column:
+    """A constant array of elements of type ``kind``, built in one step however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``; null if ``whole`` is zero."""
     return F.try_divide(_column(part) * 100.0, whole)
