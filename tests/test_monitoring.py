@@ -1,5 +1,7 @@
 """Watching the fleet and the model in service."""
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -15,6 +17,7 @@ from tests.support import (
 )
 from wearcast.models.forest_table import ForestTable
 from wearcast.models.served import ServedInputs
+from wearcast.operators.fleet import Conditions
 from wearcast.operators.importance import Scorer
 from wearcast.plans import monitoring
 from wearcast.sources.tables import read_holdout, read_table
@@ -29,17 +32,17 @@ def _holdout_vectors(spark, data_dir):
     return vectors.select("reading_id", "label", "features"), inputs.preprocessor.feature_names
 
 
-def test_forest_too_large_to_broadcast_scores_the_same(spark, awkward_data):
+def test_forest_in_several_chunks_scores_the_same(spark, awkward_data):
     vectors, names = _holdout_vectors(spark, awkward_data)
     trees = read_table(spark, awkward_data, "served_trees")
-    joined = ForestTable(trees, names, max_broadcast_nodes=0).score(vectors)
-    broadcast = ForestTable(trees, names).score(vectors)
-    assert_same_rows(joined.select(*broadcast.columns), broadcast)
+    chunked = ForestTable(trees, names, chunk_nodes=3).score(vectors)
+    assert_same_rows(chunked, ForestTable(trees, names).score(vectors))
 
 
-def test_forest_scores_swaps_like_any_other_model(spark, awkward_data):
+@pytest.mark.parametrize("chunk_nodes", [5, 1000])
+def test_forest_scores_swaps_like_any_other_model(spark, awkward_data, chunk_nodes):
     vectors, names = _holdout_vectors(spark, awkward_data)
-    forest = ForestTable(read_table(spark, awkward_data, "served_trees"), names)
+    forest = ForestTable(read_table(spark, awkward_data, "served_trees"), names, chunk_nodes)
     pairs = vectors.selectExpr("*", "array_repeat(features[0], size(features)) AS donor")
     own, generic = forest.score_swaps(pairs), Scorer.score_swaps(forest, pairs)
     assert_same_rows(*(df.select("reading_id", "slot", "probability") for df in (own, generic)))
@@ -84,6 +87,58 @@ def test_rescoring_a_month_leaves_the_others_untouched(spark, awkward_data, tmp_
     assert modification_times(tmp_path / "scores" / "month=2024-04") == before
 
 
+@pytest.mark.parametrize(("month", "ids"), [(None, [1, 2]), ("2024-03", [2])])
+def test_a_month_that_lost_its_readings_loses_its_scores(spark, tmp_path, month, ids):
+    for ts, rescored in ((datetime(2024, 3, 1), None), (samples.START, month)):
+        readings = [samples.reading(1, ts=ts), samples.reading(2)]
+        data_dir = samples.write_tables(tmp_path, readings=readings, **samples.SERVED_MODEL)
+        scores = monitoring.score_reading_history(spark, data_dir, tmp_path / "out", month=rescored)
+    assert sorted(frame(scores).reading_id) == ids
+
+
+def test_scenarios_set_their_own_sensors_and_leave_the_rest(spark, tmp_path):
+    data_dir = samples.write_tables(tmp_path, readings=[samples.reading(1)], **samples.SERVED_MODEL)
+    own = Conditions(rul_hours=1.0, machine_type="Robotic Arm")
+    rows = monitoring.what_if_scenarios(spark, data_dir, conditions=own)
+    calm = round((0.01713 + 0.00317 + 0.01219 + 0.13112) / 4, 4)
+    assert dict(rows.select("scenario", "probability_failure").collect()) == {
+        **dict.fromkeys(["as_measured", "healthy", "watch"], calm),
+        "critical": round((0.99131 + 0.97113 + 0.01219 + 0.13112) / 4, 4),
+        "custom": round((0.99131 + 0.00317 + 0.93171 + 0.13112) / 4, 4),
+    }
+
+
+def test_episodes_end_at_a_healthy_reading_a_long_gap_or_another_machine(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Machine, hour, label and remaining life; the model warns at 20 hours or less.
+    timeline = [(1, 0, 1, 50), (1, 1.5, 1, 5), (1, 25.5, 1, 50), (1, 49.6, 1, 50), (1, 50, 0, 5)]
+    timeline += [(1, 50, 1, 5), (2, 50, 1, 5), *[(3, 0, 1, 50)] * 30]
+    start = datetime(2024, 9, 7)
+    readings = [
+        samples.reading(n, label, machine_id=machine, ts=start + timedelta(hours=at), rul_hours=life)
+        for n, (machine, at, label, life) in enumerate(timeline)
+    ]
+    data_dir = samples.write_tables(tmp_path, readings=readings, **samples.SERVED_MODEL)
+    episodes = monitoring.failure_episode_detection(session, data_dir).sort("first_reading_id")
+    found = episodes.select("first_reading_id", "n_readings", "n_alarms", "warning_hours").collect()
+    assert found == [(0, 3, 1, 24), (3, 1, 0, None), (5, 1, 1, 0), (6, 1, 1, 0), (7, 30, 0, None)]
+    assert not frame(monitoring.failure_episode_detection(spark, data_dir, threshold=0)).is_missed.any()
+
+
+def test_drift_of_two_months_worked_out_by_hand(spark, tmp_path):
+    speeds = [100, 200, 300, 400, None]
+    readings = [samples.reading(n, rpm=v, machine_type="CNC" if n else "Pump") for n, v in enumerate(speeds)]
+    sent = [(1, 400), (1, 500), (1, None), (2, 50), (2, 200), (3, -1)]
+    calls = [(n, datetime(2025, m, 1), 1, samples.payload(rpm=v)) for n, (m, v) in enumerate(sent)]
+    data_dir = samples.write_tables(tmp_path, readings=readings, predict_requests=calls + calls[:1])
+    rows = frame(monitoring.input_drift_report(spark, data_dir)).set_index(["month", "feature"])
+    assert len(rows) == 2 * 13
+    assert rows.loc["2025-01", "rpm"].tolist() == pytest.approx([5, 3, 20, 100 / 3, 0.75])
+    assert rows.loc["2025-02", "rpm"].tolist() == pytest.approx([5, 2, 20, 0, 0.5])
+    assert rows.distance["2025-02"][["machine_type", "rul_hours"]].tolist() == pytest.approx([0.8, 0])
+
+
 def test_alert_counts_add_up_to_the_alerts(spark, awkward_data, tmp_path):
     alerts = frame(monitoring.maintenance_alerts(spark, awkward_data, tmp_path))
     keys = ["machine_id", "rule_name"]

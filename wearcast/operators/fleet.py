@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,30 @@ SCENARIOS = {
 }
 
 
+@dataclass(frozen=True)
+class Conditions:
+    """A scenario of the caller's own. What is left out stays as measured."""
+
+    vibration_rms: float | None = None
+    temperature_motor: float | None = None
+    current_phase_avg: float | None = None
+    pressure_level: float | None = None
+    rpm: float | None = None
+    hours_since_maintenance: float | None = None
+    ambient_temp: float | None = None
+    rul_hours: float | None = None
+    machine_type: str | None = None
+    operating_mode: str | None = None
+
+    def with_standard_scenarios(self) -> dict[str, dict]:
+        """The ``SCENARIOS``, and this one as custom if it sets anything."""
+        chosen = {name: value for name, value in asdict(self).items() if value is not None}
+        return SCENARIOS | ({"custom": chosen} if chosen else {})
+
+
+AS_MEASURED = Conditions()
+
+
 def latest_per_machine(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``machine_id``, ``order`` and ``columns`` of each machine's last row by ``order``.
 
@@ -41,7 +66,7 @@ def latest_per_machine(rows: DataFrame, order: Sequence[str], columns: Sequence[
 
 
 def under_scenarios(
-    readings: DataFrame, scenarios: Mapping[str, Mapping[str, float]] = SCENARIOS
+    readings: DataFrame, scenarios: Mapping[str, Mapping[str, float | str]] = SCENARIOS
 ) -> DataFrame:
     """Each reading once per ``scenario``, with the sensor values that the scenario sets."""
 

@@ -106,8 +106,13 @@ def with_random_position(
     return numbered.withColumn("position", F.col("position") - 1).drop(BUCKET, "position_total")
 
 
+def in_ranges(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Store ``df`` with a ``BUCKET`` that ascends with ``order``. ``df`` is read twice."""
+    # Range boundaries are sampled anew on each run of a plan; storing the rows fixes them.
+    return materialize(df.repartitionByRange(*order).withColumn(BUCKET, F.spark_partition_id()))
+
+
 def with_rank(df: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Number all rows from 1 by ``order``, which has to tell any two rows apart."""
-    # Range boundaries are sampled anew on each run of a plan; storing the rows fixes them.
-    ranged = materialize(df.repartitionByRange(*order).withColumn(BUCKET, F.spark_partition_id()))
-    return running_totals(ranged, [], order, {name: F.lit(1)}).drop(BUCKET, f"{name}_total")
+    numbered = running_totals(in_ranges(df, *order), [], order, {name: F.lit(1)})
+    return numbered.drop(BUCKET, f"{name}_total")

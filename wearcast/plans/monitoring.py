@@ -23,14 +23,15 @@ from wearcast.columns import (
 from wearcast.functions.common import month_name, month_of
 from wearcast.functions.decisions import RECALL_TARGET
 from wearcast.models.served import load_served_model
-from wearcast.operators import alerts, fleet, importance
+from wearcast.operators import alerts, drift, episodes, fleet, importance
 from wearcast.operators.comparison import TEST_METRICS
 from wearcast.operators.evaluation import confusion_counts, model_metrics, with_rates
 from wearcast.operators.ordering import with_rank
+from wearcast.operators.preprocess import with_features
 from wearcast.runtime import concurrently, materialize, output_folder, small_table, use_all_cores
-from wearcast.sources.outputs import replace_partitions, write_document, write_table
-from wearcast.sources.requests import SENSOR_RULES
-from wearcast.sources.tables import read_holdout, read_readings
+from wearcast.sources.outputs import read_like, write_document, write_table
+from wearcast.sources.requests import SENSOR_RULES, parse_requests
+from wearcast.sources.tables import read_holdout, read_readings, read_table
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,8 @@ def score_reading_history(
 ) -> DataFrame:
     """Score the history into a table partitioned by month, and return that table.
 
-    Given a ``month`` as yyyy-MM, only its readings are read and only its partition is replaced.
+    A rerun replaces the whole table. Given a ``month`` as yyyy-MM, only its readings are read and
+    only its partition is replaced, also if it has no readings any more.
     """
     folder = output_folder(spark, output_dir, "score_reading_history")
     readings = read_readings(spark, data_dir)
@@ -80,7 +82,11 @@ def score_reading_history(
         *(READING_ID, "machine_id", "ts", "probability", "prediction", "risk_level"),
         month_name(month_of("ts")).alias("month"),
     )
-    return replace_partitions(scores, f"{folder}/scores", "month").drop("month")
+    if month:
+        write_table(scores.drop("month"), f"{folder}/scores/month={month}")
+    else:
+        write_table(scores, f"{folder}/scores", "month")
+    return read_like(scores, f"{folder}/scores").drop("month")
 
 
 def fleet_risk_ranking(
@@ -106,15 +112,18 @@ def what_if_scenarios(
     *,
     model_dir: str | None = None,
     threshold: float | None = None,
+    conditions: fleet.Conditions = fleet.AS_MEASURED,
 ) -> DataFrame:
     """Each machine's risk as last measured, and if it were healthy, worth watching or critical.
 
     A scenario sets vibration, motor temperature, hours since maintenance and remaining life, and
     leaves the rest of the latest reading alone. It shows what servicing a machine would gain, and
-    on which machines the model would overlook a critical state.
+    on which machines the model would overlook a critical state. Any ``conditions`` that the caller
+    sets are tried too, as the scenario custom.
     """
     model = load_served_model(spark, data_dir, model_dir, threshold)
-    scored = model.score_readings(fleet.under_scenarios(_latest_readings(spark, data_dir)))
+    latest, scenarios = _latest_readings(spark, data_dir), conditions.with_standard_scenarios()
+    scored = model.score_readings(fleet.under_scenarios(latest, scenarios))
     outcome = ("probability_failure", "prediction", "risk_level", "recommendation")
     return scored.select("machine_id", "scenario", *outcome)
 
@@ -137,6 +146,36 @@ def monthly_model_quality(
     )
 
 
+def failure_episode_detection(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    threshold: float | None = None,
+) -> DataFrame:
+    """Each machine's failure episodes, whether and how early the model warned, and their cost.
+
+    One failure makes many readings in a row count as failing. Judged by episode, a model is not
+    rewarded for flagging the same failure again and again.
+    """
+    model = load_served_model(spark, data_dir, model_dir, threshold)
+    readings = read_readings(spark, data_dir)
+    failing = model.score_readings(use_all_cores(readings.where(F.col(LABEL) == 1)))
+    judged = failing.withColumn("is_alarm", F.col("prediction") == 1)
+    return episodes.failure_episodes(judged, readings.where(F.col(LABEL) == 0))
+
+
+def input_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input of a month's valid requests lies from the history, from 0 to 1.
+
+    A distance that grows from month to month says that the model is asked about machines unlike
+    those it learned from, and should be retrained.
+    """
+    requests = parse_requests(read_table(spark, data_dir, "predict_requests")).where("is_valid")
+    live = with_features(requests).withColumn("month", month_name(month_of("sent_at")))
+    return drift.input_drift(with_features(read_readings(spark, data_dir)), live)
+
+
 def model_card(
     spark: SparkSession,
     data_dir: str,
@@ -147,7 +186,8 @@ def model_card(
 ) -> DataFrame:
     """One row on the model in service: size, main inputs, threshold and holdout quality.
 
-    ``model_card.json`` holds the same and also tells callers what a request may contain.
+    ``model_card.json`` holds the same, tells callers what a request may contain, and says what the
+    model was trained on, as far as its release records that.
     """
     model = load_served_model(spark, data_dir, model_dir, threshold)
     scored = model.score_readings(_holdout(spark, data_dir))
@@ -172,6 +212,7 @@ def model_card(
     interface = {
         "model_name": model.classifier.name,
         "target": TARGET,
+        "training": model.classifier.training_facts,
         "feature_names": feature_names,
         "feature_importance": model.inputs.importance,
         "numeric_features": NUMERIC_FEATURES,

@@ -1,6 +1,8 @@
 """The results of ``plans.monitoring``, restated in DuckDB SQL."""
 
+from wearcast.plans.scoring_sql import VALID_REQUESTS
 from wearcast.plans.shared_sql import (
+    FEATURE_NAMES,
     HISTORY_FEATURES,
     HOLDOUT_FEATURES,
     RATES,
@@ -10,6 +12,7 @@ from wearcast.plans.shared_sql import (
     confusion,
     metrics,
     or_blank_row,
+    stacked,
     with_engineered,
     with_served_probability,
 )
@@ -82,3 +85,56 @@ MODEL_CARD = f"""
     FROM {metrics("scores", "model")} even
     JOIN (SELECT model, {confusion("0.05")}, {RATES} FROM scores GROUP BY model) service
     USING (model)"""
+
+_SCORED_FAILING = with_served_probability(
+    f"(SELECT * FROM {HISTORY_FEATURES} WHERE label = 1)", "reading_id"
+)
+
+FAILURE_EPISODE_DETECTION = f"""
+    WITH marked AS (
+        SELECT reading_id, machine_id, ts,
+               coalesce(lag(label) OVER timeline = 0
+                        OR ts > lag(ts) OVER timeline + INTERVAL 24 HOUR, true) AS opens
+        FROM {READINGS} WINDOW timeline AS (PARTITION BY machine_id ORDER BY ts, reading_id)),
+    numbered AS (
+        SELECT reading_id,
+               sum(opens::INT) OVER (PARTITION BY machine_id ORDER BY ts, reading_id) AS episode
+        FROM marked)
+    SELECT first(reading_id ORDER BY ts, reading_id) AS first_reading_id, machine_id,
+           min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_readings,
+           count(*) FILTER (p >= 0.05) AS n_alarms, n_alarms = 0 AS is_missed,
+           min(ts) FILTER (p >= 0.05) AS first_alarm_ts,
+           (epoch_us(end_ts) - epoch_us(first_alarm_ts)) / 3.6e9 AS warning_hours,
+           max(estimated_repair_cost) AS repair_cost
+    FROM {_SCORED_FAILING} JOIN numbered USING (reading_id) GROUP BY machine_id, episode"""
+
+_BOTH_SIDES = f"""(
+    SELECT 'train' AS month, * FROM {HISTORY_FEATURES} UNION ALL BY NAME
+    SELECT strftime(sent_at, '%Y-%m') AS month, * FROM {with_engineered(VALID_REQUESTS)})"""
+
+INPUT_DRIFT_REPORT = f"""
+    WITH sides AS MATERIALIZED {_BOTH_SIDES},
+    cells AS (
+        SELECT month, sensor AS feature, v, NULL AS level FROM {stacked("sides", FEATURE_NAMES, "month")}
+        UNION ALL SELECT month, 'machine_type', NULL, machine_type FROM sides
+        UNION ALL SELECT month, 'operating_mode', NULL, operating_mode FROM sides),
+    counted AS (
+        SELECT months.month, feature, v, level, v IS NULL AND level IS NULL AS is_gap,
+               count(*) FILTER (cells.month = 'train') AS train,
+               count(*) FILTER (cells.month != 'train') AS live
+        FROM (SELECT DISTINCT month FROM sides WHERE month != 'train') months
+        JOIN cells ON cells.month IN ('train', months.month) GROUP BY ALL),
+    compared AS (
+        SELECT *, nullif(sum(train) OVER present, 0) AS all_train,
+               nullif(sum(live) OVER present, 0) AS all_live,
+               sum(train) OVER rising AS train_so_far, sum(live) OVER rising AS live_so_far
+        FROM counted WINDOW present AS (PARTITION BY month, feature, is_gap),
+                            rising AS (PARTITION BY month, feature, is_gap ORDER BY v))
+    SELECT month, feature, sum(train)::BIGINT AS n_train, sum(live)::BIGINT AS n_live,
+           100 * sum(train * is_gap::INT) / nullif(n_train, 0) AS train_missing_pct,
+           100 * sum(live * is_gap::INT) / n_live AS live_missing_pct,
+           coalesce(
+               max(abs(train_so_far / all_train - live_so_far / all_live)) FILTER (v IS NOT NULL),
+               sum(abs(train / all_train - live / all_live) / 2) FILTER (level IS NOT NULL)
+           ) AS distance
+    FROM compared GROUP BY month, feature"""

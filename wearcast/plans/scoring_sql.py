@@ -72,8 +72,8 @@ def _records(docs: str) -> str:
 
 
 REQUESTS = _records(f"(SELECT DISTINCT *, {_STRICT_PAYLOAD} AS doc FROM predict_requests)")
-_VALID_REQUESTS = f"(SELECT * FROM {REQUESTS} WHERE is_valid)"
-_AS_SERVED = with_engineered(_VALID_REQUESTS, "coalesce(rpm, 1)")
+VALID_REQUESTS = f"(SELECT * FROM {REQUESTS} WHERE is_valid)"
+_AS_SERVED = with_engineered(VALID_REQUESTS, "coalesce(rpm, 1)")
 SCORED_REQUESTS = with_served_probability(_AS_SERVED, "request_id")
 
 _BATCHES = f"""(
@@ -111,7 +111,7 @@ SCORE_SINGLE_REQUESTS = f"""
 TRAIN_SERVE_SKEW = f"""
     SELECT request_id, trained.p AS training_probability, served.p AS serving_probability,
            (trained.p >= 0.05) <> (served.p >= 0.05) AS prediction_flips
-    FROM {with_served_probability(with_engineered(_VALID_REQUESTS), "request_id")} trained
+    FROM {with_served_probability(with_engineered(VALID_REQUESTS), "request_id")} trained
     JOIN {SCORED_REQUESTS} served USING (request_id)
     WHERE served.rpm IS NULL"""
 
