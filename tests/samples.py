@@ -300,7 +300,7 @@ def awkward_tables() -> dict[str, list]:
         for n, (text, _) in enumerate(PAYLOAD_CASES)
     ]
     batches = [(n, START, text) for n, (text, *_) in enumerate(BATCH_CASES)]
-    files = ("plain.csv", "_dépôt 1/a+b=100%*.csv", "")
+    files = ("выгрузка_" * 22 + ".csv", "_dépôt 1/a+b=100%*.csv", "")
     scores = list(enumerate(awkward_scores()))
     return {
         "readings": awkward_readings(range(-300, 3900, 7), types),

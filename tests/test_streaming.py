@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.support import assert_same_rows, frame, run_sql
+from tests.support import assert_same_rows, frame, modification_times, run_sql
+from wearcast.sources import ledger
 from wearcast.streaming import readings, readings_sql, requests, requests_sql, upsert
 from wearcast.streaming.runner import Pace
 
@@ -34,28 +35,57 @@ def test_shuffled_deliveries_and_restarts_give_the_batch_result(spark, tmp_path,
         assert_same_rows(result, run_sql(data_dir, getattr(sql, job.__name__.upper())))
 
 
-@pytest.mark.parametrize("step", ["write_table", "write_document", "replace_partitions"])
-def test_upsert_counts_a_batch_once_wherever_it_was_cut_short(spark, tmp_path, monkeypatch, step):
+def _counters(spark, folder) -> upsert.UpsertTable:
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    def ones(*keys):
-        return spark.range(1).select(F.explode(F.lit(list(keys))).alias("key"), F.expr("1L AS n"))
+    return upsert.UpsertTable(spark, str(folder), add_up, "key")
 
-    table = upsert.UpsertTable(str(tmp_path), add_up, F.col("key") % 3)
-    table.upsert(ones(0, 1, 4), 0)
-    real_step = getattr(upsert, step)
+
+def _ones(spark, *keys):
+    return spark.range(1).select(F.explode(F.lit(list(keys))).alias("key"), F.expr("1L AS n"))
+
+
+@pytest.mark.parametrize("entries_per_compaction", [2, 8])
+@pytest.mark.parametrize("step", ["write_table", "write_document"])
+def test_upsert_counts_a_batch_once_wherever_it_was_cut_short(
+    spark, tmp_path, monkeypatch, step, entries_per_compaction
+):
+    monkeypatch.setattr(ledger, "ENTRIES_PER_COMPACTION", entries_per_compaction)
+    table = _counters(spark, tmp_path)
+    table.upsert(_ones(spark, 0, 1, 4), 0)
+    real_step = getattr(ledger, step)
 
     def die_after_step(*arguments):
+        (tmp_path / "state" / "_count-0.json").touch()
         real_step(*arguments)
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(upsert, step, die_after_step)
-        table.upsert(ones(1, 2), 1)
-    table.upsert(ones(1, 2), 1)
-    table.upsert(ones(0, 1, 4), 0)
-    assert dict(table.read(spark, "key int, n bigint").collect()) == {0: 1, 1: 2, 2: 1, 4: 1}
+        patch.setattr(ledger, step, die_after_step)
+        table.upsert(_ones(spark, 1, 2), 1)
+    table.upsert(_ones(spark, 1, 2), 1)
+    table.upsert(_ones(spark, 0, 1, 4), 0)
+    assert dict(table.read("key int, n bigint").collect()) == {0: 1, 1: 2, 2: 1, 4: 1}
+
+
+def test_a_batch_writes_one_of_a_few_folders_and_only_its_own_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "ENTRIES_PER_COMPACTION", 3)
+    table, rows_written = _counters(spark, tmp_path), []
+    for batch_id in range(11):
+        before = modification_times(tmp_path).items()
+        table.upsert(_ones(spark, batch_id), batch_id)
+        changed = [path for path, _ in modification_times(tmp_path).items() - before]
+        rows_written.append(sum(len(pd.read_parquet(p)) for p in changed if p.suffix == ".parquet"))
+    assert rows_written == [1, 1, 3, 1, 1, 3, 1, 1, 9, 1, 1]
+    assert len(list((tmp_path / "state").glob("level-*"))) == 5
+    assert dict(table.read("key int, n bigint").collect()) == dict.fromkeys(range(11), 1)
+
+
+def test_a_late_retry_does_not_widen_the_search_for_earlier_answers(spark):
+    ids = spark.range(-10, 100_000).toDF("request_id")
+    batch = ids.where("request_id = -3 OR request_id >= 99900")
+    assert ids.where(requests._near_the_ids_of(batch)).count() == 101
 
 
 def test_request_is_answered_once_despite_a_crash_and_a_late_retry(spark, tmp_path, monkeypatch):

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wearcast.functions.common import column_named
 from wearcast.runtime import concurrently
 
 
@@ -24,7 +25,7 @@ def escape_pattern(path: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def path_depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Stop with a clear message unless ``path`` exists."""
     if not exists(spark, path):
@@ -83,13 +90,6 @@ def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return read_like(df, path)
 
 
-def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace only the partitions that ``df`` has rows for, and return the whole stored table."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
-    return read_like(df, path)
-
-
 def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Write several tables side by side, each to ``<folder>/<name>``, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession
@@ -111,4 +111,5 @@ def read_required(spark: SparkSession, path: str, what: str) -> DataFrame:
 
 def read_like(template: DataFrame, path: str) -> DataFrame:
     """The stored table at ``path``, with the columns of ``template`` in their order."""
-    return read_stored(template.sparkSession, path, template.schema).select(*template.columns)
+    stored = read_stored(template.sparkSession, path, template.schema)
+    return stored.select(*map(column_named, template.columns))

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.columns import LABEL, SENSORS
-from wearcast.functions.common import day_of, month_of, percent
+from wearcast.functions.common import day_of, percent
 from wearcast.operators.alerts import FIXED_RULES, raise_alerts
 from wearcast.operators.audit import MISSING_LIMIT_PCT
 from wearcast.operators.rates import with_failure_pct
 from wearcast.plans.ingestion import landing_folder, load_report, store_load
 from wearcast.runtime import output_folder
-from wearcast.sources.exports import stream_export_files
 from wearcast.sources.tables import as_readings, stream_table
 from wearcast.streaming.runner import CATCH_UP, Pace, run_stream
-from wearcast.streaming.upsert import UpsertTable, machine_bucket
+from wearcast.streaming.upsert import UpsertTable
 
 
 def _arriving_readings(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
@@ -34,12 +31,13 @@ def stream_ingest_exports(
 ) -> DataFrame:
     """Load CSV exports as they land, and return how many lines of each were loaded or set aside.
 
-    Each micro-batch is one load in the layout of ``plans.ingestion``.
+    Each micro-batch is one load in the layout of ``plans.ingestion``. Batch loads and this stream
+    may take turns on one folder; neither loads a file that the other has.
     """
     folder = output_folder(spark, output_dir, "stream_ingest_exports")
-    landing, line_separator = landing_folder(spark, data_dir, folder, landing_dir)
-    lines = stream_export_files(spark, landing, line_separator, pace.files_per_batch)
-    run_stream(lines, partial(store_load, folder=folder), folder, pace)
+    landing = landing_folder(spark, data_dir, folder, landing_dir)
+    arriving = landing.arriving_lines(pace.files_per_batch)
+    run_stream(arriving, lambda lines, _: store_load(lines, landing, folder), folder, pace)
     return load_report(spark, folder)
 
 
@@ -65,7 +63,7 @@ def stream_daily_failure_rate(
         )
     )
     folder = output_folder(spark, output_dir, "stream_daily_failure_rate")
-    return UpsertTable(folder, combine, month_of("day")).follow(rows, pace)
+    return UpsertTable(spark, folder, combine).follow(rows, pace)
 
 
 def stream_maintenance_alerts(
@@ -93,7 +91,7 @@ def stream_maintenance_alerts(
         F.col("observed").alias("worst_value"),
     )
     folder = output_folder(spark, output_dir, "stream_maintenance_alerts")
-    return UpsertTable(folder, combine, month_of("day")).follow(rows, pace)
+    return UpsertTable(spark, folder, combine, "day").follow(rows, pace)
 
 
 def stream_sensor_dropouts(
@@ -123,4 +121,4 @@ def stream_sensor_dropouts(
         )
     )
     folder = output_folder(spark, output_dir, "stream_sensor_dropouts")
-    return UpsertTable(folder, combine, machine_bucket()).follow(rows, pace)
+    return UpsertTable(spark, folder, combine).follow(rows, pace)

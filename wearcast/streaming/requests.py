@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.models.served import RESPONSE_COLUMNS, ServedModel, load_served_model
 from wearcast.operators.fleet import latest_per_machine
 from wearcast.plans.scoring import rejected_requests
 from wearcast.runtime import cached, concurrently, output_folder
+from wearcast.sources.ledger import Ledger
 from wearcast.sources.outputs import read_stored, write_table
 from wearcast.sources.requests import RECORD_FIELDS, parse_requests
 from wearcast.sources.tables import stream_table
 from wearcast.streaming.runner import CATCH_UP, Pace, run_stream
-from wearcast.streaming.upsert import UpsertTable, machine_bucket
+from wearcast.streaming.upsert import UpsertTable
+
+# Earlier answers are looked up in at most this many ranges of ids.
+_ID_RANGES = 64
 
 _RISK_COLUMNS = ("probability_failure", "prediction", "risk_level")
 _RISK_SCHEMA = (
@@ -40,19 +44,31 @@ def _responses(requests: DataFrame, model: ServedModel) -> DataFrame:
     )
 
 
+def _near_the_ids_of(requests: DataFrame) -> Column:
+    """A filter that Parquet can skip by. A late retry adds a range instead of widening one."""
+    lowest, highest = requests.selectExpr("min(request_id)", "max(request_id)").first()
+    if lowest is None:
+        return F.lit(False)
+    width = (highest - lowest) // (_ID_RANGES - 1) + 1
+    ranges = requests.groupBy(F.expr(f"request_id DIV {width}")).agg(
+        F.min("request_id"), F.max("request_id")
+    )
+    tests = (f"request_id BETWEEN {low} AND {high}" for _, low, high in ranges.collect())
+    return F.expr(" OR ".join(tests))
+
+
 def answer_batch(arrived: DataFrame, batch_id: int, model: ServedModel, folder: str) -> None:
     """Store the responses to the requests that no earlier batch has answered.
 
-    Earlier answers are looked up only within the id range of this batch, which lets Parquet skip
-    most of them. A batch that comes again overwrites its own partitions.
+    Answered ids are kept sorted in a ledger, so earlier responses are never listed or read. A batch
+    that comes again before its ids are entered overwrites its own partitions.
     """
     spark = arrived.sparkSession
-    with cached(parse_requests(arrived)) as requests:
-        lowest, highest = requests.selectExpr("min(request_id)", "max(request_id)").first()
-        answered = read_stored(spark, f"{folder}/responses", _ANSWER_SCHEMA).where(
-            (F.col("batch") < batch_id) & F.col("request_id").between(lowest, highest)
-        )
-        new = requests.join(answered, "request_id", "left_anti")
+    answered = Ledger(spark, f"{folder}/answered", lambda ids: ids.sort("request_id"))
+    if batch_id < answered.n_entries():
+        return
+    earlier = answered.read("request_id bigint").where(_near_the_ids_of(arrived))
+    with cached(parse_requests(arrived).join(earlier, "request_id", "left_anti")) as new:
         tables = {"responses": _responses(new, model), "quarantine": rejected_requests(new)}
         concurrently(
             spark,
@@ -61,6 +77,7 @@ def answer_batch(arrived: DataFrame, batch_id: int, model: ServedModel, folder:
                 for name, df in tables.items()
             ],
         )
+        answered.append(new.select("request_id"), batch_id)
 
 
 def stream_score_requests(
@@ -93,7 +110,7 @@ def stream_machine_risk_state(
     model = load_served_model(spark, data_dir, model_dir, threshold)
     latest = partial(latest_per_machine, order=["sent_at", "request_id"])
     folder = output_folder(spark, output_dir, "stream_machine_risk_state")
-    table = UpsertTable(folder, partial(latest, columns=_RISK_COLUMNS), machine_bucket())
+    table = UpsertTable(spark, folder, partial(latest, columns=_RISK_COLUMNS))
 
     def update(arrived: DataFrame, batch_id: int) -> None:
         records = parse_requests(arrived, keep_retries=True).where("is_valid")
@@ -101,4 +118,4 @@ def stream_machine_risk_state(
 
     arriving = stream_table(spark, data_dir, "predict_requests", pace.files_per_batch)
     run_stream(arriving.where(F.isnotnull("machine_id")), update, folder, pace)
-    return table.read(spark, _RISK_SCHEMA)
+    return table.read(_RISK_SCHEMA)

@@ -1,86 +1,44 @@
-"""Upsert micro-batches into a partitioned Parquet table, each exactly once."""
+"""Upsert micro-batches into a stored table, each exactly once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wearcast.runtime import cached
-from wearcast.sources.outputs import (
-    MissingArtifactError,
-    read_document,
-    read_like,
-    read_stored,
-    replace_partitions,
-    write_document,
-    write_table,
-)
+from wearcast.sources.ledger import Ledger
 from wearcast.streaming.runner import Pace, run_stream
 
-PARTITION = "part"
-MACHINE_BUCKETS = 16
 
-
-def machine_bucket() -> Column:
-    """A partitioning for tables keyed by machine."""
-    return F.pmod(F.hash("machine_id"), F.lit(MACHINE_BUCKETS))
-
-
-@dataclass(frozen=True)
 class UpsertTable:
-    """A table at ``<folder>/table`` with one row per key.
+    """A table at ``<folder>/state`` with one row per key.
 
     ``combine`` reduces any rows with the table's columns to one per key; the order in which it
-    meets them must not matter. ``partition`` is an expression over the key. A batch rewrites only
-    the partitions that it has rows for.
+    meets them must not matter. A batch adds only its own combined rows, which are merged with the
+    earlier ones on reading and whenever the ledger compacts.
     """
 
-    folder: str
-    combine: Callable[[DataFrame], DataFrame]
-    partition: Column
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        combine: Callable[[DataFrame], DataFrame],
+        *partition_by: str,
+    ):
+        self._folder, self._combine = folder, combine
+        self._ledger = Ledger(spark, f"{folder}/state", combine, partition_by)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the table.
-
-        The merged partitions are first saved in full beside the table, under the batch's number.
-        A batch that comes again only copies them over once more, so nothing is counted twice,
-        wherever the first attempt stopped.
-        """
-        spark = rows.sparkSession
-        table, staged = f"{self.folder}/table", f"{self.folder}/staged"
-        updates = self._partitioned(rows)
-        staged_batch = _staged_batch(spark, staged)
-        if batch_id < staged_batch:
-            return
-        if batch_id > staged_batch:
-            with cached(updates):
-                touched = [part for (part,) in updates.select(PARTITION).distinct().collect()]
-                stored = read_like(updates, table).where(F.col(PARTITION).isin(touched))
-                write_table(self._partitioned(stored.unionByName(updates)), staged)
-            write_document(spark, f"{staged}/_batch.json", batch_id)
-        merged = read_like(updates, staged).hint("rebalance", PARTITION)
-        replace_partitions(merged, table, PARTITION)
-
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
-        return self.combine(rows).withColumn(PARTITION, self.partition)
+        """Merge a batch into the table; one that comes again changes nothing."""
+        self._ledger.append(rows, batch_id)
 
     def follow(self, stream: DataFrame, pace: Pace) -> DataFrame:
         """Upsert the rows of ``stream`` as they arrive, then return the stored table."""
-        run_stream(stream, self.upsert, self.folder, pace)
-        return self.read(stream.sparkSession, self.combine(stream).schema)
+        run_stream(stream, self.upsert, self._folder, pace)
+        return self.read(self._combine(stream).schema)
 
-    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
+    def read(self, schema: StructType | str) -> DataFrame:
         """The stored rows."""
-        return read_stored(spark, f"{self.folder}/table", schema).drop(PARTITION)
-
-
-def _staged_batch(spark: SparkSession, staged: str) -> int:
-    """The number of the batch whose merged partitions are completely saved; -1 if none is."""
-    try:
-        return read_document(spark, f"{staged}/_batch.json")
-    except MissingArtifactError:
-        return -1
+        stored = self._ledger.read(schema)
+        return self._combine(stored).select(stored.columns)
