@@ -75,11 +75,20 @@ def test_batches_are_answered_in_order_or_rejected_as_a_whole(spark, awkward_dat
     assert list(quarantine.errors[4]) == ["machine_type:unknown_value", "rpm:out_of_range"]
 
 
-def test_response_to_a_huge_batch_continues_on_further_pages(spark, awkward_data, tmp_path):
-    rows = scoring.score_batch_requests(spark, awkward_data, tmp_path, page_size=500)
-    pages = pd.read_parquet(tmp_path / "responses").query("batch_id == 1").sort_values("page")
-    assert pages.total.tolist() == [1500] * 3 and rows.count() == 1504
-    assert [entry["item_no"] for page in pages.predictions for entry in page] == list(range(1500))
+def test_a_huge_batch_gets_one_response(spark, tmp_path):
+    calls = [(1, samples.START, samples.batch(*[samples.payload()] * 10_001))]
+    data_dir = samples.write_tables(tmp_path, batch_requests=calls, **samples.SERVED_MODEL)
+    scoring.score_batch_requests(spark, data_dir, tmp_path / "out")
+    (response,) = pd.read_parquet(tmp_path / "out" / "responses").itertuples()
+    assert response.total == response.at_risk + response.safe == 10_001
+    assert [entry["item_no"] for entry in response.predictions] == list(range(10_001))
+
+
+def test_flattening_sets_just_the_malformed_batches_aside(spark, awkward_data, tmp_path):
+    scoring.flatten_batch_requests(spark, awkward_data, tmp_path)
+    quarantine = pd.read_parquet(tmp_path / "quarantine").sort_values("batch_id")
+    malformed = [text for text, status, *_ in samples.BATCH_CASES if status == "malformed"]
+    assert quarantine.payload.tolist() == malformed
 
 
 @pytest.mark.parametrize(

@@ -10,9 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most predictions that one row of a response holds.
-PAGE_SIZE = 10_000
-
 
 def outcomes(items: DataFrame) -> DataFrame:
     """Per batch, its ``status`` and those of its counts that mean something in that status."""
@@ -32,20 +29,20 @@ def outcomes(items: DataFrame) -> DataFrame:
     )
 
 
-def responses(items: DataFrame, columns: Sequence[str], page_size: int = PAGE_SIZE) -> DataFrame:
+def responses(items: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The counts of each wholly valid batch, and ``columns`` of its machines as ``predictions``.
 
-    Machines are joined and gathered per ``page``, so no task has to hold all of a huge batch.
+    A batch arrived as one row, which bounds what is gathered for it here.
     """
-    pages = (
-        outcomes(items)
-        .where("status = 'scored'")
-        .withColumn("page", F.expr(f"explode(sequence(0, greatest(total - 1, 0) DIV {page_size}))"))
-    )
     machine = F.when(F.isnotnull("item_no"), F.struct("item_no", *columns))
     return (
-        items.withColumn("page", F.expr(f"coalesce(item_no, 0) DIV {page_size}"))
-        .join(pages.hint("merge"), ["batch_id", "page"])
-        .groupBy("batch_id", "page", "total", "at_risk", "safe")
-        .agg(F.sort_array(F.collect_list(machine)).alias("predictions"))
+        items.groupBy("batch_id")
+        .agg(
+            F.bool_and("is_valid").alias("is_accepted"),
+            F.count("item_no").alias("total"),
+            F.expr("count_if(item_no IS NOT NULL AND prediction = 1) AS at_risk"),
+            F.sort_array(F.collect_list(machine)).alias("predictions"),
+        )
+        .where("is_accepted")
+        .selectExpr("batch_id", "total", "at_risk", "total - at_risk AS safe", "predictions")
     )

@@ -140,13 +140,11 @@ def score_batch_requests(
     *,
     model_dir: str | None = None,
     threshold: float | None = None,
-    page_size: int = batches.PAGE_SIZE,
 ) -> DataFrame:
     """Score every machine of the batches in which all machines are valid, however many they hold.
 
-    ``responses`` gets one row per accepted batch, with its totals and its predictions in order; one
-    of over ``page_size`` machines continues on further pages. ``quarantine`` gets one row per bad
-    element or malformed payload.
+    ``responses`` gets one row per accepted batch, with its totals and its predictions in order.
+    ``quarantine`` gets one row per bad element or malformed payload.
     """
     model = load_served_model(spark, data_dir, model_dir, threshold)
     items = materialize(
@@ -157,7 +155,7 @@ def score_batch_requests(
     faults = items.where("NOT is_valid").select("batch_id", "item_no", "errors", "payload")
     stored = write_tables(
         output_folder(spark, output_dir, "score_batch_requests"),
-        {"responses": batches.responses(items, RESPONSE_COLUMNS, page_size), "quarantine": faults},
+        {"responses": batches.responses(items, RESPONSE_COLUMNS), "quarantine": faults},
     )
     machines = stored["responses"].select("batch_id", F.inline("predictions"))
     return machines.select(
