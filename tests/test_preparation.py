@@ -93,3 +93,16 @@ def test_interrupted_rerun_does_not_look_finished(spark, wearing_data, tmp_path)
         write_prepared(features, tmp_path, ("no such strategy",), seed=1)
     with pytest.raises(MissingArtifactError, match="half written"):
         PreparedData.load(spark, tmp_path, "baseline")
+
+
+def test_any_number_of_levels_is_imputed_and_encoded(spark, tmp_path):
+    types = [f"type {number:05}" for number in range(10_001)] + ["type 00007", None]
+    readings = [samples.reading(n, machine_type=name) for n, name in enumerate(types)]
+    holdout = [samples.reading(20_000, machine_type="unseen")]
+    data_dir = samples.write_tables(tmp_path, readings=readings, holdout_readings=holdout)
+    filled = preparation.impute_missing_values(spark, data_dir).where("reading_id = 10002")
+    assert filled.first().machine_type == "type 00007"
+    last_rows = preparation.one_hot_encode(spark, data_dir).where("reading_id >= 10000")
+    flags = matrix(frame(last_rows.sort("reading_id")).type_flags)
+    assert flags.shape == (4, 10_001)
+    assert np.argwhere(flags).tolist() == [[0, 10_000], [1, 7], [2, 7]]

@@ -8,24 +8,23 @@ plain projection that works on batches and streams alike.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.columns import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from wearcast.functions.common import array_literal
 from wearcast.functions.features import engineered_features
 from wearcast.operators.quantiles import OrderStatistics
 from wearcast.operators.series import by_sensor
 from wearcast.runtime import concurrently, small_table
 from wearcast.sources.outputs import read_document, write_document
 
-# Every level widens every vector. More than this means a column of free text, not of categories.
-MAX_LEVELS = 10_000
-
 
 def with_features(readings: DataFrame, *, missing_rpm_is_one: bool = False) -> DataFrame:
     """Add the engineered features. They are computed from the sensors before any gap is filled."""
@@ -48,6 +47,11 @@ class ModelInput(NamedTuple):
         prefix = f"{column}_"
         return self.feature.removeprefix(prefix) if self.feature.startswith(prefix) else None
 
+    def flagged_column(self) -> str | None:
+        """The column of which this input is an unscaled indicator, if it is one."""
+        columns = (column for column in CATEGORICAL_FEATURES if self.level_of(column) is not None)
+        return next(columns, None) if (self.center, self.spread) == (0.0, 1.0) else None
+
     def filled(self) -> Column:
         """The value with gaps filled, not yet scaled."""
         value = self.feature
@@ -101,27 +105,20 @@ class Preprocessor:
     @cached_property
     def vector(self) -> Column:
         """All inputs as one ``array<double>``."""
-        return F.array(*(entry.scaled() for entry in self.inputs))
+        blocks = [
+            _one_hot(column, list(entries)) if column else F.array(*(e.scaled() for e in entries))
+            for column, entries in groupby(self.inputs, ModelInput.flagged_column)
+        ]
+        return F.concat(*blocks)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the input vector as ``features``."""
         return df.withColumn("features", self.vector)
 
-    def impute(self, df: DataFrame) -> DataFrame:
-        """Only fill the gaps: numbers take the median, categories the commonest level."""
-        filled = {e.feature: e.filled() for e in self.inputs if e.feature in NUMERIC_FEATURES}
-        for column in CATEGORICAL_FEATURES:
-            for entry in self._indicators(column):
-                if entry.fill_value:
-                    filled[column] = F.coalesce(column, F.lit(entry.level_of(column)))
-        return df.withColumns(filled)
-
     def flags(self, column: str) -> Column:
         """Only the indicators of one column, as ``array<int>``; all 0 for an unseen value."""
-        return F.array(*(entry.filled() for entry in self._indicators(column))).cast("array<int>")
-
-    def _indicators(self, column: str) -> list[ModelInput]:
-        return [entry for entry in self.inputs if entry.level_of(column) is not None]
+        indicators = [entry for entry in self.inputs if entry.flagged_column() == column]
+        return _one_hot(column, indicators).cast("array<int>")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per input, with its ``slot`` in the vector."""
@@ -142,14 +139,41 @@ class Preprocessor:
         return cls(tuple(ModelInput(**entry) for entry in inputs))
 
 
-def _count_levels(df: DataFrame) -> dict[str, Counter]:
-    """The rows per value of each categorical feature, null included."""
+def impute(df: DataFrame, train: DataFrame) -> DataFrame:
+    """Only fill the gaps of ``df``, with the medians and the commonest levels of ``train``."""
+    commonest = F.expr("min_by(level, struct(-n, level))")
+    modes = _level_counts(train).where("level IS NOT NULL").groupBy("column").agg(commonest)
+    medians, levels = concurrently(
+        train.sparkSession,
+        [lambda: OrderStatistics(by_sensor(train, NUMERIC_FEATURES)).quantiles([0.5]), modes.collect],
+    )
+    fills = {name: medians.get((name,), [0.0])[0] for name in NUMERIC_FEATURES} | dict(levels)
+    return df.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in fills.items()})
+
+
+def _one_hot(column: str, indicators: Sequence[ModelInput]) -> Column:
+    """The indicators of a column from a single look-up, however many levels it has.
+
+    The place of a row's level picks a slice of a constant that has a 1 in its middle. The plan thus
+    carries a few entries per level, about what each row of the result holds.
+    """
+    n_levels = len(indicators)
+    levels = array_literal((entry.level_of(column) for entry in indicators), "string")
+    spike = array_literal([0] * n_levels + [1] + [0] * n_levels, "double")
+    start = n_levels + 2 - F.array_position(levels, F.col(column)).cast("int")
+    if_null = array_literal((entry.fill_value for entry in indicators), "double")
+    return F.coalesce(F.slice(spike, start, n_levels), if_null)
+
+
+def _level_counts(df: DataFrame) -> DataFrame:
     values = df.unpivot([], list(CATEGORICAL_FEATURES), "column", "level")
-    rows = values.groupBy("column", "level").count().take(MAX_LEVELS + 1)
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"cannot one-hot encode more than {MAX_LEVELS} category levels")
+    return values.groupBy("column", "level").agg(F.count("*").alias("n"))
+
+
+def _count_levels(df: DataFrame) -> dict[str, Counter]:
+    """The rows per value of each categorical feature, null included: one count per vector entry."""
     counts = {column: Counter() for column in CATEGORICAL_FEATURES}
-    for column, level, n in rows:
+    for column, level, n in _level_counts(df).collect():
         counts[column][level] = n
     return counts
 

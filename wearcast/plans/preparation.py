@@ -9,7 +9,7 @@ from wearcast.columns import ALL_FEATURES, LABEL, READING_ID
 from wearcast.functions.randomness import DEFAULT_SEED
 from wearcast.operators import leakage, resampling
 from wearcast.operators.neighbours import nearest_neighbours
-from wearcast.operators.preprocess import Preprocessor
+from wearcast.operators.preprocess import Preprocessor, impute
 from wearcast.operators.rates import failure_rates
 from wearcast.operators.resampling import STRATEGIES
 from wearcast.operators.splitting import N_FOLDS, TEST_SHARE, fold_number, set_sizes, with_split
@@ -102,8 +102,7 @@ def fit_preprocessor(
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """History and holdout with their gaps filled from what the history alone shows."""
     features = history_and_holdout(spark, data_dir)
-    filled = Preprocessor.fit(only(features, "train")).impute(features)
-    return filled.select("split", READING_ID, *ALL_FEATURES)
+    return impute(features, only(features, "train")).select("split", READING_ID, *ALL_FEATURES)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +191,6 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minority_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the five nearest neighbours within the rarer class, for much less shuffling."""
+    """Nearly the five nearest neighbours within the rarer class, at a bounded cost per reading."""
     minority = resampling.minority_rows(_history_vectors(spark, data_dir))
     return nearest_neighbours(minority, exact=False)
