@@ -26,6 +26,10 @@ PR_AUC_TOLERANCE = 0.0025
 BINS_PER_LOGIT = 128
 LOGIT_LIMIT = 40
 
+# Where the bins of a model leave too much open, each further scan slices its vaguest ones.
+REFINED_BINS = 256
+SLICES_PER_BIN = 512
+
 
 def _label_counts() -> list[Column]:
     return [
@@ -185,44 +189,65 @@ def precision_recall_points(scores: DataFrame, keys: Sequence[str]) -> DataFrame
     )
 
 
+def _count_bins(scores: DataFrame, *bin_keys: Column | str) -> DataFrame:
+    extremes = (F.min("probability").alias("lowest"), F.max("probability").alias("highest"))
+    return scores.groupBy(*bin_keys).agg(*_label_counts(), *extremes)
+
+
+def _with_doubt(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each bin's best and worst summed precision, and the shares of the tolerances it takes."""
+    whole = Window.partitionBy(*keys)
+    above = whole.orderBy(F.desc("lowest"))
+    sums = {"tp": ("failing", above), "fp": ("healthy", above)}
+    sums |= {"all_failing": ("failing", whole), "all_healthy": ("healthy", whole)}
+    first_tp, if_mixed = "(tp - failing + 1)", "failing * if(lowest < highest"
+    roc_error = f"try_divide({if_mixed}, healthy / 2, 0), double(all_failing) * all_healthy)"
+    pr_error = "try_divide((best - worst) / 2, all_failing)"
+    return (
+        bins.withColumns({name: F.sum(rows).over(window) for name, (rows, window) in sums.items()})
+        .withColumn("best", F.expr(f"{if_mixed}, tp / greatest(tp + fp - healthy, 1), tp / (tp + fp))"))
+        .withColumn("worst", F.expr(f"{if_mixed}, {first_tp} / ({first_tp} + fp), tp / (tp + fp))"))
+        .withColumn("roc_doubt", F.expr(f"coalesce({roc_error}, 0) / {ROC_AUC_TOLERANCE}D"))
+        .withColumn("pr_doubt", F.expr(f"coalesce({pr_error}, 0) / {PR_AUC_TOLERANCE}D"))
+    )
+
+
+def _vaguest_bins(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At most ``REFINED_BINS`` of each model whose bins together exceed a tolerance."""
+    whole, doubt = Window.partitionBy(*keys), F.greatest("roc_doubt", "pr_doubt")
+    is_vague = F.greatest(F.sum("roc_doubt").over(whole), F.sum("pr_doubt").over(whole)) > 1
+    place = F.row_number().over(whole.orderBy(doubt.desc(), "lowest"))
+    marked = bins.withColumn("is_refined", is_vague & (doubt > 0) & (place <= REFINED_BINS))
+    return marked.where("is_refined").select(*keys, "bin", "lowest", "highest")
+
+
 def estimated_ranking_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """ROC-AUC and average precision from one scan that shuffles only bin counts.
+    """ROC-AUC and average precision from scans that shuffle only bin counts; mostly from one.
 
     Only the order inside a bin is unknown, which gives a best and a worst case for both figures.
-    The estimate is halfway between them. Where they lie too far apart to keep the tolerances, that
-    model is measured exactly instead.
+    The estimate is halfway between them. While they lie too far apart to keep the tolerances, the
+    bins that leave the most open are counted again in slices.
     """
     logit = (
         f"CASE WHEN probability <= 0 THEN -{LOGIT_LIMIT + 1} WHEN probability >= 1 "
         f"THEN {LOGIT_LIMIT} ELSE greatest(ln(probability / (1 - probability)), -{LOGIT_LIMIT}) END"
     )
-    above = Window.partitionBy(*keys).orderBy(F.desc("bin"))
-    bins = (
-        scores.groupBy(*keys, F.expr(f"floor({logit} * {BINS_PER_LOGIT}) AS bin"))
-        .agg(*_label_counts(), F.expr("min(probability) < max(probability) AS is_mixed"))
-        .withColumns({"tp": F.sum("failing").over(above), "fp": F.sum("healthy").over(above)})
-    )
-    first_tp = "(tp - failing + 1)"
-    best = "failing * if(is_mixed, try_divide(tp, tp + fp - healthy), tp / (tp + fp))"
-    worst = f"failing * if(is_mixed, {first_tp} / ({first_tp} + fp), tp / (tp + fp))"
+    slice_of = F.expr(f"floor((probability - lowest) / (highest - lowest) * {SLICES_PER_BIN})")
+    binned = scores.withColumn("bin", F.expr(f"floor({logit} * {BINS_PER_LOGIT})"))
+    counts = _count_bins(binned, *keys, "bin")
+    while True:
+        bins = materialize(_with_doubt(counts, keys))
+        vague = _vaguest_bins(bins, keys)
+        if vague.isEmpty():
+            break
+        inside = binned.join(vague, [*keys, "bin"]).where("probability BETWEEN lowest AND highest")
+        slices = _count_bins(inside, *keys, "bin", F.col("lowest").alias("sliced"), slice_of)
+        kept = bins.join(vague, [*keys, "lowest"], "left_anti")
+        counts = kept.select(counts.columns).union(slices.select(counts.columns))
     n_pairs = "double(sum(failing)) * sum(healthy)"
-    unordered_pairs = "sum(if(is_mixed, double(failing) * healthy, 0))"
-    estimates = materialize(
-        bins.groupBy(*keys).agg(
-            F.expr("sum(failing + healthy) AS n_scored"),
-            F.expr("sum(failing) AS n_failing"),
-            F.expr(f"try_divide(sum(healthy * (tp - failing / 2)), {n_pairs}) AS roc_auc"),
-            F.expr(f"try_divide(sum({best} + {worst}) / 2, sum(failing)) AS pr_auc"),
-            F.expr(
-                f"{unordered_pairs} / 2 > {ROC_AUC_TOLERANCE}D * {n_pairs} OR "
-                f"coalesce(sum({best} - {worst}), 0) / 2 > {PR_AUC_TOLERANCE}D * sum(failing) "
-                "AS is_vague"
-            ),
-        )
+    return bins.groupBy(*keys).agg(
+        F.expr("sum(failing + healthy) AS n_scored"),
+        F.expr("sum(failing) AS n_failing"),
+        F.expr(f"try_divide(sum(healthy * (tp - failing / 2)), {n_pairs}) AS roc_auc"),
+        F.expr("try_divide(sum(best + worst) / 2, sum(failing)) AS pr_auc"),
     )
-    certain = estimates.where("NOT is_vague").drop("is_vague")
-    vague = estimates.where("is_vague")
-    if vague.isEmpty():
-        return certain
-    exact = model_metrics(scores.join(vague, list(keys), "left_semi"), keys)
-    return certain.unionByName(exact.select(*certain.columns))
