@@ -35,9 +35,30 @@ def test_search_is_exact(spark, cloud):
     _assert_exact(spark, _clouds()[cloud])
 
 
-def test_search_stays_exact_when_cells_are_too_large_for_one_task(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "MAX_CELL_ROWS", 300)
-    _assert_exact(spark, _clouds()["categories"])
+@pytest.mark.parametrize("cloud", ["categories", "ties on a grid"])
+def test_search_stays_exact_when_regions_are_too_large_for_one_task(spark, monkeypatch, cloud):
+    monkeypatch.setattr(neighbours, "MAX_CELL_ROWS", 500)
+    _assert_exact(spark, _clouds()[cloud])
+
+
+def _visits_per_point(spark, n_points: int, width: int, effort):
+    points = to_vectors(np.random.default_rng(7).random((n_points, width)))
+    rows = spark.createDataFrame(pa.table({"id": range(n_points), "features": points}))
+    visits = frame(neighbours._visits(rows, n_points, width, 5, effort).select("id", "cell", "home"))
+    assert (visits.cell == visits.home).groupby(visits.cell).sum().max() <= neighbours.MAX_CELL_ROWS
+    return visits.id.value_counts()
+
+
+def test_visits_per_point_stay_flat_once_the_regions_are_at_their_limit(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_REGIONS", 1)
+    monkeypatch.setattr(neighbours, "MAX_CELL_ROWS", 4000)
+    few, many = (_visits_per_point(spark, n, 3, neighbours.EXACT).mean() for n in (5000, 50_000))
+    assert 1 < few and many < 1.2 * few
+
+
+def test_approximate_search_visits_a_bounded_number_of_cells(spark):
+    visits = _visits_per_point(spark, 20_000, 16, neighbours.APPROXIMATE)
+    assert visits.max() == neighbours.APPROXIMATE.max_boxes
 
 
 def test_search_stays_exact_when_the_copies_are_too_many_to_broadcast(spark, monkeypatch):

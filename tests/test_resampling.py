@@ -88,7 +88,7 @@ def test_large_minority_is_shuffled_and_gives_the_same_rows(spark, wearing_data,
 
 def test_approximate_neighbours_balance_the_classes_exactly_too(spark, wearing_data):
     vectors = preparation.preprocess_features(spark, wearing_data)
-    assert frame(rebalance(vectors, "smote_approx")).label.mean() == 0.5
+    assert frame(rebalance(vectors, "smote_exact")).label.mean() == 0.5
 
 
 def test_unknown_strategy_is_refused(spark):

@@ -17,10 +17,10 @@ class BroadcastTrees:
     def __init__(self, spark: SparkSession, trees: Trees):
         self._shared = spark.sparkContext.broadcast(tuple(trees))
 
-    def mean_leaf_value(self, vector: Column | str) -> Column:
-        """The mean value of the leaves that a vector reaches."""
+    def leaf_value_sum(self, vector: Column | str) -> Column:
+        """The summed values of the leaves that a vector reaches."""
         return F.arrow_udf(leaf_value_function(self._shared), "double")(vector)
 
     def swapped_values(self, vector: Column | str, donor: Column | str) -> Column:
-        """Per entry, the mean leaf value with that entry taken from ``donor``; NaN if equal."""
+        """Per entry, that sum with that entry taken from ``donor``; NaN if equal."""
         return F.arrow_udf(swapped_values_function(self._shared), "array<double>")(vector, donor)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,13 @@ CUT_SAMPLE_ROWS = 256
 SLACK = 1e-10
 
 
+class Effort(NamedTuple):
+    """The share of its radius that a point searches, and in how many boxes at most; None for all."""
+
+    reach: float
+    max_boxes: int | None
+
+
 def _best_cut(points: np.ndarray) -> tuple[int, float] | None:
     """An axis and a value that part the points evenly and leave few of them near the other side.
 
@@ -84,6 +92,44 @@ def boxes_in_reach(
             pending += [(middle, last, rows), (first, middle, rows)]
 
 
+def boxes_to_visit(
+    low: np.ndarray, high: np.ndarray, queries: np.ndarray, radius: np.ndarray, effort: Effort
+) -> np.ndarray:
+    """A row of queries above a row of the boxes that they visit: the nearest ones in reach."""
+    reached = boxes_in_reach(low, high, queries, radius, effort.reach)
+    pairs = [np.stack([rows, np.full(len(rows), box)]) for box, rows in reached]
+    rows, boxes = pairs = np.hstack([np.empty((2, 0), np.intp), *pairs])
+    if effort.max_boxes is None:
+        return pairs
+    gaps = _squared_norms(queries[rows] - queries[rows].clip(low[boxes], high[boxes]))
+    order = np.lexsort((gaps, rows))
+    place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+    return pairs[:, order[place < effort.max_boxes]]
+
+
+def settle_in_cells(points: pa.Table, sample: pa.Table, leaf_size: int, n_regions: int) -> pa.Table:
+    """Give some points of a region their cell, by the tree that the region's sample grows."""
+    if not (len(points) and len(sample)):
+        return points
+    tree, _ = split_space(to_matrix(sample.sort_by("id")["features"]), leaf_size)
+    leaf = tree.leaf_value_sum(to_matrix(points["features"])).astype(np.int32)
+    cell = pa.array(points["cell"].to_numpy() + leaf * n_regions)
+    return points.drop_columns("cell").append_column("cell", cell)
+
+
+def forward_to_cells(visitors: pa.Table, boxes: pa.Table, effort: Effort) -> pa.Table:
+    """Address some visitors of a region to its cells, but not to their own."""
+    if not len(visitors):
+        return visitors
+    boxes = boxes.sort_by("box")
+    corners = (to_matrix(boxes["low"]), to_matrix(boxes["high"]))
+    points, radius = to_matrix(visitors["features"]), visitors["radius"].to_numpy()
+    rows, box = boxes_to_visit(*corners, points, radius, effort)
+    cell = boxes["box"].to_numpy()[box]
+    away = cell != visitors["home"].to_numpy()[rows]
+    return visitors.take(rows[away]).drop_columns("cell").append_column("cell", [cell[away]])
+
+
 class Cell:
     """The points that live in one cell, in compact blocks that a search can skip."""
 
@@ -159,25 +205,29 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa
 
 
 def search_at_home(
-    batches: Iterator[pa.RecordBatch], boxes: Broadcast, k: int, reach: float
+    batches: Iterator[pa.RecordBatch], regions: Broadcast, k: int, effort: Effort
 ) -> Iterator[pa.RecordBatch]:
-    """Search each cell for its own residents, and address them to the other cells in reach.
+    """Search each cell for its own residents, and address them to the regions in reach.
 
     A resident's row has what was found at home and no ``radius``. A visitor's row has the radius
-    within which a better neighbour would have to lie.
+    within which a better neighbour would have to lie. A region goes by the number of its first cell.
     """
-    numbers, low, high = boxes.value
+    numbers, is_divided, low, high = regions.value
     for home, pieces in _cells(batches):
-        cell = Cell(pa.Table.from_batches(pieces), k, reach)
+        cell = Cell(pa.Table.from_batches(pieces), k, effort.reach)
         neighbours, distances = cell.nearest_fellows()
         radius = distances[:, -1] if len(cell.ids) > k else np.full(len(cell.ids), np.inf)
-        for box, reached in boxes_in_reach(low, high, cell.points, radius, reach):
-            is_home = numbers[box] == home
-            n_found = k if is_home else 0
-            for rows in np.split(reached, range(QUERY_ROWS, len(reached), QUERY_ROWS)):
+        everyone = np.concatenate(cell.blocks)
+        for part in np.split(everyone, range(QUERY_ROWS, len(everyone), QUERY_ROWS)):
+            asking, box = boxes_to_visit(low, high, cell.points[part], radius[part], effort)
+            away = is_divided[box] | (numbers[box] != home)
+            trips = ((part, home, True), (part[asking[away]], numbers[box[away]], False))
+            for rows, destination, is_home in trips:
+                n_found = k if is_home else 0
                 yield pa.record_batch(
                     {
-                        "cell": np.full(len(rows), numbers[box], np.int32),
+                        "cell": np.full(len(rows), destination, np.int32),
+                        "home": np.full(len(rows), home, np.int32),
                         "id": cell.ids[rows],
                         "features": to_vectors(cell.points[rows]),
                         "radius": pa.array(radius[rows], mask=np.full(len(rows), is_home)),

@@ -39,7 +39,7 @@ class Trees(NamedTuple):
         axis, value = np.asarray(axis, np.intp), np.asarray(value, float)
         return cls(np.asarray(roots), axis, value, children.ravel(), depth)
 
-    def mean_leaf_value(self, points: np.ndarray) -> np.ndarray:
+    def leaf_value_sum(self, points: np.ndarray) -> np.ndarray:
         """Trees are added in a fixed order, so points that reach the same leaves tie exactly."""
         entries = points.ravel()
         row_starts = np.arange(len(points)) * points.shape[1]
@@ -49,16 +49,16 @@ class Trees(NamedTuple):
                 entry = _take(entries, row_starts + _take(self.axis, node))
                 node = _take(self.children, node + node + (entry > _take(self.value, node)))
             total += _take(self.value, node)
-        return total / len(self.roots)
+        return total
 
 
 def leaf_value_function(shared: Broadcast) -> Callable[[pa.Array], pa.Array]:
     """The body of an Arrow UDF over broadcast ``tuple(Trees)``."""
 
-    def mean_leaf_value(vectors: pa.Array) -> pa.Array:
-        return pa.array(Trees(*shared.value).mean_leaf_value(to_matrix(vectors)))
+    def leaf_value_sum(vectors: pa.Array) -> pa.Array:
+        return pa.array(Trees(*shared.value).leaf_value_sum(to_matrix(vectors)))
 
-    return mean_leaf_value
+    return leaf_value_sum
 
 
 def swapped_values_function(shared: Broadcast) -> Callable[[pa.Array, pa.Array], pa.Array]:
@@ -73,7 +73,7 @@ def swapped_values_function(shared: Broadcast) -> Callable[[pa.Array, pa.Array],
         for slot, differs in enumerate((own != borrowed).T):
             points = own[differs]
             points[:, slot] = borrowed[differs, slot]
-            values[differs, slot] = trees.mean_leaf_value(points)
+            values[differs, slot] = trees.leaf_value_sum(points)
         return to_vectors(values)
 
     return swapped_leaf_values

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearcast.functions.common import summary_rank
 from wearcast.functions.trees import BroadcastTrees
 from wearcast.kernels.trees import Trees
 from wearcast.operators.importance import Scorer
-from wearcast.operators.joins import salted_join
-from wearcast.runtime import materialize, union_all
+from wearcast.runtime import materialize
 from wearcast.sources.outputs import (
     MissingArtifactError,
     read_document,
@@ -24,46 +22,65 @@ from wearcast.sources.outputs import (
     write_table,
 )
 
-# Room for 200 full trees of depth 15, at 32 bytes a node.
-MAX_BROADCAST_NODES = 200 * 2**16
+# A chunk of trees has this many nodes, at 32 bytes each, or at most one tree more.
+CHUNK_NODES = 2**21
 
 
 class ForestTable(Scorer):
-    """Scores vectors by the mean probability of the leaves they reach.
+    """Scores vectors by the mean probability of the leaves they reach, without a shuffle.
 
-    A forest of up to ``max_broadcast_nodes`` is broadcast, and scoring needs no shuffle. A larger
-    one stays a table and is walked with one join per tree level.
+    The trees are broadcast in chunks of bounded size. The rows pass through one chunk after the
+    other, so no process holds more than one, however large the forest is.
     """
 
     def __init__(
-        self,
-        trees: DataFrame,
-        feature_names: Sequence[str],
-        max_broadcast_nodes: int = MAX_BROADCAST_NODES,
+        self, trees: DataFrame, feature_names: Sequence[str], chunk_nodes: int = CHUNK_NODES
     ):
         self.trees, self._feature_names = trees, list(feature_names)
-        self.n_trees, n_nodes = trees.selectExpr("count(*)", "sum(size(nodes))").first()
+        nodes_before = F.sum("n_nodes").over(Window.orderBy("tree_id")) - F.col("n_nodes")
+        chunks = sorted(
+            trees.select("tree_id", F.size("nodes").alias("n_nodes"))
+            .withColumn("chunk", F.floor(nodes_before / chunk_nodes))
+            .groupBy("chunk")
+            .agg(F.min("tree_id"), F.max("tree_id"), F.count("*"))
+            .collect()
+        )
+        self.n_trees = sum(n_trees for *_, n_trees in chunks)
         if not self.n_trees:
             raise MissingArtifactError("the forest has no trees")
-        self._broadcast = None
-        if n_nodes <= max_broadcast_nodes:
-            packed = _pack(trees.toArrow(), self._feature_names)
-            self._broadcast = BroadcastTrees(trees.sparkSession, packed)
+        self._chunks = [self._broadcast(first, last) for _, first, last, _ in chunks]
+
+    def _broadcast(self, first_tree: int, last_tree: int) -> BroadcastTrees:
+        chunk = self.trees.where(F.col("tree_id").between(first_tree, last_tree))
+        return BroadcastTrees(chunk.sparkSession, _pack(chunk.toArrow(), self._feature_names))
+
+    def _with_leaf_sum(
+        self,
+        rows: DataFrame,
+        of_chunk: Callable[[BroadcastTrees], Column],
+        add: Callable[[Column, Column], Column],
+    ) -> DataFrame:
+        first, *later = self._chunks
+        rows = rows.withColumn("leaf_sum", of_chunk(first))
+        for chunk in later:
+            rows = materialize(rows).withColumn("leaf_sum", add(F.col("leaf_sum"), of_chunk(chunk)))
+        return rows
 
     def score(self, vectors: DataFrame) -> DataFrame:
         """Add the ``probability`` of failure to rows that have ``features``."""
-        if self._broadcast:
-            return vectors.withColumn("probability", self._broadcast.mean_leaf_value("features"))
-        scores = self._walk_by_joins(vectors.select("features").distinct())
-        return salted_join(vectors, scores, ["features"], spread_by=vectors.columns)
+        summed = self._with_leaf_sum(vectors, lambda trees: trees.leaf_value_sum("features"), _add)
+        return summed.withColumn("probability", F.col("leaf_sum") / self.n_trees).drop("leaf_sum")
 
     def score_swaps(self, pairs: DataFrame) -> DataFrame:
         """As for any model, but a pair is handed to the trees once and not once per slot."""
-        if not self._broadcast:
-            return super().score_swaps(pairs)
-        by_slot = F.posexplode(self._broadcast.swapped_values("features", "donor"))
-        swaps = pairs.select("*", by_slot.alias("slot", "probability"))
-        return swaps.where(~F.isnan("probability"))
+        summed = self._with_leaf_sum(
+            pairs,
+            lambda trees: trees.swapped_values("features", "donor"),
+            lambda sums, more: F.zip_with(sums, more, _add),
+        )
+        swaps = summed.select(*pairs.columns, F.posexplode("leaf_sum").alias("slot", "probability"))
+        differing = swaps.where(~F.isnan("probability"))
+        return differing.withColumn("probability", F.col("probability") / self.n_trees)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the table ``trees`` and the order of its inputs into ``folder``."""
@@ -76,27 +93,9 @@ class ForestTable(Scorer):
         trees = read_required(spark, f"{folder}/trees", "the saved trees")
         return cls(trees, read_document(spark, f"{folder}/feature_names.json"))
 
-    def _walk_by_joins(self, vectors: DataFrame) -> DataFrame:
-        numbers = self.trees.select("tree_id", summary_rank("tree_id").alias("tree"))
-        nodes = (
-            self.trees.select("tree_id", F.posexplode("nodes").alias("node", "entry"))
-            .join(numbers, "tree_id")
-            .select("tree", "node", "entry.*")
-            .withColumn("slot", F.array_position(F.lit(self._feature_names), F.col("feature")) - 1)
-        )
-        walking = vectors.selectExpr(
-            "features", f"explode(sequence(1, {self.n_trees})) AS tree", "0 AS node"
-        )
-        arrived = []
-        while not arrived or not walking.isEmpty():
-            level = materialize(salted_join(walking, nodes, ["tree", "node"], ["features"]))
-            arrived.append(level.where("feature IS NULL").select("features", "tree", "probability"))
-            walking = level.where("feature IS NOT NULL").selectExpr(
-                "features", "tree", "if(features[slot] <= cut, low_child, high_child) AS node"
-            )
-        leaves = "sort_array(collect_list(struct(tree, probability))).probability"
-        mean = f"aggregate({leaves}, 0D, (total, leaf) -> total + leaf) / {self.n_trees}"
-        return union_all(arrived).groupBy("features").agg(F.expr(f"{mean} AS probability"))
+
+def _add(one: Column, other: Column) -> Column:
+    return one + other
 
 
 def _pack(trees: pa.Table, feature_names: list[str]) -> Trees:

@@ -2,43 +2,52 @@
 
 1. Equal vectors are thinned to their k + 1 lowest ids, since no further copy can be anyone's
    neighbour. However many copies there are, they cannot overload a task.
-2. A k-d tree, grown on a sample of bounded size, cuts the space into cells of similar population.
+2. A k-d tree, grown on a sample of bounded size, cuts the space into regions of similar population.
+   A region is one cell, unless it is too full for a task. A tree of its own then divides it.
 3. Each point searches its own cell. The k-th distance found there bounds the true one.
-4. The point is shuffled to just those cells whose bounding box lies within that bound.
+4. The point is shuffled to just those cells whose bounding box lies within that bound. Only the
+   regions, whose number is bounded, are broadcast; a divided one passes its visitors on itself.
 5. Each cell answers its visitors, and a window keeps the k best answers per point.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.columns import READING_ID
 from wearcast.functions.randomness import DEFAULT_SEED, random_fraction
 from wearcast.functions.trees import BroadcastTrees
-from wearcast.kernels.cells import search_at_home, search_for_visitors, split_space
+from wearcast.kernels.cells import (
+    Effort,
+    forward_to_cells,
+    search_at_home,
+    search_for_visitors,
+    settle_in_cells,
+    split_space,
+)
 from wearcast.kernels.vectors import to_matrix
 from wearcast.operators.joins import fits_broadcast, salted_join
 from wearcast.runtime import materialize, small_table
 
 NEIGHBOURS = 5
 
-# The share of its distance bound within which a point looks into other boxes. In many dimensions
-# the outer rim touches many boxes but holds few neighbours, so leaving it out loses little.
-EXACT_REACH = 1.0
-APPROXIMATE_REACH = 0.75
+# In many dimensions the outer rim of a point's bound touches many boxes but holds few neighbours.
+# The approximate search leaves it out, and visits only the nearest few regions and cells of each.
+EXACT = Effort(reach=1.0, max_boxes=None)
+APPROXIMATE = Effort(reach=0.75, max_boxes=6)
 
-# The sample that shapes the cells has about MAX_CELLS * SAMPLE_PER_CELL rows at most. Where that
-# leaves more than MAX_CELL_ROWS in a cell, the cell is dealt into several by id.
-MAX_CELLS = 8192
+# The sample that shapes the regions has about MAX_REGIONS * SAMPLE_PER_CELL rows at most.
+MAX_REGIONS = 8192
 SAMPLE_PER_CELL = 64
 MAX_CELL_ROWS = 1_000_000
 
 _VISIT_SCHEMA = (
-    "cell int, id bigint, features array<double>, radius double, "
+    "cell int, home int, id bigint, features array<double>, radius double, "
     "neighbours array<bigint>, distances array<double>"
 )
 _ANSWER_SCHEMA = "id bigint, neighbour_id bigint, distance double"
@@ -65,49 +74,89 @@ def nearest_neighbours(
     if n_points == 0:
         result = small_table(df.sparkSession, [], _RESULT_SCHEMA)
     else:
-        reach = EXACT_REACH if exact else APPROXIMATE_REACH
-        residents = _with_cells(thinned.drop("copy_no"), n_points)
-        result = _search(residents, _bounding_boxes(residents, width), n_points, k, reach)
+        # Its own box and k others hold k neighbours for any point.
+        effort = EXACT if exact else APPROXIMATE._replace(max_boxes=max(APPROXIMATE.max_boxes, k + 1))
+        result = _search(thinned.drop("copy_no"), n_points, width, k, effort)
     if n_crowded:
         surplus = _neighbours_of_surplus_copies(points, thinned, k, n_crowded, width)
         result = result.unionByName(surplus)
     return result.withColumnRenamed("id", id_column)
 
 
-def _with_cells(points: DataFrame, n_points: int) -> DataFrame:
-    """Add ``cell``. Cells grow in size as well as number, since larger ones have fewer borders."""
-    n_cells = min(MAX_CELLS, math.ceil(math.sqrt(n_points) / 20))
-    drawn = random_fraction("cells", DEFAULT_SEED, "id") < n_cells * SAMPLE_PER_CELL / n_points
+def _with_regions(points: DataFrame, n_points: int) -> tuple[DataFrame, int]:
+    """Add the region as ``cell``; also their number. Larger regions have fewer borders."""
+    n_regions = min(MAX_REGIONS, math.ceil(math.sqrt(n_points) / 20))
+    drawn = random_fraction("cells", DEFAULT_SEED, "id") < n_regions * SAMPLE_PER_CELL / n_points
     sample = points.where(drawn).toArrow().sort_by("id")
-    tree, _ = split_space(to_matrix(sample["features"]), SAMPLE_PER_CELL)
-    leaf = BroadcastTrees(points.sparkSession, tree).mean_leaf_value("features").cast("int")
-    shares = math.ceil(n_points / n_cells / MAX_CELL_ROWS)
-    return points.withColumn("cell", leaf * shares + F.pmod(F.hash("id"), F.lit(shares)))
+    tree, leaves = split_space(to_matrix(sample["features"]), SAMPLE_PER_CELL)
+    leaf = BroadcastTrees(points.sparkSession, tree).leaf_value_sum("features")
+    return points.withColumn("cell", leaf.cast("int")), len(leaves)
 
 
-def _bounding_boxes(residents: DataFrame, width: int) -> tuple:
-    """The occupied cells in order, with the lowest and highest corner of the points in each."""
-    entries = range(width)
+def _bounding_boxes(residents: DataFrame, width: int) -> DataFrame:
+    """The occupied cells, with their ``n_rows`` and the ``low`` and ``high`` corner of those."""
     corners = (
-        F.expr(f"array({', '.join(f'{extreme}(features[{i}])' for i in entries)}) AS {extreme}")
-        for extreme in ("min", "max")
+        F.expr(f"array({', '.join(f'{extreme}(features[{i}])' for i in range(width))}) AS {name}")
+        for extreme, name in (("min", "low"), ("max", "high"))
     )
-    boxes = residents.groupBy("cell").agg(*corners).toArrow().sort_by("cell")
-    return boxes["cell"].to_numpy(), to_matrix(boxes["min"]), to_matrix(boxes["max"])
-
-
-def _search(residents: DataFrame, boxes: tuple, n_points: int, k: int, reach: float) -> DataFrame:
-    context = residents.sparkSession.sparkContext
-    n_tasks = min(len(boxes[0]), max(context.defaultParallelism, 10 * n_points // MAX_CELL_ROWS))
+    return residents.groupBy("cell").agg(F.count("*").alias("n_rows"), *corners)
+
+
+def _in_shares(rows: DataFrame, guide: DataFrame, full: DataFrame, step: Callable) -> DataFrame:
+    """Apply ``step`` to task-sized shares of each ``full`` region, each with all of its ``guide``."""
+    n_shares = F.ceil(F.col("n_rows") * 8 / MAX_CELL_ROWS).cast("int")
+
+    def dealt(df: DataFrame, share: Column) -> DataFrame:
+        shared = df.join(F.broadcast(full), "cell").select(*df.columns, share.alias("share"))
+        return shared.toDF(*shared.columns)
+
+    shares = dealt(rows, F.pmod(F.xxhash64("id"), n_shares).cast("int"))
+    guides = dealt(guide, F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    grouped = shares.groupBy("cell", "share").cogroup(guides.groupBy("cell", "share"))
+    return grouped.applyInArrow(lambda own, all_of: step(own, all_of), shares.schema).drop("share")
+
+
+def _divided(residents: DataFrame, full: DataFrame, n_regions: int) -> DataFrame:
+    """Move the residents of each ``full`` region r into its cells r, r + n_regions, and so on."""
+    drawn = random_fraction("divide", DEFAULT_SEED, "id") < 2 * SAMPLE_PER_CELL / MAX_CELL_ROWS
+    settle = partial(settle_in_cells, leaf_size=SAMPLE_PER_CELL, n_regions=n_regions)
+    moved = _in_shares(residents, residents.where(drawn), full, settle)
+    return materialize(residents.join(F.broadcast(full), "cell", "left_anti").unionByName(moved))
+
+
+def _by_cell(rows: DataFrame, n_points: int, *order: Column) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, 10 * n_points // MAX_CELL_ROWS)
+    return rows.repartitionById(n_tasks, "cell").sortWithinPartitions("cell", *order)
+
+
+def _visits(points: DataFrame, n_points: int, width: int, k: int, effort: Effort) -> DataFrame:
+    """Each point once as a resident of its ``cell``, and once per other cell that it has to ask."""
+    spark = points.sparkSession
+    residents, n_regions = _with_regions(points, n_points)
+    regions = _bounding_boxes(residents, width).toArrow().sort_by("cell")
+    numbers, sizes = regions["cell"].to_numpy(), regions["n_rows"].to_numpy()
+    is_full = sizes > MAX_CELL_ROWS
+    outline = (numbers, is_full, to_matrix(regions["low"]), to_matrix(regions["high"]))
+    search = partial(search_at_home, regions=spark.sparkContext.broadcast(outline), k=k, effort=effort)
+    if not is_full.any():
+        return _by_cell(residents, n_points).mapInArrow(search, _VISIT_SCHEMA)
+
+    full = small_table(spark, zip(numbers[is_full], sizes[is_full]), "cell int, n_rows bigint")
+    residents = _divided(residents, full, n_regions)
+    visits = materialize(_by_cell(residents, n_points).mapInArrow(search, _VISIT_SCHEMA))
+    boxes = _bounding_boxes(residents, width).selectExpr(
+        f"cell % {n_regions} AS cell", "cell AS box", "low", "high"
+    )
+    goes_on = F.isnotnull("radius") & F.col("cell").isin(numbers[is_full].tolist())
+    forward = partial(forward_to_cells, effort=effort)
+    return visits.where(~goes_on).unionByName(_in_shares(visits.where(goes_on), boxes, full, forward))
 
-    def by_cell(rows: DataFrame, *order) -> DataFrame:
-        return rows.repartitionById(n_tasks, "cell").sortWithinPartitions("cell", *order)
 
-    visits = by_cell(residents).mapInArrow(
-        partial(search_at_home, boxes=context.broadcast(boxes), k=k, reach=reach), _VISIT_SCHEMA
-    )
-    answers = by_cell(visits, F.isnotnull("radius")).mapInArrow(
-        partial(search_for_visitors, k=k, reach=reach), _ANSWER_SCHEMA
+def _search(points: DataFrame, n_points: int, width: int, k: int, effort: Effort) -> DataFrame:
+    visits = _visits(points, n_points, width, k, effort)
+    answers = _by_cell(visits, n_points, F.isnotnull("radius")).mapInArrow(
+        partial(search_for_visitors, k=k, reach=effort.reach), _ANSWER_SCHEMA
     )
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
     ranked = answers.select("id", rank.alias("neighbour_rank"), "neighbour_id", "distance")

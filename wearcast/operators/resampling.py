@@ -70,7 +70,12 @@ def undersample(labelled: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 
 def smote(
-    vectors: DataFrame, k: int = NEIGHBOURS, seed: int = DEFAULT_SEED, *, exact: bool = True
+    vectors: DataFrame,
+    k: int = NEIGHBOURS,
+    seed: int = DEFAULT_SEED,
+    *,
+    exact: bool = True,
+    counts: ClassCounts | None = None,
 ) -> DataFrame:
     """All rows, plus synthetic rows of the rarer class until the classes tie.
 
@@ -82,7 +87,7 @@ def smote(
     originals = _originals(vectors).selectExpr(
         "*", "bigint(NULL) AS neighbour_id", "double(NULL) AS gap"
     )
-    counts = class_counts(vectors)
+    counts = counts or class_counts(vectors)
     k = min(k, min(counts) - 1)
     if k < 1 or not counts.imbalance:
         return originals
@@ -110,18 +115,20 @@ def smote(
     return originals.unionByName(synthetic.select(*originals.columns))
 
 
-def rebalance(vectors: DataFrame, strategy: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def rebalance(
+    vectors: DataFrame, strategy: str, seed: int = DEFAULT_SEED, counts: ClassCounts | None = None
+) -> DataFrame:
     """The training set of one of the ``STRATEGIES``: row identity, label and ``features``.
 
-    smote_approx is accepted too: SMOTE with approximate neighbours, for the largest histories.
+    smote takes approximate neighbours; smote_exact is accepted too. ``counts`` spares it a scan.
     """
     match strategy:
         case "baseline":
             rows = _originals(vectors)
         case "over_sampling":
             rows = oversample(vectors, seed)
-        case "smote" | "smote_approx":
-            rows = smote(vectors, seed=seed, exact=strategy == "smote")
+        case "smote" | "smote_exact":
+            rows = smote(vectors, seed=seed, exact=strategy == "smote_exact", counts=counts)
         case "under_sampling":
             rows = _originals(undersample(vectors, seed))
         case _:
