@@ -1,11 +1,14 @@
 """Evaluation figures that SQL cannot pin down, and the tables that report jobs save."""
 
+import re
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
 from tests.support import assert_same_rows, frame, run_sql
+from wearcast.operators import evaluation as measuring
 from wearcast.operators.evaluation import model_metrics
 from wearcast.plans import evaluation, evaluation_sql, exploration, exploration_sql
 
@@ -20,7 +23,8 @@ def test_ranking_metrics_of_a_case_worked_out_by_hand(spark):
 
 
 @pytest.mark.parametrize("tables", ["medium_data", "awkward_data"])
-def test_estimated_ranking_metrics_keep_their_tolerance(spark, request, tables):
+def test_estimated_ranking_metrics_keep_their_tolerance(spark, request, monkeypatch, tables):
+    monkeypatch.delattr(measuring, "running_totals")
     data_dir = request.getfixturevalue(tables)
     exact = run_sql(data_dir, evaluation_sql.RANKING_METRICS).to_pandas().set_index("model_name")
     estimated = frame(evaluation.ranking_metrics_approx(spark, data_dir)).set_index("model_name")
@@ -70,6 +74,19 @@ def test_exploration_report_replaces_its_tables(spark, bare_data, awkward_data,
     assert len(pd.read_parquet(tmp_path / "pair_scatter_sample")) > 0
 
 
+def test_exploration_report_reads_the_history_at_most_nine_times(spark, tmp_path):
+    data_dir = samples.write_tables(tmp_path, readings=samples.wearing_readings(range(1201)))
+    store = spark._jsparkSession.sharedState().statusStore()
+    exploration.exploration_report(spark, data_dir, tmp_path / "out")
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions, rows_read = store.executionsList().takeRight(60).iterator(), 0
+    while executions.hasNext():
+        number = executions.next().executionId()
+        graph = store.planGraph(number).makeDotFile(store.executionMetrics(number))
+        rows_read += 1201 * len(re.findall(r"Scan parquet[^\n]*output rows: 1,201", graph))
+    assert 1201 <= rows_read <= 9 * 1201
+
+
 def test_dashboard_refresh_drops_what_is_gone(spark, bare_data, awkward_data, tmp_path):
     exploration.dashboard_overview(spark, awkward_data, tmp_path)
     assert len(pd.read_parquet(tmp_path / "histograms")) == 4 * 2 * 30

@@ -1,8 +1,11 @@
-"""First look at a readings table: size, gaps, categories and class balance."""
+"""First look at a readings table: size, gaps, categories and class balance.
+
+Whatever only counts rows takes a ``daily_tally`` as well as the readings themselves.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from wearcast.columns import LABEL, READING_ID
 from wearcast.functions.common import day_of, grade, percent, summary_rank
 from wearcast.operators.quantiles import SUMMARY_FIGURES, Summarised
 from wearcast.operators.series import long_values
+from wearcast.operators.tally import present_weight, row_weight, total
 from wearcast.runtime import small_table
 
 # A column with more gaps than this percentage needs attention before it is simply filled.
@@ -20,16 +24,18 @@ MISSING_LIMIT_PCT = 5
 DISPERSION_BANDS = ((30, "high"), (10, "moderate"))
 
 
-def profile(readings: DataFrame) -> DataFrame:
-    """One row with the size, period, machines and machine types of ``readings``."""
+def profile(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row with the size, period, machines and machine types of readings with ``columns``."""
     # Reducing to machines first keeps the scan in generated code, which collect_set would prevent.
     machines = readings.groupBy("machine_id", "machine_type").agg(
-        F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        F.sum(row_weight(readings)).alias("n"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
     types = F.sort_array(F.collect_set("machine_type"))
     return machines.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_readings"),
-        F.lit(sum(name != READING_ID for name in readings.columns)).alias("n_columns"),
+        F.lit(sum(name != READING_ID for name in columns)).alias("n_columns"),
         day_of(F.min("first_ts")).alias("first_day"),
         day_of(F.max("last_ts")).alias("last_day"),
         F.count_distinct("machine_id").alias("n_machines"),
@@ -40,7 +46,8 @@ def profile(readings: DataFrame) -> DataFrame:
 
 def missing_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_missing`` and ``missing_pct`` for each ``column_name``, from a single scan."""
-    present = df.selectExpr("count(*) AS n_rows", *(f"count(`{c}`) AS `{c}`" for c in columns))
+    counts = (total(present_weight(df, column)).alias(column) for column in columns)
+    present = df.agg(total(row_weight(df)).alias("n_rows"), *counts)
     n_missing = F.col("n_rows") - F.col("n_present")
     return present.unpivot("n_rows", list(columns), "column_name", "n_present").select(
         "column_name",
@@ -49,11 +56,11 @@ def missing_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def missing_values(df: DataFrame) -> DataFrame:
-    """The columns that have gaps, worst first, flagged above ``MISSING_LIMIT_PCT``."""
-    data_types = F.create_map(*(F.lit(text) for pair in df.dtypes for text in pair))
+def missing_values(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Those columns of ``types`` that have gaps, worst first, flagged above ``MISSING_LIMIT_PCT``."""
+    data_types = F.create_map(*(F.lit(text) for pair in types.items() for text in pair))
     return (
-        missing_counts(df, df.columns)
+        missing_counts(df, list(types))
         .where("n_missing > 0")
         .select(
             "column_name",
@@ -83,9 +90,9 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, share and rank of every non-null value of some categorical columns."""
     column = Window.partitionBy("column_name")
     return (
-        long_values(df, columns, name="column_name")
+        long_values(df.withColumn("weight", row_weight(df)), columns, "weight", name="column_name")
         .groupBy("column_name", F.col("value").alias("category"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("weight").alias("n"))
         .withColumn("share_pct", percent("n", F.sum("n").over(column)))
         .withColumn("count_rank", F.row_number().over(column.orderBy(F.desc("n"), "category")))
     )
@@ -93,8 +100,9 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def class_balance(labelled: DataFrame) -> DataFrame:
     """One row on how unbalanced the label is, and what never predicting a failure would score."""
-    counts = labelled.selectExpr(
-        f"count_if({LABEL} = 0) AS n_healthy", f"count_if({LABEL} = 1) AS n_failing"
+    weight, label = row_weight(labelled), F.col(LABEL)
+    counts = labelled.agg(
+        total(weight * (1 - label)).alias("n_healthy"), total(weight * label).alias("n_failing")
     )
     n_rows = F.col("n_healthy") + F.col("n_failing")
     return counts.withColumns(

@@ -1,8 +1,12 @@
-"""Pearson correlations. Each pair uses all rows where both of its values are present."""
+"""Pearson correlations. Each pair uses all rows where both of its values are present.
+
+Reports are derived from ``pair_moments``, so that any number of them can share one scan.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -30,39 +34,69 @@ def pair_values(df: DataFrame, pairs: Sequence[tuple[str, str]], *keep: str) ->
     )
 
 
-def pair_names(df: DataFrame, pairs: Sequence[tuple[str, str]], x: str, y: str) -> DataFrame:
-    """The table that turns ``pair`` numbers back into two name columns, ``x`` and ``y``."""
-    rows = [(number, *pair) for number, pair in enumerate(pairs)]
-    return small_table(df.sparkSession, rows, f"pair int, {x} string, {y} string")
+def per_class(aggregate: Callable[[Column], Column], column: str, name: str) -> list[Column]:
+    """An aggregate of ``column`` over each class, as ``<name>_healthy`` and ``<name>_failing``."""
+    return [
+        aggregate(F.when(F.col(LABEL) == label, F.col(column))).alias(f"{name}_{state}")
+        for label, state in enumerate(("healthy", "failing"))
+    ]
+
+
+def with_label(features: Sequence[str]) -> list[tuple[str, str]]:
+    """Each feature paired with the label."""
+    return [(feature, LABEL) for feature in features]
+
+
+def all_pairs(sensors: Sequence[str]) -> list[tuple[str, str]]:
+    """Every pair of the sensors and the label, once."""
+    return list(combinations([*sensors, LABEL], 2))
+
 
+def pair_moments(labelled: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per (``column_a``, ``column_b``): ``n``, ``r``, and by class ``n``, means and a's variance.
 
-def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``n`` and ``r`` per (``column_a``, ``column_b``); ``r`` is null if a side is constant."""
+    ``r`` is null if a side is constant. Figures that no report selects are not computed.
+    """
     # The built-in corr raises on a constant side in ANSI mode, so r is put together from its parts.
     deviations = zero_if_constant(F.stddev_pop, "x") * zero_if_constant(F.stddev_pop, "y")
-    r = F.try_divide(F.covar_pop("x", "y"), deviations)
-    measured = pair_values(df, pairs).groupBy("pair").agg(F.count("*").alias("n"), r.alias("r"))
-    return (
-        pair_names(df, pairs, "column_a", "column_b")
-        .join(measured, "pair", "left")
-        .selectExpr("column_a", "column_b", "coalesce(n, 0) AS n", "r")
+    measured = (
+        pair_values(labelled, pairs, LABEL)
+        .groupBy("pair")
+        .agg(
+            F.count("*").alias("n"),
+            F.try_divide(F.covar_pop("x", "y"), deviations).alias("r"),
+            *per_class(F.count, "x", "n"),
+            *per_class(F.avg, "x", "x"),
+            *per_class(F.avg, "y", "y"),
+            *per_class(partial(zero_if_constant, F.var_samp), "x", "variance"),
+        )
     )
+    rows = [(number, *pair) for number, pair in enumerate(pairs)]
+    names = small_table(labelled.sparkSession, rows, "pair int, column_a string, column_b string")
+    return names.join(measured, "pair", "left").fillna(0, ["n", "n_healthy", "n_failing"])
 
 
-def correlation_matrix(df: DataFrame, sensors: Sequence[str], target: str) -> DataFrame:
-    """Every pair of the sensors and the target, with redundant sensor pairs flagged."""
-    redundant = (F.col("column_b") != target) & (F.abs("r") > COLLINEAR_LIMIT)
-    return (
-        correlations(df, list(combinations([*sensors, target], 2)))
-        .withColumnRenamed("n", "n_pairs")
-        .withColumn("collinear", F.coalesce(redundant, F.lit(False)))
+def of_pairs(moments: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """The moments of just these pairs."""
+    return moments.where(F.concat_ws(" ", "column_a", "column_b").isin(*map(" ".join, pairs)))
+
+
+def correlation_matrix(moments: DataFrame, sensors: Sequence[str], target: str) -> DataFrame:
+    """``all_pairs``, with the label called ``target`` and redundant sensor pairs flagged."""
+    is_target = F.col("column_b") == LABEL
+    return of_pairs(moments, all_pairs(sensors)).select(
+        "column_a",
+        F.when(is_target, target).otherwise(F.col("column_b")).alias("column_b"),
+        F.col("n").alias("n_pairs"),
+        "r",
+        F.coalesce(~is_target & (F.abs("r") > COLLINEAR_LIMIT), F.lit(False)).alias("collinear"),
     )
 
 
-def label_correlations(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Features ranked by the size of their correlation with the label."""
+def label_correlations(moments: DataFrame) -> DataFrame:
+    """The features that are paired with the label, ranked by the size of that correlation."""
     size = F.abs("r")
-    return correlations(labelled, [(feature, LABEL) for feature in features]).select(
+    return moments.where(F.col("column_b") == LABEL).select(
         F.col("column_a").alias("feature"),
         "n",
         "r",
@@ -74,7 +108,7 @@ def label_correlations(labelled: DataFrame, features: Sequence[str]) -> DataFram
 
 def feature_gain(labelled: DataFrame, sources: Mapping[str, str]) -> DataFrame:
     """How much closer each derived feature follows the label than the sensor it comes from."""
-    measured = correlations(labelled, [(name, LABEL) for name in (*sources, *sources.values())])
+    measured = pair_moments(labelled, with_label([*sources, *sources.values()]))
 
     def r_of(name: str) -> Column:
         return F.max(F.when(F.col("column_a") == name, F.col("r")))

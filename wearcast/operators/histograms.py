@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 from wearcast.operators.quantiles import OrderStatistics
 from wearcast.operators.series import Series, SeriesKey, by_sensor
 
+Ranges = Mapping[SeriesKey, Sequence[float | None]]
 
-def _grids(series: Series, bins: int | Mapping[SeriesKey, int]) -> DataFrame:
-    """``lo``, ``bin_width`` and ``n_bins`` of each non-empty series."""
+
+def _measure_ranges(series: Series) -> Ranges:
     extremes = (F.array(F.min(value), F.max(value)) for value in series.expressions.values())
-    (ranges,) = series.rows.agg(F.array(*extremes)).first()
+    return dict(zip(series.expressions, series.rows.agg(F.array(*extremes)).first()[0]))
+
+
+def _grids(series: Series, bins: int | Mapping[SeriesKey, int], ranges: Ranges) -> DataFrame:
+    """``lo``, ``bin_width`` and ``n_bins`` of each non-empty series."""
     grids = []
-    for key, (low, high) in zip(series.expressions, ranges):
+    for key, (low, high) in ranges.items():
         if low is None:
             continue
         if low == high:
@@ -26,13 +31,15 @@ def _grids(series: Series, bins: int | Mapping[SeriesKey, int]) -> DataFrame:
     return series.table(grids, "lo double, bin_width double, n_bins int")
 
 
-def histogram(series: Series, bins: int | Mapping[SeriesKey, int]) -> DataFrame:
-    """Count each series between its own extremes: one scan for the range, one for the counts.
+def histogram(
+    series: Series, bins: int | Mapping[SeriesKey, int], ranges: Ranges | None = None
+) -> DataFrame:
+    """Count each series between its own extremes, which take a scan unless ``ranges`` has them.
 
     Returns the key, ``bin``, ``bin_start``, ``bin_width``, ``n`` and ``density``, empty bins
     included. The last bin is closed, and a constant series gets a range of width 1.
     """
-    grids = _grids(series, bins)
+    grids = _grids(series, bins, _measure_ranges(series) if ranges is None else ranges)
     bin_of_value = "int(least(floor(try_divide(value - lo, bin_width)), n_bins - 1)) AS bin"
     return (
         series.values()

@@ -25,23 +25,28 @@ RANK_ERROR = 0.001
 _IS_OUTLIER = "value < low_fence OR value > high_fence"
 
 
-def outlier_report(sensors: Summarised) -> DataFrame:
-    """Count the outliers of each sensor of a labelled table and advise on them."""
+def fence_sides(sensors: Summarised) -> DataFrame:
+    """Per ``series``, the size, failure rate and range of its outliers and of its inliers."""
 
-    def failure_pct(rows: str, name: str) -> Column:
+    def figures(side: str, rows: str) -> list[Column]:
         share = f"try_divide(100D * count_if({rows} AND {LABEL} = 1), count_if({rows}))"
-        return F.expr(f"coalesce({share}, 0) AS {name}")
+        value = f"if({rows}, value, NULL)"
+        return [
+            F.expr(f"count_if({rows}) AS n_{side}s"),
+            F.expr(f"coalesce({share}, 0) AS {side}_failure_pct"),
+            F.expr(f"array(min({value}), max({value})) AS {side}_range"),
+        ]
 
-    counted = (
+    return (
         sensors.values(LABEL)
         .withColumn("is_outlier", F.expr(_IS_OUTLIER))
         .groupBy("series")
-        .agg(
-            F.expr("count_if(is_outlier) AS n_outliers"),
-            failure_pct("is_outlier", "outlier_failure_pct"),
-            failure_pct("NOT is_outlier", "inlier_failure_pct"),
-        )
+        .agg(*figures("outlier", "is_outlier"), *figures("inlier", "NOT is_outlier"))
     )
+
+
+def outlier_report(sensors: Summarised, sides: DataFrame, n_rows: int) -> DataFrame:
+    """Advise on each sensor's outliers, given the ``fence_sides`` of a table of ``n_rows``."""
     n_outliers = F.col("n_outliers")
     outside, inside = F.col("outlier_failure_pct"), F.col("inlier_failure_pct")
     advice = (
@@ -51,8 +56,7 @@ def outlier_report(sensors: Summarised) -> DataFrame:
         .otherwise("keep_neutral")
     )
     # Rows without a value are neither inliers nor outliers, but count towards the whole.
-    n_rows = sensors.series.rows.count()
-    return counted.join(sensors.table, "series").select(
+    return sides.join(sensors.table, "series").select(
         "sensor",
         "q1",
         "q3",
@@ -67,16 +71,18 @@ def outlier_report(sensors: Summarised) -> DataFrame:
     )
 
 
-def outlier_histograms(sensors: Summarised) -> DataFrame:
+def outlier_histograms(sensors: Summarised, sides: DataFrame) -> DataFrame:
     """One histogram of each sensor's ordinary values and a coarser one of its outliers."""
-    expressions, bins = {}, {}
-    for sensor, low, high in sensors.table.select("sensor", *FENCES).collect():
+    expressions, bins, ranges = {}, {}, {}
+    limits = sides.join(sensors.table, "series").select("sensor", *FENCES, "inlier_range", "outlier_range")
+    for sensor, low, high, inside, outside in limits.collect():
         value = F.col(sensor)
         expressions[sensor, False] = F.when(value.between(low, high), value)
         expressions[sensor, True] = F.when(~value.between(low, high), value)
         bins |= {(sensor, False): INLIER_BINS, (sensor, True): OUTLIER_BINS}
-    sides = Series(sensors.series.rows, {"sensor": "string", "is_outlier": "boolean"}, expressions)
-    return histogram(sides, bins).drop("density")
+        ranges |= {(sensor, False): inside, (sensor, True): outside}
+    series = Series(sensors.series.rows, {"sensor": "string", "is_outlier": "boolean"}, expressions)
+    return histogram(series, bins, ranges).drop("density")
 
 
 def estimated_fences(series: Series) -> DataFrame:

@@ -185,13 +185,32 @@ class Summarised(NamedTuple):
         """Every present value beside the key and the figures of its series."""
         return self.series.values(*keep).join(self.table, "series")
 
+    def ranges(self) -> dict[SeriesKey, tuple[float, float]]:
+        """The lowest and the highest value of each non-empty series."""
+        rows = self.table.select("min_value", "max_value", *self.series.key_types).collect()
+        return {tuple(key): (low, high) for low, high, *key in rows}
 
-def summarise(series: Series, rank_error: float = 0.0) -> Summarised:
-    """Measure ``n``, the ``SUMMARY_FIGURES`` and the ``FENCES`` of each non-empty series."""
+
+def _tabulate(series: Series, summaries: Mapping[SeriesKey, Summary]) -> Summarised:
     figures = SUMMARY_FIGURES + FENCES
     rows = [
         (key, [getattr(summary, figure) for figure in ("n", *figures)])
-        for key, summary in OrderStatistics(series, rank_error).summaries().items()
+        for key, summary in summaries.items()
+        if key in series.expressions
     ]
     schema = ", ".join(["n bigint", *(f"{figure} double" for figure in figures)])
     return Summarised(series, series.table(rows, schema))
+
+
+def summarise(series: Series, rank_error: float = 0.0) -> Summarised:
+    """Measure ``n``, the ``SUMMARY_FIGURES`` and the ``FENCES`` of each non-empty series."""
+    return _tabulate(series, OrderStatistics(series, rank_error).summaries())
+
+
+def summarise_together(*lists: Series) -> list[Summarised]:
+    """``summarise`` several lists of series in the same scans; they share rows but no key."""
+    expressions = {key: value for series in lists for key, value in series.expressions.items()}
+    numbered = {(number,): value for number, value in enumerate(expressions.values())}
+    found = OrderStatistics(Series(lists[0].rows, {"number": "int"}, numbered)).summaries()
+    summaries = {list(expressions)[number]: summary for (number,), summary in found.items()}
+    return [_tabulate(series, summaries) for series in lists]

@@ -1,7 +1,7 @@
 """Failure rates by group and over time.
 
 All of these are counts, which Spark combines on the map side: a machine or type that holds most of
-the rows still sends one row per task to the shuffle.
+the rows still sends one row per task to the shuffle. All take a ``daily_tally`` as well as readings.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wearcast.columns import CATEGORICAL_FEATURES, LABEL, OPERATING_MODES
 from wearcast.functions.common import day_of, month_name, month_of, percent, summary_rank
+from wearcast.operators.tally import row_weight
 from wearcast.runtime import small_table
 
 # Each way to group the fleet: its columns, and the spread of rates, in percentage points, under
@@ -39,10 +40,11 @@ def with_failure_pct(counts: DataFrame) -> DataFrame:
 
 def failure_rates(labelled: DataFrame, *keys: str) -> DataFrame:
     """``n_readings``, ``n_failing`` and ``failure_pct`` per group; null keys form no group."""
+    weight = row_weight(labelled)
     counts = (
         labelled.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
         .groupBy(*keys)
-        .agg(F.count("*").alias("n_readings"), F.sum(LABEL).alias("n_failing"))
+        .agg(F.sum(weight).alias("n_readings"), F.sum(weight * F.col(LABEL)).alias("n_failing"))
     )
     return with_failure_pct(counts)
 
@@ -62,7 +64,8 @@ def risk_shares(labelled: DataFrame, category: str) -> DataFrame:
 
 def _per_machine(readings: DataFrame) -> DataFrame:
     """``n`` and ``failing`` per machine, type and mode, from which any coarser group follows."""
-    counts = (F.count("*").alias("n"), F.sum(LABEL).alias("failing"))
+    weight = row_weight(readings)
+    counts = (F.sum(weight).alias("n"), F.sum(weight * F.col(LABEL)).alias("failing"))
     return readings.groupBy(*_FLEET_KEYS).agg(*counts)
 
 
@@ -105,8 +108,8 @@ def rate_grid(
     """Failure rates with one ``<level>_pct`` column per level; a cell without rows is null."""
 
     def cell(level: str) -> Column:
-        label = F.when(F.col(columns) == level, F.col(LABEL))
-        return percent(F.sum(label), F.count(label)).alias(f"{level}_pct")
+        weight = F.when(F.col(columns) == level, row_weight(labelled))
+        return percent(F.sum(weight * F.col(LABEL)), F.sum(weight)).alias(f"{level}_pct")
 
     known = labelled.where(F.isnotnull(rows) & F.col(columns).isin(*levels))
     return known.groupBy(rows).agg(*map(cell, levels))

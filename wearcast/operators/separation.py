@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.columns import LABEL, READING_ID, SENSORS
-from wearcast.functions.common import grade, summary_rank, zero_if_constant
+from wearcast.columns import LABEL, READING_ID
+from wearcast.functions.common import grade, summary_rank
 from wearcast.functions.randomness import DEFAULT_SEED, random_key
-from wearcast.operators.correlation import pair_names, pair_values
-from wearcast.operators.quantiles import OrderStatistics, Summarised
-from wearcast.operators.series import Series, long_values
+from wearcast.operators.correlation import of_pairs, pair_values, per_class
+from wearcast.operators.quantiles import Summarised
+from wearcast.runtime import small_table
 
 # Effect sizes (Cohen's d) and median gaps (percent) above which a difference gets each name.
 EFFECT_BANDS = ((0.8, "strong"), (0.5, "medium"))
@@ -31,22 +31,13 @@ KEY_PAIRS = (
 SCATTER_POINTS = 3000
 
 
-def _per_class(aggregate: Callable[[Column], Column], column: str, name: str) -> list[Column]:
-    """An aggregate of ``column`` over each class, as ``<name>_healthy`` and ``<name>_failing``."""
-    return [
-        aggregate(F.when(F.col(LABEL) == label, F.col(column))).alias(f"{name}_{state}")
-        for label, state in enumerate(("healthy", "failing"))
-    ]
-
-
-def effect_sizes(labelled: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
-    """Sensors ranked by Cohen's d between the classes; left out where it is undefined."""
-    variance = partial(zero_if_constant, F.var_samp)
+def effect_sizes(moments: DataFrame) -> DataFrame:
+    """The sensors paired with the label, ranked by Cohen's d; left out where it is undefined."""
     pooled_std = F.expr("sqrt((variance_healthy + variance_failing) / 2)")
+    names = {"column_a": "sensor", "x_healthy": "mean_healthy", "x_failing": "mean_failing"}
     return (
-        long_values(labelled, sensors, LABEL, name="sensor")
-        .groupBy("sensor")
-        .agg(*_per_class(F.avg, "value", "mean"), *_per_class(variance, "value", "variance"))
+        moments.where(F.col("column_b") == LABEL)
+        .withColumnsRenamed(names)
         .withColumn("cohen_d", F.try_divide(F.expr("abs(mean_failing - mean_healthy)"), pooled_std))
         .where(F.isnotnull("cohen_d"))
         .select(
@@ -84,7 +75,7 @@ def box_stats(classes: Summarised) -> DataFrame:
 
 def class_medians(classes: Summarised) -> DataFrame:
     """``median_healthy`` and ``median_failing`` of the series by sensor and class."""
-    return classes.table.groupBy("sensor").agg(*_per_class(F.max, "median", "median"))
+    return classes.table.groupBy("sensor").agg(*per_class(F.max, "median", "median"))
 
 
 def median_gaps(classes: Summarised) -> DataFrame:
@@ -106,57 +97,43 @@ def median_gaps(classes: Summarised) -> DataFrame:
     )
 
 
-def centroids(labelled: DataFrame, pairs: Sequence[tuple[str, str]] = KEY_PAIRS) -> DataFrame:
+def centroids(moments: DataFrame, pairs: Sequence[tuple[str, str]] = KEY_PAIRS) -> DataFrame:
     """The centre of each class in each sensor plane, and the gaps between the two centres."""
-    centres = (
-        pair_values(labelled, pairs, LABEL)
-        .groupBy("pair")
-        .agg(
-            *_per_class(F.count, "x", "n"),
-            *_per_class(F.avg, "x", "x"),
-            *_per_class(F.avg, "y", "y"),
-        )
-    )
-    return (
-        pair_names(labelled, pairs, "x_sensor", "y_sensor")
-        .join(centres, "pair", "left")
-        .selectExpr(
-            "x_sensor",
-            "y_sensor",
-            "coalesce(n_healthy, 0) AS n_healthy",
-            "coalesce(n_failing, 0) AS n_failing",
-            *("x_healthy", "y_healthy", "x_failing", "y_failing"),
-            "abs(x_failing - x_healthy) AS x_gap",
-            "abs(y_failing - y_healthy) AS y_gap",
-        )
+    return of_pairs(moments, pairs).selectExpr(
+        "column_a AS x_sensor",
+        "column_b AS y_sensor",
+        *("n_healthy", "n_failing", "x_healthy", "y_healthy", "x_failing", "y_failing"),
+        "abs(x_failing - x_healthy) AS x_gap",
+        "abs(y_failing - y_healthy) AS y_gap",
     )
 
 
 def scatter_sample(
     readings: DataFrame,
+    moments: DataFrame,
     pairs: Sequence[tuple[str, str]] = KEY_PAIRS,
     size: int = SCATTER_POINTS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Exactly ``size`` random readings per sensor plane, or all if there are fewer.
+    """The ``size`` readings with the lowest random lots per sensor plane, or all if there are fewer.
 
-    The sample is a filter on a random key, so no task has to merge candidates from all the others.
+    The plane's count in ``moments`` tells how low such a lot must be. The filter allows for twelve
+    standard deviations more, so only a little over ``size`` rows per plane are shuffled and ranked.
     """
-
-    def lot(pair: Column) -> Column:
-        return random_key("scatter", seed, pair, READING_ID)
-
-    eligible = {
-        (x, y): F.when(F.isnotnull(x) & F.isnotnull(y), lot(F.lit(number)))
-        for number, (x, y) in enumerate(pairs)
-    }
-    planes = Series(readings, {"x_sensor": "string", "y_sensor": "string"}, eligible)
-    lots = OrderStatistics(planes)
-    last_drawn = lots.at_ranks({pair: [min(size, n) - 1] for pair, n in lots.sizes.items()})
-    cuts = planes.table([(pair, [cut]) for (pair, _), cut in last_drawn.items()], "cut bigint")
-    drawn = (
+    expected = size + 12 * math.sqrt(size) + 100
+    limits = [
+        (pairs.index((x, y)), x, y, min(int(2**64 * expected / max(n, 1)), 2**64 - 1) - 2**63)
+        for x, y, n in of_pairs(moments, pairs).select("column_a", "column_b", "n").collect()
+    ]
+    planes = small_table(
+        readings.sparkSession, limits, "pair int, x_sensor string, y_sensor string, last_lot bigint"
+    )
+    lot = random_key("scatter", seed, "pair", READING_ID)
+    return (
         pair_values(readings, pairs, READING_ID, LABEL)
-        .join(cuts.withColumnRenamed("series", "pair"), "pair")
-        .where(lot(F.col("pair")) <= F.col("cut"))
+        .join(F.broadcast(planes), "pair")
+        .where(lot <= F.col("last_lot"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("pair").orderBy(lot)))
+        .where(F.col("place") <= size)
+        .select("x_sensor", "y_sensor", READING_ID, "x", "y", LABEL)
     )
-    return drawn.select("x_sensor", "y_sensor", READING_ID, "x", "y", LABEL)

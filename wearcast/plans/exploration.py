@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +15,13 @@ from wearcast.columns import (
     TARGET,
 )
 from wearcast.operators import audit, correlation, histograms, leakage, outliers, rates, separation
+from wearcast.operators.correlation import all_pairs, pair_moments, with_label
 from wearcast.operators.preprocess import with_features
-from wearcast.operators.quantiles import summarise
+from wearcast.operators.quantiles import summarise, summarise_together
+from wearcast.operators.separation import KEY_PAIRS
 from wearcast.operators.series import by_sensor, by_sensor_and_class
-from wearcast.runtime import concurrently, output_folder
+from wearcast.operators.tally import daily_tally, row_weight, total
+from wearcast.runtime import concurrently, materialize, output_folder
 from wearcast.sources.outputs import write_table, write_tables
 from wearcast.sources.tables import read_readings
 
@@ -42,12 +41,14 @@ def _with_target_name(readings: DataFrame) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, period, machines and machine types of the history, in one row."""
-    return audit.profile(read_readings(spark, data_dir))
+    readings = read_readings(spark, data_dir)
+    return audit.profile(readings, readings.columns)
 
 
 def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that have gaps, worst first, flagged where more than 5% are missing."""
-    return audit.missing_values(_with_target_name(read_readings(spark, data_dir)))
+    readings = _with_target_name(read_readings(spark, data_dir))
+    return audit.missing_values(readings, dict(readings.dtypes))
 
 
 def describe_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,14 +123,14 @@ def failure_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among the sensors and the label, with redundant sensor pairs flagged."""
-    readings = _with_target_name(read_readings(spark, data_dir))
-    return correlation.correlation_matrix(readings, SENSORS, TARGET)
+    moments = pair_moments(read_readings(spark, data_dir), all_pairs(SENSORS))
+    return correlation.correlation_matrix(moments, SENSORS, TARGET)
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and engineered features ranked by their correlation with failure."""
     features = with_features(read_readings(spark, data_dir))
-    return correlation.label_correlations(features, NUMERIC_FEATURES)
+    return correlation.label_correlations(pair_moments(features, with_label(NUMERIC_FEATURES)))
 
 
 def engineered_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +141,8 @@ def engineered_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_separability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors ranked by the standardised distance between healthy and failing means."""
-    return separation.effect_sizes(read_readings(spark, data_dir))
+    moments = pair_moments(read_readings(spark, data_dir), with_label(SENSORS))
+    return separation.effect_sizes(moments)
 
 
 def class_density_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,22 +174,26 @@ def class_median_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where healthy and failing readings centre in the three key sensor planes."""
-    return separation.centroids(read_readings(spark, data_dir))
+    return separation.centroids(pair_moments(read_readings(spark, data_dir), KEY_PAIRS))
 
 
 def pair_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 3,000 readings for the scatter plot of each key sensor plane."""
-    return separation.scatter_sample(read_readings(spark, data_dir))
+    readings = read_readings(spark, data_dir)
+    return separation.scatter_sample(readings, pair_moments(readings, KEY_PAIRS))
 
 
 def iqr_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's outliers, and whether their failure rate says to keep or to check them."""
-    return outliers.outlier_report(summarise(by_sensor(read_readings(spark, data_dir))))
+    readings = read_readings(spark, data_dir)
+    sensors = summarise(by_sensor(readings))
+    return outliers.outlier_report(sensors, outliers.fence_sides(sensors), readings.count())
 
 
 def outlier_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate histograms of each sensor's ordinary values and of its outliers."""
-    return outliers.outlier_histograms(summarise(by_sensor(read_readings(spark, data_dir))))
+    sensors = summarise(by_sensor(read_readings(spark, data_dir)))
+    return outliers.outlier_histograms(sensors, outliers.fence_sides(sensors))
 
 
 def sensor_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,47 +201,53 @@ def sensor_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.estimated_fences(by_sensor(read_readings(spark, data_dir)))
 
 
-# The parts of the exploration report that share no work with the others.
-_STAND_ALONE_REPORTS = (
-    pair_scatter_sample,
-    class_density_histograms,
-    correlation_matrix,
-    sensor_separability,
-    pair_centroids,
-    dataset_profile,
-    class_balance,
-    missing_value_audit,
-    category_value_counts,
-    failure_rate_by_type,
-    failure_rate_by_mode,
-    failure_rate_by_machine,
-    failure_rate_extremes,
-    failure_rate_pivot,
-    monthly_failure_rate,
-    failure_rate_drift,
-)
-
-
-def _write_sensor_reports(readings: DataFrame, folder: str) -> dict[str, DataFrame]:
-    sensors = summarise(by_sensor(readings))
-    reports = {
-        "describe_sensors": audit.describe(sensors),
-        "sensor_gaps": audit.missing_counts(readings, SENSORS),
-        "sensor_correlation": correlation.label_correlations(readings, SENSORS),
-        "iqr_outlier_report": outliers.outlier_report(sensors),
-        "outlier_histograms": outliers.outlier_histograms(sensors),
+def _count_reports(readings: DataFrame, tally: DataFrame) -> dict[str, DataFrame]:
+    types = dict(_with_target_name(readings).dtypes)
+    return {
+        "dataset_profile": audit.profile(tally, readings.columns),
+        "class_balance": audit.class_balance(tally),
+        "missing_value_audit": audit.missing_values(_with_target_name(tally), types),
+        "sensor_gaps": audit.missing_counts(tally, SENSORS),
+        "category_value_counts": audit.value_counts(tally, COUNTED_CATEGORIES),
+        "failure_rate_by_type": rates.ranked_rates(tally, "machine_type"),
+        "failure_rate_by_mode": rates.risk_shares(tally, "operating_mode"),
+        "failure_rate_by_machine": rates.failure_rates(tally, "machine_id"),
+        "failure_rate_extremes": rates.rate_extremes(tally),
+        "failure_rate_pivot": rates.rate_grid(tally),
+        "monthly_failure_rate": rates.monthly_rates(tally),
+        "failure_rate_drift": rates.rate_drift(tally),
     }
-    return write_tables(folder, reports)
 
 
-def _write_class_reports(readings: DataFrame, folder: str) -> dict[str, DataFrame]:
-    classes = summarise(by_sensor_and_class(readings))
-    reports = {
+def _report_tables(readings: DataFrame) -> dict[str, DataFrame]:
+    """Every table of the report, from three shared measurements and five scans that need those."""
+    pairs = list(dict.fromkeys([*all_pairs(SENSORS), *KEY_PAIRS]))
+    tally, moments, (sensors, classes) = concurrently(
+        readings.sparkSession,
+        [
+            lambda: materialize(daily_tally(readings, ["machine_id", *COUNTED_CATEGORIES, LABEL])),
+            lambda: materialize(pair_moments(readings, pairs)),
+            lambda: summarise_together(by_sensor(readings), by_sensor_and_class(readings)),
+        ],
+    )
+    (n_rows,) = tally.agg(total(row_weight(tally))).first()
+    sides = materialize(outliers.fence_sides(sensors))
+    return _count_reports(readings, tally) | {
+        "correlation_matrix": correlation.correlation_matrix(moments, SENSORS, TARGET),
+        "sensor_correlation": correlation.label_correlations(moments),
+        "sensor_separability": separation.effect_sizes(moments),
+        "pair_centroids": separation.centroids(moments),
+        "pair_scatter_sample": separation.scatter_sample(readings, moments),
+        "describe_sensors": audit.describe(sensors),
+        "iqr_outlier_report": outliers.outlier_report(sensors, sides, n_rows),
+        "outlier_histograms": outliers.outlier_histograms(sensors, sides),
+        "class_density_histograms": histograms.histogram(
+            classes.series, DENSITY_BINS, classes.ranges()
+        ),
         "class_box_stats": separation.box_stats(classes),
         "class_medians": separation.class_medians(classes),
         "class_median_gap": separation.median_gaps(classes),
     }
-    return write_tables(folder, reports)
 
 
 def exploration_report(
@@ -243,21 +255,12 @@ def exploration_report(
 ) -> DataFrame:
     """Write every exploration table to ``output_dir`` and return the summary per sensor.
 
-    Quartiles are found once and shared by all tables that need them. The summary is put together
-    from the written tables, so it cannot disagree with them. A rerun replaces every table.
+    Counts, moments and quartiles are each found once and shared by all tables that need them. The
+    summary is put together from the written tables, so it cannot disagree with them. A rerun
+    replaces every table.
     """
     folder = output_folder(spark, output_dir, "exploration_report")
-    readings = read_readings(spark, data_dir)
-
-    def write_result(job: Callable[[SparkSession, str], DataFrame]) -> dict[str, DataFrame]:
-        return write_tables(folder, {job.__name__: job(spark, data_dir)})
-
-    sections = [
-        partial(_write_sensor_reports, readings, folder),
-        partial(_write_class_reports, readings, folder),
-        *(partial(write_result, job) for job in _STAND_ALONE_REPORTS),
-    ]
-    tables = ChainMap(*concurrently(spark, sections))
+    tables = write_tables(folder, _report_tables(read_readings(spark, data_dir)))
     summary = (
         tables["describe_sensors"]
         .join(tables["sensor_gaps"].withColumnRenamed("column_name", "sensor"), "sensor")
