@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wearcast.functions.common import column_named
 from wearcast.sources.outputs import read_required
 from wearcast.sources.tables import table_path
 
@@ -28,15 +26,9 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def array_literal(values: Iterable, kind: str) -> Column:
-    """A constant array of elements of type ``kind``, built in one step however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
-
-
 def passed_on(docs: DataFrame, *replaced: str) -> Column:
     """All columns but the ``replaced`` as the struct ``row``, safe from an operator's own names."""
-    quoted = (name.replace("`", "``") for name in docs.drop(*replaced).columns)
-    return F.struct(*(f"`{name}`" for name in quoted)).alias("row")
+    return F.struct(*map(column_named, docs.drop(*replaced).columns)).alias("row")
 
 
 def whole_text() -> Column:

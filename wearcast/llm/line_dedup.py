@@ -48,6 +48,10 @@ def _with_chunks(texts: DataFrame, rolling_lines: int, mean_lines: int) -> DataF
     )
 
 
+def _chunk_hash() -> Column:
+    return F.xxhash64("text")
+
+
 def _chunks_that_stay(
     chunks: DataFrame, identity: Column, keep_first: bool, name: str
 ) -> DataFrame:
@@ -108,7 +112,7 @@ def remove_repeated_lines(
 
     chunks = _with_chunks(texts, *cut).select(*ROW_KEY, F.inline("chunks"))
     long_enough = chunks.where(F.col("n_lines") >= min_lines)
-    by_hash = _chunks_that_stay(long_enough, F.xxhash64("text"), False, "by_hash")
+    by_hash = _chunks_that_stay(long_enough, _chunk_hash(), False, "by_hash")
     hashed = texts.join(by_hash, ROW_KEY, "left")
 
     suspects = _split_off(_with_chunks(hashed, *cut), min_lines, "by_hash")

@@ -20,8 +20,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.functions.common import array_literal
 from wearcast.functions.randomness import DEFAULT_SEED, random_key
-from wearcast.llm.documents import array_literal, passed_on, shuffle_partitions
+from wearcast.llm.documents import passed_on, shuffle_partitions
 from wearcast.operators.ordering import BUCKET, ROWS_PER_BUCKET, running_totals
 
 BLOCK_ROWS = 2

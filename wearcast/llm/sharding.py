@@ -19,7 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.llm.documents import array_literal, passed_on, shuffle_partitions, whole_text
+from wearcast.functions.common import array_literal
+from wearcast.llm.documents import passed_on, shuffle_partitions, whole_text
 from wearcast.runtime import materialize
 
 N_SHARDS = 24
