@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,15 @@ EPSILON = 1e-8
 Layer = tuple[np.ndarray, np.ndarray]
 
 
+class Progress(NamedTuple):
+    """The weights, Adam's running ``mean`` and ``square`` of their slopes, and the steps taken."""
+
+    weights: np.ndarray
+    mean: np.ndarray
+    square: np.ndarray
+    steps: int
+
+
 def as_layers(weights: np.ndarray, sizes: Sequence[int]) -> list[Layer]:
     """The matrix and bias of each layer, as views into the flat vector."""
     layers, start = [], 0
@@ -60,15 +70,15 @@ def gradient(
 
 def train_shard(
     batches: Iterator[pa.RecordBatch],
-    weights: np.ndarray,
+    progress: Progress,
     sizes: Sequence[int],
     penalty: float,
     passes: range,
 ) -> Iterator[pa.RecordBatch]:
-    """Test ``weights`` on the shard's held-back rows, then take some Adam passes over the rest.
+    """Test the weights on the shard's held-back rows, then take some Adam passes over the rest.
 
-    The number of a pass decides its row order. Yields a row per weight, with its new value and the
-    shard's counts.
+    The number of a pass decides its row order. Yields a row per weight, with its ``Progress`` and
+    the shard's counts.
     """
     if not (batches := list(filter(len, batches))):
         return
@@ -76,7 +86,7 @@ def train_shard(
     points = to_matrix(shard["features"]).astype(np.float32)
     labels = shard["label"].to_numpy().astype(np.float32)
     is_held_back = shard["is_held_back"].to_numpy()
-    _, probability = forward(as_layers(weights, sizes), points[is_held_back])
+    _, probability = forward(as_layers(progress.weights, sizes), points[is_held_back])
     n_right = np.count_nonzero((probability >= 0.5) == labels[is_held_back])
 
     fitted = np.flatnonzero(~is_held_back)
@@ -85,9 +95,9 @@ def train_shard(
         for order in (np.random.default_rng(number).permutation(fitted) for number in passes)
         for start in range(0, len(order), MINI_BATCH_ROWS)
     )
-    weights = weights.astype(float)
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    for step, rows in enumerate(mini_batches, start=1):
+    *vectors, step = progress
+    weights, mean, square = (vector.astype(float) for vector in vectors)
+    for step, rows in enumerate(mini_batches, start=progress.steps + 1):
         # The weights of dead units decay into subnormal numbers, on which processors are slow.
         layers = as_layers(weights.round(12).astype(np.float32), sizes)
         slope = gradient(layers, points[rows], labels[rows], penalty)
@@ -97,8 +107,9 @@ def train_shard(
         weights -= rate * mean / (np.sqrt(square) + EPSILON)
 
     counts = {"n_fitted": len(fitted), "n_held_back": len(probability), "n_right": n_right}
-    repeated = {name: np.full(len(weights), count) for name, count in counts.items()}
-    yield pa.record_batch({"slot": np.arange(len(weights)), "weight": weights, **repeated})
+    repeated = {name: np.full(len(weights), n) for name, n in {"steps": step, **counts}.items()}
+    reached = {"weights": weights, "mean": mean, "square": square}
+    yield pa.record_batch({"slot": np.arange(len(weights)), **reached, **repeated})
 
 
 def probability_function(

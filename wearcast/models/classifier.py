@@ -45,12 +45,23 @@ class Classifier:
         model, details = learner(train, settings)
         measured = {"n_train": train.counts.total, "fit_seconds": time.perf_counter() - started}
         _LOG.info("fitted %s on %d rows in %.1f s", name, *measured.values())
-        return cls(name, model, {**measured, **details})
+        origin = {
+            "n_readings": train.original_counts.total,
+            "class_balance": dict(zip("01", train.original_counts)),
+            "resampling": settings.strategy,
+        }
+        return cls(name, model, {**measured, **origin, **details})
 
     @property
     def n_trees(self) -> int:
         return self.details.get("n_trees", 0)
 
+    @property
+    def training_facts(self) -> dict[str, Any]:
+        """What it learned from: the readings, their classes, and the rows after resampling."""
+        names = ("n_readings", "class_balance", "resampling", "n_train")
+        return {name: self.details.get(name) for name in names}
+
     def score(self, vectors: DataFrame) -> DataFrame:
         """Add the ``probability`` of failure to rows that have ``features``."""
         return self.model.score(vectors)

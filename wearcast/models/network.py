@@ -2,15 +2,15 @@
 
 Spark ML's network has none of these three and takes a single step per pass over the data. Here
 every shard takes its mini-batch steps from the same weights, and a shuffle then averages what the
-shards arrived at (local SGD; McMahan et al., 2017). Only weights travel, and their number depends
-on the layers, not on the rows.
+shards arrived at (local SGD; McMahan et al., 2017). Only the weights and Adam's moments travel, and
+their number depends on the layers, not on the rows.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from typing import Any
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from wearcast.columns import LABEL
 from wearcast.functions.randomness import random_fraction
-from wearcast.kernels.network import probability_function, train_shard
+from wearcast.kernels.network import Progress, probability_function, train_shard
 from wearcast.models.settings import TrainingSettings
-from wearcast.models.training_set import MAX_SHARD_ROWS, TrainingSet
+from wearcast.models.training_set import TrainingSet
 from wearcast.operators.importance import Scorer
 from wearcast.operators.resampling import ROW_IDENTITY
 from wearcast.runtime import cached
@@ -33,12 +33,12 @@ from wearcast.sources.outputs import read_document, write_document
 PATIENCE_PASSES = 10
 MIN_ACCURACY_GAIN = 1e-4
 
-# A pass over a small shard is quicker than a Spark job, so several are taken between two averages.
-MAX_PASSES_PER_AVERAGE = 5
-
 _LOG = logging.getLogger(__name__)
 
-_SHARD_RESULT = "slot bigint, weight double, n_fitted bigint, n_held_back bigint, n_right bigint"
+_SHARD_RESULT = (
+    "slot bigint, weights double, mean double, square double, steps bigint, "
+    "n_fitted bigint, n_held_back bigint, n_right bigint"
+)
 
 
 @dataclass(frozen=True, eq=False)
@@ -76,24 +76,25 @@ class Network(Scorer):
 
 
 def _check_and_train(
-    shards: DataFrame, network: Network, penalty: float, passes: range
-) -> tuple[float | None, Network]:
-    """One job: the held-back accuracy of ``network``, and the network after some more passes."""
-    train = partial(
-        train_shard, weights=network.weights, sizes=network.sizes, penalty=penalty, passes=passes
-    )
+    shards: DataFrame, progress: Progress, sizes: tuple[int, ...], penalty: float, passes: range
+) -> tuple[float | None, Progress]:
+    """One job: the held-back accuracy of the weights, and the progress after some more passes."""
+    train = partial(train_shard, progress=progress, sizes=sizes, penalty=penalty, passes=passes)
+    vectors = ("weights", "mean", "square")
     # Single precision hides the order in which the shards were added, so that a fit repeats.
     averaged = (
         shards.mapInArrow(train, _SHARD_RESULT)
         .groupBy("slot")
         .agg(
-            F.expr("float(sum(weight * n_fitted) / sum(n_fitted)) AS weight"),
+            *(F.expr(f"float(sum({v} * n_fitted) / sum(n_fitted)) AS {v}") for v in vectors),
+            F.max("steps").alias("steps"),
             F.expr("try_divide(sum(n_right), sum(n_held_back)) AS accuracy"),
         )
         .toArrow()
         .sort_by("slot")
     )
-    return averaged["accuracy"][0].as_py(), replace(network, weights=averaged["weight"].to_numpy())
+    reached = Progress(*(averaged[v].to_numpy() for v in vectors), averaged["steps"][0].as_py())
+    return averaged["accuracy"][0].as_py(), reached
 
 
 def fit_network(train: TrainingSet, settings: TrainingSettings) -> tuple[Network, dict[str, Any]]:
@@ -104,24 +105,24 @@ def fit_network(train: TrainingSet, settings: TrainingSettings) -> tuple[Network
     share = settings.network_validation_share
     is_held_back = random_fraction("held back", settings.seed, *ROW_IDENTITY) < share
     sizes = (len(train.feature_names), *settings.network_layers, 1)
-    network = Network.untrained(sizes, settings.seed)
-    best, best_accuracy, done, last_gain = network, None, 0, 0
+    best = Network.untrained(sizes, settings.seed)
+    progress = Progress(best.weights, *np.zeros((2, len(best.weights))), steps=0)
+    best_accuracy, done, last_gain = None, 0, 0
+    stride, penalty = settings.network_passes_per_average, settings.network_penalty
 
     with cached(train.rows.select("features", LABEL, is_held_back.alias("is_held_back"))) as shards:
-        shard_rows = train.counts.total / train.rows.rdd.getNumPartitions()
-        stride = min(MAX_PASSES_PER_AVERAGE, int(MAX_SHARD_ROWS / shard_rows))
         while True:
             passes = range(done, min(done + stride, settings.network_passes))
-            accuracy, trained = _check_and_train(shards, network, settings.network_penalty, passes)
+            accuracy, trained = _check_and_train(shards, progress, sizes, penalty, passes)
             _LOG.info("network after %d passes: held-back accuracy %s", done, accuracy)
             gain = math.inf if best_accuracy is None else accuracy - best_accuracy
             if gain > 0:
-                best, best_accuracy = network, accuracy
+                best, best_accuracy = Network(sizes, progress.weights), accuracy
             if gain >= MIN_ACCURACY_GAIN:
                 last_gain = done
             if not passes or done - last_gain >= PATIENCE_PASSES:
                 break
-            network, done = trained, passes.stop
+            progress, done = trained, passes.stop
 
     return best, {
         "activation": "relu",

@@ -16,6 +16,9 @@ from wearcast.sources.tables import read_table
 
 TOP_FACTORS = 5
 
+# A release may have this document beside its tables, with the facts of its training.
+RELEASE_NOTES = "release.json"
+
 # The columns of a response, as ``ServedModel.answer`` adds them.
 RESPONSE_COLUMNS = (
     "prediction",
@@ -92,7 +95,9 @@ class ServedModel:
         inputs = ServedInputs.from_table(spark, data_dir)
         trees = read_table(spark, data_dir, "served_trees")
         forest = ForestTable(trees, inputs.preprocessor.feature_names)
-        classifier = Classifier("random_forest", forest, {"n_trees": forest.n_trees})
+        notes = f"{data_dir}/{RELEASE_NOTES}"
+        facts = read_document(spark, notes) if exists(spark, notes) else {}
+        classifier = Classifier("random_forest", forest, {**facts, "n_trees": forest.n_trees})
         return cls(inputs, classifier, SERVICE_THRESHOLD)
 
     @classmethod

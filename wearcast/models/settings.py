@@ -23,7 +23,10 @@ class TrainingSettings:
 
     logistic_inverse_penalty: float = 1.0
     logistic_iterations: int = 1000
-    logistic_tolerance: float = 1e-4
+    logistic_tolerance: float = 1e-6
+
+    # Trees choose each split among this many quantile bins of an input.
+    tree_bins: int = 32
 
     forest_trees: int = 200
     forest_depth: int = 15
@@ -37,6 +40,7 @@ class TrainingSettings:
     network_layers: tuple[int, ...] = (128, 64, 32)
     network_penalty: float = 0.001
     network_passes: int = 300
+    network_passes_per_average: int = 2
     network_validation_share: float = 0.1
 
 

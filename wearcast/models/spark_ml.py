@@ -103,17 +103,17 @@ def fit_boosting(
     train: TrainingSet, settings: TrainingSettings
 ) -> tuple[SparkModel, dict[str, Any]]:
     """Stochastic gradient boosting on the log loss."""
-    # Every level of every tree is a job that ships the lineage of its input, so that is cut first.
-    instances = materialize(_instances(train, BOOSTING_TASK_ROWS))
     model = GBTClassifier(
         featuresCol=VECTOR,
         maxIter=settings.boosting_trees,
         maxDepth=settings.boosting_depth,
+        maxBins=settings.tree_bins,
         stepSize=settings.boosting_learning_rate,
         subsamplingRate=settings.boosting_row_share,
         seed=settings.seed,
-    ).fit(instances)
-    return SparkModel(model), {"n_trees": settings.boosting_trees}
+    ).fit(_instances(train, BOOSTING_TASK_ROWS))
+    shares = dict(zip(train.feature_names, model.featureImportances.toArray().tolist()))
+    return SparkModel(model), {"n_trees": settings.boosting_trees, "impurity_importance": shares}
 
 
 def fit_forest(
@@ -135,6 +135,7 @@ def fit_forest(
             weightCol="weight",
             numTrees=n_trees,
             maxDepth=settings.forest_depth,
+            maxBins=settings.tree_bins,
             minInstancesPerNode=settings.forest_leaf_rows,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,

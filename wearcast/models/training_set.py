@@ -17,7 +17,10 @@ from wearcast.operators.resampling import ROW_IDENTITY, rebalance, rebalanced_si
 from wearcast.operators.splitting import ClassCounts, class_counts
 from wearcast.runtime import concurrently, materialize
 
+# The number of shards follows from the rows alone, so a fit is the same on any cluster. Small
+# shards are made until there are SMALL_SHARDS of them; those then grow to their full size.
 MIN_SHARDS = 2
+SMALL_SHARDS = 8
 MIN_SHARD_ROWS = 8_000
 MAX_SHARD_ROWS = 500_000
 
@@ -28,27 +31,36 @@ class TrainingSet:
 
     A row's shard and its place in it follow from the row alone. Every shard is therefore a fair
     sample of the whole, and a fit repeats, whatever the layout or skew of the input.
+    ``original_counts`` are those of the readings before they were rebalanced.
     """
 
     rows: DataFrame
     counts: ClassCounts
     feature_names: Sequence[str]
+    original_counts: ClassCounts
 
     @classmethod
-    def from_stored(cls, stored: DataFrame, feature_names: Sequence[str], seed: int) -> TrainingSet:
+    def from_stored(
+        cls,
+        stored: DataFrame,
+        feature_names: Sequence[str],
+        seed: int,
+        original_counts: ClassCounts | None = None,
+    ) -> TrainingSet:
         """Lay out a saved result of ``resampling.rebalance``."""
-        rows = _in_shards(stored, stored.count(), seed)
-        return cls(rows, class_counts(rows), feature_names)
+        counts = class_counts(stored)
+        rows = _in_shards(stored, counts.total, seed)
+        return cls(rows, counts, feature_names, original_counts or counts)
 
     @classmethod
     def from_features(
         cls, features: DataFrame, preprocessor: Preprocessor, settings: TrainingSettings
     ) -> TrainingSet:
         """Preprocess readings, rebalance them by the chosen strategy and lay them out."""
-        balanced = rebalance(preprocessor.transform(features), settings.strategy, settings.seed)
-        n_rows = rebalanced_size(class_counts(features), settings.strategy)
-        rows = _in_shards(balanced, n_rows, settings.seed)
-        return cls(rows, class_counts(rows), preprocessor.feature_names)
+        original, vectors = class_counts(features), preprocessor.transform(features)
+        balanced = rebalance(vectors, settings.strategy, settings.seed, original)
+        rows = _in_shards(balanced, rebalanced_size(original, settings.strategy), settings.seed)
+        return cls(rows, class_counts(rows), preprocessor.feature_names, original)
 
     def where(self, condition: Column) -> TrainingSet:
         """A part of the set, such as all folds but one. Nothing is copied."""
@@ -57,12 +69,12 @@ class TrainingSet:
 
     def in_shards_of(self, min_rows: int) -> DataFrame:
         """The rows, with small shards merged for a learner that has a high cost per task."""
-        return self.rows.coalesce(_n_shards(self.rows, self.counts.total, min_rows))
+        return self.rows.coalesce(_n_shards(self.counts.total, min_rows))
 
 
-def _n_shards(rows: DataFrame, n_rows: int, min_rows: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(MIN_SHARDS, min(cores, n_rows // min_rows), math.ceil(n_rows / MAX_SHARD_ROWS))
+def _n_shards(n_rows: int, min_rows: int) -> int:
+    small = min(SMALL_SHARDS, n_rows // min_rows)
+    return max(MIN_SHARDS, small, math.ceil(n_rows / MAX_SHARD_ROWS))
 
 
 def _in_shards(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
@@ -72,7 +84,7 @@ def _in_shards(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
     # Trees grow faster when rows that take similar paths follow each other.
     shuffled = (
         rows.withColumn("signs", F.expr("transform(features, x -> x > 0)"))
-        .repartition(_n_shards(rows, n_rows, MIN_SHARD_ROWS), key)
+        .repartition(_n_shards(n_rows, MIN_SHARD_ROWS), key)
         .sortWithinPartitions(LABEL, "signs", key)
     )
     return materialize(shuffled.drop("signs"))

@@ -25,7 +25,7 @@ from wearcast.columns import (
 )
 from wearcast.operators import resampling
 from wearcast.operators.preprocess import Preprocessor, with_features
-from wearcast.operators.splitting import SPLITS, set_sizes
+from wearcast.operators.splitting import SPLITS, ClassCounts, set_sizes
 from wearcast.runtime import concurrently, small_table, union_all
 from wearcast.sources.outputs import (
     begin_document,
@@ -46,17 +46,20 @@ class PreparedData(NamedTuple):
     preprocessor: Preprocessor
     train: DataFrame
     test: DataFrame
+    original_counts: ClassCounts
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, strategy: str) -> PreparedData:
         """The saved preprocessor, one rebalanced training set and the untouched test set."""
-        if not read_document(spark, f"{folder}/metadata.json")["n_test"]:
+        metadata = read_document(spark, f"{folder}/metadata.json")
+        if not metadata["n_test"]:
             raise ValueError(f"the prepared data in {folder} has no test rows")
         training_set = f"{folder}/{TRAINING_SETS_TABLE}/strategy={strategy}"
         return cls(
             Preprocessor.load(spark, folder),
             read_required(spark, training_set, f"the {strategy} training set"),
             read_required(spark, f"{folder}/{PROCESSED_TABLE}/split=test", "the test set"),
+            ClassCounts(*(metadata["class_balance"][label] for label in "01")),
         )
 
 
