@@ -6,6 +6,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from tests import samples
 from tests.support import (
@@ -22,21 +23,50 @@ from wearcast.catalog import JOBS
 from wearcast.models import spark_ml
 from wearcast.models.settings import MODEL_NAMES
 from wearcast.models.trained import TrainedModel
-from wearcast.plans import preparation, training
+from wearcast.plans import evaluation, preparation, training
 from wearcast.plans.prepared import feature_frame
 from wearcast.runtime import concurrently
 from wearcast.sources.tables import read_holdout
 
 
 @pytest.fixture(scope="module")
-def trained(spark, wearing_data, tmp_path_factory):
-    """The output folder of each model, fitted at the real settings."""
-    folders = {name: tmp_path_factory.mktemp(name) for name in MODEL_NAMES}
-    jobs = [partial(JOBS[f"train_{name}"], spark, wearing_data, folders[name]) for name in folders]
+def outputs(spark, wearing_data, medium_data, tmp_path_factory):
+    """Per data folder, the output folder of each model, fitted at the real settings."""
+    folders = {
+        data_dir: {name: tmp_path_factory.mktemp(name) for name in MODEL_NAMES}
+        for data_dir in (wearing_data, medium_data)
+    }
+    jobs = [
+        partial(JOBS[f"train_{name}"], spark, data_dir, folder)
+        for data_dir, by_model in folders.items()
+        for name, folder in by_model.items()
+    ]
     concurrently(spark, jobs)
     return folders
 
 
+@pytest.fixture(scope="module")
+def trained(outputs, wearing_data):
+    return outputs[wearing_data]
+
+
+@pytest.mark.parametrize("name", MODEL_NAMES)
+def test_model_reaches_its_floors_on_the_sample_tables(outputs, medium_data, name):
+    figures = figures_of(pd.read_parquet(outputs[medium_data][name] / "predictions"))
+    assert figures["f1"] >= 0.7 and figures["roc_auc"] >= 0.97
+
+
+@pytest.mark.parametrize(
+    ("name", "signal", "noise"), [("random_forest", 0.6, 0.05), ("gradient_boosting", 0.5, 0.1)]
+)
+def test_trees_rely_on_the_signs_of_wear(outputs, medium_data, name, signal, noise):
+    details = document(outputs[medium_data][name] / "model" / "model.json")
+    shares = pd.Series(details["impurity_importance"])
+    assert shares.sum() == pytest.approx(1) and shares.min() >= 0
+    assert shares.filter(regex="^(rul|vibration|temp)").sum() > signal
+    assert shares.filter(regex="^(pressure|ambient|machine_type|operating_mode)").max() < noise
+
+
 @pytest.mark.parametrize("name", MODEL_NAMES)
 def test_model_finds_the_failures_of_the_holdout(wearing_data, trained, name):
     scores = pd.read_parquet(trained[name] / "predictions")
@@ -97,6 +127,15 @@ def test_fit_ignores_order_and_layout(spark, wearing_data, rearranged_data):
     assert_same_rows(*(training.train_random_forest(spark, f, settings=QUICK) for f in folders))
 
 
+@pytest.mark.parametrize("name", ["random_forest", "neural_network"])
+def test_fit_ignores_the_number_of_cores(spark, medium_data, monkeypatch, name):
+    results = []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        results.append(JOBS[f"train_{name}"](spark, medium_data, settings=QUICK))
+    assert_same_rows(*results)
+
+
 @pytest.mark.parametrize("name", MODEL_NAMES)
 def test_a_history_without_failures_still_gives_probabilities(spark, tmp_path, name):
     readings = [samples.reading(n, rpm=100.0 * n) for n in range(12)]
@@ -153,9 +192,16 @@ def test_impurity_importance_points_at_the_deciding_sensor(spark, wearing_data):
     assert (ranked.is_top_ten == (ranked.importance_rank <= 10)).all()
 
 
-def test_cross_validation_shares_even_folds_and_reports_both_sides(spark, wearing_data, tmp_path):
-    settings = replace(QUICK, n_folds=3)
-    rows = frame(training.cross_validate_models(spark, wearing_data, tmp_path, settings=settings))
+@pytest.fixture(scope="module")
+def validated(spark, wearing_data, tmp_path_factory):
+    """The output folder and the result of a cross-validation in three folds."""
+    folder, settings = tmp_path_factory.mktemp("validated"), replace(QUICK, n_folds=3)
+    rows = training.cross_validate_models(spark, wearing_data, folder, settings=settings)
+    return folder, frame(rows)
+
+
+def test_cross_validation_shares_even_folds_and_reports_both_sides(wearing_data, validated):
+    folder, rows = validated
     n_healthy = (source(wearing_data).failure_within_24h == 0).sum()
     assert len(rows) == 4 * 3 * 2 and rows.roc_auc.min() > 0.9
     both_sides = rows.groupby(["model_name", "fold"])[["n_rows", "n_failing"]].sum()
@@ -163,9 +209,25 @@ def test_cross_validation_shares_even_folds_and_reports_both_sides(spark, wearin
 
     validation = rows[rows.side == "validation"]
     assert np.ptp(validation.n_rows) <= 1 and np.ptp(validation.n_failing) <= 1
-    saved = pd.read_parquet(tmp_path / "validation_probabilities")
+    saved = source(folder, "cv_scores").rename(columns={"failure_within_24h": "label"})
     assert_figures_agree(validation, saved, "model_name", "fold")
-    assert set(saved.groupby(["reading_id", "draw", "fold"], dropna=False).size()) == {4}
+    assert set(saved.groupby(["sample_id", "fold"]).size()) == {4}
+    assert saved.sample_id.nunique() == 2 * n_healthy
+
+
+def test_stability_of_a_saved_run_agrees_with_its_folds_and_its_scores(spark, validated):
+    folder, rows = validated
+    report = training.cv_stability_report(spark, "no data is read", validation_dir=folder)
+    assert report.count() == 4 * 5
+    by_side = rows.sort_values("fold").groupby(["model_name", "side"])
+    for row in report.collect():
+        values = by_side.get_group((row.model_name, "validation"))[row.metric]
+        gap = by_side.get_group((row.model_name, "train"))[row.metric].mean() - values.mean()
+        assert row.fold_values == values.tolist()
+        assert (row.std, row.overfit_gap) == pytest.approx((values.std(ddof=0), gap))
+    boxes = evaluation.cv_box_stats(spark, folder)
+    of_boxes = report.join(boxes, ["model_name", "metric"], "left_semi").select(boxes.columns)
+    assert_same_rows(of_boxes, boxes)
 
 
 def test_out_of_fold_scores_owe_nothing_to_their_own_fold(spark, wearing_data, tmp_path):

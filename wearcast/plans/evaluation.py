@@ -1,4 +1,8 @@
-"""Jobs that judge and compare models from their logged scores."""
+"""Jobs that judge and compare models from their logged scores.
+
+Training runs log their scores in the same tables, so the output folder of ``cross_validate_models``
+or ``train_and_select_model`` can be given as the data folder.
+"""
 
 from __future__ import annotations
 

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wearcast.columns import LABEL, SENSORS, TARGET
-from wearcast.sources.outputs import escape_pattern, require
+from wearcast.sources.outputs import escape_pattern, require, write_table
 
 # A reading as the plant sends it, before it is given a reading_id.
 READING_FIELDS = {
@@ -98,3 +99,13 @@ def read_score_log(spark: SparkSession, data_dir: str, name: str = "model_scores
     """``model_scores`` or ``cv_scores``, without the rows where scoring failed."""
     log = read_table(spark, data_dir, name).withColumnRenamed(TARGET, LABEL)
     return log.where(F.isnotnull("probability") & ~F.isnan("probability"))
+
+
+def write_score_log(scores: DataFrame, folder: str, name: str) -> DataFrame:
+    """Save scores as ``model_scores`` or ``cv_scores``, so that evaluation jobs can read ``folder``.
+
+    Returns them as ``read_score_log`` does.
+    """
+    columns = StructType.fromDDL(SCHEMAS[name]).names
+    write_table(scores.withColumnRenamed(LABEL, TARGET).select(columns), table_path(folder, name))
+    return read_score_log(scores.sparkSession, folder, name)
