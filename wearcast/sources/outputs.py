@@ -70,19 +70,25 @@ def begin_document(spark: SparkSession, path: str) -> None:
     _write_text(spark, path, "")
 
 
-def read_document(spark: SparkSession, path: str) -> Any:
-    """Load a file saved by ``write_document``."""
-    require(spark, path, "saved document")
+def read_bytes(spark: SparkSession, path: str, what: str, limit: int = 2**31 - 1) -> bytes:
+    """A small file's content, or its first ``limit`` bytes."""
+    require(spark, path, what)
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
-    except ValueError as error:
-        raise MissingArtifactError(f"{path} is only half written") from error
+        return bytes(stream.readNBytes(limit))
     finally:
         stream.close()
 
 
+def read_document(spark: SparkSession, path: str) -> Any:
+    """Load a file saved by ``write_document``."""
+    try:
+        return json.loads(read_bytes(spark, path, "saved document"))
+    except ValueError as error:
+        raise MissingArtifactError(f"{path} is only half written") from error
+
+
 def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at ``path`` and return it as stored, so later steps don't recompute it."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
