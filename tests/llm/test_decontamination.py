@@ -1,4 +1,4 @@
-"""Benchmark overlap against a look-up of every run of words. The items are made up for the tests."""
+"""Benchmark overlap against a look-up of every run of words. The items are made up for it."""
 
 import re
 from collections import Counter, defaultdict
@@ -43,7 +43,8 @@ def _by_look_up(rows, items) -> Counter:
                     hit.update(range(at, at + size))
                     found.update(map(str, ids - {None}))
         contaminated = bool(hit) and 20 * len(hit) >= len(words)
-        expected[doc_id, len(words), len(hit), runs_of(hit), tuple(sorted(found)), contaminated] += 1
+        item_ids = tuple(sorted(found))
+        expected[doc_id, len(words), len(hit), runs_of(hit), item_ids, contaminated] += 1
     return expected
 
 
@@ -57,9 +58,9 @@ def test_odd_rows_are_hit_by_odd_items(spark, odd_docs, odd_rows):
     assert {row[4] for row in expected} == {(), ("10", "9"), ("2",), ("3",), ("4",), ("5",)}
 
 
-@pytest.mark.parametrize("filter_cells", [decontamination.FILTER_CELLS, 1])
+@pytest.mark.parametrize("filter_cells", [decontamination.MAX_FILTER_CELLS, 1])
 def test_limits_hold_even_if_the_filter_lets_everything_pass(spark, monkeypatch, filter_cells):
-    monkeypatch.setattr(decontamination, "FILTER_CELLS", filter_cells)
+    monkeypatch.setattr(decontamination, "MAX_FILTER_CELLS", filter_cells)
     words = QUESTION.split()
     texts = [
         words[:12],

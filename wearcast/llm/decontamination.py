@@ -6,8 +6,8 @@ single token: the window's rarest shingle. Documents are joined on those tokens
 position rule out the candidates that have no room for the window, and the rest are compared with
 it word by word.
 
-The benchmark stays on the cluster at any size. Only a bit filter of fixed size is broadcast, which
-keeps shingles that no item has out of the shuffles.
+The benchmark stays on the cluster at any size. Only a bit filter of bounded size is broadcast,
+which keeps shingles that no item has out of the shuffles.
 """
 
 from __future__ import annotations
@@ -31,8 +31,9 @@ WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
 CONTAMINATED_PERCENT = 5
 
-# The filter has this many cells of 64 bits, and a shingle sets two bits in one of them.
-FILTER_CELLS = 2**19
+# The filter has cells of 64 bits, and a shingle sets two bits in one of them.
+CELLS_PER_SHINGLE = 8
+MAX_FILTER_CELLS = 2**22
 
 _ALPHABET = alphabet(bytes(byte for byte in range(128) if not chr(byte).isalnum()), lower_case=True)
 _CANDIDATES_SCHEMA = (
@@ -62,17 +63,15 @@ class _ShingleFilter(NamedTuple):
 
 
 def _broadcast_filter(shingles: DataFrame) -> Broadcast:
+    outline = shingles.agg(F.approx_count_distinct("shingle"), F.collect_set("shingle_size"))
+    n_shingles, sizes = outline.first()
+    cells = np.zeros(min(1 << (CELLS_PER_SHINGLE * n_shingles).bit_length(), MAX_FILTER_CELLS), int)
     occupied = (
-        shingles.groupBy(F.expr(f"shiftright(shingle, 12) & {FILTER_CELLS - 1} AS cell"))
-        .agg(
-            F.expr("bit_or((1L << int(shingle & 63)) | (1L << int(shingle >> 6 & 63))) AS bits"),
-            F.collect_set("shingle_size").alias("sizes"),
-        )
+        shingles.groupBy(F.expr(f"shiftright(shingle, 12) & {len(cells) - 1} AS cell"))
+        .agg(F.expr("bit_or((1L << int(shingle & 63)) | (1L << int(shingle >> 6 & 63))) AS bits"))
         .toArrow()
     )
-    cells = np.zeros(FILTER_CELLS, np.int64)
     cells[occupied["cell"].to_numpy()] = occupied["bits"].to_numpy()
-    sizes = occupied["sizes"].combine_chunks().flatten().unique().to_pylist()
     return shingles.sparkSession.sparkContext.broadcast(_ShingleFilter(cells, sizes))
 
 
@@ -211,8 +210,9 @@ def benchmark_overlap(
     search = partial(_find_candidates, wanted=_broadcast_filter(prefixes), window=window_words)
     scanned = materialize(texts.mapInArrow(search, _CANDIDATES_SCHEMA))
     occurrences = materialize(_occurrences(scanned, prefixes))
+    owners = windows.select("passage", "item_id").distinct()
     named = (
-        join_spread(occurrences, windows.select("passage", "item_id").distinct(), ["passage"], ROW_KEY)
+        join_spread(occurrences, owners, ["passage"], ROW_KEY)
         .groupBy(ROW_KEY)
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
