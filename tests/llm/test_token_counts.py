@@ -72,7 +72,8 @@ def test_stored_trees_follow_a_log_and_little_is_encoded_again(spark, vocabulary
 
 def test_a_tree_of_another_text_is_built_anew(spark, vocabulary):
     counted = count_tokens(documents(spark, [(1, "short")]), vocabulary)
-    stale = attach_edits(counted.withColumn("text", F.lit("a b c d")), small_table(spark, [], EDIT_LOG))
+    changed = counted.withColumn("text", F.lit("a b c d"))
+    stale = attach_edits(changed, small_table(spark, [], EDIT_LOG))
     assert bag(apply_edits(stale, vocabulary), "n_tokens", "n_encoded") == {(4, 7): 1}
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from wearcast.llm.documents import passed_on, whole_text
 from wearcast.llm.token_tree import Segmenter, TokenTree
 from wearcast.llm.words import text_portions
-from wearcast.sources.outputs import escape_pattern
+from wearcast.sources.outputs import read_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 MAX_VOCABULARY_BYTES = 32 * 2**20
@@ -53,11 +52,10 @@ class Vocabulary:
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast[Vocabulary]:
     """Broadcast a ``.tiktoken`` rank file; by default the one in the folder ``TOKENIZER_DIR``."""
     path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_VOCABULARY}"
-    files = spark.read.format("binaryFile").load(escape_pattern(path))
-    found = files.where(F.col("length") <= MAX_VOCABULARY_BYTES).select("content").first()
-    if found is None:
+    content = read_bytes(spark, path, "the vocabulary", MAX_VOCABULARY_BYTES + 1)
+    if len(content) > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is not a rank file of at most {MAX_VOCABULARY_BYTES} bytes")
-    entries = map(bytes.split, bytes(found.content).splitlines())
+    entries = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
     return spark.sparkContext.broadcast(Vocabulary(ranks))
 
@@ -84,7 +82,7 @@ def count_tokens(
 
 
 def attach_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
-    """Add the column ``edits`` from a log of ``doc_id``, ``step``, ``start``, ``end``, ``inserted``.
+    """Add ``edits`` from a log of ``doc_id``, ``step``, ``start``, ``end``, ``inserted``.
 
     A document's edits are ordered by step, then by place. Those without a document are ignored.
     """
