@@ -33,7 +33,7 @@ def _slot_by_slot(shares: list[int], n_slots: int) -> list[int]:
     weights = {lane: Fraction(share, sum(shares)) for lane, share in enumerate(shares) if share}
     order = []
     for slot in range(n_slots):
-        released = [lane for lane, w in weights.items() if math.floor(order.count(lane) / w) <= slot]
+        released = [n for n, w in weights.items() if math.floor(order.count(n) / w) <= slot]
         order.append(min(released, key=lambda n: math.ceil((order.count(n) + 1) / weights[n])))
     return order
 

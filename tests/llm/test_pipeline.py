@@ -9,7 +9,8 @@ from wearcast.runtime import small_table
 
 SCHEMA = "doc_id bigint, text string, source string"
 ITEM = prose(9000, 40)
-CLEAN = [(n, prose(n, 60 + n % 150), ["web", "web", "web", "books", None][n % 5]) for n in range(300)]
+SOURCES = ["web", "web", "web", "books", None]
+CLEAN = [(n, prose(n, 60 + n % 150), SOURCES[n % 5]) for n in range(300)]
 JUNK = [(n, junk(n), "web") for n in range(1000, 1060)] + [(1100, None, "web"), (1101, "", None)]
 COPIES = [CLEAN[7], (2000, CLEAN[8][1], "books"), (2001, CLEAN[9][1].replace("th", "Th", 1), "web")]
 LEAKS = [(3000, f"{prose(3000, 80)} {ITEM}", "books")]

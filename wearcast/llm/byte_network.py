@@ -19,7 +19,8 @@ LEARNING_RATE = 0.02
 
 _SPAN = max(FILTER_WIDTHS) * EMBEDDING_SIZE
 # All filters share one matrix. A narrow one has zeros for the bytes beyond its width.
-_WITHIN_WIDTH = np.arange(_SPAN)[:, None] < np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH) * EMBEDDING_SIZE
+_WIDTHS = np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)
+_WITHIN_WIDTH = np.arange(_SPAN)[:, None] < _WIDTHS * EMBEDDING_SIZE
 
 
 class ByteNetwork(NamedTuple):

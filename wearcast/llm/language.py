@@ -32,7 +32,7 @@ _IN_LETTER = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)]
 
 
 class LanguageModel(NamedTuple):
-    """The ``languages`` that the classes of a ``network`` stand for; none if nothing was learned."""
+    """The ``languages`` that the classes of a ``network`` stand for; none if it is untrained."""
 
     languages: list[str]
     network: ByteNetwork | None
@@ -62,7 +62,8 @@ def _training_windows(labelled: DataFrame, max_docs: int, seed: int) -> pa.Table
         known.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")
         .select("doc_id", F.col("lang").cast("string"), F.col("text").cast("binary").alias("body"))
         .withColumn("draw", F.explode(F.lit(list(range(WINDOWS_PER_TRAINING_DOC)))))
-        .select("doc_id", "draw", "lang", F.substring("body", start + 1, WINDOW_BYTES).alias("bytes"))
+        .withColumn("bytes", F.substring("body", start + 1, WINDOW_BYTES))
+        .drop("body")
         .where("length(bytes) > 0")
         .orderBy("doc_id", "draw", "lang", "bytes")
         .limit(max_docs * WINDOWS_PER_TRAINING_DOC)
@@ -93,7 +94,8 @@ def _probabilities(texts: pa.Array, network: ByteNetwork) -> np.ndarray:
     windows, first = np.vstack(per_text), np.cumsum([0, *map(len, per_text[:-1])])
     letters = np.count_nonzero(_IN_LETTER[windows], axis=1)[:, None]
     evidence = np.add.reduceat(network.log_probabilities(windows) * letters, first)
-    likelihood = np.exp((evidence - evidence.max(axis=1)[:, None]) / np.add.reduceat(letters, first))
+    mean = evidence / np.add.reduceat(letters, first)
+    likelihood = np.exp(mean - mean.max(axis=1, keepdims=True))
     return likelihood / likelihood.sum(axis=1, keepdims=True)
 
 
