@@ -14,7 +14,7 @@ from wearcast.llm.documents import one_row_each, passed_on, read_corpus_table, w
 from wearcast.llm.mixing import levelled_weights, mix_sources
 from wearcast.llm.quality import classify_quality
 from wearcast.llm.queries import quality_ranker
-from wearcast.llm.sharding import assign_shards
+from wearcast.llm.sharding import assign_shards, write_shards
 from wearcast.llm.simhash import near_duplicates
 from wearcast.runtime import output_folder, use_all_cores
 from wearcast.sources.outputs import read_like
@@ -44,7 +44,7 @@ def level_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the documents into shards of nearly equal bytes."""
+    """Shuffle the documents into shards of nearly equal bytes, each a fair sample of the mix."""
     return assign_shards(docs)
 
 
@@ -61,12 +61,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's documents, and return the sharded ones.
 
     Each stage is saved as a new table in ``output_dir``, by default in the shared folder, and the
-    next one reads it from there. A lost executor thus never costs more than part of one stage.
+    next one reads it from there. A lost executor thus never costs more than part of one stage. The
+    last table has a folder per shard.
     """
     folder = output_folder(spark, output_dir, "corpus_pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         kept = stage(spark, docs, sf_dir)
-        kept.write.parquet(f"{folder}/{name}")
+        if stage is shard:
+            write_shards(kept, f"{folder}/{name}")
+        else:
+            kept.write.parquet(f"{folder}/{name}")
         docs = read_like(kept, f"{folder}/{name}")
     return docs
