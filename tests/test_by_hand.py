@@ -34,7 +34,11 @@ FOUND_IN_FOLD = {1: 3, 2: 4, 3: 0, 4: 3, 5: 4}
 VIBRATION = "sensor = 'vibration_rms'"
 CASES = [
     ("describe_sensors", VIBRATION, {"n": 8, "mean": 7.5, "q1": 2.75, "median": 4.5, "q3": 6.5}),
-    ("category_value_counts", "category = 'Press'", {"n": 5, "share_pct": 500 / 9, "count_rank": 1}),
+    (
+        "category_value_counts",
+        "category = 'Press'",
+        {"n": 5, "share_pct": 500 / 9, "count_rank": 1},
+    ),
     ("earliest_readings", "reading_id < 2", {"reading_id": 1}),
     ("leakage_purity_scan", "column_name = 'machine_type'", {"n_pure_rows": 4, "leaks": False}),
     ("failure_rate_by_type", "machine_type = 'Press'", {"failure_pct": 80, "rate_rank": 2}),
@@ -72,23 +76,35 @@ CASES = [
         f"{VIBRATION} AND label = 1 AND bin = 4",
         {"bin_start": 8, "n": 1, "density": 2 / 3},
     ),
-    ("key_sensor_histograms", f"{VIBRATION} AND label = 0 AND bin = 29", {"bin_width": 4 / 30, "n": 1}),
+    (
+        "key_sensor_histograms",
+        f"{VIBRATION} AND label = 0 AND bin = 29",
+        {"bin_width": 4 / 30, "n": 1},
+    ),
     ("scaling_histograms", f"{VIBRATION} AND stage = 'scaled' AND bin = 4", {"n": 2}),
     ("outlier_histograms", f"{VIBRATION} AND is_outlier AND n > 0", {"bin": 10, "bin_start": 31}),
     ("split_report", "split = 'test'", {"n_readings": 2, "n_failing": 1}),
     ("fit_preprocessor", "slot = 0", {"fill_value": 4.5, "center": 64.5 / 9}),
     ("threshold_metrics", "setting = 'production'", {"tp": 3, "fp": 3, "tn": 1, "f1": 2 / 3}),
-    ("per_class_report", "entry = 'macro_avg'", {"recall": 17 / 24, "support": 7, "accuracy": 5 / 7}),
+    (
+        "per_class_report",
+        "entry = 'macro_avg'",
+        {"recall": 17 / 24, "support": 7, "accuracy": 5 / 7},
+    ),
     ("decision_thresholds", "policy = 'best_f1'", {"threshold": 0.21, "f1": 6 / 7}),
     ("decision_thresholds", "policy = 'recall_highest'", {"threshold": 0.3, "fell_back": False}),
     ("cv_metric_summary", "metric = 'recall'", {"mean": 0.7, "std": math.sqrt(0.135)}),
-    ("cv_box_stats", "metric = 'recall'", {"q1": 0.75, "q3": 1, "whisker_low": 0.75, "n_fliers": 1}),
+    (
+        "cv_box_stats",
+        "metric = 'recall'",
+        {"q1": 0.75, "q3": 1, "whisker_low": 0.75, "n_fliers": 1},
+    ),
     ("fleet_risk_ranking", "priority = 1", {"reading_id": 6, "probability_failure": 0.2829}),
     ("monthly_model_quality", "month = '2024-01'", {"tp": 1, "fp": 2, "fn": 0, "tn": 3}),
     (
         "train_serve_skew",
-        "true",
-        {"training_probability": 0.0409025, "serving_probability": 0.2828925, "prediction_flips": True},
+        "prediction_flips",
+        {"training_probability": 0.0409025, "serving_probability": 0.2828925},
     ),
 ]
 

@@ -116,19 +116,22 @@ def test_episodes_end_at_a_healthy_reading_a_long_gap_or_another_machine(spark,
     timeline += [(1, 50, 1, 5), (2, 50, 1, 5), *[(3, 0, 1, 50)] * 30]
     start = datetime(2024, 9, 7)
     readings = [
-        samples.reading(n, label, machine_id=machine, ts=start + timedelta(hours=at), rul_hours=life)
-        for n, (machine, at, label, life) in enumerate(timeline)
+        samples.reading(n, label, machine_id=machine, ts=start + timedelta(hours=h), rul_hours=life)
+        for n, (machine, h, label, life) in enumerate(timeline)
     ]
     data_dir = samples.write_tables(tmp_path, readings=readings, **samples.SERVED_MODEL)
     episodes = monitoring.failure_episode_detection(session, data_dir).sort("first_reading_id")
     found = episodes.select("first_reading_id", "n_readings", "n_alarms", "warning_hours").collect()
     assert found == [(0, 3, 1, 24), (3, 1, 0, None), (5, 1, 1, 0), (6, 1, 1, 0), (7, 30, 0, None)]
-    assert not frame(monitoring.failure_episode_detection(spark, data_dir, threshold=0)).is_missed.any()
+    always_warned = monitoring.failure_episode_detection(spark, data_dir, threshold=0)
+    assert not frame(always_warned).is_missed.any()
 
 
 def test_drift_of_two_months_worked_out_by_hand(spark, tmp_path):
-    speeds = [100, 200, 300, 400, None]
-    readings = [samples.reading(n, rpm=v, machine_type="CNC" if n else "Pump") for n, v in enumerate(speeds)]
+    readings = [
+        samples.reading(n, rpm=rpm, machine_type="CNC" if n else "Pump")
+        for n, rpm in enumerate([100, 200, 300, 400, None])
+    ]
     sent = [(1, 400), (1, 500), (1, None), (2, 50), (2, 200), (3, -1)]
     calls = [(n, datetime(2025, m, 1), 1, samples.payload(rpm=v)) for n, (m, v) in enumerate(sent)]
     data_dir = samples.write_tables(tmp_path, readings=readings, predict_requests=calls + calls[:1])
@@ -136,7 +139,8 @@ def test_drift_of_two_months_worked_out_by_hand(spark, tmp_path):
     assert len(rows) == 2 * 13
     assert rows.loc["2025-01", "rpm"].tolist() == pytest.approx([5, 3, 20, 100 / 3, 0.75])
     assert rows.loc["2025-02", "rpm"].tolist() == pytest.approx([5, 2, 20, 0, 0.5])
-    assert rows.distance["2025-02"][["machine_type", "rul_hours"]].tolist() == pytest.approx([0.8, 0])
+    february = rows.distance["2025-02"]
+    assert (february.machine_type, february.rul_hours) == pytest.approx((0.8, 0))
 
 
 def test_alert_counts_add_up_to_the_alerts(spark, awkward_data, tmp_path):

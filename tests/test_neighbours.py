@@ -44,7 +44,7 @@ def test_search_stays_exact_when_regions_are_too_large_for_one_task(spark, monke
 def _visits_per_point(spark, n_points: int, width: int, effort):
     points = to_vectors(np.random.default_rng(7).random((n_points, width)))
     rows = spark.createDataFrame(pa.table({"id": range(n_points), "features": points}))
-    visits = frame(neighbours._visits(rows, n_points, width, 5, effort).select("id", "cell", "home"))
+    visits = frame(neighbours._visits(rows, n_points, width, 5, effort))
     assert (visits.cell == visits.home).groupby(visits.cell).sum().max() <= neighbours.MAX_CELL_ROWS
     return visits.id.value_counts()
 

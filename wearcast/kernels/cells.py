@@ -22,7 +22,7 @@ SLACK = 1e-10
 
 
 class Effort(NamedTuple):
-    """The share of its radius that a point searches, and in how many boxes at most; None for all."""
+    """The share of its radius that a point searches, and in how many boxes; None for all."""
 
     reach: float
     max_boxes: int | None
@@ -210,7 +210,7 @@ def search_at_home(
     """Search each cell for its own residents, and address them to the regions in reach.
 
     A resident's row has what was found at home and no ``radius``. A visitor's row has the radius
-    within which a better neighbour would have to lie. A region goes by the number of its first cell.
+    within which a better neighbour would have to lie. A region has the number of its first cell.
     """
     numbers, is_divided, low, high = regions.value
     for home, pieces in _cells(batches):

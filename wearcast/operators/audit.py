@@ -57,7 +57,7 @@ def missing_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def missing_values(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Those columns of ``types`` that have gaps, worst first, flagged above ``MISSING_LIMIT_PCT``."""
+    """The columns of ``types`` with gaps, worst first, flagged above ``MISSING_LIMIT_PCT``."""
     data_types = F.create_map(*(F.lit(text) for pair in types.items() for text in pair))
     return (
         missing_counts(df, list(types))

@@ -35,7 +35,7 @@ def _value_counts(both_sides: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _numeric_distances(both_sides: DataFrame) -> DataFrame:
-    """Between two values of a month its share stands still, so the gap peaks at or just below one."""
+    """A month's share stands still between its values, so the gap peaks at or just below one."""
     counts = in_ranges(_value_counts(both_sides, NUMERIC_FEATURES), "feature", "value")
     live = materialize(
         running_totals(counts, ["feature"], ["value"], {"train": "in_train"}).select(

@@ -203,10 +203,11 @@ def _with_doubt(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
     first_tp, if_mixed = "(tp - failing + 1)", "failing * if(lowest < highest"
     roc_error = f"try_divide({if_mixed}, healthy / 2, 0), double(all_failing) * all_healthy)"
     pr_error = "try_divide((best - worst) / 2, all_failing)"
+    best = f"{if_mixed}, tp / greatest(tp + fp - healthy, 1), tp / (tp + fp))"
+    worst = f"{if_mixed}, {first_tp} / ({first_tp} + fp), tp / (tp + fp))"
     return (
         bins.withColumns({name: F.sum(rows).over(window) for name, (rows, window) in sums.items()})
-        .withColumn("best", F.expr(f"{if_mixed}, tp / greatest(tp + fp - healthy, 1), tp / (tp + fp))"))
-        .withColumn("worst", F.expr(f"{if_mixed}, {first_tp} / ({first_tp} + fp), tp / (tp + fp))"))
+        .withColumns({"best": F.expr(best), "worst": F.expr(worst)})
         .withColumn("roc_doubt", F.expr(f"coalesce({roc_error}, 0) / {ROC_AUC_TOLERANCE}D"))
         .withColumn("pr_doubt", F.expr(f"coalesce({pr_error}, 0) / {PR_AUC_TOLERANCE}D"))
     )

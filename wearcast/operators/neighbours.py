@@ -75,7 +75,8 @@ def nearest_neighbours(
         result = small_table(df.sparkSession, [], _RESULT_SCHEMA)
     else:
         # Its own box and k others hold k neighbours for any point.
-        effort = EXACT if exact else APPROXIMATE._replace(max_boxes=max(APPROXIMATE.max_boxes, k + 1))
+        max_boxes = max(APPROXIMATE.max_boxes, k + 1)
+        effort = EXACT if exact else APPROXIMATE._replace(max_boxes=max_boxes)
         result = _search(thinned.drop("copy_no"), n_points, width, k, effort)
     if n_crowded:
         surplus = _neighbours_of_surplus_copies(points, thinned, k, n_crowded, width)
@@ -103,7 +104,7 @@ def _bounding_boxes(residents: DataFrame, width: int) -> DataFrame:
 
 
 def _in_shares(rows: DataFrame, guide: DataFrame, full: DataFrame, step: Callable) -> DataFrame:
-    """Apply ``step`` to task-sized shares of each ``full`` region, each with all of its ``guide``."""
+    """Apply ``step`` to task-sized shares of each ``full`` region, beside all of its ``guide``."""
     n_shares = F.ceil(F.col("n_rows") * 8 / MAX_CELL_ROWS).cast("int")
 
     def dealt(df: DataFrame, share: Column) -> DataFrame:
@@ -138,7 +139,8 @@ def _visits(points: DataFrame, n_points: int, width: int, k: int, effort: Effort
     numbers, sizes = regions["cell"].to_numpy(), regions["n_rows"].to_numpy()
     is_full = sizes > MAX_CELL_ROWS
     outline = (numbers, is_full, to_matrix(regions["low"]), to_matrix(regions["high"]))
-    search = partial(search_at_home, regions=spark.sparkContext.broadcast(outline), k=k, effort=effort)
+    shared = spark.sparkContext.broadcast(outline)
+    search = partial(search_at_home, regions=shared, k=k, effort=effort)
     if not is_full.any():
         return _by_cell(residents, n_points).mapInArrow(search, _VISIT_SCHEMA)
 
@@ -150,7 +152,8 @@ def _visits(points: DataFrame, n_points: int, width: int, k: int, effort: Effort
     )
     goes_on = F.isnotnull("radius") & F.col("cell").isin(numbers[is_full].tolist())
     forward = partial(forward_to_cells, effort=effort)
-    return visits.where(~goes_on).unionByName(_in_shares(visits.where(goes_on), boxes, full, forward))
+    forwarded = _in_shares(visits.where(goes_on), boxes, full, forward)
+    return visits.where(~goes_on).unionByName(forwarded)
 
 
 def _search(points: DataFrame, n_points: int, width: int, k: int, effort: Effort) -> DataFrame:

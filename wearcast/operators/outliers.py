@@ -74,7 +74,8 @@ def outlier_report(sensors: Summarised, sides: DataFrame, n_rows: int) -> DataFr
 def outlier_histograms(sensors: Summarised, sides: DataFrame) -> DataFrame:
     """One histogram of each sensor's ordinary values and a coarser one of its outliers."""
     expressions, bins, ranges = {}, {}, {}
-    limits = sides.join(sensors.table, "series").select("sensor", *FENCES, "inlier_range", "outlier_range")
+    known = sides.join(sensors.table, "series")
+    limits = known.select("sensor", *FENCES, "inlier_range", "outlier_range")
     for sensor, low, high, inside, outside in limits.collect():
         value = F.col(sensor)
         expressions[sensor, False] = F.when(value.between(low, high), value)

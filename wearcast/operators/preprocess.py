@@ -143,9 +143,9 @@ def impute(df: DataFrame, train: DataFrame) -> DataFrame:
     """Only fill the gaps of ``df``, with the medians and the commonest levels of ``train``."""
     commonest = F.expr("min_by(level, struct(-n, level))")
     modes = _level_counts(train).where("level IS NOT NULL").groupBy("column").agg(commonest)
+    numbers = by_sensor(train, NUMERIC_FEATURES)
     medians, levels = concurrently(
-        train.sparkSession,
-        [lambda: OrderStatistics(by_sensor(train, NUMERIC_FEATURES)).quantiles([0.5]), modes.collect],
+        train.sparkSession, [lambda: OrderStatistics(numbers).quantiles([0.5]), modes.collect]
     )
     fills = {name: medians.get((name,), [0.0])[0] for name in NUMERIC_FEATURES} | dict(levels)
     return df.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in fills.items()})

@@ -1,7 +1,7 @@
 """Failure rates by group and over time.
 
 All of these are counts, which Spark combines on the map side: a machine or type that holds most of
-the rows still sends one row per task to the shuffle. All take a ``daily_tally`` as well as readings.
+the rows still sends one row per task to the shuffle. All take readings or a ``daily_tally``.
 """
 
 from __future__ import annotations

@@ -115,7 +115,7 @@ def scatter_sample(
     size: int = SCATTER_POINTS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """The ``size`` readings with the lowest random lots per sensor plane, or all if there are fewer.
+    """The ``size`` readings with the lowest random lots per sensor plane; all if fewer.
 
     The plane's count in ``moments`` tells how low such a lot must be. The filter allows for twelve
     standard deviations more, so only a little over ``size`` rows per plane are shuffled and ranked.

@@ -13,9 +13,11 @@ _ROWS = "tallied_rows"
 
 
 def daily_tally(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per ``keys`` and day, which stands in for ``ts``: its rows, and the values of other columns."""
-    present = (F.count(name).alias(f"tallied_{name}") for name in readings.drop("ts", *keys).columns)
-    return readings.groupBy(*keys, day_of("ts").alias("ts")).agg(F.count("*").alias(_ROWS), *present)
+    """Per ``keys`` and day, which stands in for ``ts``: its rows and the non-null values."""
+    others = readings.drop("ts", *keys).columns
+    present = (F.count(name).alias(f"tallied_{name}") for name in others)
+    days = readings.groupBy(*keys, day_of("ts").alias("ts"))
+    return days.agg(F.count("*").alias(_ROWS), *present)
 
 
 def row_weight(df: DataFrame) -> Column:

@@ -115,7 +115,8 @@ _BOTH_SIDES = f"""(
 INPUT_DRIFT_REPORT = f"""
     WITH sides AS MATERIALIZED {_BOTH_SIDES},
     cells AS (
-        SELECT month, sensor AS feature, v, NULL AS level FROM {stacked("sides", FEATURE_NAMES, "month")}
+        SELECT month, sensor AS feature, v, NULL AS level
+        FROM {stacked("sides", FEATURE_NAMES, "month")}
         UNION ALL SELECT month, 'machine_type', NULL, machine_type FROM sides
         UNION ALL SELECT month, 'operating_mode', NULL, operating_mode FROM sides),
     counted AS (

@@ -102,7 +102,7 @@ def read_score_log(spark: SparkSession, data_dir: str, name: str = "model_scores
 
 
 def write_score_log(scores: DataFrame, folder: str, name: str) -> DataFrame:
-    """Save scores as ``model_scores`` or ``cv_scores``, so that evaluation jobs can read ``folder``.
+    """Save scores as ``model_scores`` or ``cv_scores``, where evaluation jobs look for them.
 
     Returns them as ``read_score_log`` does.
     """
