@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.common import array_literal
 from wearcast.llm.documents import passed_on, shuffle_partitions, whole_text
-from wearcast.runtime import materialize
+from wearcast.runtime import cached
 
 N_SHARDS = 24
 TOLERANCE = 0.002
@@ -153,8 +153,8 @@ def assign_shards(
         raise ValueError("there must be at least one shard")
     size = (F.octet_length(whole_text()).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size")
     key = _sort_key(order or [F.xxhash64(whole_text()), "doc_id"]).alias("key")
-    sizes = materialize(docs.select(key, size))
-    first_keys, shards, first_slots = zip(*_pieces(sizes, n_shards, tolerance))
+    with cached(docs.select(key, size)) as sizes:
+        first_keys, shards, first_slots = zip(*_pieces(sizes, n_shards, tolerance))
     place = F.row_number().over(Window.partitionBy("piece").orderBy("key")) - 1
     return (
         docs.select(passed_on(docs, "size", "shard", "slot"), key, size)
