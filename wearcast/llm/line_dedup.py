@@ -56,9 +56,9 @@ def _chunks_that_stay(
     chunks: DataFrame, identity: Column, keep_first: bool, name: str
 ) -> DataFrame:
     """Per document, as ``name``, the first lines of chunks that are alone, or first, of a kind."""
-    kinds = chunks.groupBy(identity).agg(
-        F.count("*").alias("n"), F.min(F.struct(*ROW_KEY, "first_line")).alias("earliest")
-    )
+    # With doc_id in use here too, both joins want the same columns and share one shuffle of texts.
+    earliest = F.min(F.struct(*ROW_KEY, "first_line", "doc_id"))
+    kinds = chunks.groupBy(identity).agg(F.count("*").alias("n"), earliest.alias("earliest"))
     return (
         (kinds if keep_first else kinds.where("n = 1"))
         .select("earliest.*")
@@ -71,7 +71,7 @@ def _chunks_that_stay(
 def _split_off(chunked: DataFrame, min_lines: int, *staying: str) -> DataFrame:
     """Part ``chunks`` into ``kept`` (too short, or listed in a ``staying`` array) and ``rest``."""
     listed = ", ".join(f"coalesce({name}, array())" for name in staying)
-    # Sorted together, the first line of a listed chunk stands twice; this avoids a search per chunk.
+    # Sorted together, the first line of a listed chunk stands twice; that spares a search for each.
     merged = F.expr(f"sort_array(concat(chunks.first_line, {listed}))")
     flags = (
         "array_compact(transform(merged, (line, i) -> "
@@ -110,13 +110,13 @@ def remove_repeated_lines(
         raise ValueError("all numbers of lines must be at least 1")
     texts, cut = keyed_texts(docs), (rolling_lines, mean_lines)
 
-    chunks = _with_chunks(texts, *cut).select(*ROW_KEY, F.inline("chunks"))
+    chunks = _with_chunks(texts, *cut).select(*ROW_KEY, "doc_id", F.inline("chunks"))
     long_enough = chunks.where(F.col("n_lines") >= min_lines)
     by_hash = _chunks_that_stay(long_enough, _chunk_hash(), False, "by_hash")
     hashed = texts.join(by_hash, ROW_KEY, "left")
 
     suspects = _split_off(_with_chunks(hashed, *cut), min_lines, "by_hash")
-    candidates = suspects.select(*ROW_KEY, F.inline("rest"))
+    candidates = suspects.select(*ROW_KEY, "doc_id", F.inline("rest"))
     by_bytes = _chunks_that_stay(candidates, F.col("text"), keep_first, "by_bytes")
     compared = hashed.join(by_bytes, ROW_KEY, "left")
 
