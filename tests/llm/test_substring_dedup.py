@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import bag, documents, runs_of, split_words
+from wearcast.llm import lone_keys
 from wearcast.llm.lone_keys import pack
 from wearcast.llm.substring_dedup import remove_repeated_passages
 
@@ -33,7 +34,9 @@ def _unique_words(tag: str, n: int) -> list[str]:
     return [f"{tag}-{at}" for at in range(n)]
 
 
-def test_odd_rows_lose_exactly_their_repeated_windows(odd_docs, odd_rows):
+@pytest.mark.parametrize("per_relay", [lone_keys.BUCKETS_PER_RELAY, 3])
+def test_odd_rows_lose_exactly_their_repeated_windows(odd_docs, odd_rows, monkeypatch, per_relay):
+    monkeypatch.setattr(lone_keys, "BUCKETS_PER_RELAY", per_relay)
     assert bag(remove_repeated_passages(odd_docs), *COLUMNS) == _by_counting(odd_rows)
 
 

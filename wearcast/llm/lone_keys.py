@@ -4,6 +4,9 @@ There is about one key per word, so keys are shuffled in packs: a row per slice
 bucket. A key that is asked about travels with its owner. All others, and those that their own
 slice already holds twice, travel once and bare, as witnesses. A key that is in every document thus
 reaches its bucket once per slice, and the answers, being about lone keys, have no hot key at all.
+
+A slice is never dealt into more than a few thousand packs, so that they stay full. If there are
+more buckets than that, packs go to a relay that merges those of many slices and deals them further.
 """
 
 from __future__ import annotations
@@ -11,12 +14,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.llm.documents import ROW_KEY, ROW_KEY_SCHEMA
+from wearcast.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, shuffle_partitions
 
-PACK_SCHEMA = "bucket bigint, asked binary, owners binary, positions binary, witnesses binary"
+BUCKETS_PER_RELAY = 2048
+PACK_SCHEMA = "bucket int, asked binary, owners binary, positions binary, witnesses binary"
 
 _ANSWER_SCHEMA = f"{ROW_KEY_SCHEMA}, position_list array<int>"
 
@@ -37,14 +42,9 @@ def _by_bucket(buckets: np.ndarray, used: np.ndarray, *columns: np.ndarray) -> l
     ]
 
 
-def pack(
+def _pack(
     keys: np.ndarray, asked: np.ndarray, owners: np.ndarray, positions: np.ndarray, n_buckets: int
 ) -> pa.RecordBatch:
-    """The packs of one slice.
-
-    ``keys`` has a row of 32-bit numbers per key. The first picks the bucket; the others tell the
-    keys of a bucket apart. ``asked`` lists the rows to answer for, ``owners`` their ``ROW_KEY``.
-    """
     codes = _as_binary(keys).dictionary_encode().indices.to_numpy()
     counts = np.bincount(codes)
     alone = counts[codes[asked]] == 1
@@ -55,33 +55,60 @@ def pack(
     buckets = (keys[:, 0] % n_buckets).astype(np.min_scalar_type(n_buckets))
     used = np.sort(pc.unique(buckets).to_numpy())
     columns = [
-        pa.array(used, pa.int64()),
+        pa.array(used, pa.int32()),
         *_by_bucket(buckets[asked], used, keys[asked, 1:], owners, positions),
         *_by_bucket(buckets[witnesses], used, keys[witnesses, 1:]),
     ]
     return pa.record_batch(columns, ["bucket", "asked", "owners", "positions", "witnesses"])
 
 
-def _answer(packs: pa.Table) -> pa.Table:
-    """Index the asked keys of a bucket, probe them with its witnesses, and report those missed."""
+def pack(
+    keys: np.ndarray, asked: np.ndarray, owners: np.ndarray, positions: np.ndarray, n_buckets: int
+) -> pa.RecordBatch:
+    """The packs of one slice.
+
+    ``keys`` has a row of 32-bit numbers per key. The first picks the bucket; the others tell the
+    keys of a bucket apart. ``asked`` lists the rows to answer for, ``owners`` their ``ROW_KEY``.
+    """
+    if n_buckets <= BUCKETS_PER_RELAY:
+        return _pack(keys, asked, owners, positions, n_buckets)
+    # Each run of buckets has as many relays, and a task always uses the same one of them.
+    first_relay = keys[:, 0] % n_buckets // BUCKETS_PER_RELAY * BUCKETS_PER_RELAY
+    relay = first_relay + TaskContext.get().partitionId() % BUCKETS_PER_RELAY
+    addressed = np.column_stack([relay, keys])
+    return _pack(addressed, asked, owners, positions, n_buckets + BUCKETS_PER_RELAY)
+
+
+def _unpack(packs: pa.Table, width: int) -> tuple[np.ndarray, ...]:
+    """The asked keys, their owners and positions, and the witnesses, of ``width`` numbers each."""
+
+    def joined(name: str, kind: type, *shape: int) -> np.ndarray:
+        return np.frombuffer(b"".join(packs[name].to_pylist()), kind).reshape(-1, *shape)
+
+    asked, witnesses = joined("asked", np.uint32, width), joined("witnesses", np.uint32, width)
+    return asked, joined("owners", np.int64, 2), joined("positions", np.int32), witnesses
 
-    def unpacked(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(packs[name].to_pylist()), kind)
 
-    owners, positions = unpacked("owners", np.int64).reshape(-1, 2), unpacked("positions", np.int32)
-    alone = np.zeros(0, bool)
-    if len(positions):
-        asked = unpacked("asked", np.uint32).reshape(len(positions), -1)
-        witnesses = unpacked("witnesses", np.uint32).reshape(-1, asked.shape[1])
+def lone_positions(packs: DataFrame, key_width: int, n_buckets: int, name: str) -> DataFrame:
+    """Per ``ROW_KEY``, as the array ``name``, the positions of asked keys that occur only once."""
+
+    def relay(received: pa.Table) -> pa.Table:
+        asked, owners, positions, witnesses = _unpack(received, key_width)
+        keys = np.vstack([asked, witnesses])
+        return pa.table(_pack(keys, np.arange(len(asked)), owners, positions, n_buckets))
+
+    def answer(received: pa.Table) -> pa.Table:
+        asked, owners, positions, witnesses = _unpack(received, key_width - 1)
         index = _as_binary(asked).dictionary_encode()
         codes = index.indices.to_numpy()
         hits = pc.index_in(_as_binary(witnesses), index.dictionary).drop_null().to_numpy()
         alone = np.bincount(np.concatenate([codes, hits]))[codes] == 1
-    lone = pa.table([*owners[alone].T, positions[alone]], [*ROW_KEY, "position"])
-    return lone.group_by(ROW_KEY, use_threads=False).aggregate([("position", "list")])
-
-
-def lone_positions(packs: DataFrame, name: str) -> DataFrame:
-    """Per ``ROW_KEY``, as the array ``name``, the positions of asked keys that occur only once."""
-    answers = packs.groupBy("bucket").applyInArrow(_answer, _ANSWER_SCHEMA)
+        lone = pa.table([*owners[alone].T, positions[alone]], [*ROW_KEY, "position"])
+        return lone.group_by(ROW_KEY, use_threads=False).aggregate([("position", "list")])
+
+    if n_buckets > BUCKETS_PER_RELAY:
+        packs = packs.groupBy("bucket").applyInArrow(relay, PACK_SCHEMA)
+    n_tasks = min(n_buckets, shuffle_partitions(packs))
+    by_bucket = packs.repartitionById(n_tasks, "bucket").groupBy("bucket")
+    answers = by_bucket.applyInArrow(answer, _ANSWER_SCHEMA)
     return answers.groupBy(ROW_KEY).agg(F.flatten(F.collect_list("position_list")).alias(name))

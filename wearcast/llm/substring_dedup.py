@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from wearcast.llm.documents import ROW_KEY, keyed_texts, shuffle_partitions
 from wearcast.llm.lone_keys import PACK_SCHEMA, lone_positions, pack
 from wearcast.llm.words import Words, alphabet, rolling_hashes, sliced
+from wearcast.runtime import materialize
 
 WINDOW_WORDS = 35
 
@@ -33,6 +34,10 @@ WINDOW_WORDS = 35
 TEXT_BYTES_PER_BUCKET = 2**25
 _TEXT_BYTES_PER_PACK = 2**22
 
+# How many 32-bit numbers stand for a block, where a collision only costs time, and for a window.
+_BLOCK_KEY_WIDTH = 2
+_WINDOW_KEY_WIDTH = 3
+
 _ALPHABET = alphabet()
 _RESULT_SCHEMA = (
     "doc_id bigint, n_words bigint, n_removed bigint, "
@@ -66,9 +71,9 @@ def _index_and_probes(
         text, position = words.windows(block)
         if len(text):
             hashes = rolling_hashes(words.hashes(), block)[words.first[text] + position]
-            keys, blocks = hashes.view(np.uint32), np.flatnonzero(position % block == 0)
-            owners = _owners(batch, text[blocks])
-            yield pack(keys.reshape(-1, 2), blocks, owners, position[blocks], n_buckets)
+            keys = hashes.view(np.uint32).reshape(-1, _BLOCK_KEY_WIDTH)
+            blocks = np.flatnonzero(position % block == 0)
+            yield pack(keys, blocks, _owners(batch, text[blocks]), position[blocks], n_buckets)
 
 
 def _around_hits(words: Words, missed: pa.ListArray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +93,7 @@ def _extensions(
         text, position = _around_hits(words, batch["missed_blocks"], window)
         if len(text):
             digests = words.digests(words.first[text] + position, window, xxhash.xxh3_128_digest)
-            keys = np.ascontiguousarray(digests.view(np.uint32).reshape(-1, 4)[:, :3])
+            keys = digests.view(np.uint32).reshape(len(text), -1)[:, :_WINDOW_KEY_WIDTH].copy()
             yield pack(keys, np.arange(len(keys)), _owners(batch, text), position, n_buckets)
 
 
@@ -142,7 +147,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     sizes = {"window": window, "n_buckets": n_buckets}
 
     probes = texts.mapInArrow(partial(_index_and_probes, **sizes), PACK_SCHEMA)
-    probed = texts.join(lone_positions(probes, "missed_blocks").hint("merge"), ROW_KEY, "left")
+    missed = materialize(lone_positions(probes, _BLOCK_KEY_WIDTH, n_buckets, "missed_blocks"))
+    probed = texts.join(missed.hint("merge"), ROW_KEY, "left")
     grown = probed.mapInArrow(partial(_extensions, **sizes), PACK_SCHEMA)
-    extended = probed.join(lone_positions(grown, "dead_ends").hint("merge"), ROW_KEY, "left")
+    dead_ends = lone_positions(grown, _WINDOW_KEY_WIDTH, n_buckets, "dead_ends")
+    extended = probed.join(dead_ends.hint("merge"), ROW_KEY, "left")
     return extended.mapInArrow(partial(_remove_repeats, window=window), _RESULT_SCHEMA)
