@@ -83,24 +83,32 @@ def _syndrome(bits: Column) -> Column:
     return sum(F.bit_count(bits.bitwiseAND(mask)) % 2 * check for check, mask in checks.items())
 
 
+def _thresholds(max_distance: int) -> list[int]:
+    """The bits that may differ in each half; a pair that exceeds both exceeds ``max_distance``."""
+    return [max_distance // 2, (max_distance - 1) // 2]
+
+
+def _bits_of(fingerprint: str) -> Column:
+    """The bits of the row's ``half`` that the code covers. Leaving one out loses no link."""
+    return F.expr(f"int(shiftright({fingerprint}, 32 * half) & {2**CODE_BITS - 1})")
+
+
 def _ways_to_anchors(spark: SparkSession, max_distance: int) -> DataFrame:
     """Per half and syndrome, all ``flips`` of up to radius plus threshold that give a codeword."""
-    thresholds = (max_distance // 2, (max_distance - 1) // 2)
     rows = [
-        (half, threshold, reduce(xor, flipped, 0), sum(1 << (position - 1) for position in flipped))
-        for half, threshold in enumerate(thresholds)
+        (half, reduce(xor, flipped, 0), sum(1 << (position - 1) for position in flipped))
+        for half, threshold in enumerate(_thresholds(max_distance))
         for n_flips in range(COVERING_RADIUS + threshold + 1)
         for flipped in combinations(range(1, CODE_BITS + 1), n_flips)
     ]
-    return small_table(spark, rows, "half int, threshold int, syndrome int, flips int")
+    return small_table(spark, rows, "half int, syndrome int, flips int")
 
 
 def _blocks(prints: DataFrame, block_size: int) -> DataFrame:
     """The distinct fingerprints as bounded lists of ``members`` with equal ``bits`` in a half."""
     distinct = materialize(prints.select("fingerprint").distinct())
-    halves = distinct.withColumn("half", F.explode(F.lit([0, 1]))).withColumn(
-        "bits", F.expr(f"int(shiftright(fingerprint, 32 * half) & {2**CODE_BITS - 1})")
-    )
+    halves = distinct.withColumn("half", F.explode(F.lit([0, 1])))
+    halves = halves.withColumn("bits", _bits_of("fingerprint"))
     crowded = halves.groupBy("half", "bits").count().where(F.col("count") > block_size)
     n_blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
     return (
@@ -114,22 +122,21 @@ def _blocks(prints: DataFrame, block_size: int) -> DataFrame:
 
 def _meetings(blocks: DataFrame, max_distance: int) -> DataFrame:
     """Each pair of blocks (``visitors``, ``residents``) that may hold a link, once."""
+    ways = F.broadcast(_ways_to_anchors(blocks.sparkSession, max_distance))
+    # Visits are many, so they carry nothing that their fingerprints and their anchor can tell.
     visits = (
-        blocks.join(
-            F.broadcast(_ways_to_anchors(blocks.sparkSession, max_distance)), ["half", "syndrome"]
-        )
-        .withColumn("anchor", F.expr("bits ^ flips"))
-        .where("anchor >= home")
-        .selectExpr("half", "anchor", "threshold", "flips", "members AS visitors")
-    )
-    homes = blocks.selectExpr(
-        "half", "home AS anchor", "bits ^ home AS home_flips", "members AS residents"
+        blocks.join(ways, ["half", "syndrome"])
+        .where("bits ^ flips >= home")
+        .selectExpr("2L * (bits ^ flips) + half AS anchor", "members AS visitors")
     )
+    homes = blocks.selectExpr("2L * home + half AS anchor", "half", "home", "members AS residents")
+    visitor, threshold = _bits_of("visitors[0]"), F.lit(_thresholds(max_distance))[F.col("half")]
+    from_elsewhere = F.bit_count(visitor.bitwiseXOR(F.col("home"))) > COVERING_RADIUS
     linked = f"v != r AND bit_count(v ^ r) <= {max_distance}"
     return (
-        visits.join(homes.hint("shuffle_hash"), ["half", "anchor"])
-        .where("bit_count(flips ^ home_flips) <= threshold")
-        .where(f"bit_count(flips) > {COVERING_RADIUS} OR visitors[0] <= residents[0]")
+        visits.join(homes.hint("shuffle_hash"), "anchor")
+        .where(F.bit_count(visitor.bitwiseXOR(_bits_of("residents[0]"))) <= threshold)
+        .where(from_elsewhere | F.expr("visitors[0] <= residents[0]"))
         .where(
             f"size(visitors) * size(residents) > {_COMPARED_IN_PLACE} "
             f"OR exists(visitors, v -> exists(residents, r -> {linked}))"
@@ -155,7 +162,7 @@ def _link(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.R
 def fingerprint_components(
     prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Each ``fingerprint`` that has another within ``max_distance`` bits, with its group's ``root``.
+    """Each ``fingerprint`` that has another within ``max_distance`` bits, and their ``root``.
 
     Equal fingerprints collapse first. A crowded anchor is compared block against block, and those
     comparisons are dealt to all tasks.
