@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import assert_passed_on, bag, documents, prose
 from tests.support import physical_plan
 from wearcast.llm import token_counts
-from wearcast.llm.token_counts import apply_edits, attach_edits, count_tokens, load_vocabulary
+from wearcast.llm.token_counts import (
+    PRE_TOKEN,
+    apply_edits,
+    attach_edits,
+    count_tokens,
+    load_vocabulary,
+)
 from wearcast.llm.token_tree import Segmenter, TokenTree
 from wearcast.runtime import small_table
 
@@ -41,6 +48,15 @@ def test_tree_stays_exact_under_any_edits(vocabulary, text, edits, segment_chars
         assert all(sums[n] == sums[2 * n] + sums[2 * n + 1] for n in range(1, len(sums) // 2))
 
 
+def test_white_space_of_any_length_is_split_as_usual(vocabulary):
+    ranks = vocabulary.value.ranks
+    usual = tiktoken.Encoding("usual", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+    for length in (1, 2, 255, 256, 257, 258, 512, 513):
+        for text in ("\n" * length, "\n" * length + "the", " " * length + "the"):
+            assert vocabulary.value.count(text) == len(usual.encode_ordinary(text))
+    assert vocabulary.value.count(" " * 1_200_000 + "the") == 1_200_000
+
+
 def test_odd_rows_are_counted_without_a_shuffle(odd_docs, odd_rows, vocabulary):
     counted = count_tokens(odd_docs, vocabulary)
     expected = Counter((doc_id, vocabulary.value.count(text or "")) for doc_id, text in odd_rows)

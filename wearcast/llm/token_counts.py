@@ -27,6 +27,8 @@ SEGMENT_CHARS = 256
 
 # How byte-level BPE splits a text into pre-tokens.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same split. Taking white space in blocks keeps a huge run of it within the matcher's stack.
+_PATTERN = PRE_TOKEN.replace(r"\s+(?!\S)", r"(?:\s{256})*\s{1,256}(?!\S)")
 
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
 _ARROW_TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
@@ -44,7 +46,7 @@ class Vocabulary:
         """The tokens of ``text``, in which the names of special tokens are ordinary text."""
         if self.encoder is None:
             self.encoder = tiktoken.Encoding(
-                "corpus", pat_str=PRE_TOKEN, mergeable_ranks=self.ranks, special_tokens={}
+                "corpus", pat_str=_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
             )
         return len(self.encoder.encode_ordinary(text))
 
