@@ -74,5 +74,12 @@ def test_chunks_with_equal_hashes_are_told_apart_by_their_bytes(spark, monkeypat
     assert bag(remove_repeated_lines(documents(spark, rows)), *COLUMNS) == _by_loop(rows)
 
 
+def test_a_document_of_very_many_lines_loses_its_second_half(spark):
+    rows = [(1, "\n".join([str(number) for number in range(150_000)] * 2))]
+    (row,) = remove_repeated_lines(documents(spark, rows)).drop("removed").collect()
+    assert row.n_lines == 300_000 and 125_000 < row.n_removed < 150_000
+    assert row.kept_text.startswith(rows[0][1][: len(rows[0][1]) // 2])
+
+
 def test_no_documents_give_no_rows(no_docs):
     assert remove_repeated_lines(no_docs).isEmpty()

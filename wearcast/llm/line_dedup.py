@@ -33,11 +33,12 @@ def _with_chunks(texts: DataFrame, rolling_lines: int, mean_lines: int) -> DataF
     ends = F.transform(
         rolled, lambda h, i: F.when((h % mean_lines == 0) | (i == F.size("hashes") - 1), i + 1)
     )
+    # Inside a lambda, slice would copy all the lines for every chunk.
     chunks = F.expr(
         """zip_with(slice(array_prepend(ends, 0), 1, size(ends)), ends, (start, stop) -> struct(
                start AS first_line,
                stop - start AS n_lines,
-               array_join(slice(lines, start + 1, stop - start), '\\n') AS text))"""
+               array_join(transform(sequence(start, stop - 1), i -> lines[i]), '\\n') AS text))"""
     )
     return (
         texts.withColumn("lines", evaluated_once(F.split("text", "\n")))
