@@ -25,8 +25,8 @@ from wearcast.models.settings import TrainingSettings
 from wearcast.models.training_set import TrainingSet
 from wearcast.operators.importance import Scorer
 from wearcast.operators.resampling import with_class_weights
-from wearcast.runtime import concurrently, materialize, new_shared_folder, union_all
-from wearcast.sources.outputs import read_required
+from wearcast.runtime import concurrently, materialize, union_all
+from wearcast.sources.outputs import read_required, scratch_folder
 
 # The column in which Spark ML finds ``features`` in its own vector type.
 VECTOR = "vector"
@@ -146,7 +146,7 @@ def fit_forest(
         return numbered, model.featureImportances.toArray() * n_trees
 
     tables, importances = zip(*concurrently(spark, [partial(grow, g) for g in range(n_groves)]))
-    forest = ForestTable(materialize(union_all(tables)), train.feature_names)
+    forest = ForestTable(union_all(tables), train.feature_names)
     shares = np.sum(importances, axis=0) / (np.sum(importances) or 1)
     importance = dict(zip(train.feature_names, shares.tolist()))
     return forest, {"n_trees": forest.n_trees, "impurity_importance": importance}
@@ -156,9 +156,6 @@ def _as_table(
     spark: SparkSession, model: RandomForestClassificationModel, feature_names: Sequence[str]
 ) -> DataFrame:
     """The model with one row per tree. Saving it is Spark ML's only public way to its nodes."""
-    folder = new_shared_folder(spark, "grove")
-    model.save(folder)
-    saved = read_required(spark, f"{folder}/data", "the saved trees")
     is_inner, by_class = F.col("leftChild") >= 0, F.col("impurityStats")
     node = F.struct(
         F.when(is_inner, F.lit(list(feature_names))[F.col("split.featureIndex")]).alias("feature"),
@@ -169,5 +166,8 @@ def _as_table(
     )
     # A group is one tree, whose size the depth limit bounds. Its nodes are numbered from the root.
     nodes = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"]
-    by_tree = saved.selectExpr("bigint(treeID) AS tree_id", "nodeData.*").groupBy("tree_id")
-    return by_tree.agg(nodes.alias("nodes"))
+    with scratch_folder(spark) as folder:
+        model.save(f"{folder}/model")
+        saved = read_required(spark, f"{folder}/model/data", "the saved trees")
+        by_tree = saved.selectExpr("bigint(treeID) AS tree_id", "nodeData.*").groupBy("tree_id")
+        return materialize(by_tree.agg(nodes.alias("nodes")))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wearcast.functions.common import column_named
-from wearcast.runtime import concurrently
+from wearcast.runtime import concurrently, new_shared_folder
 
 
 class MissingArtifactError(RuntimeError):
@@ -47,6 +48,18 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingArtifactError(f"{what} not found at {path}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder that all executors can reach, and remove it when the block ends."""
+    folder = new_shared_folder(spark, "scratch")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
