@@ -14,6 +14,7 @@ from tests.support import (
     frame,
     matrix,
     modification_times,
+    physical_plan,
 )
 from wearcast.models.forest_table import ForestTable
 from wearcast.models.served import ServedInputs
@@ -46,6 +47,7 @@ def test_forest_scores_swaps_like_any_other_model(spark, awkward_data, chunk_nod
     pairs = vectors.selectExpr("*", "array_repeat(features[0], size(features)) AS donor")
     own, generic = forest.score_swaps(pairs), Scorer.score_swaps(forest, pairs)
     assert_same_rows(*(df.select("reading_id", "slot", "probability") for df in (own, generic)))
+    assert physical_plan(own).count("ArrowEvalPython") == 1
 
 
 def test_permutation_importance_is_close_to_that_of_many_plain_shuffles(spark, tmp_path):

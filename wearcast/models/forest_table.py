@@ -78,8 +78,9 @@ class ForestTable(Scorer):
             lambda trees: trees.swapped_values("features", "donor"),
             lambda sums, more: F.zip_with(sums, more, _add),
         )
-        swaps = summed.select(*pairs.columns, F.posexplode("leaf_sum").alias("slot", "probability"))
-        differing = swaps.where(~F.isnan("probability"))
+        # A plain explode would test for empty lists first, and so walk the trees twice.
+        by_slot = F.posexplode_outer("leaf_sum").alias("slot", "probability")
+        differing = summed.select(*pairs.columns, by_slot).where(~F.isnan("probability"))
         return differing.withColumn("probability", F.col("probability") / self.n_trees)
 
     def save(self, spark: SparkSession, folder: str) -> None:
