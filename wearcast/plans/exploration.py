@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ from wearcast.operators.quantiles import summarise, summarise_together
 from wearcast.operators.separation import KEY_PAIRS
 from wearcast.operators.series import by_sensor, by_sensor_and_class
 from wearcast.operators.tally import daily_tally, row_weight, total
-from wearcast.runtime import concurrently, materialize, output_folder
+from wearcast.runtime import concurrently, materialize, output_folder, use_all_cores
 from wearcast.sources.outputs import write_table, write_tables
 from wearcast.sources.tables import read_readings
 
@@ -219,35 +222,33 @@ def _count_reports(readings: DataFrame, tally: DataFrame) -> dict[str, DataFrame
     }
 
 
-def _report_tables(readings: DataFrame) -> dict[str, DataFrame]:
-    """Every table of the report, from three shared measurements and five scans that need those."""
+def _write_pair_reports(readings: DataFrame, folder: str) -> dict[str, DataFrame]:
     pairs = list(dict.fromkeys([*all_pairs(SENSORS), *KEY_PAIRS]))
-    tally, moments, (sensors, classes) = concurrently(
-        readings.sparkSession,
-        [
-            lambda: materialize(daily_tally(readings, ["machine_id", *COUNTED_CATEGORIES, LABEL])),
-            lambda: materialize(pair_moments(readings, pairs)),
-            lambda: summarise_together(by_sensor(readings), by_sensor_and_class(readings)),
-        ],
-    )
-    (n_rows,) = tally.agg(total(row_weight(tally))).first()
-    sides = materialize(outliers.fence_sides(sensors))
-    return _count_reports(readings, tally) | {
+    moments = materialize(pair_moments(use_all_cores(readings), pairs))
+    reports = {
+        "pair_scatter_sample": separation.scatter_sample(readings, moments),
         "correlation_matrix": correlation.correlation_matrix(moments, SENSORS, TARGET),
         "sensor_correlation": correlation.label_correlations(moments),
         "sensor_separability": separation.effect_sizes(moments),
         "pair_centroids": separation.centroids(moments),
-        "pair_scatter_sample": separation.scatter_sample(readings, moments),
-        "describe_sensors": audit.describe(sensors),
-        "iqr_outlier_report": outliers.outlier_report(sensors, sides, n_rows),
+    }
+    return write_tables(folder, reports)
+
+
+def _write_spread_reports(readings: DataFrame, n_rows: int, folder: str) -> dict[str, DataFrame]:
+    sensors, classes = summarise_together(by_sensor(readings), by_sensor_and_class(readings))
+    sides = materialize(outliers.fence_sides(sensors))
+    densities = histograms.histogram(classes.series, DENSITY_BINS, classes.ranges())
+    reports = {
+        "class_density_histograms": densities,
         "outlier_histograms": outliers.outlier_histograms(sensors, sides),
-        "class_density_histograms": histograms.histogram(
-            classes.series, DENSITY_BINS, classes.ranges()
-        ),
         "class_box_stats": separation.box_stats(classes),
+        "describe_sensors": audit.describe(sensors),
+        "iqr_outlier_report": outliers.outlier_report(sensors, sides, n_rows),
         "class_medians": separation.class_medians(classes),
         "class_median_gap": separation.median_gaps(classes),
     }
+    return write_tables(folder, reports)
 
 
 def exploration_report(
@@ -260,7 +261,15 @@ def exploration_report(
     replaces every table.
     """
     folder = output_folder(spark, output_dir, "exploration_report")
-    tables = write_tables(folder, _report_tables(read_readings(spark, data_dir)))
+    readings = read_readings(spark, data_dir)
+    tally = materialize(daily_tally(readings, ["machine_id", *COUNTED_CATEGORIES, LABEL]))
+    (n_rows,) = tally.agg(total(row_weight(tally))).first()
+    sections = [
+        partial(_write_spread_reports, readings, n_rows, folder),
+        partial(_write_pair_reports, readings, folder),
+        lambda: write_tables(folder, _count_reports(readings, tally)),
+    ]
+    tables = ChainMap(*concurrently(spark, sections))
     summary = (
         tables["describe_sensors"]
         .join(tables["sensor_gaps"].withColumnRenamed("column_name", "sensor"), "sensor")
