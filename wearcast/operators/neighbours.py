@@ -46,6 +46,9 @@ MAX_REGIONS = 8192
 SAMPLE_PER_CELL = 64
 MAX_CELL_ROWS = 1_000_000
 
+# A region has several times as many visitors as residents, so it is dealt more finely than cells.
+_SHARES_PER_CELL = 8
+
 _VISIT_SCHEMA = (
     "cell int, home int, id bigint, features array<double>, radius double, "
     "neighbours array<bigint>, distances array<double>"
@@ -105,11 +108,10 @@ def _bounding_boxes(residents: DataFrame, width: int) -> DataFrame:
 
 def _in_shares(rows: DataFrame, guide: DataFrame, full: DataFrame, step: Callable) -> DataFrame:
     """Apply ``step`` to task-sized shares of each ``full`` region, beside all of its ``guide``."""
-    n_shares = F.ceil(F.col("n_rows") * 8 / MAX_CELL_ROWS).cast("int")
+    n_shares = F.ceil(F.col("n_rows") * _SHARES_PER_CELL / MAX_CELL_ROWS).cast("int")
 
     def dealt(df: DataFrame, share: Column) -> DataFrame:
-        shared = df.join(F.broadcast(full), "cell").select(*df.columns, share.alias("share"))
-        return shared.toDF(*shared.columns)
+        return df.join(F.broadcast(full), "cell").select(*df.columns, share.alias("share"))
 
     shares = dealt(rows, F.pmod(F.xxhash64("id"), n_shares).cast("int"))
     guides = dealt(guide, F.explode(F.sequence(F.lit(0), n_shares - 1)))
