@@ -111,7 +111,9 @@ def _in_shares(rows: DataFrame, guide: DataFrame, full: DataFrame, step: Callabl
     n_shares = F.ceil(F.col("n_rows") * _SHARES_PER_CELL / MAX_CELL_ROWS).cast("int")
 
     def dealt(df: DataFrame, share: Column) -> DataFrame:
-        return df.join(F.broadcast(full), "cell").select(*df.columns, share.alias("share"))
+        shared = df.join(F.broadcast(full), "cell").select(*df.columns, share.alias("share"))
+        # Both sides may come from one table, and a cogroup needs columns that it can tell apart.
+        return shared.toDF(*shared.columns)
 
     shares = dealt(rows, F.pmod(F.xxhash64("id"), n_shares).cast("int"))
     guides = dealt(guide, F.explode(F.sequence(F.lit(0), n_shares - 1)))
