@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tests.support import assert_same_rows, assert_share_is_plausible, frame, source
-from wearcast.operators.splitting import ClassCounts, held_out_counts, with_split
+from wearcast.operators.splitting import ClassCounts, SplitTally, held_out_counts, with_split
 from wearcast.plans import preparation
 from wearcast.plans.exploration import pair_scatter_sample
 
@@ -87,3 +87,11 @@ def test_scatter_sample_of_few_readings_takes_all_complete_ones(spark, request,
 )
 def test_random_choices_ignore_order_and_layout(spark, wearing_data, rearranged_data, job):
     assert_same_rows(job(spark, wearing_data), job(spark, rearranged_data))
+
+
+@pytest.mark.parametrize("instalments", [[(1, 0), (1, 0), (0, 1)], [(3, 1)], [(2, 0), (5, 2)]])
+def test_split_in_small_instalments_keeps_the_share_of_each_class(instalments):
+    tally = SplitTally()
+    for counts in instalments * 200:
+        tally = tally.after(ClassCounts(*counts), 0.2)
+        assert tally.held == pytest.approx([0.2 * n for n in tally.seen], abs=2)

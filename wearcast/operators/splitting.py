@@ -86,16 +86,42 @@ def held_out_counts(counts: ClassCounts, share: float) -> ClassCounts:
     return ClassCounts(size - failing, failing)
 
 
+class SplitTally(NamedTuple):
+    """The rows that a split made in instalments has ``seen``, and those that it has ``held``."""
+
+    seen: ClassCounts = ClassCounts(0, 0)
+    held: ClassCounts = ClassCounts(0, 0)
+
+    def due(self, counts: ClassCounts, share: float) -> ClassCounts:
+        """How many of ``counts`` further rows to hold out, so that rounding never adds up."""
+        wanted = held_out_counts(_added(self.seen, counts), share)
+        return ClassCounts(*(min(max(wanted[c] - self.held[c], 0), counts[c]) for c in (0, 1)))
+
+    def after(self, counts: ClassCounts, share: float) -> SplitTally:
+        """The tally once those rows are split as well."""
+        return SplitTally(_added(self.seen, counts), _added(self.held, self.due(counts, share)))
+
+
+def _added(one: ClassCounts, other: ClassCounts) -> ClassCounts:
+    return ClassCounts(one.healthy + other.healthy, one.failing + other.failing)
+
+
 def with_split(
-    labelled: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
+    labelled: DataFrame,
+    test_share: float = TEST_SHARE,
+    seed: int = DEFAULT_SEED,
+    earlier: SplitTally = SplitTally(),
 ) -> DataFrame:
-    """Add ``split``, train or test, keeping the class proportions exactly."""
+    """Add ``split``, train or test, keeping the class proportions exactly.
+
+    If ``earlier`` rows were split before, the proportions hold for all rows together.
+    """
     if not 0 <= test_share <= 1:
         raise ValueError(f"the test share must lie between 0 and 1, not {test_share}")
     run = random_run(
         labelled,
         random_key("split", seed, READING_ID),
-        lambda counts: [[n] for n in held_out_counts(counts, test_share)],
+        lambda counts: [[n] for n in earlier.due(counts, test_share)],
     )
     return labelled.withColumn("split", F.when(run == 0, "test").otherwise("train"))
 
