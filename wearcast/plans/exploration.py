@@ -20,10 +20,10 @@ from wearcast.columns import (
 from wearcast.operators import audit, correlation, histograms, leakage, outliers, rates, separation
 from wearcast.operators.correlation import all_pairs, pair_moments, with_label
 from wearcast.operators.preprocess import with_features
-from wearcast.operators.quantiles import summarise, summarise_together
+from wearcast.operators.quantiles import Summarised, summarise, summarise_together
 from wearcast.operators.separation import KEY_PAIRS
-from wearcast.operators.series import by_sensor, by_sensor_and_class
-from wearcast.operators.tally import daily_tally, row_weight, total
+from wearcast.operators.series import Series, by_sensor, by_sensor_and_class
+from wearcast.operators.tally import daily_tally
 from wearcast.runtime import concurrently, materialize, output_folder, use_all_cores
 from wearcast.sources.outputs import write_table, write_tables
 from wearcast.sources.tables import read_readings
@@ -204,9 +204,10 @@ def sensor_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.estimated_fences(by_sensor(read_readings(spark, data_dir)))
 
 
-def _count_reports(readings: DataFrame, tally: DataFrame) -> dict[str, DataFrame]:
+def _write_count_reports(readings: DataFrame, folder: str) -> dict[str, DataFrame]:
+    tally = materialize(daily_tally(readings, ["machine_id", *COUNTED_CATEGORIES, LABEL]))
     types = dict(_with_target_name(readings).dtypes)
-    return {
+    reports = {
         "dataset_profile": audit.profile(tally, readings.columns),
         "class_balance": audit.class_balance(tally),
         "missing_value_audit": audit.missing_values(_with_target_name(tally), types),
@@ -220,6 +221,7 @@ def _count_reports(readings: DataFrame, tally: DataFrame) -> dict[str, DataFrame
         "monthly_failure_rate": rates.monthly_rates(tally),
         "failure_rate_drift": rates.rate_drift(tally),
     }
+    return write_tables(folder, reports)
 
 
 def _write_pair_reports(readings: DataFrame, folder: str) -> dict[str, DataFrame]:
@@ -235,22 +237,41 @@ def _write_pair_reports(readings: DataFrame, folder: str) -> dict[str, DataFrame
     return write_tables(folder, reports)
 
 
-def _write_spread_reports(readings: DataFrame, n_rows: int, folder: str) -> dict[str, DataFrame]:
-    sensors, classes = summarise_together(by_sensor(readings), by_sensor_and_class(readings))
-    sides = materialize(outliers.fence_sides(sensors))
+def _write_class_reports(classes: Summarised, folder: str) -> dict[str, DataFrame]:
     densities = histograms.histogram(classes.series, DENSITY_BINS, classes.ranges())
     reports = {
         "class_density_histograms": densities,
-        "outlier_histograms": outliers.outlier_histograms(sensors, sides),
         "class_box_stats": separation.box_stats(classes),
-        "describe_sensors": audit.describe(sensors),
-        "iqr_outlier_report": outliers.outlier_report(sensors, sides, n_rows),
         "class_medians": separation.class_medians(classes),
         "class_median_gap": separation.median_gaps(classes),
     }
     return write_tables(folder, reports)
 
 
+def _write_sensor_reports(sensors: Summarised, n_rows: int, folder: str) -> dict[str, DataFrame]:
+    sides = materialize(outliers.fence_sides(sensors))
+    reports = {
+        "outlier_histograms": outliers.outlier_histograms(sensors, sides),
+        "describe_sensors": audit.describe(sensors),
+        "iqr_outlier_report": outliers.outlier_report(sensors, sides, n_rows),
+    }
+    return write_tables(folder, reports)
+
+
+def _write_spread_reports(readings: DataFrame, folder: str) -> ChainMap[str, DataFrame]:
+    # A series that has a value in every row counts the rows without a scan of its own.
+    every_row = Series(readings, {"name": "string"}, {("row",): F.lit(0.0)})
+    sensors, classes, rows = summarise_together(
+        by_sensor(readings), by_sensor_and_class(readings), every_row
+    )
+    n_rows = sum(row.n for row in rows.table.collect())
+    sections = [
+        partial(_write_sensor_reports, sensors, n_rows, folder),
+        partial(_write_class_reports, classes, folder),
+    ]
+    return ChainMap(*concurrently(readings.sparkSession, sections))
+
+
 def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -262,14 +283,8 @@ def exploration_report(
     """
     folder = output_folder(spark, output_dir, "exploration_report")
     readings = read_readings(spark, data_dir)
-    tally = materialize(daily_tally(readings, ["machine_id", *COUNTED_CATEGORIES, LABEL]))
-    (n_rows,) = tally.agg(total(row_weight(tally))).first()
-    sections = [
-        partial(_write_spread_reports, readings, n_rows, folder),
-        partial(_write_pair_reports, readings, folder),
-        lambda: write_tables(folder, _count_reports(readings, tally)),
-    ]
-    tables = ChainMap(*concurrently(spark, sections))
+    writers = (_write_spread_reports, _write_pair_reports, _write_count_reports)
+    tables = ChainMap(*concurrently(spark, [partial(write, readings, folder) for write in writers]))
     summary = (
         tables["describe_sensors"]
         .join(tables["sensor_gaps"].withColumnRenamed("column_name", "sensor"), "sensor")
