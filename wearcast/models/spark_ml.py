@@ -33,7 +33,7 @@ VECTOR = "vector"
 
 # The fewest rows that are worth a task to each learner. A pass costs a fixed amount per task (for
 # trees, a histogram per node), which only this much work on the rows outweighs.
-LOGISTIC_TASK_ROWS = 40_000
+LOGISTIC_TASK_ROWS = 80_000
 FOREST_TASK_ROWS = 250_000
 BOOSTING_TASK_ROWS = 20_000
 
