@@ -1,8 +1,9 @@
 """From raw documents to training shards, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``: what the stage before it kept, and the data folder with
-the labels and the benchmark. All but the last return the columns that they were given, so the
-cases of nulls, repeats and empty tables are those of their operators.
+the labels and the benchmark. All but the last return the columns that they were given, whatever
+their names. In every stage a null text counts as the empty one, a text of any length is read whole,
+a row with a null id is judged like any other, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -21,30 +22,39 @@ from wearcast.sources.outputs import read_like
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that rank below the quality cut."""
+    """Drop the documents that rank below the quality cut. Those that tie at it all stay."""
     verdicts = classify_quality(use_all_cores(docs), quality_ranker(spark, sf_dir))
     return without_rows(docs, verdicts.where("NOT accepted"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near duplicates."""
+    """Keep one row, that with the smallest id, of each group of near duplicates.
+
+    A null id counts as the largest. Repeated rows are one group, as are all texts without words.
+    """
     return one_row_each(docs, near_duplicates(use_all_cores(docs)).where("leads"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text, and their repeats."""
     overlap = benchmark_overlap(docs, read_corpus_table(spark, sf_dir, "benchmark"))
     return without_rows(docs, overlap.where("contaminated"))
 
 
 def level_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that get a place in a mix where no source outweighs the average one."""
+    """Keep the documents that get a place in a mix where no source outweighs the average one.
+
+    Rows without a source are mixed with those of the tiny sources. Repeated rows each need a place.
+    """
     rows = docs.select("doc_id", "source", passed_on(docs))
     return mix_sources(rows, levelled_weights(docs)).where("selected").select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the documents into shards of nearly equal bytes, each a fair sample of the mix."""
+    """Shuffle the documents into shards of nearly equal bytes, each a fair sample of the mix.
+
+    Adds, or replaces, ``size``, ``shard`` and ``slot``. Repeated rows get slots of their own.
+    """
     return assign_shards(docs)
 
 
