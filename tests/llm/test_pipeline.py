@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import CLASHING_NAMES, documents, junk, prose
+from tests.llm.corpora import CLASHING_NAMES, bag, documents, junk, prose
 from wearcast.runtime import small_table
 
 SCHEMA = "doc_id bigint, text string, source string"
@@ -30,9 +30,14 @@ def _data_folder(spark, folder, rows, items) -> str:
 
 
 @pytest.fixture(scope="module")
-def stages(spark, tmp_path_factory) -> dict[str, pd.DataFrame]:
+def data_dir(spark, tmp_path_factory) -> str:
+    rows = CLEAN + JUNK + COPIES + LEAKS + ODD
+    return _data_folder(spark, tmp_path_factory.mktemp("corpus"), rows, [(1, ITEM)])
+
+
+@pytest.fixture(scope="module")
+def stages(spark, data_dir, tmp_path_factory) -> dict[str, pd.DataFrame]:
     folder = tmp_path_factory.mktemp("pipeline")
-    data_dir = _data_folder(spark, folder, CLEAN + JUNK + COPIES + LEAKS + ODD, [(1, ITEM)])
     corpus_pipeline.run(spark, data_dir, folder / "out")
     return {name: pd.read_parquet(folder / "out" / name) for name, _ in corpus_pipeline.STAGES}
 
@@ -60,5 +65,31 @@ def test_the_large_source_is_thinned_and_all_that_is_left_is_sharded(stages):
     assert sorted(sharded.text) == sorted(mixed.text) and sharded.shard.nunique() == 24
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_that_no_earlier_one_has_removed(
+    spark, data_dir, odd_docs, name, stage
+):
+    docs = odd_docs.selectExpr(
+        "*", "string(nullif(doc_id % 3, 0)) AS source", "map('tag', doc_id) AS tags"
+    )
+    result = stage(spark, docs, data_dir)
+    given, kept = (bag(rows, "doc_id", "text", "source") for rows in (docs, result))
+    assert kept and kept <= given
+    assert name == "sharding" or result.dtypes == docs.dtypes
+    if name == "quality":
+        texts = {text for _, text, _ in kept}
+        assert kept == {row: n for row, n in given.items() if row[1] in texts}
+        assert not texts & {None, ""}
+    elif name == "near_dedup":
+        ids = [doc_id for doc_id, *_ in kept.elements()]
+        expected = {100: 1, 101: 0, 600: 1, 601: 0, 602: 0, 608: 1, 609: 0, 700: 2}
+        assert {doc_id: ids.count(doc_id) for doc_id in expected} == expected
+    elif name == "mixing":
+        assert {"1", "2", None} <= {source for *_, source in kept}
+        assert kept.total() > 0.95 * given.total()
+    else:
+        assert kept == given
+
+
 def test_empty_tables_give_no_shards(spark, tmp_path):
     assert corpus_pipeline.run(spark, _data_folder(spark, tmp_path, [], [])).isEmpty()
