@@ -115,6 +115,9 @@ def mix_sources(
     with the first row that a source cannot supply. Rows up to there are selected, and their
     positions are gapless from 0. Later rows keep the place that they would have had.
 
+    Weights that are not whole numbers with a sum of at most ``WEIGHT_PARTS`` are rounded to that
+    many parts, one at least. ``target_share`` is the rounded share, and the bound holds for it.
+
     A null source counts among the others. Rows of weight 0 are not selected and have no place, and
     the weight of a source without rows is left out. Null or repeated ids get places of their own.
     Texts play no part. Other columns are passed on, unless they have one of the new names, and an
