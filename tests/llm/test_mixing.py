@@ -1,6 +1,7 @@
 """The mix against a slot-by-slot earliest-deadline schedule, and its bound on every prefix."""
 
 import math
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -11,7 +12,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import assert_passed_on, documents
 from tests.support import frame, physical_plan
-from wearcast.llm.mixing import Weights, levelled_weights, mix_sources, pfair_cycle
+from wearcast.llm.mixing import Weights, levelled_weights, mix_sources
+from wearcast.llm.pfair import pfair_order
 
 SCHEMA = "doc_id bigint, text string, source string"
 PLACE = ("target_share", "block", "release", "deadline", "slot", "position", "selected")
@@ -31,24 +33,66 @@ def _mixed(docs, weights: Weights, block_rows: int) -> pd.DataFrame:
 
 def _slot_by_slot(shares: list[int], n_slots: int) -> list[int]:
     weights = {lane: Fraction(share, sum(shares)) for lane, share in enumerate(shares) if share}
-    order = []
+    order, served = [], Counter()
     for slot in range(n_slots):
-        released = [n for n, w in weights.items() if math.floor(order.count(n) / w) <= slot]
-        order.append(min(released, key=lambda n: math.ceil((order.count(n) + 1) / weights[n])))
+        released = [n for n, w in weights.items() if math.floor(served[n] / w) <= slot]
+        order.append(min(released, key=lambda n: math.ceil((served[n] + 1) / weights[n])))
+        served[order[-1]] += 1
     return order
 
 
+def _in_frames(spark, shares: list[int], n_slots: int, frame_slots: int) -> list[int]:
+    slots = frame(pfair_order(spark, shares, n_slots, frame_slots)).sort_values("slot")
+    assert slots.slot.tolist() == list(range(n_slots))
+    assert slots.turn.tolist() == slots.groupby("lane").cumcount().tolist()
+    return slots.lane.tolist()
+
+
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 25), min_size=1, max_size=8).filter(any))
-def test_cycle_repeats_the_full_schedule_and_never_strays_by_a_block(shares):
-    owner = {slot: lane for lane, slots in enumerate(pfair_cycle(shares)) for slot in slots}
-    order = [owner[slot] for slot in range(sum(shares))]
+@given(st.lists(st.integers(0, 25), min_size=1, max_size=8).filter(any), st.integers(1, 9))
+def test_cycle_repeats_the_full_schedule_and_never_strays_by_a_block(spark, shares, frame_slots):
+    order = _in_frames(spark, shares, sum(shares), frame_slots)
     assert order * 2 == _slot_by_slot(shares, 2 * len(order))
     for lane, share in enumerate(shares):
         lag = np.cumsum(np.equal(order, lane) * len(order) - share)
         assert np.abs(lag).max() < len(order)
 
 
+@pytest.mark.parametrize(
+    "shares",
+    [
+        [7919, 13, 0, 4001, 17, 977, 977, 31],
+        [50_021, *range(101, 400, 7)],
+        [4 * 10**17 + 1, 3 * 10**17, 10**16 - 1],
+    ],
+)
+def test_stretches_computed_apart_join_up_to_the_sequential_schedule(spark, shares):
+    assert _in_frames(spark, shares, 6000, 64) == _slot_by_slot(shares, 6000)
+    plan = physical_plan(pfair_order(spark, shares, 6000))
+    assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))
+
+
+def test_large_whole_weights_are_met_exactly_so_that_no_source_loses_a_row(spark):
+    sizes = {"a": 30_011, "b": 20_003, "c": 61}
+    rows = _mixed(_corpus(spark, sizes), Weights(sizes), 1)
+    assert rows.selected.all()
+    for source, n_rows in sizes.items():
+        lag = np.cumsum((rows.source == source) * len(rows) - n_rows)
+        assert lag.abs().max() < len(rows)
+
+
+def test_a_cycle_far_longer_than_the_corpus_is_computed_only_in_part(spark):
+    weights = Weights({"a": 10**15 + 1, "b": 2 * 10**15})
+    rows = _mixed(_corpus(spark, {"a": 50, "b": 300}), weights, 1)
+    assert rows.position.notna().all() and (rows.source[rows.selected] == "a").sum() == 50
+
+
+def test_asking_only_for_the_selection_spares_the_join_with_the_cycle(spark):
+    mixed = mix_sources(_corpus(spark, {"a": 10, "b": 30}), Weights({"a": 1, "b": 1}))
+    assert "slot_in_cycle" in physical_plan(mixed)
+    assert "slot_in_cycle" not in physical_plan(mixed.where("selected").select("doc_id", "text"))
+
+
 def test_blocks_follow_the_schedule_until_a_source_runs_dry(spark):
     docs = _corpus(spark, {"books": 100, "code": 300, "web": 2000})
     weights = Weights({"web": 0.5, "code": 0.3, "books": 0.2})
@@ -90,7 +134,9 @@ def test_no_documents_give_no_rows(no_docs):
     assert mix_sources(no_docs, levelled_weights(no_docs)).isEmpty()
 
 
-@pytest.mark.parametrize("weights", [Weights({}), Weights({"a": -1, "b": 2})])
+@pytest.mark.parametrize(
+    "weights", [Weights({}), Weights({"a": -1, "b": 2}), Weights({"a": 1e-9, "b": 1})]
+)
 def test_weights_without_a_meaning_are_refused(no_docs, weights):
     with pytest.raises(ValueError, match="weights"):
         mix_sources(no_docs, weights)

@@ -1,19 +1,16 @@
 """Interleaving sources at target weights by proportionate-fair (Pfair) scheduling.
 
-Each source is shuffled and cut into blocks. At weight w, block j (from 0) is released at slot
-floor(j / w) and is due before slot ceil((j + 1) / w). Each slot goes to the released block with the
-earliest deadline. After any number of slots, every source is then less than one block from its
-target.
+Each source is shuffled and cut into blocks, which get release times and deadlines from its weight.
+Each slot goes to the released block with the earliest deadline. After any number of slots, every
+source is then less than one block from its target.
 
 With whole-number shares the order repeats after as many slots as the shares add up to. One such
-cycle follows from the weights alone, and every document finds its slot by a join with it.
+cycle is a table, which may be as long as the corpus. Documents find their slots by a join with it.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -23,11 +20,14 @@ from pyspark.sql import functions as F
 from wearcast.functions.common import array_literal
 from wearcast.functions.randomness import DEFAULT_SEED, random_key
 from wearcast.llm.documents import passed_on, shuffle_partitions
+from wearcast.llm.pfair import deadline_of, pfair_order, release_of
+from wearcast.llm.skew import every_salt, one_salt, salt_count
 from wearcast.operators.ordering import BUCKET, ROWS_PER_BUCKET, running_totals
+from wearcast.runtime import materialize
 
 BLOCK_ROWS = 2
-# Fractional weights are rounded to this many parts, which bounds the length of a cycle.
-WEIGHT_PARTS = 20_000
+# The precision of fractional weights, and the smallest share that a weight may stand for.
+WEIGHT_PARTS = 1_000_000
 MIN_SOURCE_SHARE = 0.001
 
 _ADDED = ("target_share", "block", "release", "deadline", "slot", "position", "selected")
@@ -67,25 +67,36 @@ def _shares(weights: Sequence[float]) -> list[int]:
     total = sum(weights)
     if min(weights) < 0 or total <= 0:
         raise ValueError("weights must not be negative, and one must be positive")
-    if total > WEIGHT_PARTS or any(weight % 1 for weight in weights):
-        weights = [weight and max(round(weight / total * WEIGHT_PARTS), 1) for weight in weights]
+    if min(filter(None, weights)) * WEIGHT_PARTS < total:
+        raise ValueError(f"positive weights must be at least 1 / {WEIGHT_PARTS} of their sum")
+    if any(weight % 1 for weight in weights):
+        weights = [round(weight / total * WEIGHT_PARTS) for weight in weights]
     unit = math.gcd(*map(int, weights))
     return [int(weight) // unit for weight in weights]
 
 
-def pfair_cycle(shares: Sequence[int]) -> list[list[int]]:
-    """For each source, the slots that it gets in one cycle; equal deadlines go to the first."""
-    period, ready = sum(shares), []
-    slots = [[] for _ in shares]
-    releases = defaultdict(list, {0: [lane for lane, share in enumerate(shares) if share]})
-    for slot in range(period):
-        for lane in releases.pop(slot, []):
-            deadline = -(-(len(slots[lane]) + 1) * period // shares[lane])
-            heapq.heappush(ready, (deadline, lane))
-        _, lane = heapq.heappop(ready)
-        slots[lane].append(slot)
-        releases[max(len(slots[lane]) * period // shares[lane], slot + 1)].append(lane)
-    return slots
+def _of_lane(values: Sequence[int]) -> Column:
+    return F.get(array_literal(values, "bigint"), "lane")
+
+
+def _rows_in_mix(
+    cycle: DataFrame, shares: Sequence[int], supply: Sequence[int], block_rows: int
+) -> list[int]:
+    """How many rows each lane gives before the first row that one of them cannot supply."""
+    if not any(shares):
+        return [0] * len(shares)
+    period = sum(shares)
+    length = (
+        cycle.withColumns({"share": _of_lane(shares), "supply": _of_lane(supply)})
+        .withColumn("block", F.expr(f"supply DIV {block_rows}"))
+        .where("turn = block % share")
+        .selectExpr(f"min((block DIV share * {period} + slot - block) * {block_rows} + supply)")
+        .first()[0]
+    )
+    laps, rest = divmod(length, period * block_rows)
+    rows_of_slot = F.expr(f"least(greatest({rest} - slot * {block_rows}, 0), {block_rows})")
+    last_lap = dict(cycle.groupBy("lane").agg(F.sum(rows_of_slot)).collect())
+    return [laps * share * block_rows + last_lap.get(lane, 0) for lane, share in enumerate(shares)]
 
 
 def _lane(names: Sequence[str]) -> Column:
@@ -115,8 +126,8 @@ def mix_sources(
     with the first row that a source cannot supply. Rows up to there are selected, and their
     positions are gapless from 0. Later rows keep the place that they would have had.
 
-    Weights that are not whole numbers with a sum of at most ``WEIGHT_PARTS`` are rounded to that
-    many parts, one at least. ``target_share`` is the rounded share, and the bound holds for it.
+    Whole-number weights, such as counts, are met exactly. Fractional ones are read to one part in
+    ``WEIGHT_PARTS`` of their sum, and a positive weight below one part is refused.
 
     A null source counts among the others. Rows of weight 0 are not selected and have no place, and
     the weight of a source without rows is left out. Null or repeated ids get places of their own.
@@ -127,38 +138,39 @@ def mix_sources(
         raise ValueError("a block has at least one row")
     names = sorted(weights.named)
     lane = _lane(names)
-    supply = dict(docs.groupBy(lane).count().collect())
-    shares = _shares([weights.others, *(weights.named[name] for name in names)])
-    cycle = pfair_cycle([share * (number in supply) for number, share in enumerate(shares)])
-    period = sum(map(len, cycle))
-
-    def first_missing(number: int) -> int:
-        block, row = divmod(supply[number], block_rows)
-        laps, turn = divmod(block, len(cycle[number]))
-        return (laps * period + cycle[number][turn]) * block_rows + row
-
-    length = min((first_missing(number) for number in supply if cycle[number]), default=0)
+    wanted = _shares([weights.others, *(weights.named[name] for name in names)])
+    counts = dict(docs.groupBy(lane).count().collect())
+    supply = [counts.get(number, 0) for number in range(len(wanted))]
+    shares = [share if n_rows else 0 for share, n_rows in zip(wanted, supply)]
+    period = sum(shares)
+
+    # The cycle is needed only until every lane's first missing row is due.
+    due = [(n // block_rows + 1) * period // share + 1 for n, share in zip(supply, shares) if share]
+    cycle = materialize(pfair_order(docs.sparkSession, shares, min(period, max(due, default=0))))
+    in_mix = _of_lane(_rows_in_mix(cycle, shares, supply, block_rows))
+
+    share, block = F.nullif(_of_lane(shares), F.lit(0)), F.col("block")
+    salts = salt_count(_of_lane(supply) / share)
+    # Grouping shows Spark that the keys are unique, so it skips the join if no place is asked for.
     turns = (
-        docs.sparkSession.range(1)
-        .select(F.posexplode(array_literal(cycle, "array<int>")).alias("lane", "slots"))
-        .select("lane", F.posexplode("slots").alias("turn", "slot_in_cycle"))
+        cycle.withColumn("salt", every_salt(salts))
+        .groupBy("lane", "turn", "salt")
+        .agg(F.min("slot").alias("slot_in_cycle"))
     )
-    share = F.nullif(F.get(array_literal(map(len, cycle), "int"), "lane"), F.lit(0))
     return (
-        _ranked(docs, lane, sum(supply.values()), seed)
+        _ranked(docs, lane, sum(supply), seed)
         .withColumns({"share": share, "block": F.expr(f"rank DIV {block_rows}")})
-        .withColumn("turn", F.expr("int(block % share)"))
-        .join(F.broadcast(turns), ["lane", "turn"], "left")
+        .withColumns({"turn": F.expr("block % share"), "salt": one_salt(salts, ["block"])})
+        .join(turns, ["lane", "turn", "salt"], "left")
         .withColumn("slot", F.expr(f"block DIV share * {period} + slot_in_cycle"))
-        .withColumn("position", F.expr(f"slot * {block_rows} + rank % {block_rows}"))
-        .selectExpr(
+        .select(
             "row.*",
-            f"coalesce(try_divide(share, {period}), 0) AS target_share",
+            F.expr(f"coalesce(try_divide(share, {period}), 0) AS target_share"),
             "block",
-            f"block * {period} DIV share AS release",
-            f"((block + 1) * {period} + share - 1) DIV share AS deadline",
+            release_of(block, F.col("share"), period),
+            deadline_of(block, F.col("share"), period),
             "slot",
-            "position",
-            f"coalesce(position < {length}, false) AS selected",
+            F.expr(f"slot * {block_rows} + rank % {block_rows} AS position"),
+            (F.col("rank") < in_mix).alias("selected"),
         )
     )
