@@ -161,7 +161,7 @@ def mix_sources(
         _ranked(docs, lane, sum(supply), seed)
         .withColumns({"share": share, "block": F.expr(f"rank DIV {block_rows}")})
         .withColumns({"turn": F.expr("block % share"), "salt": one_salt(salts, ["block"])})
-        .join(turns, ["lane", "turn", "salt"], "left")
+        .join(turns.hint("merge"), ["lane", "turn", "salt"], "left")
         .withColumn("slot", F.expr(f"block DIV share * {period} + slot_in_cycle"))
         .select(
             "row.*",
