@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpora import assert_passed_on, bag, documents, prose
 from tests.support import frame, physical_plan
-from wearcast.llm.sharding import assign_shards, write_shards
+from wearcast.llm.sharding import assign_shards, stored_order, write_shards
 
 
 def _placed(sharded) -> pd.DataFrame:
@@ -69,3 +69,19 @@ def test_files_of_a_shard_hold_its_rows_by_slot(spark, tmp_path):
 
 def test_no_documents_give_no_rows(no_docs):
     assert assign_shards(no_docs).isEmpty()
+
+
+def test_a_sorted_table_keeps_its_order_and_its_shards_in_any_file_layout(spark, tmp_path):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', int(id * id % 97)) AS text")
+    docs = docs.selectExpr("*", "'taken' AS _metadata", "-doc_id AS place")
+    results = []
+    for n_files, rows_per_file in ((1, 0), (13, 100)):
+        path = str(tmp_path / f"in_{n_files}")
+        in_order = docs.repartitionByRange(n_files, "place").sortWithinPartitions("place")
+        in_order.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        stored = spark.read.parquet(path)
+        sharded = assign_shards(stored, tolerance=0, order=stored_order(stored))
+        results.append(sorted(sharded.select("shard", "slot", "doc_id").collect()))
+    assert results[0] == results[1]
+    assert [row.doc_id for row in results[0]] == list(reversed(range(3000)))
+    assert stored_order(docs) is None

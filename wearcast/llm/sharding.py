@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from os.path import commonprefix
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ PROBES_PER_PASS = 4096
 
 # Keys are upper-case hexadecimal text, so these lie below and above all of them.
 _FIRST_KEY, _PAST_LAST_KEY = "", "G"
+# Spark names a file by the number of the task that wrote it, and by its count within that task.
+_FILE_NUMBERS = r"^part-(\d+)-.*[-.]c(\d+)\."
 
 
 class _Cut(NamedTuple):
@@ -131,6 +134,20 @@ def _piece_of(key: Column, first_keys: Sequence[str]) -> Column:
     )
 
 
+def stored_order(docs: DataFrame) -> list[Column] | None:
+    """An ``order`` that keeps rows as a sorted Parquet table was written, however it is split.
+
+    Files with other names than Spark's come first, each in one run. Rows that are not read from
+    files have no stored order, which gives None.
+    """
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+    numbers = (F.regexp_extract(file.file_name, _FILE_NUMBERS, group) for group in (1, 2))
+    return [*(n.try_cast("bigint") for n in numbers), F.xxhash64(file.file_path), file.row_index]
+
+
 def assign_shards(
     docs: DataFrame,
     n_shards: int = N_SHARDS,
