@@ -15,7 +15,7 @@ from wearcast.llm.documents import one_row_each, passed_on, read_corpus_table, w
 from wearcast.llm.mixing import levelled_weights, mix_sources
 from wearcast.llm.quality import classify_quality
 from wearcast.llm.queries import quality_ranker
-from wearcast.llm.sharding import assign_shards, write_shards
+from wearcast.llm.sharding import assign_shards, stored_order, write_shards
 from wearcast.llm.simhash import near_duplicates
 from wearcast.runtime import output_folder, use_all_cores
 from wearcast.sources.outputs import read_like
@@ -42,20 +42,23 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def level_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that get a place in a mix where no source outweighs the average one.
+    """Return, in its order, a mix in which no source outweighs the average one.
 
     Rows without a source are mixed with those of the tiny sources. Repeated rows each need a place.
     """
     rows = docs.select("doc_id", "source", passed_on(docs))
-    return mix_sources(rows, levelled_weights(docs)).where("selected").select("row.*")
+    mix = mix_sources(rows, levelled_weights(docs)).where("selected")
+    return mix.orderBy("position").select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the documents into shards of nearly equal bytes, each a fair sample of the mix.
+    """Cut the stored mix, in its order, into shards whose bytes are as equal as whole rows allow.
 
     Adds, or replaces, ``size``, ``shard`` and ``slot``. Repeated rows get slots of their own.
+    Documents that are not a stored table have no order to keep, and are shuffled.
     """
-    return assign_shards(docs)
+    # Any slack would let the boundaries depend on how the mix happens to be divided into files.
+    return assign_shards(docs, tolerance=0, order=stored_order(docs))
 
 
 STAGES = [

@@ -5,6 +5,8 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import CLASHING_NAMES, bag, documents, junk, prose
+from wearcast.llm.documents import passed_on
+from wearcast.llm.mixing import levelled_weights, mix_sources
 from wearcast.runtime import small_table
 
 SCHEMA = "doc_id bigint, text string, source string"
@@ -65,6 +67,17 @@ def test_the_large_source_is_thinned_and_all_that_is_left_is_sharded(stages):
     assert sorted(sharded.text) == sorted(mixed.text) and sharded.shard.nunique() == 24
 
 
+def test_the_shards_read_in_turn_give_the_interleave_of_the_mix(spark, stages):
+    clean = stages["decontamination"]
+    ids = [None if pd.isna(doc_id) else int(doc_id) for doc_id in clean.doc_id]
+    sources = [None if pd.isna(source) else source for source in clean.source]
+    docs = documents(spark, list(zip(ids, clean.text, sources)), SCHEMA)
+    rows = docs.select("doc_id", "source", passed_on(docs))
+    mix = mix_sources(rows, levelled_weights(docs)).where("selected").orderBy("position")
+    sharded = stages["sharding"].astype({"shard": int}).sort_values(["shard", "slot"])
+    assert sharded.text.tolist() == [row.text for row in mix.select("row.text").collect()]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_that_no_earlier_one_has_removed(
     spark, data_dir, odd_docs, name, stage
