@@ -150,7 +150,11 @@ def test_an_empty_history_is_refused(spark, empty_data):
 
 
 @pytest.mark.parametrize("tables", ["wearing_data", "awkward_data"])
-def test_coefficients_reach_the_minimum_that_newton_steps_find(spark, request, tables, tmp_path):
+@pytest.mark.parametrize("n_rotated", [spark_ml.ROTATED_INPUTS, 13])
+def test_coefficients_reach_the_minimum_that_newton_steps_find(
+    spark, request, monkeypatch, tables, n_rotated, tmp_path
+):
+    monkeypatch.setattr(spark_ml, "ROTATED_INPUTS", n_rotated)
     data_dir = request.getfixturevalue(tables)
     rows = frame(preparation.preprocess_features(spark, data_dir).where("split = 'train'"))
     inputs, y = np.insert(matrix(rows.features), 0, 1, axis=1), rows.label.to_numpy()

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from wearcast.models.forest_table import ForestTable
+from wearcast.models.linear import LinearModel
 from wearcast.models.network import Network, fit_network
 from wearcast.models.settings import MODEL_NAMES, TrainingSettings
 from wearcast.models.spark_ml import SparkModel, fit_boosting, fit_forest, fit_logistic
@@ -20,7 +21,7 @@ _LOG = logging.getLogger(__name__)
 
 # Each kind of classifier: how it is fitted and what holds the result.
 _KINDS = {
-    "logistic_regression": (fit_logistic, SparkModel),
+    "logistic_regression": (fit_logistic, LinearModel),
     "random_forest": (fit_forest, ForestTable),
     "gradient_boosting": (fit_boosting, SparkModel),
     "neural_network": (fit_network, Network),
@@ -32,7 +33,7 @@ class Classifier:
     """A fitted model under one of the ``MODEL_NAMES``. ``details`` records how the fit went."""
 
     name: str
-    model: SparkModel | ForestTable | Network
+    model: LinearModel | SparkModel | ForestTable | Network
     details: dict[str, Any]
 
     @classmethod

@@ -15,12 +15,14 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.columns import LABEL
 from wearcast.models.forest_table import ForestTable
+from wearcast.models.linear import LinearModel
 from wearcast.models.settings import TrainingSettings
 from wearcast.models.training_set import TrainingSet
 from wearcast.operators.importance import Scorer
@@ -37,6 +39,14 @@ LOGISTIC_TASK_ROWS = 80_000
 FOREST_TASK_ROWS = 250_000
 BOOSTING_TASK_ROWS = 20_000
 
+# The linear model rotates this many inputs and takes any further indicators as they are, so that
+# the covariance matrix stays small however many category levels there are.
+ROTATED_INPUTS = 128
+# The indicators of a column add up to one, which leaves an axis with only rounding noise on it.
+_NO_VARIANCE = 1e-12
+# Gives a probability of exactly 0 or 1 and, unlike infinity, can be saved as JSON.
+_CERTAIN_LOG_ODDS = 1000.0
+
 # A forest is grown as several smaller ones at once. Between two passes over the data, Spark ML
 # plans the next tree level in a single thread; this way the other groves keep the cores busy.
 GROVES = 4
@@ -82,10 +92,33 @@ def _instances(train: TrainingSet, task_rows: int, weighted: bool = False) -> Da
     return rows.select(label, "weight", array_to_vector("features").alias(VECTOR))
 
 
+def _on_principal_axes(instances: DataFrame, n_inputs: int) -> tuple[DataFrame, np.ndarray]:
+    """Turn the leading inputs onto the axes along which they vary; also those axes, as columns."""
+    inputs, n_turned = vector_to_array(F.col(VECTOR)), min(n_inputs, ROTATED_INPUTS)
+    rows = instances.withColumn("leading", array_to_vector(F.slice(inputs, 1, n_turned)))
+    rotation = PCA(k=n_turned, inputCol="leading", outputCol="turned").fit(rows)
+    n_axes = max(int(np.sum(rotation.explainedVariance.toArray() > _NO_VARIANCE)), 1)
+    turned = F.slice(vector_to_array(F.col("turned")), 1, n_axes)
+    vector = array_to_vector(F.concat(turned, F.slice(inputs, n_turned + 1, n_inputs)))
+    return rotation.transform(rows).withColumn(VECTOR, vector), rotation.pc.toArray()[:, :n_axes]
+
+
 def fit_logistic(
     train: TrainingSet, settings: TrainingSettings
-) -> tuple[SparkModel, dict[str, Any]]:
-    """L2-penalised logistic regression. Spark ML averages the loss, so C is scaled by the rows."""
+) -> tuple[LinearModel, dict[str, Any]]:
+    """L2-penalised logistic regression. Spark ML averages the loss, so C is scaled by the rows.
+
+    The solver needs far fewer passes over uncorrelated inputs. A rotation makes them so and changes
+    neither the loss nor the penalty, so the coefficients, turned back, are those of the same
+    minimum. If only one class occurs, the model is certain of it.
+    """
+    n_inputs = len(train.feature_names)
+    if not min(train.counts):
+        log_odds = -_CERTAIN_LOG_ODDS if train.counts.minority else _CERTAIN_LOG_ODDS
+        constant = LinearModel(log_odds, [0.0] * n_inputs)
+        return constant, {"iterations": 0, "stopped_by": "convergence"}
+    instances = _instances(train, LOGISTIC_TASK_ROWS, settings.class_weights)
+    uncorrelated, axes = _on_principal_axes(instances, n_inputs)
     model = LogisticRegression(
         featuresCol=VECTOR,
         weightCol="weight",
@@ -93,10 +126,12 @@ def fit_logistic(
         standardization=False,
         maxIter=settings.logistic_iterations,
         tol=settings.logistic_tolerance,
-    ).fit(_instances(train, LOGISTIC_TASK_ROWS, settings.class_weights))
+    ).fit(uncorrelated)
+    on_axes, others = np.split(model.coefficients.toArray(), [axes.shape[1]])
+    linear = LinearModel(model.intercept, np.concatenate([axes @ on_axes, others]).tolist())
     iterations = model.summary.totalIterations
     stopped_by = "convergence" if iterations < settings.logistic_iterations else "limit"
-    return SparkModel(model), {"iterations": iterations, "stopped_by": stopped_by}
+    return linear, {"iterations": iterations, "stopped_by": stopped_by}
 
 
 def fit_boosting(
