@@ -20,17 +20,19 @@ def _hash(text: str, rotation: int = 0) -> int:
     return bits - 2**64 * (bits >> 63)
 
 
-def _chunks(text: str) -> list[tuple[int, tuple[str, ...]]]:
+def _chunks(text: str, min_lines: int) -> list[tuple[int, tuple[str, ...]]]:
     lines, chunks, start = text.split("\n"), [], 0
     for at, line in enumerate(lines):
         rolled = _hash(line) ^ (_hash(lines[at - 1], 1) if at else 0)
-        if rolled % 3 == 0 or at == len(lines) - 1:
+        if (rolled % 3 == 0 and at + 1 - start >= min_lines) or at == len(lines) - 1:
+            if chunks and at + 1 - start < min_lines:
+                start, _ = chunks.pop()
             chunks.append((start, tuple(lines[start : at + 1])))
             start = at + 1
     return chunks
 
 
-def _by_loop(rows, keep_first: bool = True) -> Counter:
+def _by_loop(rows, keep_first: bool = True, min_lines: int = 2) -> Counter:
     rows = [(doc_id, text or "") for doc_id, text in rows]
     places, expected = defaultdict(list), Counter()
 
@@ -39,13 +41,13 @@ def _by_loop(rows, keep_first: bool = True) -> Counter:
 
     ranks = {text: _hash(text) for _, text in rows}
     for doc_id, text in rows:
-        for start, lines in _chunks(text):
+        for start, lines in _chunks(text, min_lines):
             places[lines].append(place(doc_id, text, start))
     for doc_id, text in rows:
         kept, removed = [], []
-        for start, lines in _chunks(text):
+        for start, lines in _chunks(text, min_lines):
             is_first = keep_first and place(doc_id, text, start) == min(places[lines])
-            if len(lines) < 2 or len(places[lines]) < 2 or is_first:
+            if len(places[lines]) < 2 or is_first:
                 kept += lines
             else:
                 removed.append((start, len(lines)))
@@ -60,6 +62,15 @@ def test_odd_rows_lose_their_repeated_chunks(odd_docs, odd_rows, keep_first):
     assert bag(result, *COLUMNS) == _by_loop(odd_rows, keep_first)
 
 
+@pytest.mark.parametrize("min_lines", [1, 2, 4])
+def test_a_later_exact_copy_keeps_no_line(spark, min_lines):
+    texts = ["\n".join(f"line {i} of text {n}" for i in range(n)) for n in range(40)]
+    rows = list(enumerate(texts * 2))
+    result = bag(remove_repeated_lines(documents(spark, rows), min_lines=min_lines), *COLUMNS)
+    assert [kept for *_, kept in sorted(result)] == texts + [""] * len(texts)
+    assert result == _by_loop(rows, min_lines=min_lines)
+
+
 def test_a_passage_is_removed_however_far_it_is_shifted(spark):
     rows = [(n, "\n".join([*(f"own {n} {i}" for i in range(n)), *SHARED])) for n in range(12)]
     first, *later = remove_repeated_lines(documents(spark, rows)).sort("doc_id").collect()

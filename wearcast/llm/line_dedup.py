@@ -1,8 +1,9 @@
 """Removing repeated runs of lines, which are cut out of the texts where their content says so.
 
 A chunk ends after a line if a rolling hash of the last few line hashes is divisible by the mean
-chunk length. That depends on nothing before those lines, so a shared passage is cut alike wherever
-it stands. Chunk hashes find the candidates, and only their bytes are shuffled and compared.
+chunk length, unless that would leave it, or the rest of the text, below the minimum length. Apart
+from its edges, a shared passage is thus cut alike wherever it stands. Every chunk is looked up:
+chunk hashes find the candidates, and only their bytes are shuffled and compared.
 
 Both groupings answer with the chunks that stay, of which there is at most one per group, so a
 chunk that most documents have is only ever aggregated and never joined on.
@@ -21,7 +22,23 @@ MEAN_CHUNK_LINES = 3
 MIN_CHUNK_LINES = 2
 
 
-def _with_chunks(texts: DataFrame, rolling_lines: int, mean_lines: int) -> DataFrame:
+def _chunk_ends(rolled: Column, n_lines: Column, mean_lines: int, min_lines: int) -> Column:
+    """After how many lines each chunk ends. Only a whole text can be under ``min_lines``."""
+
+    def may_end(line_hash: Column, at: Column) -> Column:
+        left = n_lines - at - 1
+        return (left == 0) | ((line_hash % mean_lines == 0) & (left >= min_lines))
+
+    marks = F.transform(rolled, lambda h, i: F.when(may_end(h, i), "|").otherwise("-"))
+    # Each match is a chunk, and loses its early marks. A fold would copy all ends for each new one.
+    early = min_lines - 1
+    spaced = F.regexp_replace(F.array_join(marks, ""), f".{{{early}}}(-*[|])", "-" * early + "$1")
+    return F.array_compact(F.transform(F.split(spaced, ""), lambda m, i: F.when(m == "|", i + 1)))
+
+
+def _with_chunks(
+    texts: DataFrame, rolling_lines: int, mean_lines: int, min_lines: int
+) -> DataFrame:
     """Replace ``text`` by ``chunks``, each with its ``first_line``, ``n_lines`` and ``text``."""
     rolled = F.expr("hashes")
     for back in range(1, rolling_lines):
@@ -30,9 +47,7 @@ def _with_chunks(texts: DataFrame, rolling_lines: int, mean_lines: int) -> DataF
             earlier, lambda h: F.shiftleft(h, back).bitwiseOR(F.shiftrightunsigned(h, 64 - back))
         )
         rolled = F.zip_with(rolled, rotated, lambda one, other: one.bitwiseXOR(other))
-    ends = F.transform(
-        rolled, lambda h, i: F.when((h % mean_lines == 0) | (i == F.size("hashes") - 1), i + 1)
-    )
+    ends = _chunk_ends(rolled, F.size("hashes"), mean_lines, min_lines)
     # Inside a lambda, slice would copy all the lines for every chunk.
     chunks = F.expr(
         """zip_with(slice(array_prepend(ends, 0), 1, size(ends)), ends, (start, stop) -> struct(
@@ -43,7 +58,7 @@ def _with_chunks(texts: DataFrame, rolling_lines: int, mean_lines: int) -> DataF
     return (
         texts.withColumn("lines", evaluated_once(F.split("text", "\n")))
         .withColumn("hashes", evaluated_once(F.transform("lines", lambda line: F.xxhash64(line))))
-        .withColumn("ends", evaluated_once(F.array_compact(ends)))
+        .withColumn("ends", evaluated_once(ends))
         .withColumn("chunks", evaluated_once(chunks))
         .drop("text", "lines", "hashes", "ends")
     )
@@ -69,8 +84,8 @@ def _chunks_that_stay(
     )
 
 
-def _split_off(chunked: DataFrame, min_lines: int, *staying: str) -> DataFrame:
-    """Part ``chunks`` into ``kept`` (too short, or listed in a ``staying`` array) and ``rest``."""
+def _split_off(chunked: DataFrame, *staying: str) -> DataFrame:
+    """Part ``chunks`` into ``kept`` (listed in a ``staying`` array) and ``rest``."""
     listed = ", ".join(f"coalesce({name}, array())" for name in staying)
     # Sorted together, the first line of a listed chunk stands twice; that spares a search for each.
     merged = F.expr(f"sort_array(concat(chunks.first_line, {listed}))")
@@ -78,10 +93,7 @@ def _split_off(chunked: DataFrame, min_lines: int, *staying: str) -> DataFrame:
         "array_compact(transform(merged, (line, i) -> "
         "if(line <=> get(merged, i - 1), NULL, line <=> get(merged, i + 1))))"
     )
-    marked = F.expr(
-        f"zip_with(chunks, {flags}, "
-        f"(chunk, listed) -> struct(chunk, listed OR chunk.n_lines < {min_lines} AS stays))"
-    )
+    marked = F.expr(f"zip_with(chunks, {flags}, (chunk, listed) -> struct(chunk, listed AS stays))")
     return (
         chunked.withColumn("merged", evaluated_once(merged))
         .withColumn("marked", evaluated_once(marked))
@@ -97,7 +109,10 @@ def remove_repeated_lines(
     min_lines: int = MIN_CHUNK_LINES,
     keep_first: bool = True,
 ) -> DataFrame:
-    """Remove the chunks of ``min_lines`` or more whose very bytes are a chunk elsewhere too.
+    """Remove the chunks whose very bytes are a chunk elsewhere too.
+
+    Chunks have ``min_lines`` or more, and a shorter text is one chunk. All of them are compared, so
+    a later copy of a whole text keeps no line.
 
     Lines end at line feeds. With ``keep_first``, the occurrence with the smallest id, and there the
     earliest, stays. Returns, per row: ``doc_id``, ``n_lines``, ``n_removed`` (lines), ``removed``
@@ -109,19 +124,18 @@ def remove_repeated_lines(
     """
     if min(rolling_lines, mean_lines, min_lines) < 1:
         raise ValueError("all numbers of lines must be at least 1")
-    texts, cut = keyed_texts(docs), (rolling_lines, mean_lines)
+    texts, cut = keyed_texts(docs), (rolling_lines, mean_lines, min_lines)
 
     chunks = _with_chunks(texts, *cut).select(*ROW_KEY, "doc_id", F.inline("chunks"))
-    long_enough = chunks.where(F.col("n_lines") >= min_lines)
-    by_hash = _chunks_that_stay(long_enough, _chunk_hash(), False, "by_hash")
+    by_hash = _chunks_that_stay(chunks, _chunk_hash(), False, "by_hash")
     hashed = texts.join(by_hash, ROW_KEY, "left")
 
-    suspects = _split_off(_with_chunks(hashed, *cut), min_lines, "by_hash")
+    suspects = _split_off(_with_chunks(hashed, *cut), "by_hash")
     candidates = suspects.select(*ROW_KEY, "doc_id", F.inline("rest"))
     by_bytes = _chunks_that_stay(candidates, F.col("text"), keep_first, "by_bytes")
     compared = hashed.join(by_bytes, ROW_KEY, "left")
 
-    return _split_off(_with_chunks(compared, *cut), min_lines, "by_hash", "by_bytes").selectExpr(
+    return _split_off(_with_chunks(compared, *cut), "by_hash", "by_bytes").selectExpr(
         "doc_id",
         "aggregate(marked, 0L, (n, m) -> n + m.chunk.n_lines) AS n_lines",
         "aggregate(rest, 0L, (n, chunk) -> n + chunk.n_lines) AS n_removed",
