@@ -44,7 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def level_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return, in its order, a mix in which no source outweighs the average one.
 
-    Rows without a source are mixed with those of the tiny sources. Repeated rows each need a place.
+    Smaller sources stay whole. Rows without a source count as one. Repeated rows each need a place.
     """
     rows = docs.select("doc_id", "source", passed_on(docs))
     mix = mix_sources(rows, levelled_weights(docs)).where("selected")

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import assert_passed_on, documents
 from tests.support import frame, physical_plan
+from wearcast.llm import pfair
 from wearcast.llm.mixing import Weights, levelled_weights, mix_sources
 from wearcast.llm.pfair import pfair_order
 
@@ -24,7 +25,7 @@ def _corpus(spark, sizes: dict):
     return documents(spark, [(n, "", source) for n, source in enumerate(sources)], SCHEMA)
 
 
-def _mixed(docs, weights: Weights, block_rows: int) -> pd.DataFrame:
+def _mixed(docs, weights, block_rows: int) -> pd.DataFrame:
     rows = frame(mix_sources(docs, weights, block_rows).select("doc_id", "source", *PLACE))
     rows = rows.sort_values("position", ignore_index=True)
     assert rows.position[rows.selected].tolist() == list(range(rows.selected.sum()))
@@ -72,6 +73,21 @@ def test_stretches_computed_apart_join_up_to_the_sequential_schedule(spark, shar
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))
 
 
+@pytest.mark.parametrize("longest_run_up", [0, 10**6])
+@pytest.mark.parametrize(
+    ("shares", "members"),
+    [([701, 1, 0, 33, 2], [1, 1, 1, 1, 1]), ([3, 40, 1, 7, 12], [25, 2, 60, 9, 1]), ([5], [7])],
+)
+def test_members_of_a_lane_are_served_as_if_each_had_its_own(
+    spark, monkeypatch, shares, members, longest_run_up
+):
+    monkeypatch.setattr(pfair, "LONGEST_RUN_UP", longest_run_up)
+    slots = frame(pfair_order(spark, shares, 1000, 4, members)).sort_values("slot")
+    sizes = np.array(members)
+    served = (sizes.cumsum() - sizes)[slots.lane] + slots.turn % sizes[slots.lane]
+    assert served.tolist() == _slot_by_slot(np.repeat(shares, members).tolist(), 1000)
+
+
 def test_large_whole_weights_are_met_exactly_so_that_no_source_loses_a_row(spark):
     sizes = {"a": 30_011, "b": 20_003, "c": 61}
     rows = _mixed(_corpus(spark, sizes), Weights(sizes), 1)
@@ -113,12 +129,40 @@ def test_unweighted_sources_get_no_place_and_absent_ones_no_share(spark):
     assert rows.position.isna().sum() == 10 and set(rows.target_share) == {0, 0.25, 0.75}
 
 
-def test_levelling_thins_the_large_source_and_pools_the_tiny_ones(spark):
+def test_levelling_thins_the_large_source_and_keeps_the_tiny_ones(spark):
     docs = _corpus(spark, {"hot": 2400, "a": 400, "b": 199, None: 1})
     weights = levelled_weights(docs, block_rows=1)
-    assert weights == Weights({"hot": 1000, "a": 400}, 200)
+    assert dict(weights.collect()) == {"hot": 750, "a": 400, "b": 199, None: 1}
     selected = _mixed(docs, weights, 1).query("selected").source.fillna("none")
-    assert selected.value_counts().to_dict() == {"hot": 1001, "a": 400, "b": 199, "none": 1}
+    assert selected.value_counts().to_dict() == {"hot": 750, "a": 400, "b": 199, "none": 1}
+
+
+@pytest.mark.parametrize("hot", [{"hot": 11_000}, {}])
+def test_each_of_thousands_of_small_sources_stays_whole_and_on_schedule(spark, hot):
+    small = {f"site {n}": 1 + n % 5 if hot else 5 for n in range(2500)}
+    docs = _corpus(spark, small | hot)
+    rows = _mixed(docs, levelled_weights(docs), 2)
+    mix, expected = rows[rows.selected], small | dict.fromkeys(hot, 8)
+    assert mix.source.value_counts().to_dict() == expected and rows.position.is_unique
+
+    shares = {source: math.ceil(n_rows / 2) for source, n_rows in expected.items()}
+    share, period = rows.source.map(shares), sum(shares.values())
+    assert mix.slot.unique().tolist() == list(range(period))
+    assert (rows.block == rows.groupby("source").cumcount() // 2).all()
+    assert (rows.release == rows.block * period // share).all()
+    assert (rows.deadline == -(-(rows.block + 1) * period // share)).all()
+    assert ((rows.release <= rows.slot) & (rows.slot < rows.deadline)).all()
+
+
+def test_a_table_of_weights_takes_no_more_rows_than_a_source_has(spark):
+    docs = _corpus(spark, {"a": 10, "b": 3, "none wanted": 4, "unlisted": 5})
+    wanted = [("a", 5), ("b", 9), ("none wanted", 0), ("absent", 4)]
+    weights = spark.createDataFrame(wanted, "source string, weight bigint")
+    rows = _mixed(docs, weights, 2)
+    assert rows.source[rows.selected].value_counts().to_dict() == {"a": 5, "b": 3}
+    assert rows.position.isna().sum() == 9 and rows.position.dropna().is_unique
+    with pytest.raises(ValueError, match="weights"):
+        mix_sources(docs, weights.selectExpr("source", "weight / 18 AS weight"))
 
 
 def test_odd_rows_get_places_of_their_own_without_python(odd_docs, odd_rows):

@@ -1,5 +1,7 @@
 """The pipeline on a corpus with one planted fault for each stage. All texts are made up."""
 
+from collections import Counter
+
 import pandas as pd
 import pytest
 
@@ -98,8 +100,11 @@ def test_each_stage_takes_odd_rows_that_no_earlier_one_has_removed(
         expected = {100: 1, 101: 0, 600: 1, 601: 0, 602: 0, 608: 1, 609: 0, 700: 2}
         assert {doc_id: ids.count(doc_id) for doc_id in expected} == expected
     elif name == "mixing":
-        assert {"1", "2", None} <= {source for *_, source in kept}
-        assert kept.total() > 0.95 * given.total()
+        # The one negative id is a fourth source, which brings the mean down to 92.5 rows.
+        sources = Counter(source for *_, source in kept.elements())
+        assert sources == {"1": 92, "2": 92, None: 92, "-2": 1}
+        even = docs.where("NOT source <=> '-2'")
+        assert stage(spark, even, data_dir).count() > 0.95 * given.total()
     else:
         assert kept == given
 

@@ -6,6 +6,9 @@ source is then less than one block from its target.
 
 With whole-number shares the order repeats after as many slots as the shares add up to. One such
 cycle is a table, which may be as long as the corpus. Documents find their slots by a join with it.
+
+Weights may be a table too, for any number of sources. Those of equal weight are the members of one
+lane, in which each keeps its own blocks, releases and deadlines. Only the lanes are collected.
 """
 
 from __future__ import annotations
@@ -21,14 +24,13 @@ from wearcast.functions.common import array_literal
 from wearcast.functions.randomness import DEFAULT_SEED, random_key
 from wearcast.llm.documents import passed_on, shuffle_partitions
 from wearcast.llm.pfair import deadline_of, pfair_order, release_of
-from wearcast.llm.skew import every_salt, one_salt, salt_count
-from wearcast.operators.ordering import BUCKET, ROWS_PER_BUCKET, running_totals
+from wearcast.llm.skew import every_salt, join_spread, one_salt, salt_count
+from wearcast.operators.ordering import BUCKET, ROWS_PER_BUCKET, in_ranges, running_totals
 from wearcast.runtime import materialize
 
 BLOCK_ROWS = 2
 # The precision of fractional weights, and the smallest share that a weight may stand for.
 WEIGHT_PARTS = 1_000_000
-MIN_SOURCE_SHARE = 0.001
 
 _ADDED = ("target_share", "block", "release", "deadline", "slot", "position", "selected")
 
@@ -40,26 +42,21 @@ class Weights(NamedTuple):
     others: float = 0
 
 
-def levelled_weights(docs: DataFrame, cap: float = 1.0, block_rows: int = BLOCK_ROWS) -> Weights:
+def levelled_weights(docs: DataFrame, cap: float = 1.0, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Weigh sources by their rows, but none by more than ``cap`` times the mean of the sources.
 
-    Small sources thus stay whole and large ones are thinned. Those that cannot fill a block or have
-    under ``MIN_SOURCE_SHARE`` of the rows are mixed as one, so at most 1,000 are named.
+    Returns every ``source``, null being one of them, with the rows it gives as its ``weight``. Up
+    to the limit, rounded up to a row, sources stay whole. Larger ones are thinned to the whole
+    blocks within it, or to the limit itself if that is less than a block.
     """
-    total = docs.count()
-    least = max(total * MIN_SOURCE_SHARE, block_rows)
-    sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    named = dict(sizes.where(F.isnotnull("source") & (F.col("count") >= least)).collect())
-    others = total - sum(named.values())
-    if named and 0 < others < least:
-        others += named.pop(min(named, key=lambda source: (named[source], source)))
-    limit = math.ceil(cap * total / max(len(named) + bool(others), 1))
-
-    def weight(n_rows: int) -> int:
-        return max(min(n_rows, limit) // block_rows, 1)
-
-    weights = {source: weight(n_rows) for source, n_rows in named.items()}
-    return Weights(weights, weight(others) if others or not named else 0)
+    if cap <= 0 or block_rows < 1:
+        raise ValueError("the cap must be positive, and a block has at least one row")
+    sizes = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).count())
+    total, n_sources = sizes.agg(F.sum("count"), F.count("*")).first()
+    limit = math.ceil(cap * total / n_sources) if n_sources else 0
+    thinned = limit // block_rows * block_rows or limit
+    weight = F.when(F.col("count") > limit, thinned).otherwise(F.col("count"))
+    return sizes.select("source", weight.alias("weight"))
 
 
 def _shares(weights: Sequence[float]) -> list[int]:
@@ -105,19 +102,113 @@ def _lane(names: Sequence[str]) -> Column:
     return F.coalesce(position, F.lit(0)).cast("int").alias("lane")
 
 
-def _ranked(docs: DataFrame, lane: Column, n_rows: int, seed: int) -> DataFrame:
-    """Each ``row`` with its ``lane`` and its ``rank``, from 0, in a shuffle of that lane."""
-    bits = max(4 * shuffle_partitions(docs), n_rows // ROWS_PER_BUCKET).bit_length()
+def _source_key() -> Column:
+    """A source as a key that is never null."""
+    named = F.concat(F.lit("="), F.col("source").cast("string"))
+    return F.coalesce(named, F.lit("")).alias("source_key")
+
+
+def _n_buckets(df: DataFrame, n_rows: int) -> int:
+    return max(4 * shuffle_partitions(df), n_rows // ROWS_PER_BUCKET)
+
+
+def _drawn(docs: DataFrame, key: Column, n_rows: int, seed: int) -> DataFrame:
+    """Each ``row`` with its ``key``, a random ``draw`` and the ``BUCKET`` of that draw."""
+    bits = _n_buckets(docs, n_rows).bit_length()
     draw = random_key("mixing", seed, "doc_id").alias("draw")
-    rows = docs.select(passed_on(docs, *_ADDED), lane, draw)
-    bucketed = rows.withColumn(BUCKET, F.shiftright("draw", 64 - bits))
+    rows = docs.select(passed_on(docs, *_ADDED), key, draw)
+    return rows.withColumn(BUCKET, F.shiftright("draw", 64 - bits))
+
+
+def _ranked(drawn: DataFrame, key: str) -> DataFrame:
+    """Add each row's ``rank``, from 0, in a shuffle of the rows that have its ``key``."""
     order = ["draw", F.xxhash64(F.col("row").cast("string"))]
-    ranked = running_totals(bucketed, ["lane"], order, {"rank": F.lit(1)})
+    ranked = running_totals(drawn, [key], order, {"rank": F.lit(1)})
     return ranked.withColumn("rank", F.col("rank") - 1)
 
 
+def _members(sizes: DataFrame, weights: DataFrame) -> DataFrame:
+    """The sources that give rows, numbered from 0 as ``member`` among those of their ``weight``."""
+    weight = F.col("weight")
+    if not weights.where(weight.isNull() | (weight < 0) | (weight % 1 != 0)).isEmpty():
+        raise ValueError("weights in a table must be whole numbers of rows")
+    wanted = weights.groupBy(_source_key()).agg(F.sum(weight.cast("bigint")).alias("weight"))
+    sources = sizes.join(wanted, "source_key").withColumn("weight", F.least("weight", "supply"))
+    in_order = in_ranges(sources.where("weight > 0"), "weight", "source_key")
+    numbered = running_totals(in_order, ["weight"], ["source_key"], {"n": F.lit(1)})
+    return materialize(numbered.selectExpr("source_key", "supply", "weight", "n - 1 AS member"))
+
+
+def _cycle_of_members(members: DataFrame, block_rows: int) -> tuple[DataFrame, int, int]:
+    """One cycle, in which each source gives its weight in rows, and how many slots and rows it has.
+
+    Each slot holds a ``turn`` of the ``member`` of a ``weight``, and has ``rows_before`` it.
+    """
+    lanes = members.groupBy("weight").agg(F.count("*").alias("n"), F.min("source_key").alias("key"))
+    lanes = sorted(lanes.collect(), key=lambda lane: lane.key)
+    weights, sizes = [lane.weight for lane in lanes], [lane.n for lane in lanes]
+    shares = [-(-weight // block_rows) for weight in weights]
+    period = math.sumprod(shares, sizes)
+    slots = pfair_order(members.sparkSession, shares, period, members=sizes).select(
+        F.col("slot").alias("slot_in_cycle"),
+        F.expr(f"slot DIV {period // _n_buckets(members, period) + 1}").alias(BUCKET),
+        _of_lane(weights).alias("weight"),
+        (F.col("turn") % _of_lane(sizes)).alias("member"),
+        F.call_function("div", F.col("turn"), _of_lane(sizes)).alias("turn"),
+    )
+    n_rows = F.expr(f"least(weight - turn * {block_rows}, {block_rows})")
+    # Spark takes generated rows for few, and would broadcast them however long the cycle is.
+    stored = materialize(slots).hint("merge")
+    counted = running_totals(stored, [], ["slot_in_cycle"], {"rows": n_rows})
+    before = (F.col("rows") - n_rows).alias("rows_before")
+    cycle = materialize(counted.select("weight", "member", "turn", "slot_in_cycle", before))
+    return cycle, period, math.sumprod(weights, sizes)
+
+
+def _mix_by_table(docs: DataFrame, weights: DataFrame, block_rows: int, seed: int) -> DataFrame:
+    """The mix is the first cycle. A source's further rows take its places in the later ones."""
+    sizes = docs.groupBy(_source_key()).agg(F.count("*").alias("supply"))
+    members = _members(sizes, weights)
+    cycle, period, cycle_rows = _cycle_of_members(members, block_rows)
+
+    share = F.expr(f"(weight + {block_rows - 1}) DIV {block_rows}")
+    salts = salt_count(F.col("supply") / share)
+    turns = (
+        join_spread(cycle, members, ["weight", "member"], ["turn"])
+        .withColumn("salt", every_salt(salts))
+        .groupBy("source_key", "turn", "salt")
+        .agg(*(F.min(name).alias(name) for name in ("slot_in_cycle", "rows_before")))
+    )
+    drawn, bucket_keys = _drawn(docs, _source_key(), docs.count(), seed), ["source_key", BUCKET]
+    # Joined by bucket, a large source stays spread out and the rows need no further shuffle.
+    weighted = drawn.select(bucket_keys).distinct().join(members, "source_key")
+    block = F.col("lap") * share + F.col("turn")
+    return (
+        _ranked(drawn, "source_key")
+        .join(weighted, bucket_keys, "left")
+        .withColumns({"lap": F.expr("rank DIV weight"), "in_lap": F.expr("rank % weight")})
+        .withColumns({"turn": F.expr(f"in_lap DIV {block_rows}"), "salt": one_salt(salts, ["lap"])})
+        # Rows without a weight match nothing, and must not all go to one task to find that out.
+        .withColumn("salt", F.coalesce("salt", "rank"))
+        .join(turns.hint("merge"), ["source_key", "turn", "salt"], "left")
+        .select(
+            "row.*",
+            F.coalesce(F.try_divide(share, F.lit(period)), F.lit(0.0)).alias("target_share"),
+            block.alias("block"),
+            release_of(block, share, period),
+            deadline_of(block, share, period),
+            F.expr(f"lap * {period} + slot_in_cycle AS slot"),
+            F.expr(f"lap * {cycle_rows} + rows_before + in_lap % {block_rows} AS position"),
+            F.expr("lap <=> 0 AS selected"),
+        )
+    )
+
+
 def mix_sources(
-    docs: DataFrame, weights: Weights, block_rows: int = BLOCK_ROWS, seed: int = DEFAULT_SEED
+    docs: DataFrame,
+    weights: Weights | DataFrame,
+    block_rows: int = BLOCK_ROWS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Schedule all documents so that the sources take turns in proportion to ``weights``.
 
@@ -129,13 +220,19 @@ def mix_sources(
     Whole-number weights, such as counts, are met exactly. Fractional ones are read to one part in
     ``WEIGHT_PARTS`` of their sum, and a positive weight below one part is refused.
 
-    A null source counts among the others. Rows of weight 0 are not selected and have no place, and
-    the weight of a source without rows is left out. Null or repeated ids get places of their own.
-    Texts play no part. Other columns are passed on, unless they have one of the new names, and an
-    empty table gives an empty result.
+    A table of ``source`` and ``weight``, as from ``levelled_weights``, may have any length. It says
+    how many rows each source gives, if it has as many, and the mix ends when all have given them.
+    A source's last block may then be short; shares and the bound of one block count it as a block.
+
+    In ``Weights``, a null source counts among the others. Rows without a positive weight are not
+    selected and have no place, and the weight of a source without rows is left out. Null or
+    repeated ids get places of their own. Texts play no part. Other columns are passed on, unless
+    they have one of the new names, and an empty table gives an empty result.
     """
     if block_rows < 1:
         raise ValueError("a block has at least one row")
+    if isinstance(weights, DataFrame):
+        return _mix_by_table(docs, weights, block_rows, seed)
     names = sorted(weights.named)
     lane = _lane(names)
     wanted = _shares([weights.others, *(weights.named[name] for name in names)])
@@ -158,7 +255,7 @@ def mix_sources(
         .agg(F.min("slot").alias("slot_in_cycle"))
     )
     return (
-        _ranked(docs, lane, sum(supply), seed)
+        _ranked(_drawn(docs, lane, sum(supply), seed), "lane")
         .withColumns({"share": share, "block": F.expr(f"rank DIV {block_rows}")})
         .withColumns({"turn": F.expr("block % share"), "salt": one_salt(salts, ["block"])})
         .join(turns.hint("merge"), ["lane", "turn", "salt"], "left")

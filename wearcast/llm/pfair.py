@@ -7,19 +7,29 @@ That rule reads as sequential, but it forgets. Go back from a slot by the longes
 can wait: all blocks released by then are due before that slot, so to the blocks due after it only
 their number matters, not which of them were served first. A stretch of slots can therefore begin
 that much earlier from a guess, and is exact from its own first slot on.
+
+A very light lane makes that run-up as long as the schedule. The queue then follows from the backlog
+instead: how many blocks wait before a slot does not depend on the order, and those that wait are
+the least urgent ones for which the backlog has had room ever since their release.
+
+A lane may have several members, each with the lane's weight. Their blocks have the same releases
+and deadlines, so they take the lane's turns in rotation and need only one entry in the queue.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearcast.functions.common import array_literal, evaluated_once
 
 # How many slots one row puts in order.
 FRAME_SLOTS = 256
+# Beyond this run-up, queues are read from the backlog. Both ways give the same order.
+LONGEST_RUN_UP = 4096
 
 
 def _quotient(one: Column, other: Column | int, divisor: Column | int, up: bool = False) -> Column:
@@ -38,13 +48,25 @@ def deadline_of(block: Column, share: Column, period: int) -> Column:
     return _quotient(block + 1, period, share, up=True).alias("deadline")
 
 
-def _waiting(lane: Column, share: Column, turn: Column, period: int) -> Column:
+def _lanes(shares: Sequence[int], members: Sequence[int]) -> Column:
+    """The lanes with a positive share, each with its number, ``share`` and ``members``."""
+    sizes = array_literal(members, "bigint")
+    lanes = F.transform(
+        array_literal(shares, "bigint"),
+        lambda share, n: F.struct(n.alias("lane"), share.alias("share"), sizes[n].alias("members")),
+    )
+    return F.filter(lanes, lambda one: one.share > 0)
+
+
+def _waiting(one: Column, turn: Column, period: int) -> Column:
     """A lane's next block as an entry of the queue. Entries sort by urgency."""
+    block = F.call_function("div", turn, one.members)
     return F.struct(
-        deadline_of(turn, share, period),
-        lane.alias("lane"),
-        release_of(turn, share, period),
-        share.alias("share"),
+        deadline_of(block, one.share, period),
+        one.lane.alias("lane"),
+        release_of(block, one.share, period),
+        one.share.alias("share"),
+        one.members.alias("members"),
         turn.alias("turn"),
     )
 
@@ -61,45 +83,102 @@ def _served(queue: Column, slot: Column, period: int) -> Column:
     """The queue after one slot: the most urgent block has made way for the next of its lane."""
 
     def replaced(blocks: Column, done: Column) -> Column:
-        successor = _waiting(done.lane, done.share, done.turn + 1, period)
+        successor = _waiting(done, done.turn + 1, period)
         return F.transform(blocks, lambda b: F.when(b.lane == done.lane, successor).otherwise(b))
 
     return F.aggregate(F.array(_most_urgent(queue, slot)), queue, replaced)
 
 
-def _queue_at(first: Column, shares: Sequence[int], longest_wait: int) -> Column:
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
+
+
+def _queue_at(first: Column, lanes: Column, period: int, longest_wait: int) -> Column:
     """The queue before slot ``first``, reached from a point at which no lane is ahead."""
-    period, start = sum(shares), F.greatest(first - longest_wait, F.lit(0))
-    lanes = F.transform(
-        array_literal(shares, "bigint"),
-        lambda share, lane: F.struct(share.alias("share"), lane.alias("lane")),
-    )
+    start = F.greatest(first - longest_wait, F.lit(0))
     guess = F.transform(
-        F.filter(lanes, lambda one: one.share > 0),
-        lambda one: _waiting(one.lane, one.share, _quotient(start, one.share, period), period),
+        lanes, lambda one: _waiting(one, _quotient(start, one.share, period) * one.members, period)
     )
-    n_served = F.aggregate(guess, F.lit(0).cast("bigint"), lambda n, block: n + block.turn)
     return F.aggregate(
-        _slots(n_served, first),
+        _slots(_total(guess.turn), first),
         guess,
         lambda queue, slot: _served(queue, F.greatest(slot, start), period),
     )
 
 
+def _queues_from_backlog(firsts: DataFrame, lanes: Column, period: int, stretch: int) -> DataFrame:
+    """The ``queue`` before each slot ``first``; these lie ``stretch`` apart, from 0."""
+
+    def released(one: Column, slot: Column) -> Column:
+        return _quotient(slot, one.share, period, up=True) * one.members
+
+    def backlog_at(slot: Column) -> Column:
+        return _total(F.transform("lanes", lambda one: released(one, slot))) - slot
+
+    def held_back(blocks: Column, late: Column) -> Column:
+        def lessened(others: Column, n: Column) -> Column:
+            return F.transform(
+                others,
+                lambda b: b.withField(
+                    "room", F.when(b.release >= late.release, b.room - n).otherwise(b.room)
+                ).withField("turn", F.when(b.lane == late.lane, b.turn - n).otherwise(b.turn)),
+            )
+
+        room = F.array_min(F.filter(blocks, lambda b: b.release >= late.release).room)
+        return F.aggregate(F.array(F.least(room, late.members)), blocks, lessened)
+
+    first, blocks = F.col("first"), F.col("blocks")
+    # Element n is the backlog n slots before the first.
+    backlog = F.transform(F.sequence(first, F.greatest(first - stretch + 1, F.lit(0))), backlog_at)
+    latest = F.transform("lanes", lambda one: _waiting(one, released(one, first) - 1, period))
+    lowest = F.expr("array_min(slice(backlog, 1, greatest(least(first - block.release, n), 1)))")
+    since_release = Window.partitionBy("block.lane", "block.turn").orderBy("first")
+    last_served = F.aggregate(F.sort_array(blocks, asc=False), blocks, held_back)
+    return (
+        firsts.withColumn("lanes", evaluated_once(lanes))
+        .withColumn("backlog", evaluated_once(backlog))
+        .select("first", "backlog", F.size("backlog").alias("n"), F.explode(latest).alias("block"))
+        .select("first", "block", lowest.alias("room"))
+        .withColumn("room", F.min("room").over(since_release))
+        # The rows are few but stand for much work, so Spark must not merge their partitions.
+        .repartition(firsts.sparkSession.sparkContext.defaultParallelism * 4, "first")
+        .groupBy("first")
+        .agg(F.collect_list(F.struct("block.*", "room")).alias("blocks"))
+        .select(
+            "first",
+            F.transform(last_served, lambda b: _waiting(b, b.turn + 1, period)).alias("queue"),
+        )
+    )
+
+
 def pfair_order(
-    spark: SparkSession, shares: Sequence[int], n_slots: int, frame_slots: int = FRAME_SLOTS
+    spark: SparkSession,
+    shares: Sequence[int],
+    n_slots: int,
+    frame_slots: int = FRAME_SLOTS,
+    members: Sequence[int] | None = None,
 ) -> DataFrame:
     """Each ``slot`` below ``n_slots``, the ``lane`` that gets it, and that lane's ``turn`` from 0.
 
-    Lanes are the positions in ``shares``, and equal deadlines go to the first. Without a positive
-    share there are no rows.
+    Lanes are the positions in ``shares``, and equal deadlines go to the first. In a lane of k
+    ``members``, one by default, a turn is block ``turn // k`` of member ``turn % k``. Without a
+    positive share there are no rows.
     """
     if not any(shares):
         return spark.createDataFrame([], "slot bigint, lane int, turn bigint")
-    period = sum(shares)
+    members = members or [1] * len(shares)
+    lanes, period = _lanes(shares, members), math.sumprod(shares, members)
     longest_wait = period // min(filter(None, shares)) + 2
-    # A stretch is no shorter than its run-up, so the work stays linear in the slots.
-    stretch = -(-longest_wait // frame_slots) * frame_slots
+    run_up = longest_wait <= LONGEST_RUN_UP
+    # A stretch is no less work than finding its queue, so the work stays linear in the slots.
+    least = longest_wait if run_up else max(len(shares), math.isqrt(n_slots))
+    stretch = -(-least // frame_slots) * frame_slots
+
+    first, firsts = F.col("first"), spark.range(0, n_slots, stretch).toDF("first")
+    if run_up:
+        starts = firsts.withColumn("queue", _queue_at(first, lanes, period, longest_wait))
+    else:
+        starts = _queues_from_backlog(firsts, lanes, period, stretch)
 
     def with_next_frame(queues: Column, start: Column) -> Column:
         slots, queue = _slots(start, start + frame_slots), F.element_at(queues, -1)
@@ -109,18 +188,15 @@ def pfair_order(
         order = F.array_append(state.order, _most_urgent(state.queue, slot))
         return F.struct(_served(state.queue, slot, period).alias("queue"), order.alias("order"))
 
-    first = F.col("first")
     queues = F.aggregate(
         _slots(first, first + stretch - frame_slots, frame_slots),
-        F.array(_queue_at(first, shares, longest_wait)),
+        F.array("queue"),
         with_next_frame,
     )
     unserved = F.struct("queue", F.slice("queue", 1, 0).alias("order"))
     outcome = F.aggregate(_slots(first, first + frame_slots), unserved, recorded)
     return (
-        spark.range(0, n_slots, stretch)
-        .toDF("first")
-        .select("first", F.posexplode(queues).alias("frame", "queue"))
+        starts.select("first", F.posexplode(queues).alias("frame", "queue"))
         .withColumn("first", first + F.col("frame") * frame_slots)
         .withColumn("outcome", evaluated_once(outcome))
         .select("first", F.posexplode("outcome.order").alias("step", "block"))
