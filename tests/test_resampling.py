@@ -11,10 +11,11 @@ from tests.support import (
     frame,
     matrix,
     physical_plan,
+    shuffled_columns,
     source,
 )
 from wearcast.operators import joins
-from wearcast.operators.resampling import rebalance
+from wearcast.operators.resampling import rebalance, smote
 from wearcast.plans import preparation
 
 
@@ -94,3 +95,18 @@ def test_approximate_neighbours_balance_the_classes_exactly_too(spark, wearing_d
 def test_unknown_strategy_is_refused(spark):
     with pytest.raises(ValueError, match="unknown strategy"):
         rebalance(spark.range(1), "bootstrap")
+
+
+def test_smote_draws_on_ids_and_never_shuffles_both_ends_of_a_segment(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    columns = ("id AS reading_id", "int(id < 8) AS label", "array(sqrt(id)) AS features")
+    shuffles = shuffled_columns(smote(spark.range(0, 40, 1, 2).selectExpr(*columns)))
+    assert max(len(names & {"features", "start", "end"}) for names in shuffles) == 1
+
+
+def test_a_shuffled_look_up_takes_more_tasks_for_more_rows(spark):
+    rows = spark.range(6).selectExpr("id % 3 AS id")
+    table = spark.range(3).selectExpr("id", "-id AS negated")
+    joined = joins.look_up(rows, 2**28, table, 2**26, "id")
+    assert ", 17), REPARTITION_BY_NUM" in physical_plan(joined)
+    assert sorted(joined.collect()) == [(n // 2, -(n // 2)) for n in range(6)]
