@@ -2,7 +2,11 @@
 
 import numpy as np
 
+from tests import support
 from wearcast.kernels.trees import Trees
+from wearcast.models.linear import LinearModel
+from wearcast.operators import joins
+from wearcast.operators.importance import permutation_importance
 
 
 def test_walking_only_the_turned_paths_equals_walking_every_swap():
@@ -15,3 +19,13 @@ def test_walking_only_the_turned_paths_equals_walking_every_swap():
     for slot in range(5):
         swapped = np.where(np.arange(5) == slot, donors, points)
         assert np.array_equal(sums[:, slot], trees.leaf_value_sum(swapped))
+
+
+def test_a_donor_is_shuffled_once_per_repeat_and_gives_the_same_ranking(spark, monkeypatch):
+    columns = ("id AS reading_id", "int(sin(id) > 0) AS label", "array(sin(id), cos(id)) features")
+    vectors, model = spark.range(0, 100, 1, 2).selectExpr(*columns), LinearModel(0.0, [2.0, 0.5])
+    broadcast = permutation_importance(vectors, model, ["x", "y"])
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    shuffled = permutation_importance(vectors, model, ["x", "y"])
+    assert sum({"donor", "repeat"} <= names for names in support.shuffled_columns(shuffled)) == 1
+    support.assert_same_rows(shuffled, broadcast)
