@@ -3,6 +3,7 @@
 import threading
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark import SparkContext
 
@@ -39,3 +40,10 @@ def test_groves_shrink_and_take_turns_when_the_rows_are_many(train, monkeypatch)
     assert sorted(sizes) == [1, 2, 2, 2, 2] and len(threads) == 2
     assert sorted(support.frame(forest.trees).tree_id) == list(range(9))
     assert sum(details["impurity_importance"].values()) == pytest.approx(1)
+
+
+def test_rotation_drops_the_constant_axis_without_going_through_arrays(train):
+    rows, axes = spark_ml._on_principal_axes(spark_ml._instances(train, 100), 4)
+    assert axes.shape == (4, 3) and "slice(" not in support.physical_plan(rows)
+    turned = [row[spark_ml.VECTOR].toArray() for row in rows.collect()]
+    assert np.allclose(turned, support.matrix(support.frame(train.rows).features) @ axes)
