@@ -23,3 +23,11 @@ def test_training_sets_are_written_apart_and_a_rerun_replaces_them_all(spark, tm
 
     again = prepared.write_training_sets(vectors, tmp_path, ("baseline",), seed=1)
     assert_same_rows(again.select(*vectors.columns), vectors)
+
+
+def test_processed_splits_are_written_apart_and_keep_their_columns(spark, wearing_data, tmp_path):
+    features = prepared.history_and_holdout(spark, wearing_data)
+    processed = prepared.write_processed(features, tmp_path)
+    assert processed.columns == ["reading_id", "label", "split", "features"]
+    assert dict(processed.groupBy("split").count().collect()) == {"train": 1200, "test": 600}
+    assert _codecs(tmp_path / "processed") == {"ZSTD"}
