@@ -47,3 +47,9 @@ def test_rotation_drops_the_constant_axis_without_going_through_arrays(train):
     assert axes.shape == (4, 3) and "slice(" not in support.physical_plan(rows)
     turned = [row[spark_ml.VECTOR].toArray() for row in rows.collect()]
     assert np.allclose(turned, support.matrix(support.frame(train.rows).features) @ axes)
+
+
+def test_the_sort_key_of_the_shards_is_not_shuffled(stored, monkeypatch):
+    monkeypatch.setattr(training_set, "materialize", lambda rows: rows)
+    shards = training_set._in_shards(stored, 200, seed=1)
+    assert support.shuffled_columns(shards) == [set(stored.columns)]
