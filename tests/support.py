@@ -14,9 +14,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wearcast.models.settings import TrainingSettings
+from wearcast.models.training_set import TrainingSet
 
 # Small models, for tests of how jobs fit together. Model quality is tested at the real settings.
 QUICK = TrainingSettings(
@@ -137,3 +138,15 @@ def brute_force_neighbours(ids: np.ndarray, points: np.ndarray, k: int = 5) -> p
         nearest = order[ids[order] != own][:k]
         rows += [(own, rank, ids[i], distance[i]) for rank, i in enumerate(nearest, start=1)]
     return pd.DataFrame(rows, columns=["reading_id", "neighbour_rank", "neighbour_id", "distance"])
+
+
+def ring_set(spark: SparkSession, n_rows: int) -> TrainingSet:
+    """Points of a grid that fail outside a circle, with two more inputs that tell nothing."""
+    x, y = (f"pmod(xxhash64(id, {n}), 25) / 8D - 1.5" for n in (1, 2))
+    stored = spark.range(0, n_rows, 1, 2).selectExpr(
+        "id AS reading_id",
+        "0 AS draw",
+        f"int(hypot({x} - 0.1, {y} + 0.2) > 1.2) AS label",
+        f"array({x}, {y}, id % 2, 1) AS features",
+    )
+    return TrainingSet.from_stored(stored, ["x", "y", "odd", "constant"], seed=1)
