@@ -53,3 +53,12 @@ def test_the_sort_key_of_the_shards_is_not_shuffled(stored, monkeypatch):
     monkeypatch.setattr(training_set, "materialize", lambda rows: rows)
     shards = training_set._in_shards(stored, 200, seed=1)
     assert support.shuffled_columns(shards) == [set(stored.columns)]
+
+
+def test_folds_that_leave_cores_idle_are_fitted_side_by_side(train, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    monkeypatch.setattr(training_set, "MAX_SHARD_ROWS", train.counts.total // 2)
+    meeting = threading.Barrier(5, timeout=20)
+    assert sorted(training_set.run_fits(train.rows, [meeting.wait] * 5)) == list(range(5))
+    monkeypatch.setattr(training_set, "MAX_SHARD_ROWS", train.counts.total // 20)
+    assert len(set(training_set.run_fits(train.rows, [threading.get_ident] * 5))) == 1
