@@ -9,7 +9,7 @@ import pytest
 from tests.support import QUICK, f1_score, frame
 from wearcast.kernels.network import as_layers, forward, gradient, probability_function
 from wearcast.kernels.vectors import to_vectors
-from wearcast.models.network import Network, fit_network
+from wearcast.models.network import Network, _check_and_train, fit_network
 from wearcast.models.settings import DEFAULT_TRAINING
 from wearcast.models.training_set import TrainingSet
 
@@ -64,3 +64,16 @@ def test_without_held_back_rows_all_passes_are_taken_and_repeat(chessboard):
     (first, details), (second, _) = (fit_network(chessboard, settings) for _ in range(2))
     assert (details["passes"], details["validation_accuracy"]) == (17, None)
     assert np.array_equal(first.weights, second.weights)
+
+
+def test_passes_read_packed_rows_and_none_is_taken_in_vain(chessboard, monkeypatch):
+    taken, types = [], set()
+
+    def watched(shards, progress, sizes, penalty, passes):
+        taken.extend(passes)
+        types.update(kind for _, kind in shards.dtypes)
+        return _check_and_train(shards, progress, sizes, penalty, passes)
+
+    monkeypatch.setattr("wearcast.models.network._check_and_train", watched)
+    _, details = fit_network(chessboard, DEFAULT_TRAINING)
+    assert taken == list(range(details["passes"])) and types == {"binary"}
