@@ -110,3 +110,14 @@ def test_a_shuffled_look_up_takes_more_tasks_for_more_rows(spark):
     joined = joins.look_up(rows, 2**28, table, 2**26, "id")
     assert ", 17), REPARTITION_BY_NUM" in physical_plan(joined)
     assert sorted(joined.collect()) == [(n // 2, -(n // 2)) for n in range(6)]
+
+
+def test_synthetic_rows_are_blended_without_an_interpreted_lambda(spark):
+    columns = ("id AS reading_id", "int(id < 8) AS label", "array(sin(id), cos(id)) AS features")
+    balanced = smote(spark.range(0, 40, 1, 2).selectExpr(*columns))
+    assert "lambdafunction" not in physical_plan(balanced.select("features"))
+    rows = frame(balanced)
+    added, own = rows[rows.draw.notna()], rows[rows.draw.isna()].set_index("reading_id").features
+    start, end = (matrix(own[ids.astype(int)]) for ids in (added.reading_id, added.neighbour_id))
+    assert len(added) == 24
+    assert np.array_equal(matrix(added.features), start + added[["gap"]].values * (end - start))
