@@ -2,6 +2,7 @@
 
 import threading
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -9,6 +10,8 @@ from pyspark import SparkContext
 
 from tests import support
 from wearcast.models import spark_ml, training_set
+from wearcast.models.settings import MODEL_NAMES
+from wearcast.plans import selection
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +65,19 @@ def test_folds_that_leave_cores_idle_are_fitted_side_by_side(train, monkeypatch)
     assert sorted(training_set.run_fits(train.rows, [meeting.wait] * 5)) == list(range(5))
     monkeypatch.setattr(training_set, "MAX_SHARD_ROWS", train.counts.total // 20)
     assert len(set(training_set.run_fits(train.rows, [threading.get_ident] * 5))) == 1
+
+
+def test_selection_fits_boosting_and_the_network_side_by_side(stored, train, monkeypatch):
+    meeting = threading.Barrier(2, timeout=20)
+
+    def fit(name, *_):
+        if name in ("gradient_boosting", "neural_network"):
+            meeting.wait()
+        return name
+
+    monkeypatch.setattr(selection.Classifier, "fit", fit)
+    monkeypatch.setattr(selection.TrainedModel, "save", lambda *_: None)
+    preprocessor = SimpleNamespace(feature_names=train.feature_names)
+    data = selection.PreparedData(preprocessor, stored, stored, train.counts)
+    models, _ = selection._fit_all(data, "unused", support.QUICK, cross_validate=False)
+    assert tuple(models) == tuple(model.classifier for model in models.values()) == MODEL_NAMES
