@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.support import QUICK, f1_score, frame
+from wearcast.kernels import network as kernel
 from wearcast.kernels.network import as_layers, forward, gradient, probability_function
 from wearcast.kernels.vectors import to_vectors
 from wearcast.models.network import Network, _check_and_train, fit_network
@@ -77,3 +78,16 @@ def test_passes_read_packed_rows_and_none_is_taken_in_vain(chessboard, monkeypat
     monkeypatch.setattr("wearcast.models.network._check_and_train", watched)
     _, details = fit_network(chessboard, DEFAULT_TRAINING)
     assert taken == list(range(details["passes"])) and types == {"binary"}
+
+
+def test_a_step_of_adam_is_taken_in_place_and_to_the_last_bit():
+    weights, mean, root, slope = np.random.default_rng(6).normal(size=(4, 50))
+    square, slope = root * root, slope.astype(np.float32)
+    before = kernel.Progress(weights.copy(), mean.copy(), square.copy(), steps=2)
+    after = kernel.adam_step(before, slope, np.empty((2, 50)))
+
+    mean += (1 - 0.9) * (slope - mean)
+    square += (1 - 0.999) * (slope * slope - square)
+    weights -= 0.001 * np.sqrt(1 - 0.999**3) / (1 - 0.9**3) * mean / (np.sqrt(square) + 1e-8)
+    assert np.array_equal(after[:3], [weights, mean, square]) and after.steps == 3
+    assert all(new is old for new, old in zip(after[:3], before))
