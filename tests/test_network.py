@@ -1,5 +1,6 @@
 """The dense network and its data-parallel training."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -91,3 +92,16 @@ def test_a_step_of_adam_is_taken_in_place_and_to_the_last_bit():
     weights -= 0.001 * np.sqrt(1 - 0.999**3) / (1 - 0.9**3) * mean / (np.sqrt(square) + 1e-8)
     assert np.array_equal(after[:3], [weights, mean, square]) and after.steps == 3
     assert all(new is old for new, old in zip(after[:3], before))
+
+
+def test_scoring_never_holds_the_units_of_a_whole_batch():
+    network = Network.untrained((21, 128, 64, 32, 1), seed=1)
+    score = probability_function(network.weights, network.sizes)
+    batch = to_vectors(np.random.default_rng(7).normal(size=(10_000, 21)))
+    tracemalloc.start()
+    try:
+        assert len(score(batch)) == 10_000
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < batch.nbytes
