@@ -5,8 +5,9 @@ import numpy as np
 from tests import support
 from wearcast.kernels.trees import Trees
 from wearcast.models.linear import LinearModel
+from wearcast.models.network import Network
 from wearcast.operators import joins
-from wearcast.operators.importance import permutation_importance
+from wearcast.operators.importance import Scorer, permutation_importance
 
 
 def test_walking_only_the_turned_paths_equals_walking_every_swap():
@@ -29,3 +30,17 @@ def test_a_donor_is_shuffled_once_per_repeat_and_gives_the_same_ranking(spark, m
     shuffled = permutation_importance(vectors, model, ["x", "y"])
     assert sum({"donor", "repeat"} <= names for names in support.shuffled_columns(shuffled)) == 1
     support.assert_same_rows(shuffled, broadcast)
+
+
+def test_the_network_gets_each_pair_once_and_scores_as_if_swap_by_swap(spark):
+    donor = "array(cos(id), id % 3, if(id = 7, double('NaN'), 1)) AS donor"
+    pairs = spark.range(0, 300, 1, 2).selectExpr("id", "array(sin(id), id % 2, 1) features", donor)
+    network = Network.untrained((3, 16, 8, 1), seed=1)
+    found, expected = (
+        rows.selectExpr("id", "slot", "string(probability)")
+        for rows in (network.score_swaps(pairs), Scorer.score_swaps(network, pairs))
+    )
+    plan = support.physical_plan(found)
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.index("Generate") < plan.index("ArrowEvalPython")
+    assert sorted(found.collect()) == sorted(expected.collect())
