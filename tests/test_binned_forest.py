@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import QUICK, f1_score, frame, ring_set
 from wearcast.kernels import forest as kernel
-from wearcast.kernels.bins import quantile_cuts
+from wearcast.kernels.bins import SLICE_ROWS, quantile_cuts
 from wearcast.models import forest, spark_ml
 from wearcast.models.classifier import Classifier
 
@@ -70,3 +70,18 @@ def test_cuts_part_the_values_evenly_and_keep_rare_levels():
     assert quantile_cuts(np.arange(100.0), 4).tolist() == [24.5, 49.5, 74.5]
     assert quantile_cuts(np.array([0.0] * 99 + [1]), 4).tolist() == [0.5]
     assert quantile_cuts(np.ones(9), 4).tolist() == []
+
+
+@pytest.mark.parametrize("n_bins", [8, 200, 300])
+def test_rows_lie_together_and_are_counted_and_moved_across_slices(n_bins):
+    chance, n_rows, cut = np.random.default_rng(2), 2 * SLICE_ROWS + 7, n_bins - 3
+    bins = chance.integers(n_bins, size=(3, n_rows)).astype(np.min_scalar_type(n_bins))
+    labels = chance.integers(2, size=n_rows, dtype=np.uint8)
+    shard = entries, _, samples = kernel.bootstrap((0, bins, labels), [0], seed=1)
+    assert np.array_equal(entries.reshape(n_rows, 3), 2 * bins.T.astype(int) + labels[:, None])
+
+    only_high_goes_on = np.array([1]), np.array([cut]), np.array([[-1, 0]])
+    below = kernel.descend(shard, {0: only_high_goes_on})
+    ((_, (_, counts)),) = kernel.count_classes(below, {0: np.array([[2]])}, n_bins)
+    expected = np.bincount(2 * bins[2].astype(int) + labels, samples[0][0] * (bins[1] > cut))
+    assert np.array_equal(counts, expected[expected > 0])
